@@ -1,0 +1,195 @@
+"""The per-page helper behind `markup`: pairs up tags and finds elements by CSS selector.
+
+Spark's XPath functions need well-formed XML, which web pages are not, so this one step
+runs in Python. A page is split into pieces, text at even indexes and tags at odd ones,
+and an element is the index of its start tag. No tree is built.
+"""
+
+import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable
+from html import unescape
+from html.entities import html5
+
+WHOLE_PAGE = -1
+
+# The HTML elements that have neither content nor an end tag.
+VOID_ELEMENTS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
+
+# A tag, a comment or a declaration; scripts and styles include their text. Every branch
+# also matches at the end of a cut-off page, so nothing backtracks. Valid in Java too.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_RAW_TEXT = "|".join(
+    rf"(?i:{name})(?=[\s/>]){_ATTRIBUTES}(?:[^<]++|<(?!/(?i:{name})[\s/>]))*+"
+    for name in ("script", "style")
+)
+TAG_PATTERN = (
+    rf"(?s)(<(?:/[^>]*+>?|{_RAW_TEXT}|[a-zA-Z]{_ATTRIBUTES}>?"
+    r"|!--(?:-?>|.*?(?:--!?>|(?!.)))|[!?][^>]*+>?))"
+)
+
+_TAG = re.compile(TAG_PATTERN, re.ASCII)
+_WHOLE_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([0-9a-zA-Z]+[;=]?))")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_WORD = re.compile(r"[^ \t\r\n]+")
+
+_NAME = r"-?[^\W\d][\w-]*+"
+_CONDITION = re.compile(
+    rf"(?P<needs>[#.]{_NAME}|\[{_NAME}\])|:not\((?P<bans>#{_NAME})\)|(?P<last>:last-child)"
+    rf"""|\[(?P<attribute>{_NAME})\*=(?P<part>'[^']*'|"[^"]*")\]"""
+)
+_STEP = re.compile(rf"(?=\S)(?:(?P<tag>{_NAME})|\*)?(?:{_CONDITION.pattern})*+(?!\S)")
+
+
+def decode_entities(text: str) -> str:
+    """Decode HTML5 entities, including numbers too long for Python to convert."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+
+
+def _decode_in_attribute(entity: re.Match) -> str:
+    """In an attribute, `&copy=1` and `&region` are query text and not entities."""
+    return decode_entities(entity[0]) if entity[1] is None else html5.get(entity[1], entity[0])
+
+
+class Step:
+    """What a single element must satisfy, such as `a.tag[href]`."""
+
+    def __init__(self, step: re.Match):
+        found = list(_CONDITION.finditer(step[0]))
+        needs = [step["tag"], *(condition["needs"] for condition in found)]
+        self.text = step[0]
+        self.needs = {need if need[0] in "#." else need.lower() for need in needs if need}
+        self.bans = {condition["bans"] for condition in found if condition["bans"]}
+        self.parts = [(c["attribute"].lower(), c["part"][1:-1]) for c in found if c["part"]]
+        self.last_child = any(condition["last"] for condition in found)
+
+    def fits(self, traits: set[str], attributes: dict[str, str]) -> bool:
+        return (
+            self.needs <= traits
+            and self.bans.isdisjoint(traits)
+            and all(part and part in attributes.get(name, "") for name, part in self.parts)
+        )
+
+
+def selector_steps(css: str) -> list[Step]:
+    """Split a selector at its descendant combinators; raise ValueError if it is unsupported."""
+    if _STEP.sub("", css).strip():
+        raise ValueError(f"unsupported selector: {css!r}")
+    return [Step(step) for step in _STEP.finditer(css)]
+
+
+class TagCache(dict):
+    """Maps a tag's source to (name, depth change, attributes, texts of the steps it fits).
+
+    The pages of one site repeat most of their tags, so each is analysed once per batch.
+    """
+
+    def __init__(self, steps: Iterable[Step]):
+        self.steps = list({step.text: step for step in steps}.values())
+
+    def __missing__(self, source: str) -> tuple:
+        tag = _WHOLE_TAG.match(source)
+        if tag is None:
+            return None, 0, None, ()
+        name = tag[2].lower()
+        self[source] = (name, -1, None, ()) if tag[1] else self._start_tag(name, tag[3])
+        return self[source]
+
+    def _start_tag(self, name: str, rest: str) -> tuple:
+        attributes, traits, bare = {}, {name}, ""
+        for key, double, single, bare in _ATTRIBUTE.findall(rest):
+            key, value = key.lower(), double or single or bare
+            if key not in attributes:
+                attributes[key] = _ENTITY.sub(_decode_in_attribute, value)
+                traits.add(f"[{key}]")
+        if "id" in attributes:
+            traits.add("#" + attributes["id"])
+        if "class" in attributes:
+            traits.update("." + word for word in _WORD.findall(attributes["class"]))
+        is_empty = name in VOID_ELEMENTS or (rest.endswith("/") and not bare.endswith("/"))
+        fitted = [step.text for step in self.steps if step.fits(traits, attributes)]
+        return name, 0 if is_empty else 1, attributes, fitted
+
+
+class Page:
+    """One page, read in a single pass. An element left open ends with its parent."""
+
+    def __init__(self, source: str, tags: TagCache):
+        self.tags = tags
+        self.pieces = pieces = _TAG.split(source)
+        self.fitting = fitting = defaultdict(list)
+        # For a start tag, the index after its element; -1 for an end tag that closes one.
+        # The extra last entry is that of WHOLE_PAGE.
+        self.stops = stops = [0] * len(pieces) + [len(pieces)]
+        stack, open_names, index = [], defaultdict(int), -1
+        for name, change, _, fitted in map(tags.__getitem__, pieces[1::2]):
+            index += 2
+            for step in fitted:
+                fitting[step].append(index)
+            if change > 0:
+                stack.append((name, index))
+                open_names[name] += 1
+            elif change < 0:
+                while open_names[name]:
+                    closed, start = stack.pop()
+                    open_names[closed] -= 1
+                    if closed == name:
+                        stops[start], stops[index] = index + 1, -1
+                        break
+                    stops[start] = index
+            elif name:
+                stops[index] = index + 1
+        for _, start in stack:
+            stops[start] = len(pieces)
+
+    def select(self, steps: list[Step], scope: int) -> list[int]:
+        """The matches inside `scope`, in document order. Without steps, `scope` itself."""
+        found = [scope]
+        for step in steps:
+            fitting, outers, found, stop = self.fitting[step.text], found, [], scope
+            for outer in outers:
+                if outer >= stop:
+                    stop = self.stops[outer]
+                    found += fitting[bisect_left(fitting, outer + 1) : bisect_left(fitting, stop)]
+            if step.last_child:
+                found = [element for element in found if self._is_last_child(element)]
+        return found
+
+    def attribute(self, element: int, name: str) -> str | None:
+        return self.tags[self.pieces[element]][2].get(name)
+
+    def source(self, element: int) -> str:
+        return "".join(self.pieces[max(element, 0) : self.stops[element]])
+
+    def own_texts(self, elements: list[int]) -> list[str]:
+        """The text nodes directly inside any of the elements, in document order."""
+        pieces, stops, nodes = self.pieces, self.stops, []
+        for element in elements:
+            if self.tags[pieces[element]][0] in ("script", "style"):
+                nodes.append((element, _WHOLE_TAG.sub("", pieces[element], count=1)))
+            index = element + 1
+            while index < stops[element]:
+                if index % 2 == 0:
+                    nodes.append((index, decode_entities(pieces[index])))
+                index = max(stops[index], index + 1)
+        return [text for _, text in sorted(nodes) if text]
+
+    def plain_text(self, element: int, left_out: Iterable[int] = ()) -> str:
+        """All text inside an element but outside those `left_out`, with single spaces."""
+        texts, index = [], element + 1
+        for inner in sorted(left_out):
+            texts += self.pieces[index:inner:2]
+            index = max(index, self.stops[inner] + self.stops[inner] % 2)
+        texts += self.pieces[index : self.stops[element] : 2]
+        return " ".join(_WORD.findall(decode_entities(" ".join(texts))))
+
+    def _is_last_child(self, element: int) -> bool:
+        following = map(self.stops.__getitem__, range(self.stops[element], len(self.pieces)))
+        return next(filter(None, following), -1) < 0

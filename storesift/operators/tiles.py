@@ -1,0 +1,106 @@
+"""The most similar sets within buckets, computed as small matrix products.
+
+A bucket of any size is cut into tiles of bounded size that are spread over the cluster.
+Only each query's best few matches leave a tile, so pairs are never shuffled.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storesift.operators.groups import lookup
+from storesift.operators.rows import task_count
+
+TILE_SIDE = 1024
+
+_MATCH_SCHEMA = "item string, other string, shared bigint, similarity double"
+
+
+def closest_in_buckets(
+    queries: DataFrame,
+    targets: DataFrame,
+    count: int,
+    min_shared: int = 1,
+    min_similarity: float = 0.0,
+) -> DataFrame:
+    """Matches (`item`, `other`, `shared`, `similarity`) that include each query's `count` best.
+
+    Both inputs have `bucket`, `item`, distinct `tokens` and `size`, the size of the whole set
+    that the tokens come from. Similarity is shared / (size + other size - shared), and ties
+    go to the least `other`. A match appears once for every bucket that finds it.
+    """
+    members = queries.withColumn("is_query", F.lit(True)).unionByName(
+        targets.withColumn("is_query", F.lit(False))
+    )
+    is_query = F.col("is_query")
+    grids = members.groupBy("bucket").agg(
+        F.ceil(F.count_if(is_query) / TILE_SIDE).alias("rows"),
+        F.ceil(F.count_if(~is_query) / TILE_SIDE).alias("columns"),
+    )
+    tiled = (
+        lookup(members, grids.where("rows > 0 AND columns > 0"), ["bucket"], "inner")
+        .withColumn("row", _own_or_all(is_query, "rows"))
+        .withColumn("column", _own_or_all(~is_query, "columns"))
+        .drop("rows", "columns")
+    )
+
+    def best_in_tile(tile: pa.Table) -> pa.Table:
+        return _best_matches(tile, count, min_shared, min_similarity)
+
+    tile_key = ["bucket", "row", "column"]
+    tiles = tiled.repartition(task_count(tiled), *tile_key).groupBy(*tile_key)
+    return tiles.applyInArrow(best_in_tile, _MATCH_SCHEMA)
+
+
+def _own_or_all(takes_own: Column, stripes: str) -> Column:
+    """A query goes to one row of tiles and all columns, and a target the other way round."""
+    own = F.array(F.pmod(F.xxhash64("item"), F.col(stripes)))
+    every = F.sequence(F.lit(0).cast("bigint"), F.col(stripes) - 1)
+    return F.explode(F.when(takes_own, own).otherwise(every))
+
+
+def _best_matches(tile: pa.Table, count: int, min_shared: int, min_similarity: float) -> pa.Table:
+    queries = tile.filter(tile["is_query"])
+    targets = tile.filter(pc.invert(tile["is_query"])).sort_by("item")
+    vocabulary = pc.unique(pc.list_flatten(targets["tokens"]))
+    shared = _incidence(queries, vocabulary) @ _incidence(targets, vocabulary).T
+    sizes = np.add.outer(queries["size"].to_numpy(), targets["size"].to_numpy())
+    similarity = shared / (sizes.astype(np.float64) - shared)
+    similarity *= (shared >= min_shared) & (similarity >= min_similarity)
+    itself = pc.index_in(queries["item"], value_set=targets["item"].combine_chunks())
+    similarity[itself.is_valid().to_numpy(), itself.drop_null().to_numpy()] = 0
+
+    rows, columns = _greatest_per_row(similarity.copy(), count)
+    return pa.table(
+        {
+            "item": queries["item"].take(rows),
+            "other": targets["item"].take(columns),
+            "shared": shared[rows, columns].astype(np.int64),
+            "similarity": similarity[rows, columns],
+        }
+    )
+
+
+def _incidence(sets: pa.Table, vocabulary: pa.Array) -> np.ndarray:
+    """A 0/1 matrix with a row for each set and a column for each token of the vocabulary."""
+    tokens = sets["tokens"].combine_chunks()
+    column = pc.index_in(pc.list_flatten(tokens), value_set=vocabulary)
+    row = pc.list_parent_indices(tokens).filter(column.is_valid())
+    matrix = np.zeros((len(sets), len(vocabulary)), np.float32)
+    matrix[row.to_numpy(), column.drop_null().to_numpy()] = 1
+    return matrix
+
+
+def _greatest_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the `count` greatest positive scores of each row are; ties go to the left."""
+    chosen, rows = np.zeros(scores.shape, bool), np.arange(len(scores))
+    for _ in range(min(count, scores.shape[1])):
+        best = scores.argmax(axis=1)
+        positive = scores[rows, best] > 0
+        if not positive.any():
+            break
+        chosen[rows[positive], best[positive]] = True
+        scores[rows, best] = 0
+    return np.nonzero(chosen)
