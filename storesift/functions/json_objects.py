@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storesift.functions.basics import ColumnOrName, bind
+from storesift.functions.basics import WHITE_SPACE, ColumnOrName, bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -26,11 +26,17 @@ def parse_object(text: ColumnOrName, names: Sequence[str]) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     members = ", ".join(f"`{name}`: variant" for name in names)
     parsed = F.from_json(wrapped, f"array<struct<{members}, {_SEAL}: string>>", _STRICT)
-    sole_object = bind(
-        parsed,
-        lambda items: F.when((F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal), items[0]),
-    )
-    return F.when(F.rlike(text, F.lit(r"^\s*+\{")), sole_object)
+
+    def member(item: Column, name: str) -> Column:
+        # A variant cannot hold an object with a repeated key. An empty one stands in for it.
+        is_present = F.array_contains(F.json_object_keys(text), name)
+        return F.coalesce(item[name], F.when(is_present, F.parse_json(F.lit("{}")))).alias(name)
+
+    def sole_object(items: Column) -> Column:
+        is_sealed = (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal)
+        return F.when(is_sealed, F.struct(*(member(items[0], name) for name in names)))
+
+    return F.when(F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{"), bind(parsed, sole_object))
 
 
 def is_absent(member: Column) -> Column:

@@ -10,7 +10,7 @@ Each page is parsed once, however many fields are read. Selectors may use type,
 The empty selector stands for the enclosing element.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -124,6 +124,12 @@ def record(**fields: Field) -> Field:
     )
 
 
+def read_pages(pages: Iterable[str | None], field: Field) -> list:
+    """Read `field` from a batch of pages. Also handy for trying a field out on a single page."""
+    tags = TagCache(field.steps)
+    return [None if page is None else field.read(Page(page, tags), WHOLE_PAGE) for page in pages]
+
+
 def read(source: ColumnOrName, field: Field) -> Column:
     """Read `field` from every page of an HTML column, in Arrow batches. Null gives null."""
     arrow_type = to_arrow_type(field.data_type)
@@ -132,12 +138,7 @@ def read(source: ColumnOrName, field: Field) -> Column:
     def read_markup(pages: pa.Array) -> pa.Array:
         if pages.null_count == len(pages):
             return pa.nulls(len(pages), arrow_type)
-        tags = TagCache(field.steps)
-        values = [
-            None if page is None else field.read(Page(page, tags), WHOLE_PAGE)
-            for page in pages.to_numpy(zero_copy_only=False)
-        ]
-        return pa.array(values, arrow_type)
+        return pa.array(read_pages(pages.to_numpy(zero_copy_only=False), field), arrow_type)
 
     return read_markup(source)
 

@@ -16,6 +16,8 @@ _SCHEME = r"(?:[^:/?#]++:)?+"
 _ORIGIN = _SCHEME + r"(?://[^/?#]*+)?+"
 _HOST = r"//(?:[^/?#]*@)?+(\[[^\]/?#]*+\]|[^:/?#]++)"
 _STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
+# Java reads an encoded surrogate as one invalid character, where Unicode sees three.
+_SURROGATE_START = r"%[Ee][Dd](?=%[AaBb])"
 _HAS_DOT_SEGMENT = r"(?:^|/)\.\.?(?:/|\z)"
 
 
@@ -62,7 +64,8 @@ def is_within(host_name: Column, domain: str) -> Column:
 
 def query_pairs(url: ColumnOrName, keep_empty: bool = True) -> Column:
     """The decoded pairs of a URL's query. A `%` that starts no escape is kept as it is."""
-    pieces = F.split(F.regexp_replace(query(url), _STRAY_PERCENT, "%25"), "&")
+    escaped = F.regexp_replace(query(url), _STRAY_PERCENT, "%25")
+    pieces = F.split(F.regexp_replace(escaped, _SURROGATE_START, "%FF"), "&")
     halves = F.transform(F.array_remove(pieces, ""), lambda piece: F.split(piece, "=", 2))
     pairs = F.transform(
         halves,

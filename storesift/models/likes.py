@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,15 @@ class HoldOut:
     """The reviews of everyone who likes a game, with each person's latest like set aside.
 
     Only people with at least three likes give one up. `reviews` has the review key, `liked`,
-    `held_out` and `own_likes`, the person's number of training likes.
+    `held_out` and `own_likes`, the person's number of training likes. The games of
+    `catalogue` may be recommended even if nobody likes them yet.
     """
 
     reviews: DataFrame
+    catalogue: DataFrame | None
 
-    @staticmethod
-    def of(feed: DataFrame) -> "HoldOut":
+    @classmethod
+    def of(cls, feed: DataFrame, catalogue: DataFrame | None = None) -> Self:
         reviews = checkpoint(current_reviews(feed, liked=verdict(), posted_on=posted_on()))
         people = (
             reviews.where("liked")
@@ -45,7 +48,7 @@ class HoldOut:
             (gives_one & (F.col("app_id") == F.col("last.app_id"))).alias("held_out"),
             (F.col("likes") - gives_one.cast("int")).alias("own_likes"),
         )
-        return HoldOut(stage(split))
+        return cls(stage(split), catalogue)
 
     @property
     def training(self) -> DataFrame:
@@ -63,7 +66,10 @@ class HoldOut:
     @cached_property
     def ranking(self) -> DataFrame:
         """The games with their training `likes` and their `rank` by those, from 0."""
-        games = self.training.groupBy("app_id").agg(F.count("*").alias("likes"))
+        mentions = self.training
+        if self.catalogue is not None:
+            mentions = mentions.unionByName(self.catalogue, allowMissingColumns=True)
+        games = mentions.groupBy("app_id").agg(F.count("miniprofile").alias("likes"))
         return with_index(games, [F.desc("likes"), "app_id"], "rank")
 
     def popular_candidates(self, count: int) -> DataFrame:
@@ -72,8 +78,9 @@ class HoldOut:
         return explode_range(depths, "depth", "rank").drop("depth").join(self.ranking, "rank")
 
     def most_popular(self, count: int) -> DataFrame:
-        """For each person, the first `count` games of the `ranking` that they do not know."""
-        unknown = self.popular_candidates(count).join(self.known, list(REVIEW_KEY), "anti")
+        """For each person, the `count` most liked games that they do not know."""
+        liked = self.popular_candidates(count).where("likes > 0")
+        unknown = liked.join(self.known, list(REVIEW_KEY), "anti")
         return top_per_key(unknown, ["miniprofile"], ["rank"], count)
 
 

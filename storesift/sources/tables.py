@@ -49,6 +49,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the known tables that `data_dir` holds."""
+    children = Folder(spark, data_dir).names()
+    return [name for name in TABLES if f"{name}.parquet" in children]
+
+
 def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
     """Raise ValueError if the table lacks a declared column, which would read as all null."""
     path = _path(data_dir, name)
