@@ -5,148 +5,155 @@ A `Field` says what to read; fields nest, and `read` turns one into a typed colu
     offer = record(id=attribute("", "data-offer"), name=plain("h2"))
     games.select(read("products", each(".offer", offer)))
 
-Each page is parsed once, however many fields are read. Selectors may use type, `*`, `#id`,
+Each page is indexed once, however many fields are read. Selectors may use type, `*`, `#id`,
 `.class`, `[attr]`, `[attr*='v']`, `:last-child`, `:not(#id)` and the descendant combinator.
 The empty selector stands for the enclosing element.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from storesift.functions.basics import WHITE_SPACE, ColumnOrName
-from storesift.functions.html_page import (
-    TAG_PATTERN,
-    WHOLE_PAGE,
-    Page,
-    Step,
-    TagCache,
-    selector_steps,
-)
+from storesift.functions.basics import ColumnOrName
+from storesift.functions.selectors import selector_steps
+from storesift.functions.tag_index import TagIndex, lists
+
+# Pages are indexed about this many bytes at a time, which bounds a task's memory.
+BYTES_PER_INDEX = 8 << 20
 
 
 @dataclass(frozen=True)
 class Field:
-    """A value to read from inside an element, its Spark type and the selector steps it uses."""
+    """A Spark type, and how to read one value of it from inside each of many elements."""
 
-    read: Callable[[Page, int], Any]
     data_type: T.DataType
-    steps: list[Step]
+    read: Callable[[TagIndex, np.ndarray], pa.Array]
 
 
 def attribute(css: str, name: str) -> Field:
     """Attribute `name` of the first match that has it, with entities decoded."""
-    steps, name = selector_steps(css), name.lower()
+    steps = selector_steps(css)
 
-    def first_value(page: Page, scope: int) -> str | None:
-        for element in page.select(steps, scope):
-            if (value := page.attribute(element, name)) is not None:
-                return value
-        return None
+    def first_values(index: TagIndex, scopes: np.ndarray) -> pa.Array:
+        owners, found = index.select(steps, scopes)
+        values = index.attribute(found, name.lower())
+        having = owners[np.asarray(values.is_valid())]
+        return _first_of_each(having, len(scopes), values.drop_null())
 
-    return Field(first_value, T.StringType(), steps)
+    return Field(T.StringType(), first_values)
 
 
 def texts(css: str) -> Field:
     """The text nodes directly inside any match, with entities decoded and untrimmed."""
     steps = selector_steps(css)
 
-    def own_texts(page: Page, scope: int) -> list[str]:
-        return page.own_texts(page.select(steps, scope))
+    def own_texts(index: TagIndex, scopes: np.ndarray) -> pa.Array:
+        owners, nodes = index.own_texts(*index.select(steps, scopes))
+        return lists(owners, len(scopes), nodes)
 
-    return Field(own_texts, T.ArrayType(T.StringType()), steps)
+    return Field(T.ArrayType(T.StringType()), own_texts)
 
 
 def text(css: str) -> Field:
     """The first of `texts`. Text wrapped in a child element is not the match's own."""
-    nodes = texts(css)
+    steps = selector_steps(css)
 
-    def first_text(page: Page, scope: int) -> str | None:
-        return next(iter(nodes.read(page, scope)), None)
+    def first_texts(index: TagIndex, scopes: np.ndarray) -> pa.Array:
+        owners, nodes = index.own_texts(*index.select(steps, scopes))
+        return _first_of_each(owners, len(scopes), nodes)
 
-    return Field(first_text, T.StringType(), nodes.steps)
+    return Field(T.StringType(), first_texts)
 
 
 def html(css: str) -> Field:
     """The unchanged source of the first match, from its start tag through its end tag."""
-    steps = selector_steps(css)
+    return first(css, Field(T.StringType(), TagIndex.source))
 
-    def first_source(page: Page, scope: int) -> str | None:
-        found = page.select(steps, scope)
-        return page.source(found[0]) if found else None
 
-    return Field(first_source, T.StringType(), steps)
+def plain(css: str = "", without: Sequence[str] = ()) -> Field:
+    """All text in the first match, with single spaces, leaving out the matches of `without`."""
+    unwanted = [selector_steps(other) for other in without]
+    return first(css, Field(T.StringType(), lambda index, found: index.plain_text(found, unwanted)))
 
 
-def plain(css: str, without: Sequence[str] = ()) -> Field:
-    """All text in the first match, with single spaces, leaving out the matches of `without`."""
-    steps, unwanted = selector_steps(css), [selector_steps(other) for other in without]
+def count(css: str) -> Field:
+    """The number of matches."""
+    steps = selector_steps(css)
 
-    def first_plain_text(page: Page, scope: int) -> str | None:
-        found = page.select(steps, scope)
-        if not found:
-            return None
-        left_out = [inner for other in unwanted for inner in page.select(other, found[0])]
-        return page.plain_text(found[0], left_out)
+    def counts(index: TagIndex, scopes: np.ndarray) -> pa.Array:
+        owners, _ = index.select(steps, scopes)
+        return pa.array(np.bincount(owners, minlength=len(scopes)))
 
-    return Field(first_plain_text, T.StringType(), sum(unwanted, steps))
+    return Field(T.LongType(), counts)
 
 
-def count(css: str) -> Field:
-    """The number of matches."""
+def first(css: str, field: Field) -> Field:
+    """`field` read inside the first match; null if there is none."""
     steps = selector_steps(css)
-    return Field(lambda page, scope: len(page.select(steps, scope)), T.LongType(), steps)
+
+    def values(index: TagIndex, scopes: np.ndarray) -> pa.Array:
+        owners, found = index.select(steps, scopes)
+        owners, firsts = np.unique(owners, return_index=True)
+        return _first_of_each(owners, len(scopes), field.read(index, found[firsts]))
+
+    return Field(field.data_type, values)
 
 
 def each(css: str, field: Field) -> Field:
     """An array with `field` read inside every match, in document order."""
     steps = selector_steps(css)
 
-    def values(page: Page, scope: int) -> list:
-        return [field.read(page, element) for element in page.select(steps, scope)]
+    def values(index: TagIndex, scopes: np.ndarray) -> pa.Array:
+        owners, found = index.select(steps, scopes)
+        return lists(owners, len(scopes), field.read(index, found))
 
-    return Field(values, T.ArrayType(field.data_type), steps + field.steps)
+    return Field(T.ArrayType(field.data_type), values)
 
 
 def record(**fields: Field) -> Field:
     """A struct of several fields."""
-    readers = [field.read for field in fields.values()]
-    return Field(
-        lambda page, scope: tuple([reader(page, scope) for reader in readers]),
-        T.StructType([T.StructField(name, field.data_type) for name, field in fields.items()]),
-        [step for field in fields.values() for step in field.steps],
-    )
 
+    def values(index: TagIndex, scopes: np.ndarray) -> pa.Array:
+        columns = [field.read(index, scopes) for field in fields.values()]
+        return pa.StructArray.from_arrays(columns, list(fields))
 
-def read_pages(pages: Iterable[str | None], field: Field) -> list:
-    """Read `field` from a batch of pages. Also handy for trying a field out on a single page."""
-    tags = TagCache(field.steps)
-    return [None if page is None else field.read(Page(page, tags), WHOLE_PAGE) for page in pages]
+    members = [T.StructField(name, field.data_type) for name, field in fields.items()]
+    return Field(T.StructType(members), values)
 
 
 def read(source: ColumnOrName, field: Field) -> Column:
     """Read `field` from every page of an HTML column, in Arrow batches. Null gives null."""
-    arrow_type = to_arrow_type(field.data_type)
 
     @F.arrow_udf(field.data_type)
     def read_markup(pages: pa.Array) -> pa.Array:
-        if pages.null_count == len(pages):
-            return pa.nulls(len(pages), arrow_type)
-        return pa.array(read_pages(pages.to_numpy(zero_copy_only=False), field), arrow_type)
+        return read_pages(pages, field)
 
     return read_markup(source)
 
 
-def plain_text(source: Column) -> Column:
-    """The text of an HTML fragment, with tags read as spaces and single spaces throughout.
+def plain_text(source: ColumnOrName) -> Column:
+    """The text of an HTML fragment, with tags read as spaces and single spaces throughout."""
+    return read(source, plain())
+
+
+def read_pages(pages: pa.Array, field: Field) -> pa.Array:
+    """Read `field` from one batch of pages. Also handy for trying a new field out."""
+    present = pages.cast(pa.string()).drop_null()
+    chunk = np.cumsum(pc.binary_length(present).to_numpy()) // BYTES_PER_INDEX
+    cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(present)]
+    indexes = (TagIndex(present[start:stop]) for start, stop in pairwise(cuts))
+    values = pa.concat_arrays([field.read(index, index.roots) for index in indexes])
+    return _first_of_each(np.flatnonzero(pages.is_valid()), len(pages), values)
+
 
-    Spark cannot decode entities, so the fragments that hold one, and only those, go to Python.
-    """
-    words = F.regexp_replace(F.regexp_replace(source, TAG_PATTERN, " "), f"[{WHITE_SPACE}]+", " ")
-    return F.coalesce(read(F.when(source.contains("&"), source), plain("")), F.trim(words))
+def _first_of_each(owners: np.ndarray, count: int, values: pa.Array) -> pa.Array:
+    """For each of `count` owners its first value, or null. The values are sorted by owner."""
+    starts = owners.searchsorted(np.arange(count + 1))
+    return values.take(pa.array(starts[:-1], mask=np.diff(starts) == 0))

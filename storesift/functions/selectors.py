@@ -1,0 +1,62 @@
+"""The few CSS selector forms that extraction fields may use."""
+
+import re
+from typing import NamedTuple
+
+_NAME = r"-?[^\W\d][\w-]*+"
+_CONDITION = re.compile(
+    rf"""
+    \#(?P<id>{_NAME})
+    | \.(?P<word>{_NAME})
+    | :not\(\#(?P<other_id>{_NAME})\)
+    | \[(?P<attribute>{_NAME}) (?:\*=(?P<part>'[^']*'|"[^"]*"))? \]
+    | (?P<last>:last-child)
+    """,
+    re.VERBOSE,
+)
+_STEP = re.compile(rf"(?=\S) (?:(?P<tag>{_NAME})|\*)? (?:{_CONDITION.pattern})*+ (?!\S)", re.VERBOSE)
+
+# In CSS, `[name*='']` matches nothing.
+_NOTHING = r"[^\s\S]"
+
+
+class Condition(NamedTuple):
+    """An element has `attribute` with a value that matches `pattern`, or, if not `wanted`, hasn't."""
+
+    attribute: str
+    pattern: str
+    wanted: bool = True
+
+
+class Step(NamedTuple):
+    """What a single element must satisfy, such as `a.tag[href]`."""
+
+    tag: str | None
+    conditions: tuple[Condition, ...]
+    last_child: bool
+
+
+def selector_steps(css: str) -> list[Step]:
+    """Split a selector at its descendant combinators; raise ValueError if it is unsupported."""
+    if _STEP.sub("", css).strip():
+        raise ValueError(f"unsupported selector: {css!r}")
+    return [_step(step) for step in _STEP.finditer(css)]
+
+
+def _step(step: re.Match) -> Step:
+    parts = list(_CONDITION.finditer(step[0]))
+    return Step(
+        tag=step["tag"] and step["tag"].lower(),
+        conditions=tuple(_condition(part) for part in parts if not part["last"]),
+        last_child=any(part["last"] for part in parts),
+    )
+
+
+def _condition(part: re.Match) -> Condition:
+    if part["word"]:
+        return Condition("class", rf"(^|\s){part['word']}(\s|$)")
+    if part["part"]:
+        return Condition(part["attribute"].lower(), re.escape(part["part"][1:-1]) or _NOTHING)
+    if part["attribute"]:
+        return Condition(part["attribute"].lower(), "")
+    return Condition("id", f"^{part['id'] or part['other_id']}$", wanted=bool(part["id"]))

@@ -3,8 +3,12 @@
 No URL is invalid here: crawls collect all sorts of text, and none of it may fail a job.
 A query is an ordered `array<struct<name, value>>`, called pairs, because a map would lose
 the order and the repeated names.
+
+Taking a URL apart is costly, and most are already spelt the standard way. The functions
+therefore test for that first, and decode and rebuild only the others.
 """
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -19,6 +23,16 @@ _STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
 # Java reads an encoded surrogate as one invalid character, where Unicode sees three.
 _SURROGATE_START = r"%[Ee][Dd](?=%[AaBb])"
 _HAS_DOT_SEGMENT = r"(?:^|/)\.\.?(?:/|\z)"
+# A lower-case scheme, no dot segment, and neither an empty query nor an empty fragment.
+_TIDY_URL = r"(?s)^[a-z]++:(?:/(?!\.)[^/?#]*+)*+(?:\?[^#]++)?+(?:#.++)?+\z"
+
+# Java tests a list of characters several times faster than their ranges.
+_UNRESERVED = string.ascii_letters + string.digits + "_.~-"
+_NAME = rf"[{_UNRESERVED}]++="
+_VALUE = rf"(?:[+{_UNRESERVED}]++|%(?:2[1-9A-CF]|3[A-F]))*+"
+# Queries that `encode_pairs` would write just as they are.
+_STANDARD_QUERY = rf"^{_NAME}{_VALUE}(?:&{_NAME}{_VALUE})*+\z"
+_STANDARD_WITHOUT_REPEATS = rf"^(?:({_NAME}){_VALUE}&(?!\1))*+{_NAME}{_VALUE}\z"
 
 
 def scheme(url: ColumnOrName) -> Column:
@@ -64,27 +78,22 @@ def is_within(host_name: Column, domain: str) -> Column:
 
 def query_pairs(url: ColumnOrName, keep_empty: bool = True) -> Column:
     """The decoded pairs of a URL's query. A `%` that starts no escape is kept as it is."""
-    escaped = F.regexp_replace(query(url), _STRAY_PERCENT, "%25")
-    pieces = F.split(F.regexp_replace(escaped, _SURROGATE_START, "%FF"), "&")
-    halves = F.transform(F.array_remove(pieces, ""), lambda piece: F.split(piece, "=", 2))
-    pairs = F.transform(
-        halves,
-        lambda half: _pair(
-            F.url_decode(half[0]), F.url_decode(F.coalesce(F.get(half, 1), F.lit("")))
-        ),
-    )
+    pairs = _decode_query(query(url))
     return pairs if keep_empty else F.filter(pairs, lambda pair: pair["value"] != "")
 
 
+def first_value(pairs: Column, name: str) -> Column:
+    """The value of the first pair with this name; null if there is none."""
+    return F.get(F.filter(pairs, lambda pair: pair["name"] == name), 0)["value"]
+
+
 def encode_pairs(pairs: ColumnOrName) -> Column:
     """Write pairs as a query: letters, digits and `_.-~` stay, and a space is `+`."""
     pieces = F.transform(
         pairs,
         lambda pair: F.concat_ws("=", F.url_encode(pair["name"]), F.url_encode(pair["value"])),
     )
-    # url_encode follows an older standard, which keeps "*" and escapes "~".
-    escaped = F.replace(F.array_join(pieces, "&"), F.lit("*"), F.lit("%2A"))
-    return F.replace(escaped, F.lit("%7E"), F.lit("~"))
+    return _modernised(F.array_join(pieces, "&"))
 
 
 def group_by_name(pairs: ColumnOrName) -> Column:
@@ -100,46 +109,73 @@ def group_by_name(pairs: ColumnOrName) -> Column:
 
 def last_value_per_name(pairs: ColumnOrName) -> Column:
     """One pair for each name, at the name's first place and with its last value."""
-    return F.transform(group_by_name(pairs), lambda group: F.element_at(group, -1))
+
+    def settle(all_pairs: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(all_pairs["name"])) < F.size(all_pairs)
+        last_ones = F.transform(group_by_name(all_pairs), lambda group: F.element_at(group, -1))
+        return F.when(has_repeats, last_ones).otherwise(all_pairs)
+
+    return bind(pairs, settle)
 
 
 def with_query(url: ColumnOrName, pairs: Column) -> Column:
     """The URL with its whole query replaced by `pairs`."""
-    return bind(url, lambda value: _rebuild(value, path(value), encode_pairs(pairs)))
+    return bind(url, lambda value: _with_query_text(value, encode_pairs(pairs)))
 
 
 def set_params(url: ColumnOrName, params: Mapping[str, Column | str]) -> Column:
-    """Force `params` onto a URL and keep its other parameters that have a value.
+    """Force `params`, whose names need no escapes, onto a URL.
 
     A name that is already there keeps its place and loses its old values. New names go last.
+    Other parameters stay if they have a value, with repeated names gathered at their first place.
     """
-    forced = F.array(*(_pair(F.lit(name), F.lit(value)) for name, value in params.items()))
 
-    def settle(group: Column) -> Column:
-        return F.when(group[0]["name"].isin(*params), F.slice(group, -1, 1)).otherwise(group)
+    def name_of(piece: Column) -> Column:
+        return F.substring_index(piece, "=", 1)
+
+    def merge(pieces: Column) -> Column:
+        def pieces_of(name: Column) -> Column:
+            forced = [
+                F.when(name == key, F.concat(F.lit(f"{key}="), _encode(F.lit(value))))
+                for key, value in params.items()
+            ]
+            own = F.filter(pieces, lambda piece: name_of(piece) == name)
+            return F.coalesce(*forced, F.array_join(own, "&"))
+
+        names = F.array_union(F.transform(pieces, name_of), F.lit(list(params)))
+        return F.array_join(F.transform(names, pieces_of), "&")
+
+    def standardise(text: Column) -> Column:
+        return F.when(text.rlike(_STANDARD_QUERY), text).otherwise(
+            encode_pairs(_decode_query(text))
+        )
 
     def rewrite(value: Column) -> Column:
-        groups = group_by_name(F.concat(query_pairs(value, keep_empty=False), forced))
-        return _rebuild(value, path(value), encode_pairs(F.flatten(F.transform(groups, settle))))
+        pieces = F.split(bind(query(value), standardise), "&")
+        with_value = F.filter(pieces, lambda piece: F.substring_index(piece, "=", -1) != "")
+        return _with_query_text(value, bind(with_value, merge))
 
     return bind(url, rewrite)
 
 
 def url_key(url: ColumnOrName) -> Column:
-    """The text that all spellings of one page's address share.
+    """The text that all spellings of one page's address share; empty for null.
 
     It ignores the case of scheme and authority, the order and escaping of the parameters,
     and the fragment. A URL without scheme or host is its own key.
     """
 
     def canonical(value: Column) -> Column:
-        key = F.concat(
-            F.lower(F.regexp_extract(value, rf"^{_ORIGIN}", 0)),
-            F.lit("/"),
-            F.regexp_extract(value, rf"^{_ORIGIN}/([^?#]*+)", 1),
-            _marked("?", encode_pairs(F.sort_array(query_pairs(value)))),
-        )
-        return F.when(value.rlike(rf"^[^:/?#]++:{_HOST}"), key).otherwise(value)
+        def after_origin(origin: Column) -> Column:
+            key = F.concat(
+                F.lower(origin),
+                F.lit("/"),
+                F.regexp_extract(value, rf"^{_ORIGIN}/([^?#]*+)", 1),
+                _with_question_mark(bind(query(value), _sorted_query)),
+            )
+            return F.when(origin != "", key).otherwise(value)
+
+        return bind(F.regexp_extract(value, rf"^[^:/?#]++:{_HOST}[^/?#]*+", 0), after_origin)
 
     # A join on a nullable key would compute the key a second time for its null check.
     return F.coalesce(bind(url, canonical), F.lit(""))
@@ -148,62 +184,92 @@ def url_key(url: ColumnOrName) -> Column:
 def resolve(base: ColumnOrName, link: ColumnOrName) -> Column:
     """The address that `link`, trimmed, stands for on the page at `base`."""
 
-    def inherited(pattern: str) -> Column:
-        return F.regexp_extract(base, f"^{pattern}", 0)
-
     def absolute(relative: Column) -> Column:
-        folder = F.concat(
-            inherited(_ORIGIN + r"(?:[^?#]*/)?"),
-            F.when(F.rlike(base, F.lit(rf"^{_SCHEME}//[^/?#]*+(?!/)")), "/").otherwise(""),
-        )
-        has_path = relative.rlike(r"^[^?#]")
-        prefix = (
-            F.when(relative.rlike(r"^[^:/?#]++:"), "")
-            .when(relative.startswith("//"), inherited(_SCHEME))
-            .when(relative.startswith("/"), inherited(_ORIGIN))
-            .when(relative.startswith("?"), inherited(r"[^?#]*+"))
-            .when(has_path, folder)
-            .otherwise(inherited(r"[^#]*+"))
-        )
-
-        def tidy(full_path: Column) -> Column:
-            dotted = has_path & full_path.rlike(_HAS_DOT_SEGMENT)
-            return F.when(dotted, _without_dot_segments(full_path)).otherwise(full_path)
+        def tidy(url: Column) -> Column:
+            has_own_path = relative.rlike(r"^[^?#]")
+            dotted = has_own_path & path(url).rlike(_HAS_DOT_SEGMENT)
+            direct = F.when(dotted, _without_dot_segments(url)).otherwise(url)
+            rebuilt = bind(direct, lambda value: _with_query_text(value, query(value)))
+            return F.when(url.rlike(_TIDY_URL), url).otherwise(rebuilt)
 
-        return bind(
-            F.concat(prefix, relative),
-            lambda url: _rebuild(url, bind(path(url), tidy), query(url)),
-        )
+        return bind(F.concat(_inherited_part(base, relative), relative), tidy)
 
     return bind(trimmed(link), absolute)
 
 
-def _pair(name: Column, value: Column) -> Column:
-    return F.struct(name.alias("name"), value.alias("value"))
+def _inherited_part(base: ColumnOrName, link: Column) -> Column:
+    """The beginning of `base` that a link of this form leaves out."""
 
+    def up_to(pattern: str) -> Column:
+        return F.regexp_extract(base, f"^{pattern}", 0)
 
-def _marked(mark: str, part: Column) -> Column:
-    """`mark` and the part, or nothing if the part is empty."""
-    return F.regexp_replace(part, r"(?s)^(?=.)", mark)
+    lacks_path = F.rlike(base, F.lit(rf"^{_SCHEME}//[^/?#]*+(?!/)"))
+    folder = F.concat(up_to(_ORIGIN + r"(?:[^?#]*/)?"), F.when(lacks_path, "/").otherwise(""))
+    return (
+        F.when(link.rlike(r"^[^:/?#]++:"), "")
+        .when(link.startswith("//"), up_to(_SCHEME))
+        .when(link.startswith("/"), up_to(_ORIGIN))
+        .when(link.startswith("?"), up_to(r"[^?#]*+"))
+        .when(link.rlike(r"^[^#]"), folder)
+        .otherwise(up_to(r"[^#]*+"))
+    )
 
 
-def _rebuild(url: Column, new_path: Column, new_query: Column) -> Column:
+def _without_dot_segments(url: Column) -> Column:
+    def step(done: Column, segment: Column) -> Column:
+        parent = F.regexp_extract(done, r"(?s)^(.*)/", 1)
+        return F.when(segment == "/..", parent).otherwise(F.concat(done, segment))
+
+    closed = F.regexp_replace(path(url), r"(?:^|/)\.\.?\z", "$0/")
+    segments = F.split(F.regexp_replace(closed, r"^(?:\.\.?/)++", ""), r"(?=/)")
     return F.concat(
-        F.lower(F.regexp_extract(url, rf"^{_SCHEME}", 0)),
-        F.regexp_extract(url, rf"^{_SCHEME}(//[^/?#]*+)", 1),
-        new_path,
-        _marked("?", new_query),
-        F.regexp_extract(url, r"(?s)#.++", 0),
+        F.regexp_extract(url, rf"^{_ORIGIN}", 0),
+        F.aggregate(F.array_remove(segments, "/."), F.lit(""), step),
+        F.regexp_extract(url, r"(?s)[?#].*+", 0),
     )
 
 
-def _without_dot_segments(full_path: Column) -> Column:
-    closed = F.regexp_replace(full_path, r"(?:^|/)\.\.?\z", "$0/")
-    segments = F.split(F.regexp_replace(closed, r"^(?:\.\.?/)++", ""), r"(?=/)")
-    return F.aggregate(
-        F.array_remove(segments, "/."),
-        F.lit(""),
-        lambda done, segment: F.when(
-            segment == "/..", F.regexp_extract(done, r"(?s)^(.*)/", 1)
-        ).otherwise(F.concat(done, segment)),
+def _decode_query(text: Column) -> Column:
+    def decode(halves: Column) -> Column:
+        value = F.coalesce(F.get(halves, 1), F.lit(""))
+        return F.struct(F.url_decode(halves[0]).alias("name"), F.url_decode(value).alias("value"))
+
+    escaped = F.regexp_replace(text, _STRAY_PERCENT, "%25")
+    pieces = F.array_remove(F.split(F.regexp_replace(escaped, _SURROGATE_START, "%FF"), "&"), "")
+    return F.transform(F.transform(pieces, lambda piece: F.split(piece, "=", 2)), decode)
+
+
+def _sorted_query(text: Column) -> Column:
+    # A line break sorts before all that a standard name can hold, which "=" does not.
+    pieces = F.sort_array(F.split(F.replace(text, F.lit("="), F.lit("\n")), "&"))
+    as_written = F.replace(F.array_join(pieces, "&"), F.lit("\n"), F.lit("="))
+
+    def unless_unusual(candidate: Column) -> Column:
+        is_right = candidate.rlike(_STANDARD_WITHOUT_REPEATS) & ~text.contains("\n")
+        decoded = encode_pairs(F.sort_array(_decode_query(text)))
+        return F.when(is_right, candidate).otherwise(decoded)
+
+    return bind(as_written, unless_unusual)
+
+
+def _encode(text: Column) -> Column:
+    return _modernised(F.url_encode(text))
+
+
+def _modernised(encoded: Column) -> Column:
+    """`url_encode` follows an older standard, which keeps `*` and escapes `~`."""
+    return F.replace(F.replace(encoded, F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
+
+
+def _with_question_mark(text: Column) -> Column:
+    return bind(text, lambda value: F.when(value == "", "").otherwise(F.concat(F.lit("?"), value)))
+
+
+def _with_query_text(url: Column, text: Column) -> Column:
+    """The URL with this query, its scheme in lower case, and no empty query or fragment."""
+    return F.concat(
+        F.lower(F.regexp_extract(url, rf"^{_SCHEME}", 0)),
+        F.regexp_extract(url, rf"^{_SCHEME}([^?#]*+)", 1),
+        _with_question_mark(text),
+        F.regexp_extract(url, r"(?s)#.++", 0),
     )

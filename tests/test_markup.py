@@ -1,5 +1,6 @@
 """Reading HTML: the rules one by one, and random pages against the standard library's parser."""
 
+import random
 import time
 
 import pyarrow as pa
@@ -24,10 +25,34 @@ SELECTORS = [
     *("div", "p", ".a", ".b.a", "#x", "[k]", "p[k*='1']", "div div", "div .b i", "#x i"),
     *("div:not(#x) p", "p:last-child", "div:last-child i", "div *[k]:last-child"),
 ]
+PAGES = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+
+
+def every_reading(css):
+    return record(
+        k=attribute(css, "k"),
+        html=html(css),
+        text=text(css),
+        texts=texts(css),
+        all=each(css, record(plain=plain(), inner=texts("*"))),
+        rest=plain(without=[css, "i"]),
+    )
+
+
+def every_reading_by_tree(page, css):
+    tree = parse(page)
+    return dict(
+        k=tree.attr(css, "k"),
+        html=tree.html(css),
+        text=tree.text(css),
+        texts=tree.texts(css),
+        all=[dict(plain=match.plain(), inner=match.texts("*")) for match in tree.select(css)],
+        rest=tree.plain(without=tree.select(css) + tree.select("i")),
+    )
 
 
 def read(page, field):
-    return markup.read_pages([page], field)[0]
+    return markup.read_pages(pa.array([page]), field)[0].as_py()
 
 
 @pytest.mark.parametrize(
@@ -42,7 +67,7 @@ def read(page, field):
         ("<p></p><p> second </p>", text("p"), " second "),
         ("<p>a<!-- -->b</i>c<p>d</p>e", texts("p"), ["a", "b", "c", "d", "e"]),
         ("<div><P id=a>open<br></div>after", html("p"), "<P id=a>open<br>"),
-        ("<p>cut <a href='x>", record(text=plain("p"), links=count("a")), ("cut", 0)),
+        ("<p>cut <a href='x>", record(text=plain("p"), links=count("a")), dict(text="cut", links=0)),
         ("<!-- never closed <p>", count("p"), 0),
         ("<script>never closed <p>", count("p"), 0),
         ("<script type=json>{&amp;}</script>", text("script"), "{&amp;}"),
@@ -67,19 +92,34 @@ def test_unsupported_selector_is_refused(css):
         html(css)
 
 
+@pytest.mark.parametrize("css", SELECTORS)
+def test_random_pages_read_as_their_trees_do(css, monkeypatch):
+    monkeypatch.setattr(markup, "BYTES_PER_INDEX", 50_000)
+    dice = random.Random(css)
+    pages = ["".join(dice.choices(PIECES, k=dice.randrange(31))) for _ in range(3_000)]
+
+    found = markup.read_pages(pa.array(pages), every_reading(css)).to_pylist()
+
+    assert dict(zip(pages, found)) == {page: every_reading_by_tree(page, css) for page in pages}
+
+
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), st.sampled_from(SELECTORS))
-def test_random_pages_read_as_their_tree_does(page, css):
-    tree = parse(page)
-    fields = dict(k=attribute(css, "k"), html=html(css), texts=texts(css), all=each(css, plain("")))
-    expected = (
-        tree.attr(css, "k"),
-        tree.html(css),
-        tree.texts(css),
-        [match.plain() for match in tree.select(css)],
-    )
-    assert read(page, record(**fields)) == expected
-    assert tuple(read(page, field) for field in fields.values()) == expected
+@given(st.lists(st.none() | PAGES, max_size=4), st.sampled_from(SELECTORS))
+def test_a_page_reads_the_same_whatever_its_neighbours_in_the_batch(pages, css):
+    found = markup.read_pages(pa.array(pages, pa.string()), every_reading(css)).to_pylist()
+    assert found == [None if page is None else every_reading_by_tree(page, css) for page in pages]
+
+
+@pytest.mark.parametrize("ending", ["<", "<p", "<p k='", "<p k='>", "<!-- ", "<script>", "</"])
+def test_a_cut_off_page_does_not_run_into_the_next(ending):
+    pages = pa.array([f"<i>one{ending}", "'>--></script><p>two</p></i>three"])
+    found = markup.read_pages(pages, record(i=texts("i"), p=texts("p"))).to_pylist()
+    assert found == [dict(i=["one<" if ending == "<" else "one"], p=[]), dict(i=[], p=["two"])]
+
+
+def test_invalid_bytes_do_not_fail_the_batch():
+    pages = pa.array([b"<p k='\xff'>&lt;\xff</p>", b"<p>sound</p>"]).view(pa.string())
+    assert markup.read_pages(pages, plain()).to_pylist() == ["<\ufffd", "sound"]
 
 
 @pytest.mark.parametrize(
@@ -91,7 +131,7 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.monotonic() - started < 10
 
 
-def test_plain_text_is_the_same_in_the_jvm_and_in_python(spark):
+def test_plain_text_of_a_column(spark):
     long_page = "<p title='>'>word </p><script>a<b</script>" * 20_000 + "last"
     pages = [*VOTES, *CONTENTS, *(a + b for a in PIECES for b in PIECES), long_page]
     rows = spark.createDataFrame(pa.table({"page": pages}))
