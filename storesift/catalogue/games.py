@@ -15,7 +15,7 @@ _OFFERS = markup.each(
     markup.record(
         offer_id=markup.attribute("", "data-offer"),
         name=markup.plain("h2"),
-        platforms=markup.each(".platform", markup.plain("")),
+        platforms=markup.each(".platform", markup.plain()),
         price=markup.plain(".price"),
         old_price=markup.plain(".old_price"),
     ),
@@ -31,7 +31,8 @@ def current_games(feed: DataFrame, *columns: str) -> DataFrame:
 def sightings(feed: DataFrame, *columns: str) -> DataFrame:
     """One row per game and `scraped_at`, with these columns of the last item written then."""
     keys = ["app_id", "scraped_at"]
-    return latest_per_key(feed.select(*keys, "item_id", *columns), keys, ["item_id"]).drop("item_id")
+    needed = feed.select(*keys, "item_id", *columns)
+    return latest_per_key(needed, keys, ["item_id"]).drop("item_id")
 
 
 def tag_set() -> Column:

@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 
 from storesift.catalogue.games import SCRAPE_ORDER
 from storesift.functions import markup
-from storesift.functions.basics import ColumnOrName, bind, captured, trimmed, utc_date
+from storesift.functions.basics import ColumnOrName, bind, trimmed, utc_date
 from storesift.functions.values import NUMBER, month_first_date, number_in
 from storesift.operators.groups import latest_per_key
 
 REVIEW_KEY = ("app_id", "miniprofile")
+# The same key for grouping. A sort that starts with the author meets far fewer ties.
+AUTHOR_FIRST = ("miniprofile", "app_id")
 
-REVIEW_TEXT = markup.plain("", without=[".date_posted", ".notice"])
+REVIEW_TEXT = markup.plain(without=[".date_posted", ".notice"])
 NOTICE = markup.plain(".notice")
-
-# Nearly every card opens like this, which lets its date be read without the HTML parser.
-_USUAL_OPENING = (
-    r'^<div class="apphub_CardTextContent">\s*+<div class="date_posted">'
-    r"([\w,]++(?: [\w,]++)*+)\z"
-)
+_DATE_LINE = markup.plain(".date_posted")
+_DATE_LEAD = "Written "
 
 
 def is_identified() -> Column:
@@ -33,15 +31,22 @@ def current_reviews(feed: DataFrame, *columns: str, **values: Column) -> DataFra
     """
     needed = dict.fromkeys([*REVIEW_KEY, *SCRAPE_ORDER, *columns, *values])
     rows = feed.where(is_identified()).withColumns(values).select(*needed)
-    return latest_per_key(rows, REVIEW_KEY, SCRAPE_ORDER).select(*REVIEW_KEY, *columns, *values)
+    return latest_per_key(rows, AUTHOR_FIRST, SCRAPE_ORDER).select(*REVIEW_KEY, *columns, *values)
 
 
 def verdict() -> Column:
     """True for a positive review, false for a negative one, else null."""
-    return bind(
-        trimmed("title"),
-        lambda title: F.when(title == "Recommended", True).when(title == "Not Recommended", False),
-    )
+    title = trimmed("title")
+    return F.when(title == "Recommended", True).when(title == "Not Recommended", False)
+
+
+def verdict_counts() -> list[Column]:
+    """Aggregates over verdicts in the column `liked`: `reviews`, `positive` and `negative`."""
+    return [
+        F.count("*").alias("reviews"),
+        F.count_if("liked").alias("positive"),
+        F.count_if(~F.col("liked")).alias("negative"),
+    ]
 
 
 def hours_played() -> Column:
@@ -56,25 +61,26 @@ def products_owned() -> Column:
 
 def vote_text() -> Column:
     """The plain text of a card's votes."""
-    return markup.plain_text(F.col("found_helpful"))
+    return markup.plain_text("found_helpful")
 
 
 def votes(text: ColumnOrName, kind: str) -> Column:
     """How many readers found a review `helpful` or `funny`; 0 if `vote_text` names none."""
-    phrase = f" readers? found it {kind}"
-    word = F.regexp_extract(text, f"(?<![^ ])([^ ]*+){phrase}", 1)
-    mentioned = F.rlike(text, F.lit(phrase))
-    return F.when(~mentioned, 0).otherwise(number_in(word, rf"^({NUMBER})\z"))
+    phrase = f" reader found it {kind}"
+
+    def count(line: Column) -> Column:
+        word = F.substring_index(F.substring_index(line, phrase, 1), " ", -1)
+        return F.when(~line.contains(phrase), 0).otherwise(number_in(word, rf"^({NUMBER})\z"))
+
+    return bind(F.replace(text, F.lit(f" readers found it {kind}"), F.lit(phrase)), count)
 
 
 def posted_on() -> Column:
     """The date in `Written Mar 5, 2021`. The site leaves out the current year."""
-    usual = captured(F.substring_index("content", "</div>", 1), _USUAL_OPENING)
-    unusual = markup.read(F.when(usual.isNull(), F.col("content")), markup.plain(".date_posted"))
 
-    def with_year(day: Column) -> Column:
-        dated = F.concat_ws(", ", day, F.year(utc_date("scraped_at")))
-        return F.when(day.contains(","), day).otherwise(dated)
+    def with_year(line: Column) -> Column:
+        day = F.when(line.startswith(_DATE_LEAD), F.substr(line, F.lit(len(_DATE_LEAD) + 1)))
+        year = F.when(~line.contains(","), F.year(utc_date("scraped_at")))
+        return F.concat_ws(", ", day, year)
 
-    day = F.regexp_extract(F.coalesce(usual, unusual), r"(?s)^Written (.*)", 1)
-    return month_first_date(bind(day, with_year))
+    return month_first_date(bind(markup.read("content", _DATE_LINE), with_year))

@@ -26,6 +26,8 @@ _OPTIONS = {
     "filter_language": (str, "language of the reviews, or 'all'"),
     "count": (_count, "length of each list"),
     "min_similarity": (float, "least similarity of a neighbour"),
+    "min_drop": (float, "least fall of a fill rate that is reported"),
+    "files": (str, "JSON Lines files to load in place of the feed_lines table"),
 }
 
 

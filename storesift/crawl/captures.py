@@ -6,9 +6,12 @@ redirect capture with its URL key. Whole rows may be delivered twice; jobs drop
 after they have reduced the bodies to fields, so that bodies are not shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storesift.functions import urls
 from storesift.functions.basics import ColumnOrName, trimmed
 from storesift.operators.groups import first_per_key
 
@@ -41,14 +44,26 @@ def good_pages(captures: DataFrame, *kinds: str) -> DataFrame:
     return captures.where(F.col("kind").isin(*kinds) & is_good())
 
 
+def good_body() -> Column:
+    """The body of a good capture, else null."""
+    return F.when(is_good(), F.col("body"))
+
+
 def body_of(kind: str) -> Column:
     """The body of a good capture of this kind, else null; lets one scan read several kinds."""
     return F.when((F.col("kind") == kind) & is_good(), F.col("body"))
 
 
-def first_answers(replies: DataFrame) -> DataFrame:
-    """Reduce good and redirect captures, with their `url_key`, to each address's answer."""
-    return first_per_key(replies, PAGE_KEY, FETCH_ORDER)
+def keyed(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The page key of captures or requests, and these of their columns."""
+    return rows.select("run_id", urls.url_key("url").alias("url_key"), *columns)
+
+
+def first_per_page(rows: DataFrame, order: Sequence[str], **totals: Column) -> DataFrame:
+    """`first_per_key` for the page key. Of good and redirect captures, that leaves the answers."""
+    # A run's addresses all begin alike, so they sort much faster behind their hash.
+    hashed = rows.withColumn("_hash", F.xxhash64(*PAGE_KEY))
+    return first_per_key(hashed, ["_hash", *PAGE_KEY], order, **totals).drop("_hash")
 
 
 def page_id(url_key: ColumnOrName) -> Column:

@@ -7,10 +7,11 @@ from storesift.crawl import storefront
 from storesift.crawl.captures import good_pages
 from storesift.crawl.requests import with_request
 from storesift.functions import json_objects, markup, urls
-from storesift.functions.basics import ColumnOrName, bind, trimmed
+from storesift.functions.basics import ColumnOrName, bind, built_once, trimmed
 from storesift.operators.rows import with_computed
 
 
+@built_once
 def envelope(body: ColumnOrName) -> Column:
     """The `total_count` and `results_html` of a search response; null if it is no JSON object."""
 
@@ -33,7 +34,8 @@ def is_followable(href: ColumnOrName) -> Column:
     return F.coalesce(trimmed(href) != "", F.lit(False))
 
 
-def next_url(page_url: ColumnOrName, paging: Column) -> Column:
+@built_once
+def next_url(page_url: ColumnOrName, paging: ColumnOrName) -> Column:
     """The address that submitting a page's paging forms leads to; null on the last page."""
 
     def filled(field: Column) -> Column:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from storesift.crawl.captures import location
 from storesift.crawl.storefront import MOVED_GAME_LOCATION, MOVED_GAME_SUFFIX
 from storesift.functions import urls
-from storesift.functions.basics import captured
+from storesift.functions.basics import built_once, captured
 from storesift.operators.links import follow_links
 
 MAX_REDIRECTS = 20
 
 
+@built_once
 def target() -> Column:
     """A redirect's location, resolved against the address that was fetched."""
     return urls.resolve("url", location())

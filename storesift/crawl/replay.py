@@ -1,10 +1,12 @@
 """Replays a crawl over its captures, to find the pages that the run itself reached.
 
 A live crawl sends one request after another. Here each level of requests (search pages,
-game pages, review pages) is a join against the run's answers. Bodies are read once, in
-the scan, and only what was read from them is kept.
+game pages, review pages) is a join against the run's answers. Bodies are read once, in the
+scan. The joins then carry only keys, and what was read is fetched back for the pages reached.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,111 +14,146 @@ from storesift.crawl import redirects, storefront
 from storesift.crawl.captures import (
     FETCH_ORDER,
     PAGE_KEY,
-    first_answers,
+    first_per_page,
+    good_body,
     is_good,
     is_redirect,
     page_id,
 )
 from storesift.crawl.frontier import game_links, review_seeds
-from storesift.crawl.readings import envelope, result_hrefs
+from storesift.crawl.readings import envelope, next_url, result_hrefs
 from storesift.crawl.requests import is_allowed
 from storesift.crawl.review_chains import chain_place
 from storesift.crawl.runs import opening, planned_pages, settings_from_openings
-from storesift.functions import urls
+from storesift.functions import markup, urls
 from storesift.operators.chains import Chains
 from storesift.sources.scratch import broadcast_if_small, checkpoint, stage
 
+_PAGE = ("run_id", "capture_id", "url")
 
-def body_as_game_page() -> Column:
-    """The body of any good capture that could name a game.
+# A request takes its answer whatever kind the capture was filed under, so a reviews run
+# looks for all of these on every page.
+_REVIEW_RUN_FIELDS = markup.record(
+    app_id=storefront.GAME_ID, cards=storefront.CARDS, paging=storefront.PAGING
+)
 
-    A request takes its answer whatever kind the capture was filed under, so the kind alone
-    cannot rule a body out. A cheap search for the attribute does.
-    """
-    mentions_id = F.col("body").rlike(f"(?i){storefront.GAME_ID_ATTRIBUTE}")
-    return F.when(is_good() & ((F.col("kind") == "game") | mentions_id), F.col("body"))
 
+class GamesCrawl(NamedTuple):
+    """Each run's `settings`, and the game pages that it reached with their game fields."""
 
-def body_as_review_page() -> Column:
-    """The body of any good capture that could hold cards or a paging form."""
-    body = F.col("body")
-    marked = body.contains(storefront.CARD_CLASS) | body.contains(storefront.PAGING_FORM_ID)
-    return F.when(is_good() & ((F.col("kind") == "review") | marked), body)
+    settings: DataFrame
+    game_pages: DataFrame
 
 
-class Replay:
-    """The crawl of `runs` over `captures`.
+class ReviewsCrawl(NamedTuple):
+    """Each run's `settings`, its game pages with their `app_id`, and the pages on their chains.
 
-    `readings` are expressions over a capture, evaluated during the single scan. `answers`
-    then holds them for each address that a run may visit, and `settings` one row per run.
+    Review pages have their `cards`, their `onward_url` and the least `app_id` that gets there.
     """
 
-    def __init__(self, runs: DataFrame, captures: DataFrame, **readings: Column):
-        of_runs = captures.join(broadcast_if_small(runs.select("run_id", "job")), "run_id")
-        replies = stage(
-            of_runs.where(is_good() | is_redirect()).select(
-                "run_id",
-                *FETCH_ORDER,
-                "kind",
-                urls.url_key("url").alias("url_key"),
-                is_allowed("url").alias("allowed"),
-                is_good().alias("good"),
-                F.when(is_redirect(), urls.url_key(redirects.target())).alias("leads_to"),
-                opening().alias("opening"),
-                "url",
-                result_hrefs(envelope(F.when(is_good(), F.col("body")))).alias("hrefs"),
-                *(reading.alias(name) for name, reading in readings.items()),
-            )
-        )
-        self.settings = broadcast_if_small(settings_from_openings(runs, replies))
-        # All spellings of an address have one host, so a forbidden request finds no answer.
-        allowed = replies.where("allowed").drop("allowed", "kind", "opening")
-        self.answers = stage(first_answers(allowed))
-
-    def game_pages(self) -> DataFrame:
-        """The `answers` that a link on a planned search page leads to."""
-        outcomes = self._outcomes()
-        planned = planned_pages(self.settings).withColumn("url_key", urls.url_key("url"))
-        listings = (
-            self.answers.where("hrefs IS NOT NULL")
-            .join(_ends(planned, outcomes), "capture_id", "semi")
-            .join(self.settings.select("run_id", "snr"), "run_id")
-        )
-        links = game_links(listings.select("run_id", "url", "hrefs", "snr"))
-        return self.answers.join(stage(_ends(links, outcomes)), "capture_id", "semi")
-
-    def review_pages(self, games: DataFrame) -> DataFrame:
-        """The `answers` on the chains that start at the first review pages of `games`.
-
-        `app_id` becomes the least id whose chain gets there. Needs the reading `onward_url`:
-        a page's next address, or the address that replaces a redirect's target.
-        """
-        seeds = review_seeds(games.select("run_id", "app_id"), self.settings)
-        starts = seeds.groupBy(page_id(urls.url_key("url")).alias("node")).agg(
-            F.min("app_id").alias("start")
+    settings: DataFrame
+    game_pages: DataFrame
+    review_pages: DataFrame
+
+
+def replay_games(runs: DataFrame, captures: DataFrame) -> GamesCrawl:
+    """Follow `runs` from their arguments, through search pages and links, to game pages."""
+    game = markup.read(good_body(), storefront.GAME)
+    replies = _read_replies(runs, captures, {name: game[name] for name in storefront.GAME_FIELDS})
+    settings = broadcast_if_small(settings_from_openings(runs, replies))
+    linked = _linked_captures(settings, replies, _answers(replies))
+    return GamesCrawl(settings, stage(_pages(replies, linked, *storefront.GAME_FIELDS)))
+
+
+def replay_reviews(runs: DataFrame, captures: DataFrame) -> ReviewsCrawl:
+    """Follow `runs` to game pages as `replay_games` does, and on along each game's reviews."""
+    page = markup.read(good_body(), _REVIEW_RUN_FIELDS)
+    onward_url = F.coalesce(redirects.moved_reviews_url(), next_url("url", page["paging"]))
+    readings = {"app_id": page["app_id"], "cards": page["cards"], "onward_url": onward_url}
+    replies = _read_replies(runs, captures, readings)
+    settings = broadcast_if_small(settings_from_openings(runs, replies))
+    answers = _answers(replies, "onward_url")
+
+    game_pages = stage(_pages(replies, _linked_captures(settings, replies, answers), "app_id"))
+    seeds = review_seeds(game_pages.select("run_id", "app_id"), settings)
+    chained = _chained_captures(answers, seeds)
+    review_pages = stage(_pages(replies.where("good"), chained, "cards", "onward_url"))
+    return ReviewsCrawl(settings, game_pages, review_pages)
+
+
+def _read_replies(runs: DataFrame, captures: DataFrame, readings: dict[str, Column]) -> DataFrame:
+    """The runs' good and redirect captures, with what a replay needs in place of the body."""
+    of_runs = captures.join(broadcast_if_small(runs.select("run_id", "job")), "run_id")
+    return stage(
+        of_runs.where(is_good() | is_redirect()).select(
+            *_PAGE,
+            "fetched_at",
+            "kind",
+            urls.url_key("url").alias("url_key"),
+            is_allowed("url").alias("allowed"),
+            is_good().alias("good"),
+            F.when(is_redirect(), urls.url_key(redirects.target())).alias("leads_to"),
+            opening().alias("opening"),
+            result_hrefs(envelope(good_body())).alias("hrefs"),
+            *(reading.alias(name) for name, reading in readings.items()),
         )
-        onward_key = F.when(F.col("onward_url").isNotNull(), urls.url_key("onward_url"))
-        nodes = self.answers.select(
-            page_id("url_key").alias("node"),
-            page_id(F.coalesce(onward_key, "leads_to")).alias("next"),
-            chain_place().alias("place"),
-            "capture_id",
-        )
-        chains = Chains(checkpoint(nodes.join(starts, "node", "left")))
-        labels = stage(chains.least_starts().select("capture_id", F.col("start").alias("app_id")))
-        return self.answers.drop("app_id").join(labels, "capture_id")
-
-    def _outcomes(self) -> DataFrame:
-        """For each address, the good capture in which a request for it ends, if there is one."""
-        moved = self.answers.where("NOT good").select(*PAGE_KEY, *FETCH_ORDER, "leads_to")
-        redirected = redirects.follow_redirects(moved, self.answers).select(
-            *PAGE_KEY, F.col("final_capture_id").alias("capture_id")
-        )
-        direct = self.answers.where("good").select(*PAGE_KEY, "capture_id")
-        return direct.unionByName(redirected.where("capture_id IS NOT NULL"))
+    )
+
+
+def _answers(replies: DataFrame, *readings: str) -> DataFrame:
+    # All spellings of an address have one host, so a forbidden request finds no answer.
+    allowed = replies.where("allowed")
+    keys = allowed.select(*PAGE_KEY, *FETCH_ORDER, "good", "leads_to", *readings)
+    return stage(first_per_page(keys, FETCH_ORDER))
+
+
+def _linked_captures(settings: DataFrame, replies: DataFrame, answers: DataFrame) -> DataFrame:
+    """The `capture_id`s that the links on the planned search pages lead to."""
+    outcomes = _outcomes(answers)
+    planned = planned_pages(settings).withColumn("url_key", urls.url_key("url"))
+    listings = (
+        replies.select(*_PAGE, "hrefs")
+        .where("hrefs IS NOT NULL")
+        .join(_ends(planned, outcomes), "capture_id", "semi")
+        .join(settings.select("run_id", "snr"), "run_id")
+    )
+    return _ends(game_links(listings), outcomes)
+
+
+def _pages(replies: DataFrame, reached: DataFrame, *readings: str) -> DataFrame:
+    """The `reached` captures, each once, with these of their readings."""
+    distinct = replies.select(*_PAGE, *readings).dropDuplicates(["capture_id"])
+    return distinct.join(reached, "capture_id")
+
+
+def _outcomes(answers: DataFrame) -> DataFrame:
+    """For each address, the good capture in which a request for it ends, if there is one."""
+    moved = answers.where("NOT good").select(*PAGE_KEY, *FETCH_ORDER, "leads_to")
+    redirected = redirects.follow_redirects(moved, answers).select(
+        *PAGE_KEY, F.col("final_capture_id").alias("capture_id")
+    )
+    direct = answers.where("good").select(*PAGE_KEY, "capture_id")
+    return direct.unionByName(redirected.where("capture_id IS NOT NULL"))
 
 
 def _ends(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The distinct ids of the good captures in which these requests end."""
-    asked = requests.select(*PAGE_KEY).distinct()
+    # The planner takes fanned-out rows to be as few as their source, and would broadcast them.
+    asked = requests.select(*PAGE_KEY).distinct().hint("merge")
     return outcomes.join(asked, list(PAGE_KEY), "semi").select("capture_id").distinct()
+
+
+def _chained_captures(answers: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each `capture_id` on a chain from the `seeds`, with the least `app_id` that gets there."""
+    starts = seeds.groupBy(page_id(urls.url_key("url")).alias("node")).agg(
+        F.min("app_id").alias("start")
+    )
+    onward_key = F.when(F.col("onward_url").isNotNull(), urls.url_key("onward_url"))
+    nodes = answers.select(
+        page_id("url_key").alias("node"),
+        page_id(F.coalesce(onward_key, "leads_to")).alias("next"),
+        chain_place().alias("place"),
+        "capture_id",
+    )
+    chains = Chains.among(checkpoint(nodes.join(starts, "node", "left")))
+    return chains.least_starts().select("capture_id", F.col("start").alias("app_id"))

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storesift.crawl.captures import PAGE_KEY
+from storesift.crawl.captures import PAGE_KEY, first_per_page, keyed
 from storesift.crawl.storefront import REVIEW_HOST, STORE_HOST
 from storesift.functions import urls
 from storesift.functions.basics import ColumnOrName, bind
-from storesift.operators.groups import first_per_key, lookup
+from storesift.operators.groups import lookup
 
 QUEUE_ORDER = ("queued_at", "request_id")
 
@@ -30,8 +30,7 @@ def is_allowed(url: ColumnOrName) -> Column:
 def first_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """For each run and `url_key`, these columns of the request that asked first."""
     wanted = dict.fromkeys([*QUEUE_ORDER, *columns])
-    keyed = requests.select("run_id", urls.url_key("url").alias("url_key"), *wanted)
-    return first_per_key(keyed, PAGE_KEY, QUEUE_ORDER).select(*PAGE_KEY, *columns)
+    return first_per_page(keyed(requests, *wanted), QUEUE_ORDER).select(*PAGE_KEY, *columns)
 
 
 def with_request(rows: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:

@@ -7,9 +7,10 @@ from storesift.crawl import storefront
 from storesift.crawl.captures import (
     FETCH_ORDER,
     body_of,
-    first_answers,
+    first_per_page,
     is_good,
     is_redirect,
+    keyed,
     page_id,
 )
 from storesift.crawl.readings import next_url
@@ -35,16 +36,15 @@ def captured_chains(captures: DataFrame) -> Chains:
     """
     replies = captures.where(is_good() | is_redirect())
     read = with_computed(replies, outline=markup.read(body_of("review"), _OUTLINE))
-    linked = read.withColumn("next_url", next_url("url", F.col("outline.paging"))).select(
-        "run_id",
-        urls.url_key("url").alias("url_key"),
+    linked = keyed(
+        read.withColumn("next_url", next_url("url", "outline.paging")),
         *FETCH_ORDER,
         "outline.cards",
         "next_url",
         F.when(F.col("next_url").isNotNull(), page_id(urls.url_key("next_url"))).alias("next"),
     )
     is_first_page = urls.path("url_key").rlike(storefront.FIRST_REVIEW_PATH)
-    pages = first_answers(linked).where("cards IS NOT NULL")
+    pages = first_per_page(linked, FETCH_ORDER).where("cards IS NOT NULL")
     nodes = pages.select(
         page_id("url_key").alias("node"),
         "next",
@@ -55,4 +55,4 @@ def captured_chains(captures: DataFrame) -> Chains:
         "cards",
         "next_url",
     )
-    return Chains(checkpoint(nodes))
+    return Chains.among(checkpoint(nodes))

@@ -1,8 +1,10 @@
 """Small expressions that the rest of the library shares."""
 
 from collections.abc import Callable
+from functools import cache, wraps
 
-from pyspark.sql import Column
+from pyspark import SparkContext
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -22,6 +24,25 @@ def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse a large expression that is asked for again with the same column names.
+
+    Every node of an expression costs calls to the JVM, which add up to tenths of a second.
+    """
+
+    @cache
+    def for_names(context: SparkContext, names: tuple[str, ...]) -> Column:
+        return build(*names)
+
+    @wraps(build)
+    def expression(*columns: ColumnOrName) -> Column:
+        if all(isinstance(column, str) for column in columns):
+            return for_names(SparkSession.active().sparkContext, columns)
+        return build(*columns)
+
+    return expression
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """The text without leading and trailing spaces, tabs and line breaks."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -40,11 +61,3 @@ def captured(text: ColumnOrName, pattern: str) -> Column:
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
-
-
-def stable_sum(score: Column) -> Column:
-    """The sum of small scores to nine decimals, the same in whatever order the rows are added.
-
-    Sums of doubles differ in their last digits from run to run, which would reorder ties.
-    """
-    return F.sum((score * 1e9).cast("bigint")) / 1e9

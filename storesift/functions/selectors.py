@@ -14,14 +14,16 @@ _CONDITION = re.compile(
     """,
     re.VERBOSE,
 )
-_STEP = re.compile(rf"(?=\S) (?:(?P<tag>{_NAME})|\*)? (?:{_CONDITION.pattern})*+ (?!\S)", re.VERBOSE)
+_STEP = re.compile(
+    rf"(?=\S) (?:(?P<tag>{_NAME})|\*)? (?:{_CONDITION.pattern})*+ (?!\S)", re.VERBOSE
+)
 
 # In CSS, `[name*='']` matches nothing.
 _NOTHING = r"[^\s\S]"
 
 
 class Condition(NamedTuple):
-    """An element has `attribute` with a value that matches `pattern`, or, if not `wanted`, hasn't."""
+    """Whether an element is `wanted` to have `attribute` with a value that matches `pattern`."""
 
     attribute: str
     pattern: str

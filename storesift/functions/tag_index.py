@@ -135,7 +135,8 @@ class TagIndex:
             value = r"""\s*=\s*(?P<value>"[^"]*|'[^']*|[^\s>]*)"""
             pattern = rf"{_OPENING}(?:[\s/]|{_VALUE})(?i:{re.escape(name)})(?:{value}|[\s/>])"
             quoted = _extract(pc.if_else(_matches(self._tags, pattern), self._tags, None), pattern)
-            values = pc.if_else(_matches(quoted, "^[\"']"), pc.utf8_slice_codeunits(quoted, 1), quoted)
+            unquoted = pc.utf8_slice_codeunits(quoted, 1)
+            values = pc.if_else(_matches(quoted, "^[\"']"), unquoted, quoted)
             self._values[name] = _decoded(values, _decode_attribute).dictionary_encode()
         return self._values[name]
 
@@ -187,7 +188,8 @@ def _split(pages: pa.StringArray) -> pa.StringArray:
     page_ends = np.repeat(bounds[1:], np.diff(starts.searchsorted(bounds)))
     stops = np.minimum(np.append(brackets, bounds[-1])[opening + 1] + 1, page_ends)
     guesses = cut(starts, stops)[::2].dictionary_encode()
-    regular = _matches(guesses.dictionary, _WHOLE_TAG) & ~_matches(guesses.dictionary, _RAW_TEXT_TAG)
+    distinct = guesses.dictionary
+    regular = _matches(distinct, _WHOLE_TAG) & ~_matches(distinct, _RAW_TEXT_TAG)
 
     # The others are matched one by one, and may hide the brackets that follow them.
     reaches, reach = stops.copy(), 0

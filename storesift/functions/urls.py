@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storesift.functions.basics import ColumnOrName, bind, captured, trimmed
+from storesift.functions.basics import ColumnOrName, bind, built_once, captured, trimmed
 
 _SCHEME = r"(?:[^:/?#]++:)?+"
 _ORIGIN = _SCHEME + r"(?://[^/?#]*+)?+"
@@ -158,6 +158,7 @@ def set_params(url: ColumnOrName, params: Mapping[str, Column | str]) -> Column:
     return bind(url, rewrite)
 
 
+@built_once
 def url_key(url: ColumnOrName) -> Column:
     """The text that all spellings of one page's address share; empty for null.
 
@@ -181,6 +182,7 @@ def url_key(url: ColumnOrName) -> Column:
     return F.coalesce(bind(url, canonical), F.lit(""))
 
 
+@built_once
 def resolve(base: ColumnOrName, link: ColumnOrName) -> Column:
     """The address that `link`, trimmed, stands for on the page at `base`."""
 

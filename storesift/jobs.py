@@ -40,6 +40,7 @@ JOBS: dict[str, Job] = {
         extraction.reviews_language_filter,
         extraction.extract_by_rules,
         extraction.page_fields,
+        extraction.page_links,
         extraction.page_link_frontier,
         search.run_arguments,
         search.landing_snr,
@@ -62,6 +63,7 @@ JOBS: dict[str, Job] = {
         redirects.redirect_rewrite,
         redirects.resolve_redirects,
         redirects.app_id_aliases,
+        redirects.merged_review_counts,
         pagination.review_next_url,
         pagination.follow_review_chains,
         pagination.review_chain_ends,
@@ -82,6 +84,7 @@ JOBS: dict[str, Job] = {
         audits.search_coverage,
         audits.listing_changes,
         audits.field_fill_rates,
+        audits.layout_alerts,
         audits.duplicate_game_pages,
         audits.feed_reconciliation,
         games.games_typed,

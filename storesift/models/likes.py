@@ -4,17 +4,22 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storesift.catalogue.reviews import REVIEW_KEY, current_reviews, posted_on, verdict
-from storesift.operators.groups import lookup, top_per_key
+from storesift.operators.ballots import elect, veto, vote
+from storesift.operators.groups import lookup
 from storesift.operators.ordered import with_index
 from storesift.operators.rows import explode_range
 from storesift.sources.scratch import checkpoint, stage
 
 MIN_LIKES_TO_HOLD_OUT = 3
 
+# The ranking is handed out in pages of this many games.
+GAMES_PER_PAGE = 16
+FRONT_PAGES = 64
+
 
 def current_likes(feed: DataFrame) -> DataFrame:
     """`app_id` and `miniprofile` of every review whose latest copy is positive."""
@@ -26,8 +31,8 @@ class HoldOut:
     """The reviews of everyone who likes a game, with each person's latest like set aside.
 
     Only people with at least three likes give one up. `reviews` has the review key, `liked`,
-    `held_out` and `own_likes`, the person's number of training likes. The games of
-    `catalogue` may be recommended even if nobody likes them yet.
+    `held_out` and the person's numbers of other likes and reviews, `own_likes` and
+    `own_reviews`. The games of `catalogue` may be recommended even if nobody likes them yet.
     """
 
     reviews: DataFrame
@@ -35,34 +40,33 @@ class HoldOut:
 
     @classmethod
     def of(cls, feed: DataFrame, catalogue: DataFrame | None = None) -> Self:
+        """Split the current reviews of a review feed."""
         reviews = checkpoint(current_reviews(feed, liked=verdict(), posted_on=posted_on()))
-        people = (
-            reviews.where("liked")
-            .groupBy("miniprofile")
-            .agg(F.count("*").alias("likes"), F.max(F.struct("posted_on", "app_id")).alias("last"))
+        people = reviews.groupBy("miniprofile").agg(
+            F.count("*").alias("reviews"),
+            F.count_if("liked").alias("likes"),
+            F.max(F.when(F.col("liked"), F.struct("posted_on", "app_id"))).alias("last"),
         )
         gives_one = F.col("likes") >= MIN_LIKES_TO_HOLD_OUT
-        split = lookup(reviews, people, ["miniprofile"], "inner").select(
+        split = lookup(reviews, people.where("likes > 0"), ["miniprofile"], "inner").select(
             *REVIEW_KEY,
             "liked",
             (gives_one & (F.col("app_id") == F.col("last.app_id"))).alias("held_out"),
             (F.col("likes") - gives_one.cast("int")).alias("own_likes"),
+            (F.col("reviews") - gives_one.cast("int")).alias("own_reviews"),
         )
         return cls(stage(split), catalogue)
 
     @property
     def training(self) -> DataFrame:
-        return self.reviews.where("liked AND NOT held_out").select(*REVIEW_KEY, "own_likes")
+        """The likes to learn from."""
+        return self.reviews.where("liked AND NOT held_out").drop("liked", "held_out")
 
     @property
     def held_out(self) -> DataFrame:
+        """The likes to test on."""
         return self.reviews.where("held_out").select(*REVIEW_KEY)
 
-    @property
-    def known(self) -> DataFrame:
-        """The games that must not be recommended to a person: all they reviewed but the hidden one."""
-        return self.reviews.where("NOT held_out").select(*REVIEW_KEY)
-
     @cached_property
     def ranking(self) -> DataFrame:
         """The games with their training `likes` and their `rank` by those, from 0."""
@@ -72,16 +76,41 @@ class HoldOut:
         games = mentions.groupBy("app_id").agg(F.count("miniprofile").alias("likes"))
         return with_index(games, [F.desc("likes"), "app_id"], "rank")
 
-    def popular_candidates(self, count: int) -> DataFrame:
+    def popularity_ballots(self, count: int, weight_per_like: Column) -> DataFrame:
         """For each person, enough of the `ranking` to hold `count` games that they do not know."""
-        depths = self.known.groupBy("miniprofile").agg((F.count("*") + count).alias("depth"))
-        return explode_range(depths, "depth", "rank").drop("depth").join(self.ranking, "rank")
+        page = F.floor(F.col("rank") / GAMES_PER_PAGE).alias("page")
+        games = F.collect_list(F.struct("app_id", "likes")).alias("games")
+        pages = self.ranking.groupBy(page).agg(games)
+        people = self.reviews.select("miniprofile", "own_likes", "own_reviews").distinct()
+        depth = F.ceil((F.col("own_reviews") + count) / GAMES_PER_PAGE)
+        wanted = explode_range(people.withColumn("pages", depth), "pages", "page")
+
+        # Everyone wants the first pages, so those are broadcast. Few want any other.
+        is_front = F.col("page") < FRONT_PAGES
+        front = wanted.where(is_front).join(F.broadcast(pages.where(is_front)), "page")
+        rest = lookup(wanted.where(~is_front), pages, ["page"], "inner")
+        votes = F.transform(
+            "games", lambda game: vote(game["app_id"], game["likes"] * weight_per_like)
+        )
+        return front.unionByName(rest).select("miniprofile", "own_reviews", votes.alias("votes"))
+
+    def best_unknown(self, ballots: DataFrame, count: int) -> DataFrame:
+        """Each person's `count` best games by `ballots`, with their `place` and `score`.
+
+        Games that the person has reviewed are left out, except for the hidden one.
+        """
+        vetoes = self.reviews.where("NOT held_out").select(
+            "miniprofile", "own_reviews", F.array(veto("app_id")).alias("votes")
+        )
+        best = elect(
+            vetoes.union(ballots.select(*vetoes.columns)), "miniprofile", count, size="own_reviews"
+        )
+        return best.withColumnRenamed("item", "app_id")
 
     def most_popular(self, count: int) -> DataFrame:
-        """For each person, the `count` most liked games that they do not know."""
-        liked = self.popular_candidates(count).where("likes > 0")
-        unknown = liked.join(self.known, list(REVIEW_KEY), "anti")
-        return top_per_key(unknown, ["miniprofile"], ["rank"], count)
+        """For each person, the `count` most liked games that they do not know, with `likes`."""
+        best = self.best_unknown(self.popularity_ballots(count, weight_per_like=F.lit(1)), count)
+        return best.withColumn("likes", F.round("score").cast("bigint")).where("likes > 0")
 
 
 def hit_rate(model: str, recommendations: DataFrame, hidden_likes: DataFrame) -> DataFrame:

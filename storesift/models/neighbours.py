@@ -8,9 +8,8 @@ whose size is linear in the likes. No person is ever compared with every game.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storesift.catalogue.reviews import REVIEW_KEY
-from storesift.functions.basics import stable_sum
 from storesift.models.likes import HoldOut
+from storesift.operators.ballots import elect, veto, vote
 from storesift.operators.cooccurrence import nearest_by_owners
 from storesift.operators.groups import lookup, top_per_key
 from storesift.operators.rows import task_count
@@ -27,8 +26,6 @@ FAN_WEIGHT = 0.4
 # Counts of shared fans are shrunk as if the game had this many more fans.
 PRIOR_FANS = 10
 
-_LIKES_PER_STRIPE = 1000
-
 
 def liked_together(likes: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """Each game's `count` most similar games by shared fans: `place`, `shared`, `similarity`."""
@@ -39,7 +36,8 @@ def liked_together(likes: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
 
 def collaborative_model(likes: DataFrame) -> DataFrame:
     """Relate games by the share of their fans that they have in common."""
-    return liked_together(likes).select("app_id", "other_app_id", F.col("similarity").alias("weight"))
+    weight = F.col("similarity").alias("weight")
+    return liked_together(likes).select("app_id", "other_app_id", weight)
 
 
 def content_model(games: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -48,31 +46,19 @@ def content_model(games: DataFrame, candidates: DataFrame) -> DataFrame:
     The weight is the chance of a walk that picks one of the game's tags, rare ones rather
     than common ones, and then one of the tag's leading candidates, in proportion to appeal.
     """
-    offered = candidates.select(
-        F.explode("tags").alias("tag"), F.col("app_id").alias("other_app_id"), "appeal"
-    )
-    tags = offered.groupBy("tag").agg(
-        F.sum("appeal").alias("tag_appeal"), F.pow(F.count("*"), -0.5).alias("rarity")
-    )
-    leading = top_per_key(
-        offered, ["tag"], [F.desc("appeal"), F.xxhash64("other_app_id")], NEIGHBOURS
-    )
-    shelves = leading.groupBy("tag").agg(
-        F.collect_list(F.struct("other_app_id", "appeal")).alias("shelf")
-    )
-    tagged = games.select("app_id", F.explode("tags").alias("tag"))
+    tagged = games.select("app_id", F.size("tags").alias("tags"), F.explode("tags").alias("tag"))
     tag_chance = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("app_id"))
-    walks = (
-        lookup(tagged, tags.join(shelves, "tag"), ["tag"], "inner")
+    votes = F.transform(
+        "leaders", lambda leader: vote(leader["app_id"], leader["appeal"] * F.col("per_appeal"))
+    )
+    ballots = (
+        lookup(tagged, _tag_leaders(candidates), ["tag"], "inner")
         .repartition(task_count(games), "app_id")
         .withColumn("per_appeal", tag_chance / F.col("tag_appeal"))
-        .select("app_id", "per_appeal", F.inline("shelf"))
-        .where("app_id != other_app_id")
-        .groupBy("app_id", "other_app_id")
-        .agg(stable_sum(F.col("per_appeal") * F.col("appeal")).alias("weight"))
+        .withColumn("votes", F.array_append(votes, veto("app_id")))
     )
-    best = top_per_key(walks, ["app_id"], [F.desc("weight"), "other_app_id"], NEIGHBOURS)
-    return best.drop("place")
+    best = elect(ballots, "app_id", NEIGHBOURS, size="tags")
+    return best.drop("place").toDF("app_id", "other_app_id", "weight")
 
 
 def hybrid_model(split: HoldOut, games: DataFrame) -> DataFrame:
@@ -90,29 +76,16 @@ def hybrid_model(split: HoldOut, games: DataFrame) -> DataFrame:
     return both.groupBy("app_id", "other_app_id").agg(F.sum("weight").alias("weight"))
 
 
-def votes(likes: DataFrame, model: DataFrame) -> DataFrame:
-    """One row for each like and game on its list. That game becomes `app_id`."""
-    # Each like grows into a list, and a person's votes should meet before they are shuffled.
-    stripe = F.pmod(F.xxhash64("app_id"), F.ceil(F.col("own_likes") / _LIKES_PER_STRIPE))
-    together = likes.repartition(task_count(likes), "miniprofile", stripe)
-    return together.join(model, "app_id").drop("app_id").withColumnRenamed("other_app_id", "app_id")
-
-
 def recommend(split: HoldOut, model: DataFrame, count: int, popularity_weight: float) -> DataFrame:
     """The `count` best games that each person does not know, with `place` and `score`.
 
-    The score is the mean vote of a person's likes plus the game's weighted share of all likes,
-    so popular games complete the lists that the model leaves short.
+    Each like votes with its game's list. The most popular games also get their weighted share
+    of all likes, once more than the person has likes, so they complete the lists left short.
     """
     per_like = popularity_weight / max(split.training.count(), 1)
-    likes = split.ranking.select(F.col("app_id").alias("other_app_id"), "likes")
-    voted = votes(split.training, model.join(likes, "other_app_id", "left")).select(
-        *REVIEW_KEY, "likes", (F.col("weight") / (F.col("own_likes") + 1)).alias("vote")
-    )
-    popular = split.popular_candidates(count).select(*REVIEW_KEY, "likes", F.lit(0.0).alias("vote"))
-    score = stable_sum(F.col("vote")) + per_like * F.coalesce(F.max("likes"), F.lit(0))
-    scored = voted.unionByName(popular).groupBy(*REVIEW_KEY).agg(score.alias("score"))
-    return best_per_person(scored.join(split.known, list(REVIEW_KEY), "anti"), count)
+    by_popularity = split.popularity_ballots(count, per_like * (F.col("own_likes") + 1))
+    by_likes = _ballots(split.training, model).select(*by_popularity.columns)
+    return split.best_unknown(by_likes.union(by_popularity), count)
 
 
 def recommend_unreviewed(
@@ -121,17 +94,28 @@ def recommend_unreviewed(
     """For everyone in `likes`, the `count` `releases` that best match their `games` by tags."""
     model = stage(content_model(games, releases.withColumn("appeal", F.lit(1))))
     people = likes.groupBy("miniprofile").agg(F.count("*").alias("own_likes"))
-    voted = votes(lookup(likes, people, ["miniprofile"], "inner"), model)
     # The most broadly tagged releases complete the lists that the tags leave short.
     stand_bys = releases.orderBy(F.size("tags").desc(), "app_id").select("app_id").take(count)
-    stand_by = F.explode(F.lit([row["app_id"] for row in stand_bys]).cast("array<string>"))
-    filled = people.select(stand_by.alias("app_id"), "miniprofile", F.lit(0.0).alias("weight"))
-    candidates = voted.select(*filled.columns).unionByName(filled)
-    scored = candidates.groupBy(*REVIEW_KEY).agg(stable_sum(F.col("weight")).alias("score"))
-    return best_per_person(scored, count)
+    app_ids = F.lit([row["app_id"] for row in stand_bys]).cast("array<string>")
+    by_default = people.withColumn("votes", F.transform(app_ids, lambda app: vote(app, F.lit(0))))
+    by_likes = _ballots(lookup(likes, people, ["miniprofile"], "inner"), model)
+    ballots = by_likes.select(*by_default.columns).union(by_default)
+    best = elect(ballots, "miniprofile", count, size="own_likes")
+    return best.withColumnRenamed("item", "app_id")
+
+
+def _tag_leaders(candidates: DataFrame) -> DataFrame:
+    """Each `tag` with its `rarity`, its candidates' `tag_appeal` and the `leaders` among them."""
+    offered = candidates.select(F.explode("tags").alias("tag"), "app_id", "appeal")
+    tags = offered.groupBy("tag").agg(
+        F.sum("appeal").alias("tag_appeal"), F.pow(F.count("*"), -0.5).alias("rarity")
+    )
+    leading = top_per_key(offered, ["tag"], [F.desc("appeal"), F.xxhash64("app_id")], NEIGHBOURS)
+    leaders = F.collect_list(F.struct("app_id", "appeal")).alias("leaders")
+    return tags.join(leading.groupBy("tag").agg(leaders), "tag")
 
 
-def best_per_person(scored: DataFrame, count: int) -> DataFrame:
-    """Each person's `count` games with the highest `score`."""
-    best = top_per_key(scored, ["miniprofile"], [F.desc("score"), "app_id"], count)
-    return best.select("miniprofile", "place", "app_id", "score")
+def _ballots(likes: DataFrame, model: DataFrame) -> DataFrame:
+    """The likes, each with its game's list as `votes`."""
+    votes = F.collect_list(vote("other_app_id", F.col("weight"))).alias("votes")
+    return lookup(likes, model.groupBy("app_id").agg(votes), ["app_id"], "inner")

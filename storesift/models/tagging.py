@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storesift.functions import markup
-from storesift.functions.basics import WORD, stable_sum
+from storesift.functions.basics import WORD
+from storesift.operators.ballots import elect, vote
 from storesift.operators.groups import lookup, top_per_key
 from storesift.operators.rows import task_count
 
@@ -20,7 +21,7 @@ PRIOR_GAMES = 5
 
 def page_words() -> Column:
     """The distinct words of a game's `about` and `description`."""
-    texts = (markup.plain_text(F.col(name)) for name in ("about", "description"))
+    texts = (markup.plain_text(name) for name in ("about", "description"))
     return F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(WORD), 0))
 
 
@@ -38,7 +39,8 @@ def train(training: DataFrame, shares: DataFrame) -> DataFrame:
     together = uses.select("word", F.explode("tags").alias("tag")).groupBy("word", "tag").count()
     counts = lookup(lookup(together, words, ["word"], "inner"), shares, ["tag"], "inner")
     surplus = F.col("count") - F.col("games") * F.col("share")
-    weights = counts.select("word", "tag", (surplus / (F.col("games") + PRIOR_GAMES)).alias("weight"))
+    weight = surplus / (F.col("games") + PRIOR_GAMES)
+    weights = counts.select("word", "tag", weight.alias("weight"))
     order = [F.desc("weight"), "tag"]
     return top_per_key(weights.where("weight > 0"), ["word"], order, TAGS_PER_WORD).drop("place")
 
@@ -46,19 +48,17 @@ def train(training: DataFrame, shares: DataFrame) -> DataFrame:
 def suggest(games: DataFrame, model: DataFrame, shares: DataFrame, count: int) -> DataFrame:
     """The `count` best tags for each game's `words`; the commonest tags complete short lists."""
     commonest = shares.orderBy(F.desc("share"), "tag").take(count)
-    common = F.arrays_zip(
+    common_votes = F.zip_with(
         F.lit([row["tag"] for row in commonest]).cast("array<string>"),
         F.lit([row["share"] for row in commonest]).cast("array<double>"),
+        vote,
     )
-    by_words = games.select("app_id", F.explode("words").alias("word")).join(model, "word")
-    by_default = games.select("app_id", F.inline(common).alias("tag", "weight"))
-    scored = (
-        by_default.unionByName(by_words.drop("word"))
-        .groupBy("app_id", "tag")
-        .agg(stable_sum(F.col("weight")).alias("score"))
-    )
-    best = top_per_key(scored, ["app_id"], [F.desc("score"), "tag"], count)
-    return best.select("app_id", "place", "tag", "score")
+    lists = model.groupBy("word").agg(F.collect_list(vote("tag", F.col("weight"))).alias("votes"))
+    voters = games.select("app_id", "words", F.size("words").alias("size"))
+    by_words = lookup(voters.withColumn("word", F.explode("words")), lists, ["word"], "inner")
+    by_default = voters.select("app_id", "size", common_votes.alias("votes"))
+    ballots = by_default.union(by_words.select(*by_default.columns))
+    return elect(ballots, "app_id", count, size="size").withColumnRenamed("item", "tag")
 
 
 def precision(suggestions: DataFrame, games: DataFrame) -> DataFrame:

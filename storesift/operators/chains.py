@@ -2,38 +2,50 @@
 
 Chains may merge, cycle or point to a node that does not exist. They are cut wherever one
 starts or two merge, which leaves segments: plain runs of nodes that can be entered only
-at their head. Nodes are ranked within their segment once, and all further work is done
-on the far smaller graph of segments, by pointer doubling.
+at their head. Nodes are ranked within their segment once. All further work is done on the
+far smaller graph of segments, in passes that each double the distance covered.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storesift.operators.links import follow_links
 from storesift.sources.scratch import stage, stage_and_measure
 
+NODES_PER_STRETCH = 1024
 
-class Chains:
-    """The chains among `nodes`, which has the columns
 
-      node   a unique id
-      next   the id of the successor, if any. It need not exist.
-      start  a label if a chain starts at this node, else null
-      place  a sort key that tends to keep a chain's nodes together. It affects only the speed.
+@dataclass(frozen=True)
+class Chains:
+    """Nodes cut into segments.
 
-    `nodes` is read more than once and should be staged. `members` holds the nodes, with
-    their other columns, the `head` of their segment and their `offset` from it.
+    `members` holds the nodes with their other columns, the `head` of their segment and their
+    `offset` from it. `segments` holds each `head` with its `start` label, if it has one, the
+    segment's `length` and the `next` node after it.
     """
 
-    def __init__(self, nodes: DataFrame):
-        self.members = _rank_within_segments(nodes)
-        self._segments = stage(
-            self.members.groupBy("head").agg(
-                F.max("start").alias("start"),
-                F.max_by("next", "offset").alias("next"),
-                F.count("*").alias("length"),
-            )
+    members: DataFrame
+    segments: DataFrame
+
+    @classmethod
+    def among(cls, nodes: DataFrame) -> Self:
+        """Find the chains among `nodes`, which should be staged and has the columns
+
+        node   a unique id
+        next   the id of the successor, if any. It need not exist.
+        start  a label if a chain starts at this node, else null
+        place  a sort key that tends to keep a chain's nodes together. It affects only the speed.
+        """
+        members = _rank_within_segments(nodes)
+        segments = members.groupBy("head").agg(
+            F.max("start").alias("start"),
+            F.max_by("next", "offset").alias("next"),
+            F.count("*").alias("length"),
         )
+        return cls(members, stage(segments))
 
     def routes(self) -> DataFrame:
         """One row per chain and segment on it: `start`, `head` and the nodes `before` it.
@@ -41,61 +53,60 @@ class Chains:
         Labels must be unique. A chain that points to a missing node has a last row whose
         `head` is that node.
         """
-        routes = self._starts().withColumns({"steps": F.lit(0), "before": F.lit(0)})
-        jumps, reach = self._jumps(), 1
+        # A way leads to `head` in `steps` segments: a route from a chain's `start`, and a
+        # jump from the segment `origin`. One join extends both.
+        routes = self.segments.where("start IS NOT NULL").select(
+            "start", "head", F.lit(0).alias("steps"), F.lit(0).alias("before")
+        )
+        jumps = self.segments.where("next IS NOT NULL").select(
+            F.col("head").alias("origin"),
+            F.col("next").alias("head"),
+            F.lit(1).cast("bigint").alias("steps"),
+            F.col("length").alias("before"),
+        )
+        ways, covered = routes.unionByName(jumps, allowMissingColumns=True), 0
+        is_route = F.col("start").isNotNull()
         while True:
-            # Two doublings share a pass, since few chains have more than three segments.
-            longer_jumps = _advance(jumps, jumps)
-            for stride in (jumps, longer_jumps):
-                routes = routes.unionByName(_advance(routes, stride))
-            first_visits = routes.groupBy("start", "head").agg(
-                F.min("steps").alias("steps"), F.min("before").alias("before")
+            shortest = (
+                _extend(ways, jumps=ways.where(~is_route))
+                .unionByName(ways.where(is_route))
+                .groupBy("start", "origin", "head")
+                .agg(F.min("steps").alias("steps"), F.min("before").alias("before"))
             )
-            routes, furthest = stage_and_measure(first_visits, F.max("steps"))
-            reach *= 4
-            if (furthest or 0) < reach - 1:
-                return routes.drop("steps")
-            jumps = stage(_advance(longer_jumps, longer_jumps))
+            ways, furthest = stage_and_measure(shortest, F.max(F.when(is_route, F.col("steps"))))
+            covered = 2 * covered + 1
+            if (furthest or 0) < covered:
+                return ways.where(is_route).select("start", "head", "before")
 
     def positions(self) -> DataFrame:
-        """One row per chain and node on it, with `start` and the node's `position` from 1."""
-        visits = self.members.drop("start").join(self.routes(), "head")
-        position = F.col("before") + F.col("offset") + 1
-        return visits.withColumn("position", position).drop("head", "offset", "before")
+        """One row per chain and node on it, with `start` and the node's `position` from 1.
+
+        Segments meet their chains stretch by stretch, so a long one is shared among tasks.
+        """
+        last_stretch = F.floor((F.col("length") - 1) / NODES_PER_STRETCH)
+        routes = self.routes().join(self.segments.select("head", "length"), "head")
+        stretches = routes.withColumn("stretch", F.explode(F.sequence(F.lit(0), last_stretch)))
+        members = self.members.withColumn("stretch", F.floor(F.col("offset") / NODES_PER_STRETCH))
+        return (
+            members.drop("start")
+            .join(stretches, ["head", "stretch"])
+            .withColumn("position", F.col("before") + F.col("offset") + 1)
+            .drop("head", "stretch", "length", "offset", "before")
+        )
 
     def least_starts(self) -> DataFrame:
         """One row per node that any chain reaches, with the least such label as `start`.
 
         The work does not grow with the number of chains that share a node.
         """
-        labels, jumps = self._starts(), self._jumps()
-        while True:
-            longer_jumps = _advance(jumps, jumps)
-            known = labels.unionByName(_pass_on(labels, jumps))
-            offers = known.withColumn("known", F.col("start")).unionByName(
-                _pass_on(known, longer_jumps), allowMissingColumns=True
+        segments, lowered = self.segments, True
+        # Once a stride lowers no label, none of its multiples can.
+        while lowered:
+            segments, lowered = stage_and_measure(
+                _pass_labels_on(segments), F.count_if(~F.equal_null("start", "earlier"))
             )
-            least = offers.groupBy("head").agg(
-                F.min("start").alias("start"), F.min("known").alias("known")
-            )
-            # If a stride lowers no label, none of its multiples can.
-            least, lowered = stage_and_measure(least, F.count_if(~F.equal_null("start", "known")))
-            labels = least.drop("known")
-            if not lowered:
-                return self.members.drop("start").join(labels, "head").drop("head", "offset")
-            jumps = stage(_advance(longer_jumps, longer_jumps))
-
-    def _starts(self) -> DataFrame:
-        return self._segments.where("start IS NOT NULL").select("start", "head")
-
-    def _jumps(self) -> DataFrame:
-        """The ways from each segment, `origin`, to the `head` of the next one."""
-        return self._segments.where("next IS NOT NULL").select(
-            F.col("head").alias("origin"),
-            F.col("next").alias("head"),
-            F.lit(1).cast("bigint").alias("steps"),
-            F.col("length").alias("before"),
-        )
+        labels = segments.where("start IS NOT NULL").select("head", "start")
+        return self.members.drop("start").join(labels, "head").drop("head", "offset")
 
 
 def _rank_within_segments(nodes: DataFrame) -> DataFrame:
@@ -116,9 +127,10 @@ def _rank_within_segments(nodes: DataFrame) -> DataFrame:
     return ranked.withColumnsRenamed({"end": "head", "hops": "offset", "successor": "next"})
 
 
-def _advance(ways: DataFrame, jumps: DataFrame) -> DataFrame:
+def _extend(ways: DataFrame, jumps: DataFrame) -> DataFrame:
     """Extend each way that has come to a `head` by the jump from there."""
-    onward = jumps.select(F.col("origin").alias("head"), F.struct(*jumps.columns).alias("jump"))
+    jump = F.struct("head", "steps", "before").alias("jump")
+    onward = jumps.select(F.col("origin").alias("head"), jump)
     extended = {
         "head": F.col("jump.head"),
         "steps": F.col("steps") + F.col("jump.steps"),
@@ -127,5 +139,19 @@ def _advance(ways: DataFrame, jumps: DataFrame) -> DataFrame:
     return ways.join(onward, "head").withColumns(extended).drop("jump")
 
 
-def _pass_on(labels: DataFrame, jumps: DataFrame) -> DataFrame:
-    return labels.withColumnRenamed("head", "origin").join(jumps, "origin").select("start", "head")
+def _pass_labels_on(segments: DataFrame) -> DataFrame:
+    """Offer each `start` label to the `next` segment, and make `next` reach twice as far.
+
+    `earlier` is the label that a segment had before.
+    """
+    linked = segments.where("next IS NOT NULL")
+    own = segments.select("head", "start", F.col("start").alias("earlier"))
+    offered = linked.select(F.col("next").alias("head"), "start")
+    beyond = linked.select(F.col("head").alias("next"), F.col("next").alias("beyond"))
+    doubled = linked.join(beyond, "next").select("head", F.col("beyond").alias("next"))
+    return (
+        own.unionByName(offered, allowMissingColumns=True)
+        .unionByName(doubled, allowMissingColumns=True)
+        .groupBy("head")
+        .agg(*(F.min(name).alias(name) for name in ("start", "earlier", "next")))
+    )

@@ -111,9 +111,12 @@ def _closest_by_mask(items: DataFrame, count: int, min_shared: int) -> DataFrame
         F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.bit_get("mask", bit) == 1
     )
     eligible = items.where(F.bit_count("mask") >= min_shared)
-    smallest = top_per_key(eligible, ["mask"], ["size", "item"], count + 1)
-    queries, targets = (
-        side.select(F.lit("all").alias("bucket"), "item", bits.alias("tokens"), "size")
-        for side in (eligible, smallest)
+    smallest = top_per_key(eligible, ["mask"], ["size", "item"], count + 1).select("item", "place")
+    members = eligible.join(smallest, "item", "left").select(
+        F.lit("all").alias("bucket"),
+        "item",
+        bits.alias("tokens"),
+        "size",
+        F.col("place").isNotNull().alias("is_target"),
     )
-    return closest_in_buckets(queries, targets, count, min_shared=min_shared)
+    return closest_in_buckets(stage(members), count, min_shared=min_shared)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storesift.operators.groups import lookup
 from storesift.sources.scratch import stage_and_measure
 
 BATCHES_PER_BLOCK = 50
@@ -69,7 +70,7 @@ def _settle(nodes: DataFrame, max_hops: int) -> DataFrame:
 def _hop(nodes: DataFrame, targets: DataFrame, max_hops: int) -> DataFrame:
     """Extend each unsettled node by what is known about the node that it points to."""
     known = F.struct("next", "end", "hops").alias("ahead")
-    joined = nodes.join(targets.select(F.col("node").alias("next"), known), "next")
+    joined = lookup(nodes, targets.select(F.col("node").alias("next"), known), ["next"], "inner")
     hops = F.col("hops") + F.col("ahead.hops")
     extended = {"next": F.col("ahead.next"), "end": F.col("ahead.end"), "hops": hops}
     moved = joined.withColumns(

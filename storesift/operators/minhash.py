@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from storesift.operators.groups import top_per_key
 from storesift.operators.tiles import closest_in_buckets
-from storesift.sources.scratch import stage_and_measure
+from storesift.operators.rows import task_count
+from storesift.sources.scratch import checkpoint, stage_and_measure
 
 HASHES_PER_BAND = 3
 # The chance of finding a pair that is only just similar enough. Closer pairs have a better one.
@@ -30,17 +31,19 @@ def nearest_sets(sets: DataFrame, count: int, min_similarity: float) -> DataFram
         F.size("tokens").alias("size"),
     )
     hashed, total = stage_and_measure(hashed, F.count("*"))
-    stand_ins = top_per_key(hashed, ["tokens"], ["item"], count + 1).drop("place")
+    stand_ins = top_per_key(hashed, ["tokens"], ["item"], count + 1).select("item", "place")
 
     miss_per_band = 1 - min(min_similarity, 0.99) ** HASHES_PER_BAND
     bands = math.ceil(math.log(1 - RECALL_AT_THRESHOLD, miss_per_band))
-    bucket = F.explode(_buckets(bands, max(1, total // SETS_PER_BUCKET)))
-    matches = closest_in_buckets(
-        hashed.withColumn("bucket", bucket),
-        stand_ins.withColumn("bucket", bucket),
-        count,
-        min_similarity=min_similarity,
+    banded = checkpoint(
+        hashed.repartition(task_count(hashed), "item")
+        .join(stand_ins, "item", "left")
+        .withColumn("buckets", _buckets(bands, max(1, total // SETS_PER_BUCKET)))
     )
+    members = banded.withColumns(
+        {"bucket": F.explode("buckets"), "is_target": F.col("place").isNotNull()}
+    )
+    matches = closest_in_buckets(members, count, min_similarity=min_similarity)
     found = matches.select("item", "other", "similarity").distinct()
     return top_per_key(found, ["item"], [F.desc("similarity"), "other"], count)
 

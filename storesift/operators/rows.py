@@ -36,7 +36,8 @@ def explode_range(rows: DataFrame, count: str, name: str) -> DataFrame:
     firsts = F.sequence(F.lit(0).cast("bigint"), last, F.lit(_NUMBERS_PER_ROW))
     stretches = rows.where(last >= 0).withColumn("_first", F.explode(firsts))
     numbers = F.sequence("_first", F.least(F.col("_first") + (_NUMBERS_PER_ROW - 1), last))
-    return stretches.repartition(task_count(rows)).withColumn(name, F.explode(numbers)).drop("_first")
+    shared_out = stretches.repartition(task_count(rows))
+    return shared_out.withColumn(name, F.explode(numbers)).drop("_first")
 
 
 def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

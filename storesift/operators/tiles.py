@@ -1,7 +1,7 @@
 """The most similar sets within buckets, computed as small matrix products.
 
 A bucket of any size is cut into tiles of bounded size that are spread over the cluster.
-Only each query's best few matches leave a tile, so pairs are never shuffled.
+Only each set's best few matches leave a tile, so pairs are never shuffled.
 """
 
 import numpy as np
@@ -19,32 +19,21 @@ _MATCH_SCHEMA = "item string, other string, shared bigint, similarity double"
 
 
 def closest_in_buckets(
-    queries: DataFrame,
-    targets: DataFrame,
-    count: int,
-    min_shared: int = 1,
-    min_similarity: float = 0.0,
+    members: DataFrame, count: int, min_shared: int = 1, min_similarity: float = 0.0
 ) -> DataFrame:
-    """Matches (`item`, `other`, `shared`, `similarity`) that include each query's `count` best.
+    """Matches (`item`, `other`, `shared`, `similarity`) that include each item's `count` best.
 
-    Both inputs have `bucket`, `item`, distinct `tokens` and `size`, the size of the whole set
-    that the tokens come from. Similarity is shared / (size + other size - shared), and ties
-    go to the least `other`. A match appears once for every bucket that finds it.
+    `members` has `bucket`, `item`, distinct `tokens`, the `size` of the whole set that these
+    come from, and `is_target`: whether the item may be another's match. It is read twice.
+    Similarity is shared / (size + other size - shared), and ties go to the least `other`.
+    A match appears once for every bucket that finds it.
     """
-    members = queries.withColumn("is_query", F.lit(True)).unionByName(
-        targets.withColumn("is_query", F.lit(False))
-    )
-    is_query = F.col("is_query")
     grids = members.groupBy("bucket").agg(
-        F.ceil(F.count_if(is_query) / TILE_SIDE).alias("rows"),
-        F.ceil(F.count_if(~is_query) / TILE_SIDE).alias("columns"),
-    )
-    tiled = (
-        lookup(members, grids.where("rows > 0 AND columns > 0"), ["bucket"], "inner")
-        .withColumn("row", _own_or_all(is_query, "rows"))
-        .withColumn("column", _own_or_all(~is_query, "columns"))
-        .drop("rows", "columns")
+        F.ceil(F.count("*") / TILE_SIDE).alias("rows"),
+        F.ceil(F.count_if("is_target") / TILE_SIDE).alias("columns"),
     )
+    placed = lookup(members, grids.where("columns > 0"), ["bucket"], "inner")
+    tiled = placed.select("bucket", "item", "tokens", "size", F.inline(_places()))
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         return _best_matches(tile, count, min_shared, min_similarity)
@@ -54,31 +43,51 @@ def closest_in_buckets(
     return tiles.applyInArrow(best_in_tile, _MATCH_SCHEMA)
 
 
-def _own_or_all(takes_own: Column, stripes: str) -> Column:
-    """A query goes to one row of tiles and all columns, and a target the other way round."""
-    own = F.array(F.pmod(F.xxhash64("item"), F.col(stripes)))
-    every = F.sequence(F.lit(0).cast("bigint"), F.col(stripes) - 1)
-    return F.explode(F.when(takes_own, own).otherwise(every))
+def _places() -> Column:
+    """An item's tiles: it asks along one row of the grid, and as a target fills one column."""
+    own_row, own_column = (F.pmod(F.xxhash64("item"), F.col(n)) for n in ("rows", "columns"))
+
+    def place(row: Column, column: Column) -> Column:
+        return F.struct(
+            row.alias("row"),
+            column.alias("column"),
+            (row == own_row).alias("is_query"),
+            (F.col("is_target") & (column == own_column)).alias("is_target"),
+        )
+
+    def every(stripes: str) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), F.col(stripes) - 1)
+
+    along_row = F.transform(every("columns"), lambda column: place(own_row, column))
+    along_column = F.transform(every("rows"), lambda row: place(row, own_column))
+    return F.when(F.col("is_target"), F.array_union(along_row, along_column)).otherwise(along_row)
 
 
 def _best_matches(tile: pa.Table, count: int, min_shared: int, min_similarity: float) -> pa.Table:
     queries = tile.filter(tile["is_query"])
-    targets = tile.filter(pc.invert(tile["is_query"])).sort_by("item")
+    targets = tile.filter(tile["is_target"]).sort_by("item")
     vocabulary = pc.unique(pc.list_flatten(targets["tokens"]))
-    shared = _incidence(queries, vocabulary) @ _incidence(targets, vocabulary).T
-    sizes = np.add.outer(queries["size"].to_numpy(), targets["size"].to_numpy())
-    similarity = shared / (sizes.astype(np.float64) - shared)
-    similarity *= (shared >= min_shared) & (similarity >= min_similarity)
+    overlaps = _incidence(queries, vocabulary) @ _incidence(targets, vocabulary).T
     itself = pc.index_in(queries["item"], value_set=targets["item"].combine_chunks())
-    similarity[itself.is_valid().to_numpy(), itself.drop_null().to_numpy()] = 0
-
-    rows, columns = _greatest_per_row(similarity.copy(), count)
+    overlaps[itself.is_valid().to_numpy(), itself.drop_null().to_numpy()] = 0
+
+    # Most cells share too little even for the query's own size, and need no more thought.
+    sizes, other_sizes = queries["size"].to_numpy(), targets["size"].to_numpy()
+    enough = np.maximum(np.floor(min_similarity * sizes), min_shared).astype(overlaps.dtype)
+    rows, columns = np.nonzero(overlaps >= enough[:, None])
+    shared = overlaps[rows, columns].astype(np.int64)
+    similarity = shared / (sizes[rows] + other_sizes[columns] - shared)
+
+    close = np.flatnonzero(similarity >= min_similarity)
+    ranked = close[np.lexsort([-similarity[close], rows[close]])]
+    places = np.arange(len(ranked)) - rows[ranked].searchsorted(rows[ranked])
+    best = ranked[places < count]
     return pa.table(
         {
-            "item": queries["item"].take(rows),
-            "other": targets["item"].take(columns),
-            "shared": shared[rows, columns].astype(np.int64),
-            "similarity": similarity[rows, columns],
+            "item": queries["item"].take(rows[best]),
+            "other": targets["item"].take(columns[best]),
+            "shared": shared[best],
+            "similarity": similarity[best],
         }
     )
 
@@ -91,16 +100,3 @@ def _incidence(sets: pa.Table, vocabulary: pa.Array) -> np.ndarray:
     matrix = np.zeros((len(sets), len(vocabulary)), np.float32)
     matrix[row.to_numpy(), column.drop_null().to_numpy()] = 1
     return matrix
-
-
-def _greatest_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the `count` greatest positive scores of each row are; ties go to the left."""
-    chosen, rows = np.zeros(scores.shape, bool), np.arange(len(scores))
-    for _ in range(min(count, scores.shape[1])):
-        best = scores.argmax(axis=1)
-        positive = scores[rows, best] > 0
-        if not positive.any():
-            break
-        chosen[rows[positive], best[positive]] = True
-        scores[rows, best] = 0
-    return np.nonzero(chosen)

@@ -38,7 +38,7 @@ def query_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Force the store's country, language and search parameters onto every requested address."""
-    new_url = game_url(F.col("url"), F.coalesce("snr", F.lit("")))
+    new_url = game_url("url", "snr")
     return _requests(spark, data_dir, "snr").select("request_id", new_url.alias("new_url"))
 
 

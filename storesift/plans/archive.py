@@ -12,7 +12,7 @@ from storesift.functions import urls
 from storesift.functions.basics import utc_date
 from storesift.sources.folders import batches
 from storesift.sources.scratch import output_folder
-from storesift.sources.tables import read_table, require_columns
+from storesift.sources.tables import read_small_table, read_table, require_columns
 
 _ARCHIVE_FOLDERS = ("fetch_date", "kind")
 
@@ -26,8 +26,9 @@ def capture_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     require_columns(spark, data_dir, "captures")
     folder = output_folder(spark, output_dir)
+    runs = read_small_table(spark, data_dir, "crawl_runs")
     delivered = (
-        with_job(read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "crawl_runs"))
+        with_job(read_table(spark, data_dir, "captures"), runs)
         .withColumns({"fetch_date": utc_date("fetched_at"), "problem": _problem()})
         .drop("job")
     )

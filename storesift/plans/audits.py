@@ -15,6 +15,7 @@ from storesift.crawl.captures import (
     good_pages,
     is_good,
     is_redirect,
+    keyed,
 )
 from storesift.crawl.frontier import answers_with_links, link_rows, search_pages
 from storesift.crawl.readings import captured_game_ids, envelope, is_followable, result_hrefs
@@ -26,7 +27,7 @@ from storesift.operators.rows import with_computed
 from storesift.plans.search import read_run_settings
 from storesift.sources.scratch import broadcast_if_small, checkpoint, output_folder
 from storesift.sources.snapshots import write_snapshot
-from storesift.sources.tables import read_table
+from storesift.sources.tables import read_small_table, read_table
 
 
 def crawl_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,11 +63,10 @@ def crawl_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each run fetched of each page kind, and how the fetches turned out."""
-    attempts = read_table(spark, data_dir, "captures").select(
+    attempts = keyed(
+        read_table(spark, data_dir, "captures"),
         "capture_id",
-        "run_id",
         "kind",
-        urls.url_key("url").alias("url_key"),
         "fetched_at",
         is_good().alias("good"),
         is_redirect().alias("redirect"),
@@ -125,7 +125,7 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A full crawl is a games run that was given no total, ran to its end and listed a game.
     """
-    runs = read_table(spark, data_dir, "crawl_runs")
+    runs = read_small_table(spark, data_dir, "crawl_runs")
     unlimited = runs.where("job = 'games' AND ended_at IS NOT NULL AND total_count IS NULL")
     captures = read_table(spark, data_dir, "captures", spread=True)
     pages = search_pages(captures.join(unlimited, "run_id", "semi"))
@@ -172,6 +172,27 @@ def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layout_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.25) -> DataFrame:
+    """Name the fields that a run fills much less often than all earlier runs together did.
+
+    That is how a change of the site's layout shows. A fall is reported if it is at least
+    `min_drop`, and too large to be chance in a run with so few records.
+    """
+    runs = read_small_table(spark, data_dir, "crawl_runs").select("run_id", "started_at")
+    # This window holds one row per run.
+    by_field = Window.partitionBy("kind", "field_name").orderBy("started_at", "run_id")
+    earlier = by_field.rowsBetween(Window.unboundedPreceding, -1)
+    # Three standard errors, at the rate of one half where they are largest.
+    by_chance = 3 * 0.5 / F.sqrt("records")
+    return (
+        field_fill_rates(spark, data_dir)
+        .join(runs, "run_id")
+        .withColumn("usual_rate", F.sum("filled").over(earlier) / F.sum("records").over(earlier))
+        .where(F.col("usual_rate") - F.col("fill_rate") >= F.greatest(F.lit(min_drop), by_chance))
+        .select("run_id", "kind", "field_name", "records", "fill_rate", "usual_rate")
+    )
+
+
 def duplicate_game_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the games that one run captured under several addresses, and so wrote several times."""
     captures = read_table(spark, data_dir, "captures", spread=True)

@@ -9,27 +9,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storesift.crawl import redirects, storefront
-from storesift.crawl.captures import body_of, good_pages, is_redirect
-from storesift.crawl.readings import card_rows, next_url
-from storesift.crawl.replay import Replay, body_as_game_page, body_as_review_page
-from storesift.crawl.requests import with_request
+from storesift.crawl import storefront
+from storesift.crawl.captures import body_of, good_pages, keyed
+from storesift.crawl.readings import card_rows
+from storesift.crawl.replay import replay_games, replay_reviews
+from storesift.crawl.requests import with_job, with_request
 from storesift.crawl.runs import aborted_runs, with_arguments
-from storesift.functions import markup, urls
+from storesift.functions import markup
 from storesift.operators.rows import with_computed
 from storesift.sources.feeds import append_new_captures
 from storesift.sources.schemas import GAME_ITEM, REVIEW_ITEM
 from storesift.sources.scratch import output_folder, stage
 from storesift.sources.snapshots import write_snapshot
-from storesift.sources.tables import read_table
+from storesift.sources.tables import read_small_table, read_table
 
 ItemHook = Callable[[DataFrame], DataFrame]
 
-_REVIEW_PAGE = markup.record(cards=storefront.CARDS, paging=storefront.PAGING)
-
 
 def keep_items(items: DataFrame) -> DataFrame:
-    """The default item hook. Others may change or drop rows, but must keep the columns."""
+    """The default item hook.
+
+    Others may change or drop rows. They must keep the columns and be deterministic.
+    """
     return items
 
 
@@ -49,16 +50,16 @@ def games_crawl_job(
     """
     folder = output_folder(spark, output_dir)
     runs = with_arguments(_runs_of(spark, data_dir, "games"), total_count, per_page)
-    captures = read_table(spark, data_dir, "captures", spread=True)
-    replay = Replay(runs, captures, game=markup.read(body_as_game_page(), storefront.GAME))
-
-    pages = replay.game_pages().select("run_id", "capture_id", "url", "game.*")
-    items = stage(item_hook(pages.where("app_id != ''").drop("url")))
-
-    append_new_captures(items, f"{folder}/games", GAME_ITEM)
-    write_snapshot(aborted_runs(replay.settings), f"{folder}/games_reports/aborted_runs")
-    write_snapshot(_skipped_pages(pages), f"{folder}/games_reports/skipped_pages")
-    return items
+    crawl = replay_games(runs, read_table(spark, data_dir, "captures", spread=True))
+    games = crawl.game_pages.where("app_id != ''").select("run_id", "capture_id", *GAME_ITEM.names)
+
+    append_new_captures(games, f"{folder}/games", GAME_ITEM, item_hook)
+    _write_reports(
+        f"{folder}/games_reports",
+        aborted_runs=aborted_runs(crawl.settings),
+        skipped_pages=_skipped_pages(crawl.game_pages),
+    )
+    return item_hook(games)
 
 
 def reviews_crawl_job(
@@ -78,60 +79,44 @@ def reviews_crawl_job(
     """
     folder = output_folder(spark, output_dir)
     runs = _runs_of(spark, data_dir, "reviews")
-    page = markup.read(body_as_review_page(), _REVIEW_PAGE)
-    after_page = next_url("url", page["paging"])
-    replay = Replay(
-        with_arguments(runs, total_count, per_page, filter_language),
-        read_table(spark, data_dir, "captures", spread=True),
-        app_id=markup.read(body_as_game_page(), storefront.GAME_ID),
-        cards=page["cards"],
-        onward_url=F.when(is_redirect(), redirects.moved_reviews_url()).otherwise(after_page),
+    runs = with_arguments(runs, total_count, per_page, filter_language)
+    crawl = replay_reviews(runs, read_table(spark, data_dir, "captures", spread=True))
+    last_pages = crawl.review_pages.where("onward_url IS NULL")
+
+    def reviews_of(pages: DataFrame) -> DataFrame:
+        return item_hook(card_rows(pages, "run_id", "capture_id", "card_no", "app_id"))
+
+    append_new_captures(crawl.review_pages, f"{folder}/reviews", REVIEW_ITEM, reviews_of)
+    _write_reports(
+        f"{folder}/reviews_reports",
+        aborted_runs=aborted_runs(crawl.settings),
+        skipped_pages=_skipped_pages(crawl.game_pages),
+        ended_chains=last_pages.select("run_id", "app_id", "capture_id", "url"),
     )
-
-    games = replay.game_pages()
-    reached = replay.review_pages(games)
-    items = stage(item_hook(card_rows(reached, "run_id", "capture_id", "card_no", "app_id")))
-    last_pages = reached.where("good AND onward_url IS NULL")
-
-    append_new_captures(items, f"{folder}/reviews", REVIEW_ITEM)
-    reports = {
-        "aborted_runs": aborted_runs(replay.settings),
-        "skipped_pages": _skipped_pages(games),
-        "ended_chains": last_pages.select("run_id", "app_id", "capture_id", "url"),
-    }
-    for name, report in reports.items():
-        write_snapshot(report, f"{folder}/reviews_reports/{name}")
-    return items
+    return reviews_of(crawl.review_pages)
 
 
-def crawl_both_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_both_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn all good captures into both feeds, whether or not a link leads to them.
 
     Returns one row per run, with the items that it gave and the game pages that it skipped.
     Those pages are listed in `skipped_pages`. Captures of unknown runs are ignored.
     """
     folder = output_folder(spark, output_dir)
-    runs = read_table(spark, data_dir, "crawl_runs").select("run_id", "job")
     captures = read_table(spark, data_dir, "captures", spread=True)
-    wanted = good_pages(captures, "game", "review").join(runs, "run_id")
-    read = with_computed(
-        wanted.where("kind = 'game' OR job = 'reviews'"),
-        game=markup.read(body_of("game"), storefront.GAME),
-        cards=markup.read(body_of("review"), storefront.CARDS),
-    )
-    pages = stage(read.select("run_id", "job", "capture_id", "kind", "url", "game.*", "cards").distinct())
+    pages = stage(_item_pages(captures, read_small_table(spark, data_dir, "crawl_runs")))
+    requests = read_table(spark, data_dir, "crawl_requests", spread=True)
 
-    games = pages.where("job = 'games' AND app_id != ''")
-    skipped = _skipped_pages(pages.where("kind = 'game'"))
-    with_cards = pages.where("kind = 'review'").select(
-        "run_id", "capture_id", urls.url_key("url").alias("url_key"), "cards"
-    )
-    requests = read_table(spark, data_dir, "crawl_requests")
-    reviews = card_rows(with_request(with_cards, requests, "app_id"), "capture_id", "app_id")
+    def reviews_of(new_pages: DataFrame) -> DataFrame:
+        return card_rows(with_request(keyed(new_pages, "cards"), requests, "app_id"), "app_id")
 
+    game_pages, review_pages = pages.where("kind = 'game'"), pages.where("kind = 'review'")
+    games = game_pages.where("job = 'games' AND app_id != ''")
     append_new_captures(games, f"{folder}/games", GAME_ITEM)
-    append_new_captures(reviews, f"{folder}/reviews", REVIEW_ITEM)
-    write_snapshot(skipped, f"{folder}/skipped_pages")
+    append_new_captures(review_pages, f"{folder}/reviews", REVIEW_ITEM, reviews_of)
+    _write_reports(folder, skipped_pages=_skipped_pages(game_pages))
 
     named = F.coalesce(F.col("app_id") != "", F.lit(False))
     counts = pages.groupBy("run_id").agg(
@@ -139,9 +124,26 @@ def crawl_both_feeds(spark: SparkSession, data_dir: str, output_dir: str | None
         F.sum(F.array_size("cards")).alias("review_items"),
         F.count_if(~named & (F.col("kind") == "game")).alias("skipped_pages"),
     )
+    runs = read_table(spark, data_dir, "crawl_runs").select("run_id", "job")
     return runs.join(counts, "run_id", "left").fillna(0)
 
 
+def _item_pages(captures: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every run's game pages with their fields, and the review runs' review pages with `cards`."""
+    pages = with_job(good_pages(captures, "game", "review"), runs)
+    read = with_computed(
+        pages.where("job IS NOT NULL AND (kind = 'game' OR job = 'reviews')"),
+        game=markup.read(body_of("game"), storefront.GAME),
+        cards=markup.read(body_of("review"), storefront.CARDS),
+    )
+    return read.select("run_id", "job", "capture_id", "kind", "url", "game.*", "cards").distinct()
+
+
+def _write_reports(folder: str, **reports: DataFrame) -> None:
+    for name, report in reports.items():
+        write_snapshot(report, f"{folder}/{name}")
+
+
 def _runs_of(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return read_table(spark, data_dir, "crawl_runs").where(F.col("job") == job)
 

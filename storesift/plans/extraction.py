@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storesift.crawl import storefront
-from storesift.crawl.frontier import game_links
+from storesift.crawl.frontier import game_links, link_rows, link_url
 from storesift.crawl.readings import captured_games, card_rows, review_pages
 from storesift.crawl.rules import apply_rules, load_rules
 from storesift.crawl.runs import ALL_LANGUAGES
@@ -35,7 +35,7 @@ def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     A card does not name its game, so `app_id` is the one that the page's request carried.
     """
     captures = read_table(spark, data_dir, "captures", spread=True)
-    pages = review_pages(captures, read_table(spark, data_dir, "crawl_requests"))
+    pages = review_pages(captures, read_table(spark, data_dir, "crawl_requests", spread=True))
     return card_rows(pages, "capture_id", "run_id", "card_no", "app_id")
 
 
@@ -46,17 +46,19 @@ def reviews_language_filter(
 
     The language is the one that the page's address asked for, so other pages are never parsed.
     """
-    pairs = urls.query_pairs("url", keep_empty=False)
-    asked = F.get(F.filter(pairs, lambda pair: pair["name"] == "filterLanguage"), 0)["value"]
+    asked = urls.first_value(urls.query_pairs("url", keep_empty=False), "filterLanguage")
     captures = read_table(spark, data_dir, "captures", spread=True).where("kind = 'review'")
     served = with_computed(captures, language=F.coalesce(asked, F.lit(ALL_LANGUAGES)))
     if filter_language not in (None, "", ALL_LANGUAGES):
         served = served.where(F.col("language") == filter_language)
-    pages = review_pages(served, read_table(spark, data_dir, "crawl_requests"), "language")
+    requests = read_table(spark, data_dir, "crawl_requests", spread=True)
+    pages = review_pages(served, requests, "language")
     return card_rows(pages, "capture_id", "card_no", "language", "app_id")
 
 
-def extract_by_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_by_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Extract the fields that the `field_rules` table declares from the pages of their kind.
 
     Invalid rules give no rows; they are logged and written to `invalid_rules` with their problem.
@@ -73,14 +75,23 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "summary.*")
 
 
+def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the link graph of arbitrary web pages: one row per link, with its resolved address."""
+    links = link_rows(_pages_with_links(spark, data_dir))
+    return links.select("page_id", "link_no", "href", link_url().alias("url"))
+
+
 def page_link_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan out, rewrite and deduplicate the links of arbitrary web pages, whatever their host.
 
     One row per `url_key`, with its first link and the number of `links` that lead there.
     """
-    pages = read_table(spark, data_dir, "pages", spread=True).dropna(subset=["url", "html"])
-    read = with_computed(pages, hrefs=markup.read("html", storefront.LINKS))
-    links = game_links(read.select("page_id", "url", "hrefs", F.lit("").alias("snr")))
+    links = game_links(_pages_with_links(spark, data_dir).withColumn("snr", F.lit("")))
     order = ["page_id", "link_no"]
     hosted = links.where(urls.host("url").isNotNull()).select("url_key", "url", *order)
     return first_per_key(hosted, ["url_key"], order, links=F.count("*")).drop("link_no")
+
+
+def _pages_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = read_table(spark, data_dir, "pages", spread=True).dropna(subset=["url", "html"])
+    return with_computed(pages, hrefs=markup.read("html", storefront.LINKS)).drop("html")

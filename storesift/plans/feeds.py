@@ -4,7 +4,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from storesift.catalogue.feed_lines import (
     FEED_SCHEMAS,
@@ -13,11 +12,17 @@ from storesift.catalogue.feed_lines import (
     lines_of_unknown_feeds,
 )
 from storesift.crawl.readings import captured_games, card_rows, review_pages
-from storesift.sources.feeds import append_items, append_new_captures, has_feed, read_feed
+from storesift.sources.feeds import (
+    append_items,
+    append_new_captures,
+    has_feed,
+    read_feed,
+    read_lines,
+)
 from storesift.sources.schemas import GAME_ITEM, REVIEW_ITEM
 from storesift.sources.scratch import output_folder, stage
 from storesift.sources.snapshots import write_snapshot
-from storesift.sources.tables import read_table
+from storesift.sources.tables import read_small_table, read_table
 
 
 def games_feed_append(
@@ -27,14 +32,14 @@ def games_feed_append(
 
     A feed that does not exist yet starts with the items of the `game_feed` table.
     """
-    runs = read_table(spark, data_dir, "crawl_runs").where("job = 'games'")
+    feed = f"{output_folder(spark, output_dir)}/games"
+    runs = read_small_table(spark, data_dir, "crawl_runs").where("job = 'games'")
     captures = read_table(spark, data_dir, "captures", spread=True).join(runs, "run_id", "semi")
-    return _extend_feed(
-        f"{output_folder(spark, output_dir)}/games",
-        GAME_ITEM,
-        earlier=read_table(spark, data_dir, "game_feed"),
-        fresh=captured_games(captures, "capture_id").distinct(),
-    )
+
+    if not has_feed(spark, feed):
+        append_items(read_table(spark, data_dir, "game_feed"), feed, GAME_ITEM)
+    append_new_captures(stage(captured_games(captures, "capture_id").distinct()), feed, GAME_ITEM)
+    return read_feed(spark, feed, GAME_ITEM)
 
 
 def reviews_feed_append(
@@ -44,26 +49,36 @@ def reviews_feed_append(
 
     A feed that does not exist yet starts with the items of the `review_feed` table.
     """
+    feed = f"{output_folder(spark, output_dir)}/reviews"
     captures = read_table(spark, data_dir, "captures", spread=True)
-    pages = review_pages(captures, read_table(spark, data_dir, "crawl_requests"))
-    return _extend_feed(
-        f"{output_folder(spark, output_dir)}/reviews",
-        REVIEW_ITEM,
-        earlier=read_table(spark, data_dir, "review_feed"),
-        fresh=card_rows(pages, "capture_id", "app_id"),
-    )
+    pages = review_pages(captures, read_table(spark, data_dir, "crawl_requests", spread=True))
+
+    if not has_feed(spark, feed):
+        append_items(read_table(spark, data_dir, "review_feed"), feed, REVIEW_ITEM)
+    append_new_captures(stage(pages), feed, REVIEW_ITEM, lambda new: card_rows(new, "app_id"))
+    return read_feed(spark, feed, REVIEW_ITEM)
 
 
-def games_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the games feed's lines into `games_loaded`; damaged ones go to `games_quarantine`."""
-    return _load_feed(spark, data_dir, output_folder(spark, output_dir), "games")
+def games_feed_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Load the games lines of `feed_lines`, or of the JSON Lines `files`, into `games_loaded`.
+
+    A line loads if it is exactly one JSON object with fields of the right types and an
+    `app_id`. The others go to `games_quarantine` unchanged, with their reason.
+    """
+    return _load_feed(spark, data_dir, output_folder(spark, output_dir), "games", files)
 
 
 def reviews_feed_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """Load the reviews feed's lines into `reviews_loaded`; damaged ones go to `reviews_quarantine`."""
-    return _load_feed(spark, data_dir, output_folder(spark, output_dir), "reviews")
+    """Load the reviews lines of `feed_lines`, or of the JSON Lines `files`, into `reviews_loaded`.
+
+    A line loads if it is exactly one JSON object whose fields are strings or null. The others
+    go to `reviews_quarantine` unchanged, with their reason.
+    """
+    return _load_feed(spark, data_dir, output_folder(spark, output_dir), "reviews", files)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,19 +92,16 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_snapshot(damaged, f"{output_folder(spark, output_dir)}/feed_quarantine")
 
 
-def _extend_feed(path: str, schema: StructType, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-    spark = fresh.sparkSession
-    if not has_feed(spark, path):
-        append_items(earlier, path, schema)
-    append_new_captures(stage(fresh), path, schema)
-    return read_feed(spark, path, schema)
-
-
-def _load_feed(spark: SparkSession, data_dir: str, folder: str, feed: str) -> DataFrame:
-    checked = checked_lines(read_table(spark, data_dir, "feed_lines", spread=True), feed)
+def _load_feed(
+    spark: SparkSession, data_dir: str, folder: str, feed: str, files: str | None
+) -> DataFrame:
+    if files:
+        lines = read_lines(spark, files, feed)
+    else:
+        lines = read_table(spark, data_dir, "feed_lines", spread=True)
     # Sound lines are staged without their text, which their fields would only repeat.
     damaged_text = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
-    checked = stage(checked.withColumn("raw_line", damaged_text))
+    checked = stage(checked_lines(lines, feed).withColumn("raw_line", damaged_text))
     write_snapshot(damaged_lines(checked), f"{folder}/{feed}_quarantine")
     loaded = checked.where("reason IS NULL").select("line_id", *FEED_SCHEMAS[feed].names)
     return write_snapshot(loaded, f"{folder}/{feed}_loaded")

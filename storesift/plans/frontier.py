@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storesift.crawl import redirects, storefront
-from storesift.crawl.captures import FETCH_ORDER, PAGE_KEY, body_of, is_redirect
+from storesift.crawl.captures import (
+    FETCH_ORDER,
+    PAGE_KEY,
+    body_of,
+    first_per_page,
+    is_redirect,
+    keyed,
+)
 from storesift.crawl.frontier import game_frontier, review_seeds, search_pages
 from storesift.crawl.readings import captured_game_ids, envelope, next_url, result_hrefs
 from storesift.crawl.requests import (
@@ -23,14 +30,16 @@ from storesift.operators.groups import first_per_key
 from storesift.plans.search import read_run_settings
 from storesift.sources.scratch import broadcast_if_small, output_folder, stage
 from storesift.sources.snapshots import write_snapshot
-from storesift.sources.tables import read_table
+from storesift.sources.tables import read_small_table, read_table
 
 # The statuses after which a fetch is worth trying again, and the tries that an address gets.
 RETRY_STATUSES = (408, 429, 500, 502, 503, 504, 522, 524)
 MAX_ATTEMPTS = 3
 
 
-def next_crawl_round(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def next_crawl_round(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write `frontier`: every allowed request that the responses call for and nobody has tried.
 
     Probes, search pages, game pages, review pages and redirect targets are merged into one
@@ -48,7 +57,7 @@ def next_crawl_round(spark: SparkSession, data_dir: str, output_dir: str | None
     }
     onward = with_request(
         pages.where("onward_url IS NOT NULL").drop("app_id"),
-        read_table(spark, data_dir, "crawl_requests"),
+        read_table(spark, data_dir, "crawl_requests", spread=True),
         "app_id",
     ).select("run_id", "kind", F.col("onward_url").alias("url"), "app_id")
     candidates = reduce(
@@ -76,11 +85,11 @@ def crawl_resume(spark: SparkSession, data_dir: str, output_dir: str | None = No
     context = ("request_id", "kind", "url", "snr", "app_id")
     requests = with_job(
         read_table(spark, data_dir, "crawl_requests", spread=True),
-        read_table(spark, data_dir, "crawl_runs"),
+        read_small_table(spark, data_dir, "crawl_runs"),
     )
     may_retry = F.col("status").isNull() | F.col("status").isin(*RETRY_STATUSES)
     tried = (
-        _keyed(read_table(spark, data_dir, "captures"), "capture_id", "status")
+        keyed(read_table(spark, data_dir, "captures"), "capture_id", "status")
         .distinct()
         .groupBy(*PAGE_KEY)
         .agg(F.count("*").alias("attempts"), F.bool_and(may_retry).alias("may_retry"))
@@ -121,9 +130,8 @@ def frontier_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_table(spark, data_dir, "crawl_requests").distinct()
     spellings = first_per_key(log, ["run_id", "url"], QUEUE_ORDER, times=F.count("*"))
-    pages = first_per_key(
+    pages = first_per_page(
         spellings.withColumn("url_key", urls.url_key("url")),
-        PAGE_KEY,
         QUEUE_ORDER,
         requests=F.sum("times"),
         spellings=F.count("*"),
@@ -134,18 +142,17 @@ def frontier_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every capture the context of its run's first request for the same page, if any."""
-    captures = read_table(spark, data_dir, "captures").select("capture_id", "run_id", "url")
+    captures = read_table(spark, data_dir, "captures")
     requests = read_table(spark, data_dir, "crawl_requests", spread=True)
     context = ("request_id", "queued_at", "snr", "app_id")
-    attached = with_request(_keyed(captures, "capture_id").distinct(), requests, *context)
+    attached = with_request(keyed(captures, "capture_id").distinct(), requests, *context)
     return attached.select("capture_id", *PAGE_KEY, *context)
 
 
 def host_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every request's host against the hosts that its run's job may visit."""
-    requests = with_job(
-        read_table(spark, data_dir, "crawl_requests"), read_table(spark, data_dir, "crawl_runs")
-    )
+    runs = read_small_table(spark, data_dir, "crawl_runs")
+    requests = with_job(read_table(spark, data_dir, "crawl_requests"), runs)
     return requests.select(
         "request_id", "run_id", urls.host("url").alias("host"), is_allowed("url").alias("allowed")
     ).distinct()
@@ -153,8 +160,8 @@ def host_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List exactly the requested pages of each run that have no capture of any status."""
-    requested = _keyed(read_table(spark, data_dir, "crawl_requests", spread=True)).distinct()
-    seen = _keyed(read_table(spark, data_dir, "captures")).distinct()
+    requested = keyed(read_table(spark, data_dir, "crawl_requests", spread=True)).distinct()
+    seen = keyed(read_table(spark, data_dir, "captures")).distinct()
     return requested.join(seen, list(PAGE_KEY), "anti")
 
 
@@ -167,25 +174,20 @@ def approx_unseen_requests(
     requests can be screened with `operators.bloom.surely_absent` and the summary alone.
     """
     captures = read_table(spark, data_dir, "captures")
-    summary = bloom.build_filter(_keyed(captures), PAGE_KEY, capacity=captures.count())
+    summary = bloom.build_filter(keyed(captures), PAGE_KEY, capacity=captures.count())
     stored = write_snapshot(summary, f"{output_folder(spark, output_dir)}/seen_summary")
-    requested = _keyed(read_table(spark, data_dir, "crawl_requests", spread=True)).distinct()
+    requested = keyed(read_table(spark, data_dir, "crawl_requests", spread=True)).distinct()
     return bloom.surely_absent(requested, PAGE_KEY, stored)
 
 
-def _keyed(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.select("run_id", urls.url_key("url").alias("url_key"), *columns)
-
-
 def _calls_for_requests(captures: DataFrame) -> DataFrame:
     """Everything in a capture that can lead to another request, read in one scan."""
     after_page = next_url("url", markup.read(body_of("review"), storefront.PAGING))
-    return captures.select(
-        "run_id",
+    return keyed(
+        captures,
         *FETCH_ORDER,
         "kind",
         "url",
-        urls.url_key("url").alias("url_key"),
         opening().alias("opening"),
         result_hrefs(envelope(body_of("search"))).alias("hrefs"),
         markup.read(body_of("game"), storefront.GAME_ID).alias("app_id"),

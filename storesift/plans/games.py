@@ -15,7 +15,7 @@ from storesift.sources.snapshots import write_snapshot
 from storesift.sources.tables import read_table
 
 _ROLES = ("developer", "publisher")
-_LINKED_NAMES = markup.each("a", markup.plain(""))
+_LINKED_NAMES = markup.each("a", markup.plain())
 
 
 def games_typed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,8 +25,8 @@ def games_typed(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     typed = current_games(feed, "title", "about", "description", "date_release", "rating").select(
         "app_id",
         null_if_empty(trimmed("title")).alias("title"),
-        null_if_empty(markup.plain_text(F.col("about"))).alias("about"),
-        null_if_empty(markup.plain_text(F.col("description"))).alias("description"),
+        null_if_empty(markup.plain_text("about")).alias("about"),
+        null_if_empty(markup.plain_text("description")).alias("description"),
         written_date(trimmed("date_release")).alias("release_date"),
         positive_pct.alias("positive_pct"),
         review_count.alias("review_count"),
@@ -38,7 +38,8 @@ def game_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack each game's purchase area into offers with platforms, prices and discount."""
     games = current_games(read_table(spark, data_dir, "game_feed"), "products")
     saving = F.col("old_price_cents") - F.col("price_cents")
-    return offer_rows(games, "app_id").withColumn("discount", F.try_divide(saving, "old_price_cents"))
+    discount = F.try_divide(saving, "old_price_cents")
+    return offer_rows(games, "app_id").withColumn("discount", discount)
 
 
 def game_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def game_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each game's tags with a rarity weight: the log of all games over those with the tag."""
-    games, total = stage_and_measure(tag_sets(read_table(spark, data_dir, "game_feed")), F.count("*"))
+    feed = read_table(spark, data_dir, "game_feed")
+    games, total = stage_and_measure(tag_sets(feed), F.count("*"))
     tagged = games.select("app_id", F.posexplode("tags").alias("index", "tag"))
     usage = tagged.groupBy("tag").agg(F.count("*").alias("tag_games"))
     return lookup(tagged, usage, ["tag"], "inner").select(

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storesift.catalogue.games import SCRAPE_ORDER, current_games, offer_rows, sightings
-from storesift.catalogue.reviews import REVIEW_KEY, current_reviews, is_identified, verdict
+from storesift.catalogue.reviews import (
+    AUTHOR_FIRST,
+    REVIEW_KEY,
+    current_reviews,
+    is_identified,
+    verdict,
+)
 from storesift.crawl.captures import FETCH_ORDER
 from storesift.crawl.readings import captured_cards, captured_games, card_rows
 from storesift.crawl.requests import with_request
@@ -18,6 +24,7 @@ from storesift.sources.snapshots import has_snapshot, read_snapshot, write_snaps
 from storesift.sources.tables import read_table
 
 _GAME_DETAILS = [name for name in GAME_FIELDS if name != "app_id"]
+_REVIEW_DETAILS = [name for name in CARD_FIELDS if name not in REVIEW_KEY]
 
 
 def games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,18 +51,18 @@ def reviews_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     seen later wins whole, and `outcome` tells what the merge did to it.
     """
     feed = read_table(spark, data_dir, "review_feed")
-    current = current_reviews(feed, *(name for name in CARD_FIELDS if name not in REVIEW_KEY), "scraped_at")
+    current = current_reviews(feed, *_REVIEW_DETAILS, "scraped_at")
     pages = with_request(
         captured_cards(read_table(spark, data_dir, "captures", spread=True), "fetched_at"),
-        read_table(spark, data_dir, "crawl_requests"),
+        read_table(spark, data_dir, "crawl_requests", spread=True),
         "app_id",
     )
     order = [*FETCH_ORDER, "card_no"]
     cards = card_rows(pages, *order, "app_id").where(is_identified())
-    latest = latest_per_key(cards, REVIEW_KEY, order)
+    latest = latest_per_key(cards, AUTHOR_FIRST, order)
     return _upsert(
         f"{output_folder(spark, output_dir)}/stored_reviews",
-        REVIEW_KEY,
+        AUTHOR_FIRST,
         initial=current.select("app_id", *CARD_FIELDS, F.col("scraped_at").alias("seen_at")),
         fresh=latest.select("app_id", *CARD_FIELDS, F.col("fetched_at").alias("seen_at")),
     )
@@ -71,7 +78,7 @@ def reviews_feed_compact(
     feed = read_table(spark, data_dir, "review_feed").drop("run_id")
     compacted = latest_per_key(
         feed.withColumn("lone_item", F.when(~is_identified(), F.col("item_id"))),
-        [*REVIEW_KEY, "lone_item"],
+        [*AUTHOR_FIRST, "lone_item"],
         SCRAPE_ORDER,
         first_seen_at=F.min("scraped_at"),
         copies=F.count("*"),
@@ -80,7 +87,11 @@ def reviews_feed_compact(
 
 
 def game_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `game_history`: every version of each game's fields, and the period in which it held."""
+    """Write `game_history`: every version of each game's fields, and when it held.
+
+    A version lasts from its first sighting until the next version's. A return to earlier
+    values is a new version.
+    """
     feed = read_table(spark, data_dir, "game_feed")
     details = F.struct(*_GAME_DETAILS)
     changed = ~details.eqNullSafe(F.col("earlier"))
@@ -94,7 +105,8 @@ def game_history(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
     # The first row of a version opens it, and also closes the version before.
     version = F.col("version_no")
-    touched = F.when(changed & (version > 1), F.array(version, version - 1)).otherwise(F.array(version))
+    closes_one = changed & (version > 1)
+    touched = F.when(closes_one, F.array(version, version - 1)).otherwise(F.array(version))
     events = numbered.select(
         "app_id",
         "scraped_at",
@@ -142,10 +154,10 @@ def offer_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every time that an author reversed their verdict on a game between crawls."""
     feed = read_table(spark, data_dir, "review_feed").where(is_identified())
-    key = [*REVIEW_KEY, "scraped_at"]
+    key = [*AUTHOR_FIRST, "scraped_at"]
     verdicts = feed.select(*key, "item_id", verdict().alias("is_recommended"))
     decided = latest_per_key(verdicts, key, ["item_id"]).where("is_recommended IS NOT NULL")
-    series = OrderedGroups.of(decided, REVIEW_KEY, ["scraped_at"], feed.select(*REVIEW_KEY))
+    series = OrderedGroups.of(decided, AUTHOR_FIRST, ["scraped_at"], feed.select(*REVIEW_KEY))
     steps = series.with_previous("previous", F.struct("scraped_at", "is_recommended")).rows
     return steps.where("is_recommended != previous.is_recommended").select(
         "item_id",
@@ -158,5 +170,7 @@ def review_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upsert(path: str, keys: Sequence[str], initial: DataFrame, fresh: DataFrame) -> DataFrame:
     spark = fresh.sparkSession
-    stored = read_snapshot(spark, path) if has_snapshot(spark, path) else write_snapshot(initial, path)
-    return write_snapshot(merge_latest(stored.select(*fresh.columns), fresh, keys), path)
+    if not has_snapshot(spark, path):
+        write_snapshot(initial, path)
+    stored = read_snapshot(spark, path, fresh.schema)
+    return write_snapshot(merge_latest(stored, fresh, keys), path)

@@ -16,10 +16,10 @@ from storesift.plans.text_models import is_test_item
 from storesift.sources.folders import versions
 from storesift.sources.scratch import checkpoint, output_folder, stage
 from storesift.sources.snapshots import write_snapshot
-from storesift.sources.tables import read_table
+from storesift.sources.tables import read_table, write_table
 
 # Small enough that popularity only orders the games for which nobody voted.
-_POPULARITY_AS_TIE_BREAK = 1e-6
+_POPULARITY_AS_TIE_BREAK = 1e-4
 
 
 def interactions_export(
@@ -52,9 +52,8 @@ def interactions_export(
     }
     dataset = versions(spark, f"{output_folder(spark, output_dir)}/dataset")
     with dataset.publish() as pending:
-        for name, table in tables.items():
-            table.write.parquet(f"{pending}/{name}")
-        check_indexes(*(spark.read.schema(t.schema).parquet(f"{pending}/{n}") for n, t in tables.items()))
+        written = {name: write_table(table, f"{pending}/{name}") for name, table in tables.items()}
+        check_indexes(**written)
     return spark.read.schema(interactions.schema).parquet(f"{dataset.latest_path()}/interactions")
 
 
@@ -69,7 +68,11 @@ def check_indexes(interactions: DataFrame, games: DataFrame, users: DataFrame) -
 
 
 def co_recommended_games(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List for every game the games that most of the same people recommend. The counts are exact."""
+    """List for every game the games that most of the same people recommend.
+
+    `similarity` is the fans of both games over the fans of either. Every fan counts, however
+    many games they like, and two games need at least two fans in common.
+    """
     likes = stage(current_likes(read_table(spark, data_dir, "review_feed")))
     similar = neighbours.liked_together(likes, count)
     return similar.select("app_id", "place", "other_app_id", "shared", "similarity")
@@ -112,8 +115,8 @@ def recommend_hybrid(
     sets the hit rate beside that of popularity alone.
     """
     folder = f"{output_folder(spark, output_dir)}/hybrid"
-    split = _hold_out(spark, data_dir)
     games = stage(tag_sets(read_table(spark, data_dir, "game_feed")))
+    split = _hold_out(spark, data_dir, catalogue=games.select("app_id"))
     model = write_snapshot(neighbours.hybrid_model(split, games), f"{folder}/model")
     write_snapshot(split.ranking, f"{folder}/popularity")
     lists = neighbours.recommend(split, model, count, popularity_weight=1.0)
@@ -145,5 +148,5 @@ def recommend_new_games(
     return lists
 
 
-def _hold_out(spark: SparkSession, data_dir: str) -> HoldOut:
-    return HoldOut.of(read_table(spark, data_dir, "review_feed", spread=True))
+def _hold_out(spark: SparkSession, data_dir: str, catalogue: DataFrame | None = None) -> HoldOut:
+    return HoldOut.of(read_table(spark, data_dir, "review_feed", spread=True), catalogue)

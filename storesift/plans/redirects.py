@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storesift.catalogue.games import SCRAPE_ORDER
+from storesift.catalogue.reviews import REVIEW_KEY, is_identified, verdict, verdict_counts
 from storesift.crawl import redirects, storefront
 from storesift.crawl.captures import (
     FETCH_ORDER,
-    first_answers,
+    first_per_page,
     is_good,
     is_redirect,
+    keyed,
     location,
 )
 from storesift.crawl.requests import with_request
 from storesift.functions import urls
 from storesift.functions.basics import captured
-from storesift.operators.groups import lookup
+from storesift.operators.groups import latest_per_key, lookup
 from storesift.operators.links import connected_components
 from storesift.sources.scratch import checkpoint, stage
 from storesift.sources.tables import read_table
@@ -26,10 +29,9 @@ def redirect_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     A redirect to a game's new front page is `rewritten` to ask for that game's reviews.
     """
     captures = read_table(spark, data_dir, "captures")
-    moves = captures.where(is_redirect()).select(
+    moves = keyed(
+        captures.where(is_redirect()),
         "capture_id",
-        "run_id",
-        urls.url_key("url").alias("url_key"),
         location().alias("location"),
         redirects.moved_to().isNotNull().alias("rewritten"),
         redirects.new_url().alias("new_url"),
@@ -46,13 +48,12 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     The `outcome` is `good`, `unanswered` or, beyond twenty redirects and in loops, `too_many`.
     """
     captures = read_table(spark, data_dir, "captures")
-    replies = captures.where(is_good() | is_redirect()).select(
-        "run_id", urls.url_key("url").alias("url_key"), *FETCH_ORDER, is_good().alias("good")
-    )
+    replies = captures.where(is_good() | is_redirect())
+    answers = first_per_page(keyed(replies, *FETCH_ORDER, is_good().alias("good")), FETCH_ORDER)
     starts = captures.where(is_redirect()).select(
         "run_id", *FETCH_ORDER, urls.url_key(redirects.new_url()).alias("leads_to")
     )
-    followed = redirects.follow_redirects(starts.distinct(), stage(first_answers(replies)))
+    followed = redirects.follow_redirects(starts.distinct(), stage(answers))
     outcome = (
         F.when(F.col("hops").isNull(), "too_many")
         .when(F.col("final_capture_id").isNull(), "unanswered")
@@ -86,3 +87,19 @@ def app_id_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(replaced, "app_id", "left")
         .select("app_id", "group_id", "group_size", F.col("replaced").isNull().alias("is_final"))
     )
+
+
+def merged_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each game's reviews across all the ids that it has had.
+
+    `group_id` is as in `app_id_aliases`, or the game's own id if that never changed. An author
+    whose review was collected under several ids counts once, with their latest verdict.
+    """
+    feed = read_table(spark, data_dir, "review_feed").where(is_identified())
+    copies = feed.select(*REVIEW_KEY, *SCRAPE_ORDER, verdict().alias("liked"))
+    groups = app_id_aliases(spark, data_dir).select("app_id", "group_id")
+    merged = lookup(copies, groups, ["app_id"]).withColumn(
+        "group_id", F.coalesce("group_id", "app_id")
+    )
+    reviews = latest_per_key(merged.drop("app_id"), ["miniprofile", "group_id"], SCRAPE_ORDER)
+    return reviews.groupBy("group_id").agg(*verdict_counts())

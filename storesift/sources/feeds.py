@@ -4,7 +4,10 @@ A feed is a folder of batches, `batch=000000`, `batch=000001` and so on, which a
 reader can read. A batch appears whole or not at all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storesift.sources.folders import batches
@@ -22,24 +25,29 @@ def append_items(items: DataFrame, path: str, schema: StructType) -> None:
         _write_lines(items, pending, schema)
 
 
-def append_new_captures(items: DataFrame, path: str, schema: StructType) -> None:
-    """Add the items of those captures that the feed does not hold yet.
+def append_new_captures(
+    pages: DataFrame,
+    path: str,
+    schema: StructType,
+    items_of: Callable[[DataFrame], DataFrame] = lambda pages: pages,
+) -> None:
+    """Add the items of those `pages` that the feed does not hold yet.
 
-    The lines and their `capture_id`s are published together, so a job that is run again,
-    even on more captures, neither loses nor doubles an item. `items` is read twice and
-    should be staged.
+    The lines and the pages' ids are published together, so a job that is run again, even on
+    more captures, neither loses nor doubles an item. `pages` has one row per `capture_id`; it
+    is read more than once and should be staged.
     """
-    spark = items.sparkSession
+    spark = pages.sparkSession
     feed = batches(spark, path)
     ledgers = feed.paths_with(_LEDGER)
     if ledgers:
         written = spark.read.schema("capture_id bigint").parquet(*ledgers)
-        items = items.join(written, "capture_id", "left_anti")
-        if items.isEmpty():
+        pages = pages.join(written, "capture_id", "anti")
+        if pages.isEmpty():
             return
     with feed.publish() as pending:
-        _write_lines(items, pending, schema)
-        items.select("capture_id").distinct().write.parquet(f"{pending}/{_LEDGER}")
+        _write_lines(items_of(pages), pending, schema)
+        pages.select("capture_id").write.parquet(f"{pending}/{_LEDGER}")
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -49,6 +57,18 @@ def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).json(path, mode="FAILFAST").select(*schema.names)
 
 
+def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """The lines of any JSON Lines files, sound or damaged, in the form of the `feed_lines` table.
+
+    `path` is a file, a folder or a pattern. Line ids ascend within a file's splits, with gaps.
+    """
+    return spark.read.text(path, lineSep="\n").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(feed).alias("feed"),
+        F.col("value").alias("raw_line"),
+    )
+
+
 def has_feed(spark: SparkSession, path: str) -> bool:
     """Whether a batch was ever completed at `path`."""
     return bool(batches(spark, path).numbers)

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from storesift.sources.tables import write_table
+
 MAX_BROADCAST_BYTES = 16 << 20
 
 
@@ -48,9 +50,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table lets readers skip columns and tells the planner its real
     size. Loops need this: a checkpoint keeps the estimated size, which every self-join squares.
     """
-    path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, new_folder(rows.sparkSession, "stage"))
 
 
 def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -6,6 +6,7 @@ can read the table that it is about to replace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from storesift.sources.folders import versions
 
@@ -23,6 +24,7 @@ def has_snapshot(spark: SparkSession, path: str) -> bool:
     return bool(versions(spark, path).numbers)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The table at `path`."""
-    return spark.read.parquet(versions(spark, path).latest_path())
+def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The table at `path`; with a `schema`, just those columns."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(versions(spark, path).latest_path())

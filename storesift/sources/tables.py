@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storesift.sources.folders import Folder
@@ -10,7 +11,8 @@ from storesift.sources.schemas import TABLES
 
 # By default Spark gives a scan task at least 4 MB, which is seconds of HTML parsing.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSING_TASK_BYTES = 256 << 10
+_PARSING_TASK_BYTES = 128 << 10
+SMALL_TABLE_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -24,6 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _spread(table, Folder(spark, path)) if spread else table
 
 
+def read_small_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table to look rows up in. It is marked for broadcast only if its files are small."""
+    table = read_table(spark, data_dir, name)
+    size = Folder(spark, _path(data_dir, name)).size_up_to(SMALL_TABLE_BYTES)
+    return F.broadcast(table) if size < SMALL_TABLE_BYTES else table
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int, spread: bool = False
 ) -> DataFrame:
@@ -44,6 +53,12 @@ def stream_table(
     return _spread(table, location) if spread else table
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet table, and return them as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

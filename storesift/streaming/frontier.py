@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storesift.crawl.captures import PAGE_KEY
+from storesift.crawl.captures import PAGE_KEY, keyed
 from storesift.crawl.requests import is_allowed, with_job
-from storesift.functions import urls
 from storesift.sources.folders import batches
 from storesift.sources.scratch import output_folder
-from storesift.sources.tables import no_rows, read_table, stream_table
+from storesift.sources.tables import no_rows, read_small_table, stream_table
 from storesift.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream
 from storesift.streaming.sinks import publish_once
 
@@ -21,14 +20,16 @@ def stream_frontier_dedupe(
     """
     folder = f"{output_folder(spark, output_dir)}/frontier_stream"
     frontier = batches(spark, f"{folder}/frontier")
-    requests = stream_table(spark, data_dir, "crawl_requests", pace.max_files_per_batch, spread=True)
-    allowed = with_job(requests, read_table(spark, data_dir, "crawl_runs")).where(is_allowed("url"))
-    keyed = allowed.select("run_id", urls.url_key("url").alias("url_key"), "request_id", "kind", "url")
+    requests = with_job(
+        stream_table(spark, data_dir, "crawl_requests", pace.max_files_per_batch, spread=True),
+        read_small_table(spark, data_dir, "crawl_runs"),
+    )
+    pages = keyed(requests.where(is_allowed("url")), "request_id", "kind", "url")
 
     def append(new_requests: DataFrame, batch_id: int) -> None:
         publish_once(frontier, batch_id, new_requests)
 
-    run_stream(first_arrivals(keyed, PAGE_KEY), append, f"{folder}/checkpoint", pace)
+    run_stream(first_arrivals(pages, PAGE_KEY), append, f"{folder}/checkpoint", pace)
     if not frontier.numbers:
-        return no_rows(spark, keyed.schema)
-    return spark.read.schema(keyed.schema).parquet(f"{folder}/frontier").select(*keyed.columns)
+        return no_rows(spark, pages.schema)
+    return spark.read.schema(pages.schema).parquet(f"{folder}/frontier").select(*pages.columns)

@@ -77,7 +77,8 @@ def stream_overdue_requests(
     def match(batch: DataFrame, batch_id: int) -> None:
         events = checkpoint(batch)
         arrived = _earliest(events)
-        earliest = checkpoint(_earliest(arrived.unionByName(first_answers.rows_before(batch_id, arrived))))
+        known = first_answers.rows_before(batch_id, arrived)
+        earliest = checkpoint(_earliest(arrived.unionByName(known)))
         first_answers.upsert(earliest.where("fetched_at IS NOT NULL"), batch_id)
 
         asked = events.where("request_id IS NOT NULL").select(*requests.columns)

@@ -15,7 +15,11 @@ BATCHES_PER_COMPACTION = 32
 
 
 def publish_once(
-    parts: NumberedParts, batch_id: int, rows: DataFrame, file_format: str = "parquet", **options: str
+    parts: NumberedParts,
+    batch_id: int,
+    rows: DataFrame,
+    file_format: str = "parquet",
+    **options: str,
 ) -> None:
     """Write `rows` as the part `batch_id`, unless that was done before a stop."""
     if batch_id in parts.numbers:

@@ -13,7 +13,9 @@ from storesift.streaming.runner import CATCH_UP, Pace, run_stream
 from storesift.streaming.sinks import KeyedTable
 
 _COUNTS = ("reviewers", "positive", "negative")
-_TALLY_SCHEMA = "app_id string, reviewers bigint, positive bigint, negative bigint, updated_at timestamp"
+_TALLY_SCHEMA = (
+    "app_id string, reviewers bigint, positive bigint, negative bigint, updated_at timestamp"
+)
 
 
 def stream_review_tallies(

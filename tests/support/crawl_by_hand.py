@@ -406,6 +406,13 @@ class CrawlByHand:
             lang = page.attr("html", "lang")
             yield row.page_id, lang, page.text("title"), page.html("h1"), page.texts("a")
 
+    def page_links(self):
+        for page in load(self.data_dir, "pages"):
+            links = [] if page.url is None else parse(page.html).select("a")
+            for number, href in enumerate((link.attributes.get("href") for link in links), 1):
+                url = urls.resolve(page.url, href) if trim(href) else None
+                yield page.page_id, number, href, url
+
     def page_link_frontier(self):
         links = [
             (urls.rewrite(urls.resolve(page.url, link.attributes["href"]), ""), page.page_id)
@@ -525,6 +532,16 @@ class CrawlByHand:
                 filled[c.run_id, c.kind, name] += fields[name] not in (None, [])
         return [(*key, size, filled[key], filled[key] / size) for key, size in records.items()]
 
+    def layout_alerts(self, min_drop=0.25):
+        rates = [row for row in self.field_fill_rates() if row[0] in self.runs]
+        rates.sort(key=lambda row: (self.runs[row[0]].started_at, row[0]))
+        for history in grouped(rates, lambda row: row[1:3]).values():
+            for number, (*field, records, _, rate) in enumerate(history[1:], 1):
+                earlier = history[:number]
+                usual = sum(row[4] for row in earlier) / sum(row[3] for row in earlier)
+                if usual - rate >= max(min_drop, 1.5 / records**0.5):
+                    yield *field, records, rate, usual
+
     def duplicate_game_pages(self):
         games = grouped(self.named_games(), lambda game: (game[0].run_id, game[1].app_id))
         for game, group in games.items():

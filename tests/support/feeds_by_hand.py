@@ -227,6 +227,12 @@ class FeedsByHand:
             coverage = collected / advertised if advertised else None
             yield app_id, state, collected, advertised, coverage
 
+    def merged_review_counts(self):
+        groups = {app_id: group_id for app_id, group_id, *_ in self.crawl.app_id_aliases()}
+        latest = {(groups.get(r.app_id, r.app_id), r.miniprofile): r for r in self.reviews}
+        for group_id, pairs in grouped(latest, lambda pair: pair[0]).items():
+            yield group_id, *verdict_counts(map(latest.get, pairs))
+
     def offer_price_changes(self):
         for rows in self._sightings():
             before = {}

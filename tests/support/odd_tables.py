@@ -72,7 +72,13 @@ ENVELOPES = [
     ' \n{"nested": {"total_count": 4}, "results_html": "<a href=\\"/app/8/\\">\\u00e9"} ',
 ]
 TITLES = ["Recommended", "\n Recommended\t", "Not Recommended", "Recommended", "recommended", None]
-HOURS = ["0 hours played", " 1,204.5 hours played\n", "2.25 hours played", "12,34 hours played", None]
+HOURS = [
+    "0 hours played",
+    " 1,204.5 hours played\n",
+    "2.25 hours played",
+    "12,34 hours played",
+    None,
+]
 PRODUCTS = ["1 product owned", " 1,310 products owned", "1234567890 products owned", "many", None]
 VOTES = [
     '<div class="found_helpful">1,020 readers found it helpful<br>1 reader found it funny</div>',
@@ -291,6 +297,8 @@ class _OddCrawl:
                 dice.choice([" Padded &amp; é ", "<b>Wrapped</b>", "<!-- x -->After"]),
                 dice.choice(["", "<!-- x --></b> text", "<br>"]),
             )
+            if self.run_id == 10:
+                page = page.replace("gameHeaderImageCtn", "new_layout")
             self._visit("game", target, page[: dice.choice([None, None, dice.randrange(900)])])
 
     def _reviews(self, token, language):
@@ -298,7 +306,7 @@ class _OddCrawl:
 
         def page():
             cards = [
-                card(dice.randrange(9), dice.choice(TITLES), dice.choice(CONTENTS), dice.choice(VOTES))
+                card(dice.randrange(9), *map(dice.choice, (TITLES, CONTENTS, VOTES)))
                 for _ in range(dice.randrange(4))
             ]
             action = dice.choice(["/more/"] * 9 + [" ", "/more/?old=1#f", "//off.test/more/"])
@@ -321,7 +329,8 @@ class _OddCrawl:
         dice = self.dice
         for url in dice.sample(ADDRESSES, 8):
             location = dice.choice([None, b" ", b"\xe9", b"?", b"../x", url.encode()])
-            self._visit("game", url, game_page(3), status=dice.choice([200, 302]), location=location)
+            status = dice.choice([200, 302])
+            self._visit("game", url, game_page(3), status=status, location=location)
         for body in dice.sample(ENVELOPES, 6):
             start = dice.choice(["", "x", "007", "1" * 19, "2&start=1"])
             self._visit("search", f"{STORE}/search/results/?start={start}", body)
@@ -349,7 +358,8 @@ def _feed_game(dice, item_id):
     offers = "".join(
         f'<div class="offer" {look.choice(OFFER_IDS)}>'
         f'<h2>Deluxe <i>&amp;</i> more</h2><b class="platform">desk</b><b class="platform"></b>'
-        f'<s class="old_price">{look.choice(PRICES)}</s><p class="price">{look.choice(PRICES)}</div>'
+        f'<s class="old_price">{look.choice(PRICES)}</s>'
+        f'<p class="price">{look.choice(PRICES)}</div>'
         for _ in range(look.randrange(4))
     )
     return game(

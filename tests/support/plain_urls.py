@@ -18,7 +18,8 @@ def split(url):
 
 
 def join(scheme, authority, path, query, fragment):
-    head = (f"{scheme.lower()}:" if scheme else "") + ("" if authority is None else f"//{authority}")
+    head = f"{scheme.lower()}:" if scheme else ""
+    head += "" if authority is None else f"//{authority}"
     return head + path + (f"?{query}" if query else "") + (f"#{fragment}" if fragment else "")
 
 

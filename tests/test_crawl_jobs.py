@@ -39,6 +39,7 @@ def game_capture(capture_id, app_id, body=None):
 
 def small_crawl(folder, job):
     """Run 1 lists games 1 to 4 on two pages; 3 has an age gate and 4 is not captured yet."""
+    moved = f"{HUB}/app/9".encode()
     return write_tables(
         folder / "tables",
         crawl_runs=[run(1, job, per_page="2"), run(2, job), run(3, job, per_page="ten")],
@@ -56,7 +57,7 @@ def small_crawl(folder, job):
             capture(10, "review", first_review_url(1, "T"), card("a") + paging_form("/more/", 2)),
             capture(11, "review", paged_url(2), card("b")),
             capture(12, "review", first_review_url(1, "T", "german"), card("g")),
-            capture(13, "review", first_review_url(2, "T"), status=302, location=f"{HUB}/app/9".encode()),
+            capture(13, "review", first_review_url(2, "T"), status=302, location=moved),
             capture(14, "review", f"{HUB}/app/9/reviews/?filterLanguage=all&l=english", card("m")),
         ],
     )

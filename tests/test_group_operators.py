@@ -1,23 +1,26 @@
 """Ordered groups, row numbers, ranges and lookups, with one key holding a third of the rows."""
 
 import random
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, chain
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from storesift.jobs import JOBS
-from storesift.operators import ordered
+from storesift.operators import ballots, ordered
 from storesift.operators.groups import first_per_key, lookup
 from storesift.operators.ordered import OrderedGroups, exact_median, with_index
 from storesift.operators.rows import drop_nearby_repeats, explode_range
-from storesift.sources import scratch
+from storesift.sources import scratch, tables
 from tests.support.crawl_by_hand import CrawlByHand
 from tests.support.feeds_by_hand import FeedsByHand
 from tests.support.plans import executed_plan
 from tests.support.tables import assert_rows, grouped
 
+COLUMNS = ["key", "time", "value"]
+
 
 @pytest.fixture
 def slicing(monkeypatch, many_tasks):
@@ -38,7 +41,7 @@ def test_previous_values_and_running_sums_cross_slices(spark, slicing):
         sums = accumulate(value or 0 for value in values)
         expected += [(*row, *added) for row, *added in zip(group, [None, *values], sums)]
 
-    groups = OrderedGroups.of(spark.createDataFrame(rows, ["key", "time", "value"]), ["key"], ["time"])
+    groups = OrderedGroups.of(spark.createDataFrame(rows, COLUMNS), ["key"], ["time"])
     result = groups.with_previous("previous", F.col("value")).with_running_sum(
         "sum", F.coalesce("value", F.lit(0))
     )
@@ -58,13 +61,13 @@ def test_previous_values_and_running_sums_cross_slices(spark, slicing):
         ("page_aligned_limit", CrawlByHand),
     ],
 )
-def test_jobs_give_the_same_rows_when_their_groups_are_sliced(spark, odd_dir, slicing, name, by_hand):
+def test_jobs_give_the_same_rows_with_sliced_groups(spark, odd_dir, slicing, name, by_hand):
     assert_rows(JOBS[name](spark, odd_dir), getattr(by_hand(odd_dir), name)())
 
 
 def test_exact_median_of_odd_even_and_empty_groups(spark, slicing):
     rows = skewed_rows()
-    histogram = spark.createDataFrame(rows, ["key", "time", "value"]).groupBy("key", "value").count()
+    histogram = spark.createDataFrame(rows, COLUMNS).groupBy("key", "value").count()
     known = grouped([row for row in rows if row[2] is not None], lambda row: row[0])
     expected = [(key, float(median(row[2] for row in group))) for key, group in known.items()]
     assert_rows(exact_median(histogram, "key", "value", weight="count"), expected)
@@ -90,6 +93,26 @@ def test_drop_nearby_repeats_keeps_whole_first_rows(spark):
     assert_rows(drop_nearby_repeats(rows, ["key"]), [(0, 0), (1, 1), (2, 2)])
 
 
+@pytest.mark.parametrize("max_gathered", [0, 10, 1000])
+def test_elect_adds_up_votes_and_obeys_vetoes(spark, monkeypatch, max_gathered):
+    monkeypatch.setattr(ballots, "MAX_GATHERED_BALLOTS", max_gathered)
+    dice, items = random.Random(2), ["", "a", "b", "c", "d", "é", "😀", "～"]
+    rows, expected = [("abstains", 1, []), ("only vetoes", 1, [("a", None)])], []
+    for voter, group in grouped(skewed_rows(), lambda row: row[0]).items():
+        cast = [[(item, dice.randrange(3) / 4) for item in dice.sample(items, 3)] for _ in group]
+        vetoed, totals = dice.choice(items), Counter()
+        for item, weight in chain(*cast):
+            totals[item] += weight
+        best = sorted(totals.keys() - {vetoed}, key=lambda item: (-totals[item], item))[:4]
+        rows += [(voter, len(group), votes) for votes in [*cast, [(vetoed, None)]]]
+        expected += [(voter, place, item, totals[item]) for place, item in enumerate(best, 1)]
+    schema = "voter string, size int, entries array<struct<item: string, weight: double>>"
+    table = spark.createDataFrame(rows, schema)
+    votes = F.transform("entries", lambda entry: ballots.vote(entry["item"], entry["weight"]))
+
+    assert_rows(ballots.elect(table.withColumn("votes", votes), "voter", 4, size="size"), expected)
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     configure(
         {
@@ -111,7 +134,20 @@ def test_only_rows_of_a_measured_small_size_are_broadcast(spark, configure, monk
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1_000)
 
     def plan(rows):
-        return executed_plan(spark.range(9).join(scratch.broadcast_if_small(spark.range(rows)), "id"))
+        side = scratch.broadcast_if_small(spark.range(rows))
+        return executed_plan(spark.range(9).join(side, "id"))
 
     assert "BroadcastHashJoin" in plan(10)
     assert "BroadcastHashJoin" not in plan(1_000)
+
+
+def test_only_a_table_with_small_files_is_broadcast(spark, odd_dir, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def plan():
+        runs = tables.read_small_table(spark, odd_dir, "crawl_runs")
+        return executed_plan(spark.range(9).toDF("run_id").join(runs, "run_id"))
+
+    assert "BroadcastHashJoin" in plan()
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 100)
+    assert "BroadcastHashJoin" not in plan()

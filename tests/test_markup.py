@@ -60,18 +60,21 @@ def read(page, field):
     [
         ("<a></a><a href=''></a><a href=x>", attribute("a", "href"), ""),
         ("<a HREF=1 href=2>", attribute("A", "Href"), "1"),
-        ("<a href='?a&copy=1&region&amp;b&#38;&lt'>", attribute("a", "href"), "?a&copy=1&region&b&<"),
+        ("<a k='?a&copy=1&region&amp;b&#38;&lt'>", attribute("a", "k"), "?a&copy=1&region&b&<"),
         ("<a href=/x/>text</a>", text("a"), "text"),
+        ("<a data-k=1 t=' k=2' u=k=3 v='x'k = 4>", attribute("a", "k"), "4"),
+        ("<a k='a.b'><a k='a b'><a k='a+b'>", count("[k*='a.b']"), 1),
+        ("<a k='x'><a k>", count("[k*='']"), 0),
         ("<p class=A>", count(".a"), 0),
         ("<p><b>wrapped</b></p>", text("p"), None),
         ("<p></p><p> second </p>", text("p"), " second "),
         ("<p>a<!-- -->b</i>c<p>d</p>e", texts("p"), ["a", "b", "c", "d", "e"]),
         ("<div><P id=a>open<br></div>after", html("p"), "<P id=a>open<br>"),
-        ("<p>cut <a href='x>", record(text=plain("p"), links=count("a")), dict(text="cut", links=0)),
+        ("<p>cut <a href='x>", record(p=plain("p"), a=count("a")), dict(p="cut", a=0)),
         ("<!-- never closed <p>", count("p"), 0),
         ("<script>never closed <p>", count("p"), 0),
         ("<script type=json>{&amp;}</script>", text("script"), "{&amp;}"),
-        ("<div><p k=1></p><br></div><div><p k=2></p>text</div>", attribute("p:last-child", "k"), "2"),
+        ("<li><p k=1></p><br></li><li><p k=2></p>text</li>", attribute("p:last-child", "k"), "2"),
         ("<b><p><i>x</i></p></b>", each("p", text("b i")), [None]),
         ("<p>a<p>b</p>", each("p", plain("")), ["a b", "b"]),
         ("a<i>b<i>c</i>d</i>e<i>f", plain("", without=["i"]), "a e"),
@@ -85,7 +88,8 @@ def test_reading_rules(page, field, expected):
 
 
 @pytest.mark.parametrize(
-    "css", ["a > b", "a, b", "a + b", "a:first-child", "[k=v]", "[k*='v]", ":not(.a)", "a::text", "#"]
+    "css",
+    ["a > b", "a, b", "a + b", "a:first-child", "[k=v]", "[k*='v]", ":not(.a)", "a::text", "#"],
 )
 def test_unsupported_selector_is_refused(css):
     with pytest.raises(ValueError, match="unsupported selector"):
@@ -143,6 +147,7 @@ def test_plain_text_of_a_column(spark):
 
 def test_read_gives_typed_nested_columns(spark):
     rows = spark.createDataFrame(pa.table({"page": ["<p k=1>a</p><p>", "", None]}))
-    result = rows.select(markup.read("page", each("p", record(k=attribute("", "k"), own=texts("")))))
+    paragraphs = each("p", record(k=attribute("", "k"), own=texts("")))
+    result = rows.select(markup.read("page", paragraphs))
     assert result.dtypes[0][1] == "array<struct<k:string,own:array<string>>>"
     assert [row[0] for row in result.collect()] == [[("1", ["a"]), (None, [])], [], None]

@@ -51,12 +51,13 @@ def test_everyone_gets_a_full_list_of_games_that_they_do_not_know(spark, data_di
 
     assert lists.keys() <= feeds.likes_by.keys()
     for person in feeds.likes_by:
-        unknown = {g for g in candidates if (g, person) not in feeds.copies or g == hidden.get(person)}
+        secret = hidden.get(person)
+        unknown = {g for g in candidates if (g, person) not in feeds.copies or g == secret}
         listed = set(lists.get(person, []))
         assert listed <= unknown and len(listed) == min(10, len(unknown))
 
 
-def test_collaborative_lists_find_hidden_likes_beyond_the_popular_games(spark, sample_dir, tmp_path):
+def test_collaborative_lists_find_hidden_likes_of_less_known_games(spark, sample_dir, tmp_path):
     feeds = FeedsByHand(sample_dir("sf0.01"))
     hidden, ranking = feeds.hidden_likes(), feeds.ranking()
 
@@ -82,7 +83,11 @@ def test_hybrid_lists_beat_popularity(spark, sample_dir, tmp_path):
 
 
 def test_hybrid_lists_reach_games_that_nobody_has_reviewed(spark, tmp_path):
-    games = [game(1, "known", tags=["Quest"]), game(2, "alike", tags=["Quest"]), game(3, "a bare one")]
+    games = [
+        game(1, "known", tags=["Quest"]),
+        game(2, "alike", tags=["Quest"]),
+        game(3, "a bare one"),
+    ]
     tables = write_tables(tmp_path, game_feed=games, review_feed=[review(1, "known", "x")])
     assert checked_lists(recommend_hybrid(spark, tables)) == {"x": ("alike", "a bare one")}
 
@@ -140,7 +145,8 @@ def test_verdict_model_separates_held_out_reviews_without_their_titles(spark, sa
 
     rows = review_verdict_model(spark, sample_dir("sf0.01"), tmp_path).collect()
 
-    positive, negative = ([r.probability for r in rows if r.label is label] for label in (True, False))
+    positive = [row.probability for row in rows if row.label is True]
+    negative = [row.probability for row in rows if row.label is False]
     area = (np.sign(np.subtract.outer(positive, negative)).mean() + 1) / 2
     assert area >= 0.8
     report = read_snapshot(spark, f"{tmp_path}/verdicts/report").first()
@@ -150,7 +156,8 @@ def test_verdict_model_separates_held_out_reviews_without_their_titles(spark, sa
     assert 0 < verdicts.score(saved, spark.sql("SELECT '' AS text")).first().probability < 1
 
     feeds = FeedsByHand(sample_dir("sf0.01"))
-    blind = review_verdict_model(spark, altered_feeds(tmp_path / "blind", feeds, alter_review=hide_title))
+    untitled = altered_feeds(tmp_path / "blind", feeds, alter_review=hide_title)
+    blind = review_verdict_model(spark, untitled)
     assert_rows(blind.drop("label"), [(row.item_id, row.probability) for row in rows])
 
 
@@ -166,7 +173,8 @@ def test_tag_model_gives_every_scored_game_training_tags(spark, data_dir):
 
 def test_tag_model_beats_the_commonest_tags_without_seeing_the_answers(spark, sample_dir, tmp_path):
     feeds = FeedsByHand(sample_dir("sf0.01"))
-    usage = Counter(t for row in feeds.games.values() if not is_test_item(row) for t in tag_set(row))
+    training = [row for row in feeds.games.values() if not is_test_item(row)]
+    usage = Counter(tag for row in training for tag in tag_set(row))
     commonest = sorted(usage, key=lambda tag: (-usage[tag], tag))[:5]
 
     def hide_tags(row):

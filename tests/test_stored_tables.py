@@ -77,7 +77,9 @@ def test_upsert_outcomes(spark, tmp_path):
         (frontier.next_crawl_round, "frontier"),
     ],
 )
-def test_neither_a_stop_nor_a_rerun_changes_a_table(spark, odd_dir, tmp_path, stop_before, job, table):
+def test_neither_a_stop_nor_a_rerun_changes_a_table(
+    spark, odd_dir, tmp_path, stop_before, job, table
+):
     def stored():
         return read_snapshot(spark, f"{tmp_path}/{table}").drop("outcome")
 
@@ -109,15 +111,32 @@ def test_load_sets_damaged_lines_aside_unchanged(spark, odd_dir, tmp_path):
     assert_rows(read_snapshot(spark, f"{tmp_path}/games_quarantine"), damaged)
 
 
+def test_load_reads_json_lines_files_from_any_writer(spark, tmp_path):
+    # Made up for the test: the last line was torn by a stop.
+    lines = '{"app_id": "1", "title": "é\u2028"}\r\n\n{"app_id": "2"}\n{"app_id": "3", "ti'
+    (tmp_path / "games.jl").write_text(lines, encoding="utf-8", newline="")
+
+    loaded = feeds.games_feed_load(spark, str(tmp_path), tmp_path, files=f"{tmp_path}/games.jl")
+
+    assert_rows(loaded.select("app_id", "title"), [("1", "é\u2028"), ("2", None)])
+    assert_rows(
+        read_snapshot(spark, f"{tmp_path}/games_quarantine").select("reason", "raw_line"),
+        [("blank", ""), ("not_an_object", '{"app_id": "3", "ti')],
+    )
+
+
 def test_page_plan_reports_the_runs_without_a_plan(spark, odd_dir, tmp_path):
     planned = search.page_plan(spark, odd_dir, tmp_path)
 
     reasons = dict(read_snapshot(spark, f"{tmp_path}/aborted_runs").collect())
-    assert reasons.items() >= {5: "bad_total_count", 6: "bad_per_page", 8: "no_landing_page"}.items()
+    expected = {5: "bad_total_count", 6: "bad_per_page", 8: "no_landing_page"}
+    assert reasons.items() >= expected.items()
     assert sorted([*reasons, *{row.run_id for row in planned.collect()}]) == list(range(1, 11))
 
 
-@pytest.mark.parametrize(("total_count", "per_page", "limit"), [(5, 4, 8), ("8", "4", 8), (0, 7, None)])
+@pytest.mark.parametrize(
+    ("total_count", "per_page", "limit"), [(5, 4, 8), ("8", "4", 8), (0, 7, None)]
+)
 def test_limit_rounds_up_to_whole_pages(spark, odd_dir, total_count, per_page, limit):
     expected = CrawlByHand(odd_dir).page_aligned_limit(limit, int(per_page))
     assert_rows(search.page_aligned_limit(spark, odd_dir, total_count, per_page), expected)

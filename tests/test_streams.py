@@ -56,7 +56,9 @@ def run_with_trouble(spark, tmp_path, stop_before, monkeypatch):
         (stream_review_tallies, ["review_feed"], "games", FeedsByHand),
     ],
 )
-def test_stream_gives_the_batch_result(run_with_trouble, odd_dir, stream, streamed, last_sink, by_hand):
+def test_stream_gives_the_batch_result(
+    run_with_trouble, odd_dir, stream, streamed, last_sink, by_hand
+):
     expected = getattr(by_hand(odd_dir), stream.__name__)()
     assert_rows(run_with_trouble(stream, streamed, last_sink), expected)
 
@@ -69,12 +71,13 @@ def test_each_allowed_page_reaches_the_frontier_once(run_with_trouble, odd_dir):
 
     assert sorted((row.run_id, row.url_key) for row in rows) == sorted(allowed)
     for row in rows:
-        requests = crawl.asked[row.run_id, row.url_key]
-        assert (row.request_id, row.kind, row.url) in [(r.request_id, r.kind, r.url) for r in requests]
+        requests = [(r.request_id, r.kind, r.url) for r in crawl.asked[row.run_id, row.url_key]]
+        assert (row.request_id, row.kind, row.url) in requests
 
 
 def test_tallies_write_only_the_games_that_changed(spark, tmp_path):
-    tables = write_tables(tmp_path / "tables", review_feed=[review(1, "a", "x"), review(2, "b", "x")])
+    first_reviews = [review(1, "a", "x"), review(2, "b", "x")]
+    tables = write_tables(tmp_path / "tables", review_feed=first_reviews)
     stream_review_tallies(spark, tables, tmp_path)
     newer = review(3, "a", "x", "Not Recommended", scraped_at=at(5))
     stale = review(4, "b", "x", "Not Recommended", scraped_at=at(-5))
