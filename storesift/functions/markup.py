@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storesift.functions.basics import ColumnOrName
-from storesift.functions.selectors import selector_steps
+from storesift.functions.css import selector_steps
 from storesift.functions.tag_index import TagIndex, lists
 
 # Pages are indexed about this many bytes at a time, which bounds a task's memory.

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from storesift.functions.selectors import Step
+from storesift.functions.css import Step
 
 # The HTML elements that have neither content nor an end tag.
 VOID_ELEMENTS = "area base br col embed hr img input link meta param source track wbr".split()

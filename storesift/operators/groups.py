@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storesift.functions.basics import ColumnOrName
+from storesift.sources.scratch import broadcast_if_small
 
 
 def first_per_key(
@@ -45,6 +46,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, ["_hash", *keys], how).drop("_hash")
 
 
+def matching(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large `table` whose key is in `wanted`. For few keys, it is only scanned."""
+    return table.join(broadcast_if_small(wanted.select(*keys).distinct()), list(keys), "semi")
+
+
 def merge_latest(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge two tables with one row per key and a `seen_at`; the row seen later wins whole.
 

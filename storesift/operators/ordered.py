@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storesift.operators.groups import lookup
 from storesift.sources.scratch import checkpoint
 
-MAX_UNSLICED_ROWS = 50_000
+MAX_UNSLICED_ROWS = 4096
 
 _SLICE = "_slice"
 # monotonically_increasing_id keeps a row's number within its partition in this many bits.

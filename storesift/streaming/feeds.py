@@ -1,16 +1,23 @@
 """Streams that extract items from captures as they arrive, with the batch jobs' own rules."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from storesift.crawl.captures import PAGE_KEY
 from storesift.crawl.readings import captured_cards, captured_games, card_rows
 from storesift.crawl.requests import first_requests
+from storesift.operators.groups import matching
 from storesift.sources.feeds import read_feed
+from storesift.sources.schemas import REVIEW_ITEM
 from storesift.sources.scratch import output_folder, stage
 from storesift.sources.tables import read_table, stream_table
 from storesift.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream
 from storesift.streaming.sinks import feed_sink
 
+_STREAMED_REVIEW = StructType(
+    [StructField("capture_id", LongType()), StructField("card_no", IntegerType()), *REVIEW_ITEM]
+)
+
 
 def stream_games_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -36,14 +43,19 @@ def stream_reviews_feed(
     append = feed_sink(f"{folder}/feed")
 
     def reviews_of(pages: DataFrame) -> DataFrame:
-        with_game = pages.join(games, list(PAGE_KEY), "left")
+        # A join runs in the session of its left side. That of a stateful stream has adaptive
+        # execution switched off, and so could not split a hot address.
+        with_game = matching(games, pages, PAGE_KEY).join(pages, list(PAGE_KEY), "right")
         return card_rows(with_game, "capture_id", "card_no", "app_id")
 
-    # The join runs inside the batch, where Spark can split a hot address; in a stream it cannot.
     def append_reviews(pages: DataFrame, batch_id: int) -> None:
-        append(reviews_of(pages), batch_id)
+        pages.persist()
+        try:
+            append(reviews_of(pages), batch_id)
+        finally:
+            pages.unpersist()
 
     captures = stream_table(spark, data_dir, "captures", pace.max_files_per_batch, spread=True)
     new_pages = first_arrivals(captured_cards(captures), ["capture_id"])
     run_stream(new_pages, append_reviews, f"{folder}/checkpoint", pace)
-    return read_feed(spark, f"{folder}/feed", reviews_of(new_pages).schema)
+    return read_feed(spark, f"{folder}/feed", _STREAMED_REVIEW)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storesift.crawl.captures import PAGE_KEY, is_good, is_redirect
+from storesift.crawl.captures import PAGE_KEY, is_good, is_redirect, keyed
 from storesift.functions import urls
 from storesift.operators.groups import lookup
 from storesift.sources.folders import versions
@@ -57,15 +57,10 @@ def stream_overdue_requests(
     a request is listed from its arrival, and leaves the table when such an answer arrives.
     """
     folder = f"{output_folder(spark, output_dir)}/overdue_requests"
-    url_key = urls.url_key("url").alias("url_key")
-    requests = stream_table(spark, data_dir, "crawl_requests", pace.max_files_per_batch).select(
-        "request_id", "run_id", "kind", "url", "queued_at", url_key
-    )
-    answers = (
-        stream_table(spark, data_dir, "captures", pace.max_files_per_batch)
-        .where(is_good() | is_redirect())
-        .select("run_id", url_key, "fetched_at")
-    )
+    log = stream_table(spark, data_dir, "crawl_requests", pace.max_files_per_batch, spread=True)
+    captures = stream_table(spark, data_dir, "captures", pace.max_files_per_batch)
+    requests = keyed(log, "request_id", "kind", "url", "queued_at")
+    answers = keyed(captures.where(is_good() | is_redirect()), "fetched_at")
     first_answers = KeyedTable(spark, f"{folder}/first_answers", PAGE_KEY, answers.schema)
     unmet = versions(spark, f"{folder}/unmet")
 
@@ -88,7 +83,8 @@ def stream_overdue_requests(
 
     both = requests.unionByName(answers, allowMissingColumns=True)
     run_stream(both, match, f"{folder}/checkpoint", pace)
-    return unmet_after(max(unmet.numbers, default=-1)).drop("url_key")
+    overdue = unmet_after(max(unmet.numbers, default=-1))
+    return overdue.select("request_id", "run_id", "kind", "url", "queued_at")
 
 
 def _earliest(events: DataFrame) -> DataFrame:

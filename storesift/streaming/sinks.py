@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storesift.operators.groups import latest_per_key
+from storesift.operators.groups import latest_per_key, matching
 from storesift.sources.feeds import WRITE_OPTIONS
 from storesift.sources.folders import NumberedParts, batches
 from storesift.sources.tables import no_rows
@@ -65,7 +65,9 @@ class KeyedTable:
 
     def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
         """The rows for the keys in `wanted`, as they stood before this batch."""
-        return self._latest(self._versions(batch_id).join(wanted, self._keys, "semi"))
+        if not batch_id:
+            return no_rows(self._spark, self._schema)
+        return self._latest(matching(self._versions(batch_id), wanted, self._keys))
 
     def _versions(self, before: int) -> DataFrame:
         if not before:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storesift.catalogue.games import SCRAPE_ORDER
-from storesift.catalogue.reviews import REVIEW_KEY, is_identified, verdict
+from storesift.catalogue.reviews import AUTHOR_FIRST, REVIEW_KEY, is_identified, verdict
 from storesift.operators.groups import latest_per_key
 from storesift.sources.scratch import checkpoint, output_folder
 from storesift.sources.tables import stream_table
@@ -36,7 +36,7 @@ def stream_review_tallies(
     games = KeyedTable(spark, f"{folder}/games", ["app_id"], StructType.fromDDL(_TALLY_SCHEMA))
 
     def tally(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(latest_per_key(batch, REVIEW_KEY, SCRAPE_ORDER))
+        arrived = checkpoint(latest_per_key(batch, AUTHOR_FIRST, SCRAPE_ORDER))
         changes = checkpoint(_newer(arrived, reviews.rows_before(batch_id, arrived)))
         reviews.upsert(changes, batch_id)
         differences = _add_up(_differences(changes))
