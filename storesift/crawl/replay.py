@@ -24,7 +24,7 @@ from storesift.crawl.frontier import game_links, review_seeds
 from storesift.crawl.readings import envelope, next_url, result_hrefs
 from storesift.crawl.requests import is_allowed
 from storesift.crawl.review_chains import chain_place
-from storesift.crawl.runs import opening, planned_pages, settings_from_openings
+from storesift.crawl.runs import opening, planned_among, settings_from_openings
 from storesift.functions import markup, urls
 from storesift.operators.chains import Chains
 from storesift.sources.scratch import broadcast_if_small, checkpoint, stage
@@ -110,14 +110,16 @@ def _answers(replies: DataFrame, *readings: str) -> DataFrame:
 def _linked_captures(settings: DataFrame, replies: DataFrame, answers: DataFrame) -> DataFrame:
     """The `capture_id`s that the links on the planned search pages lead to."""
     outcomes = _outcomes(answers)
-    planned = planned_pages(settings).withColumn("url_key", urls.url_key("url"))
+    planned = planned_among(outcomes, settings).select("capture_id").distinct()
     listings = (
         replies.select(*_PAGE, "hrefs")
         .where("hrefs IS NOT NULL")
-        .join(_ends(planned, outcomes), "capture_id", "semi")
+        .join(planned, "capture_id", "semi")
         .join(settings.select("run_id", "snr"), "run_id")
     )
-    return _ends(game_links(listings), outcomes)
+    # The planner takes the links to be as few as their pages, and would broadcast them.
+    requested = game_links(listings).select(*PAGE_KEY).distinct().hint("merge")
+    return outcomes.join(requested, list(PAGE_KEY), "semi").select("capture_id").distinct()
 
 
 def _pages(replies: DataFrame, reached: DataFrame, *readings: str) -> DataFrame:
@@ -136,13 +138,6 @@ def _outcomes(answers: DataFrame) -> DataFrame:
     return direct.unionByName(redirected.where("capture_id IS NOT NULL"))
 
 
-def _ends(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The distinct ids of the good captures in which these requests end."""
-    # The planner takes fanned-out rows to be as few as their source, and would broadcast them.
-    asked = requests.select(*PAGE_KEY).distinct().hint("merge")
-    return outcomes.join(asked, list(PAGE_KEY), "semi").select("capture_id").distinct()
-
-
 def _chained_captures(answers: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each `capture_id` on a chain from the `seeds`, with the least `app_id` that gets there."""
     starts = seeds.groupBy(page_id(urls.url_key("url")).alias("node")).agg(

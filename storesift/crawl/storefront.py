@@ -11,8 +11,9 @@ PAGE_KINDS = ("landing", "probe", "search", "game", "review")
 
 # Address templates. Values are put in unescaped, as the fetcher sends them.
 # Search results take start, count and token; a first review page takes game id, token and language.
+SEARCH_PATH = "/search/results/"
 SEARCH_URL = (
-    f"https://{STORE_HOST}/search/results/?query&start=%s&count=%s&category1=998&ndl=1"
+    f"https://{STORE_HOST}{SEARCH_PATH}?query&start=%s&count=%s&category1=998&ndl=1"
     "&ignore_preferences=1&sort_by=_ASC&snr=%s&infinite=1&l=english&cc=us"
 )
 REVIEWS_URL = f"https://{REVIEW_HOST}/app/%s/reviews/?snr=%s&filterLanguage=%s&l=english"

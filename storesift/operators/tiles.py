@@ -16,6 +16,7 @@ from storesift.operators.rows import task_count
 TILE_SIDE = 1024
 
 _MATCH_SCHEMA = "item string, other string, shared bigint, similarity double"
+_ROUNDING = 1e-5
 
 
 def closest_in_buckets(
@@ -71,13 +72,15 @@ def _best_matches(tile: pa.Table, count: int, min_shared: int, min_similarity: f
     itself = pc.index_in(queries["item"], value_set=targets["item"].combine_chunks())
     overlaps[itself.is_valid().to_numpy(), itself.drop_null().to_numpy()] = 0
 
-    # Most cells share too little even for the query's own size, and need no more thought.
+    # Single precision is enough to rule most cells out. The rest are ranked exactly.
     sizes, other_sizes = queries["size"].to_numpy(), targets["size"].to_numpy()
-    enough = np.maximum(np.floor(min_similarity * sizes), min_shared).astype(overlaps.dtype)
-    rows, columns = np.nonzero(overlaps >= enough[:, None])
+    rough = overlaps / (np.add.outer(sizes, other_sizes, dtype=np.float32) - overlaps)
+    rough[overlaps < min_shared] = -1
+    bar = np.maximum(_nth_greatest(rough, count), min_similarity) * (1 - _ROUNDING)
+    rows, columns = np.nonzero(rough >= bar[:, None])
+
     shared = overlaps[rows, columns].astype(np.int64)
     similarity = shared / (sizes[rows] + other_sizes[columns] - shared)
-
     close = np.flatnonzero(similarity >= min_similarity)
     ranked = close[np.lexsort([-similarity[close], rows[close]])]
     places = np.arange(len(ranked)) - rows[ranked].searchsorted(rows[ranked])
@@ -92,6 +95,11 @@ def _best_matches(tile: pa.Table, count: int, min_shared: int, min_similarity: f
     )
 
 
+def _nth_greatest(scores: np.ndarray, n: int) -> np.ndarray:
+    """That score of each row; zero if the rows are too short."""
+    return np.partition(scores, -n)[:, -n] if scores.shape[1] >= n else np.zeros(len(scores))
+
+
 def _incidence(sets: pa.Table, vocabulary: pa.Array) -> np.ndarray:
     """A 0/1 matrix with a row for each set and a column for each token of the vocabulary."""
     tokens = sets["tokens"].combine_chunks()

@@ -104,7 +104,8 @@ def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     The `state` of a page is `missing`, `redirected`, `unreadable`, `empty` or `ok`.
     """
     planned = planned_pages(read_run_settings(spark, data_dir))
-    answers = answers_with_links(read_table(spark, data_dir, "captures", spread=True))
+    captures = read_table(spark, data_dir, "captures")
+    answers = answers_with_links(captures.where(F.col("url").contains(storefront.SEARCH_PATH)))
     counted = answers.withColumn("links", F.array_size(F.filter("hrefs", is_followable)))
     pages = planned.withColumn("url_key", urls.url_key("url")).join(counted, list(PAGE_KEY), "left")
     state = (

@@ -87,6 +87,12 @@ def test_games_job_takes_arguments_and_a_hook(spark, tmp_path):
     assert feed_values(tmp_path / "games", "title") == ["GÄMÉ 1"]
 
 
+def test_games_job_is_not_slowed_by_a_huge_total(spark, tmp_path):
+    tables = small_crawl(tmp_path, "games")
+    games = games_crawl_job(spark, tables, total_count=999_999_999, per_page=2)
+    assert_rows(games.select("app_id"), [("1",), ("2",)])
+
+
 @pytest.mark.parametrize("job", [games_crawl_job, reviews_crawl_job])
 @pytest.mark.parametrize("arguments", [{"total_count": -5}, {"per_page": "ten"}, {"per_page": 1.5}])
 def test_bad_arguments_are_refused_before_anything_is_written(spark, tmp_path, job, arguments):
