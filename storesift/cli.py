@@ -19,6 +19,13 @@ def _count(text: str) -> int:
         raise argparse.ArgumentTypeError(str(problem)) from None
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 # The job parameters that can be set from the command line, with their type and help text.
 _OPTIONS = {
     "total_count": (_count, "number of games to list; 0 means all"),
@@ -38,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "interval" in options:
         options["pace"] = Pace(options.pop("max_files_per_batch"), options.pop("interval"))
 
-    spark = build_session()
+    spark = build_session(settings=dict(options.pop("conf")))
     for table in present_tables(spark, data_dir):
         require_columns(spark, data_dir, table)
     job = JOBS[name]
@@ -61,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--data-dir", required=True, help="folder of the input tables")
     parser.add_argument("--output-dir", required=True, help="folder to write to")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
+    )
     parameters = inspect.signature(job).parameters
     for name, (convert, about) in _OPTIONS.items():
         if name in parameters:

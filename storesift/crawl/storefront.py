@@ -9,6 +9,11 @@ REVIEW_HOST = "hub.example"
 
 PAGE_KINDS = ("landing", "probe", "search", "game", "review")
 
+# The landing page opens every run and holds its search token.
+LANDING_URL = (
+    f"https://{STORE_HOST}/search/?category1=998&ndl=1&ignore_preferences=1&cc=us&l=english"
+)
+
 # Address templates. Values are put in unescaped, as the fetcher sends them.
 # Search results take start, count and token; a first review page takes game id, token and language.
 SEARCH_PATH = "/search/results/"

@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
         search.page_plan,
         search.page_aligned_limit,
         search.search_result_links,
+        frontier.landing_requests,
         frontier.next_crawl_round,
         frontier.crawl_resume,
         frontier.frontier_games,

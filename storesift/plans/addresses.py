@@ -9,7 +9,10 @@ from storesift.sources.tables import read_table
 
 
 def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every requested address into six components. An absent one is the empty string."""
+    """Split every requested address into six components. An absent one is the empty string.
+
+    Only the scheme is changed, to lower case. Malformed addresses are split as far as they go.
+    """
     path, params = urls.split_params(urls.path("url"))
     return _requests(spark, data_dir).select(
         "request_id",
@@ -37,7 +40,11 @@ def query_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force the store's country, language and search parameters onto every requested address."""
+    """Force the store's country, language and search parameters onto every requested address.
+
+    That makes all pages show one currency and language. Other parameters stay if they have
+    a value.
+    """
     new_url = game_url("url", "snr")
     return _requests(spark, data_dir, "snr").select("request_id", new_url.alias("new_url"))
 

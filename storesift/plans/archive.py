@@ -12,7 +12,7 @@ from storesift.functions import urls
 from storesift.functions.basics import utc_date
 from storesift.sources.folders import batches
 from storesift.sources.scratch import output_folder
-from storesift.sources.tables import read_small_table, read_table, require_columns
+from storesift.sources.tables import no_rows, read_small_table, read_table, require_columns
 
 _ARCHIVE_FOLDERS = ("fetch_date", "kind")
 
@@ -33,14 +33,9 @@ def capture_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
         .drop("job")
     )
     stored = _stored_captures(spark, folder, delivered.schema)
-    if stored is not None:
-        delivered = delivered.join(stored.select("capture_id"), "capture_id", "anti")
-
-    sound = delivered.where("problem IS NULL").distinct().hint("rebalance", *_ARCHIVE_FOLDERS)
-    with batches(spark, f"{folder}/archive").publish() as pending:
-        sound.drop("problem").write.partitionBy(*_ARCHIVE_FOLDERS).parquet(pending)
-    with batches(spark, f"{folder}/quarantine").publish() as pending:
-        delivered.where("problem IS NOT NULL").distinct().write.parquet(pending)
+    new = delivered.join(stored.select("capture_id"), "capture_id", "anti")
+    if not new.isEmpty():
+        _store(new, folder)
 
     return _stored_captures(spark, folder, delivered.schema).select(
         "capture_id",
@@ -63,10 +58,20 @@ def _problem() -> Column:
     )
 
 
-def _stored_captures(spark: SparkSession, folder: str, schema: StructType) -> DataFrame | None:
+def _store(captures: DataFrame, folder: str) -> None:
+    spark = captures.sparkSession
+    # Rebalancing gives each folder a few large files, and splits a folder that is hot.
+    sound = captures.where("problem IS NULL").distinct().hint("rebalance", *_ARCHIVE_FOLDERS)
+    with batches(spark, f"{folder}/archive").publish() as pending:
+        sound.drop("problem").write.partitionBy(*_ARCHIVE_FOLDERS).parquet(pending)
+    with batches(spark, f"{folder}/quarantine").publish() as pending:
+        captures.where("problem IS NOT NULL").distinct().write.parquet(pending)
+
+
+def _stored_captures(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     tables = [
         spark.read.schema(schema).parquet(f"{folder}/{name}").select(*schema.names)
         for name in ("archive", "quarantine")
         if batches(spark, f"{folder}/{name}").numbers
     ]
-    return reduce(DataFrame.unionByName, tables) if tables else None
+    return reduce(DataFrame.unionByName, tables, no_rows(spark, schema))

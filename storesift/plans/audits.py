@@ -31,7 +31,11 @@ from storesift.sources.tables import read_small_table, read_table
 
 
 def crawl_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `rejects`: every capture that the jobs skip or can use only in part, and why."""
+    """Write `rejects`: every capture that the jobs skip or can use only in part, and why.
+
+    The first `reason` that applies counts: `no_response`, `http_error`, `no_body`,
+    `bad_envelope`, `no_total`, `link_without_href` or `no_app_id`. Redirects are no rejects.
+    """
     kind, status = F.col("kind"), F.col("status")
     has_envelope = kind.isin("probe", "search")
     captures = read_table(spark, data_dir, "captures", spread=True)
@@ -62,7 +66,11 @@ def crawl_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each run fetched of each page kind, and how the fetches turned out."""
+    """Count what each run fetched of each page kind, and how the fetches turned out.
+
+    Every attempt is good, a redirect or failed. `unanswered_urls` are the pages whose attempts
+    all failed.
+    """
     attempts = keyed(
         read_table(spark, data_dir, "captures"),
         "capture_id",
@@ -153,7 +161,11 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each field is filled in each run, to notice a change of layout."""
+    """Measure how often each field is filled in each run, to notice a change of layout.
+
+    The records are the game pages that name their game, and the review cards. A blank string
+    counts as filled; an empty list of tags does not.
+    """
     game_fields = [name for name in storefront.GAME_FIELDS if name != "app_id"]
     pages = with_computed(
         good_pages(read_table(spark, data_dir, "captures", spread=True), "game", "review"),
@@ -214,7 +226,11 @@ def duplicate_game_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two feeds game by game: the reviews collected against those advertised."""
+    """Compare the two feeds game by game: the reviews collected against those advertised.
+
+    The `state` is `both`, `game_only` or `reviews_only`. `coverage` can exceed 1, since the
+    advertised number may be older than the reviews.
+    """
     _, advertised = advertised_rating()
     games = current_games(read_table(spark, data_dir, "game_feed"), "rating").select(
         "app_id", F.lit(True).alias("listed"), advertised.alias("advertised")

@@ -1,7 +1,5 @@
 """Jobs that decide what the fetcher should request, and tie responses back to requests."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from storesift.crawl.captures import (
     PAGE_KEY,
     body_of,
     first_per_page,
+    good_pages,
     is_redirect,
     keyed,
 )
@@ -23,7 +22,7 @@ from storesift.crawl.requests import (
     with_job,
     with_request,
 )
-from storesift.crawl.runs import opening, planned_pages, settings_from_openings
+from storesift.crawl.runs import checked_arguments, opening, planned_pages, settings_from_openings
 from storesift.functions import markup, urls
 from storesift.operators import bloom
 from storesift.operators.groups import first_per_key
@@ -37,6 +36,18 @@ RETRY_STATUSES = (408, 429, 500, 502, 503, 504, 522, 524)
 MAX_ATTEMPTS = 3
 
 
+def landing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the request that opens a crawl, for every run that has no good landing capture yet.
+
+    Runs with invalid arguments are not started. `next_crawl_round` takes over from the response.
+    """
+    runs = checked_arguments(read_table(spark, data_dir, "crawl_runs")).where("problem IS NULL")
+    landed = good_pages(read_table(spark, data_dir, "captures"), "landing").select("run_id")
+    waiting = runs.join(landed.distinct(), "run_id", "anti")
+    request = {"kind": F.lit("landing"), "url": F.lit(storefront.LANDING_URL)}
+    return keyed(waiting.withColumns(request), "kind", "url")
+
+
 def next_crawl_round(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -48,25 +59,10 @@ def next_crawl_round(
     pages = stage(_calls_for_requests(read_table(spark, data_dir, "captures", spread=True)))
     runs = read_table(spark, data_dir, "crawl_runs")
     settings = broadcast_if_small(settings_from_openings(runs, pages))
-    listings = pages.select("run_id", *FETCH_ORDER, "url", "hrefs")
-    by_kind = {
-        "probe": settings.select("run_id", F.col("probe_url").alias("url")).dropna(),
-        "search": planned_pages(settings).select("run_id", "url"),
-        "game": game_frontier(listings, settings).select("run_id", "url"),
-        "review": review_seeds(pages.select("run_id", "app_id"), settings),
-    }
-    onward = with_request(
-        pages.where("onward_url IS NOT NULL").drop("app_id"),
-        read_table(spark, data_dir, "crawl_requests", spread=True),
-        "app_id",
-    ).select("run_id", "kind", F.col("onward_url").alias("url"), "app_id")
-    candidates = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        (rows.withColumn("kind", F.lit(kind)) for kind, rows in by_kind.items()),
-        onward,
-    )
+    requests = read_table(spark, data_dir, "crawl_requests", spread=True)
     frontier = (
-        candidates.join(settings.select("run_id", "job"), "run_id")
+        _candidates(pages, settings, requests)
+        .join(settings.select("run_id", "job"), "run_id")
         .where(is_allowed("url"))
         .groupBy("run_id", urls.url_key("url").alias("url_key"))
         .agg(F.min(F.struct("kind", "url")).alias("request"), F.min("app_id").alias("app_id"))
@@ -114,7 +110,10 @@ def frontier_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_seed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the request for the first review page of every game that a reviews run found."""
+    """Build the request for the first review page of every game that a reviews run found.
+
+    The address carries the run's search token and its language.
+    """
     settings = broadcast_if_small(read_run_settings(spark, data_dir))
     captures = read_table(spark, data_dir, "captures", spread=True)
     reviewing = captures.join(settings.where("job = 'reviews'"), "run_id", "semi")
@@ -141,7 +140,10 @@ def frontier_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every capture the context of its run's first request for the same page, if any."""
+    """Give every capture the context of its run's first request for the same page, if any.
+
+    A context that this request lost stays null; later requests do not fill it in.
+    """
     captures = read_table(spark, data_dir, "captures")
     requests = read_table(spark, data_dir, "crawl_requests", spread=True)
     context = ("request_id", "queued_at", "snr", "app_id")
@@ -150,7 +152,10 @@ def attach_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every request's host against the hosts that its run's job may visit."""
+    """Check every request's host against the hosts that its run's job may visit.
+
+    Every run may visit the store and its subdomains, and reviews runs the review site too.
+    """
     runs = read_small_table(spark, data_dir, "crawl_runs")
     requests = with_job(read_table(spark, data_dir, "crawl_requests"), runs)
     return requests.select(
@@ -180,6 +185,24 @@ def approx_unseen_requests(
     return bloom.surely_absent(requested, PAGE_KEY, stored)
 
 
+def _candidates(pages: DataFrame, settings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request that the pages call for, repeats included, with the `app_id` to carry."""
+    listings = pages.select("run_id", *FETCH_ORDER, "url", "hrefs")
+    by_kind = {
+        "probe": settings.select("run_id", F.col("probe_url").alias("url")).dropna(),
+        "search": planned_pages(settings).select("run_id", "url"),
+        "game": game_frontier(listings, settings).select("run_id", "url"),
+        "review": review_seeds(pages.select("run_id", "app_id"), settings),
+    }
+    # A next page or a redirect keeps the kind and the game of the page before it.
+    onward = with_request(pages.where("onward_url IS NOT NULL").drop("app_id"), requests, "app_id")
+    candidates = onward.select("run_id", "kind", F.col("onward_url").alias("url"), "app_id")
+    for kind, rows in by_kind.items():
+        labelled = rows.withColumn("kind", F.lit(kind))
+        candidates = candidates.unionByName(labelled, allowMissingColumns=True)
+    return candidates
+
+
 def _calls_for_requests(captures: DataFrame) -> DataFrame:
     """Everything in a capture that can lead to another request, read in one scan."""
     after_page = next_url("url", markup.read(body_of("review"), storefront.PAGING))

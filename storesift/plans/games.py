@@ -19,7 +19,10 @@ _LINKED_NAMES = markup.each("a", markup.plain())
 
 
 def games_typed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `games_typed`: each game's clean texts, release date and rating."""
+    """Write `games_typed`: each game's clean texts, release date and rating.
+
+    A vague or impossible date, like any unreadable value, is null and does not drop the game.
+    """
     feed = read_table(spark, data_dir, "game_feed")
     positive_pct, review_count = advertised_rating()
     typed = current_games(feed, "title", "about", "description", "date_release", "rating").select(
@@ -35,7 +38,11 @@ def games_typed(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def game_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack each game's purchase area into offers with platforms, prices and discount."""
+    """Unpack each game's purchase area into offers with platforms, prices and discount.
+
+    Prices are in cents, and null in any currency but dollars. `discount` is the share of the old
+    price that is saved.
+    """
     games = current_games(read_table(spark, data_dir, "game_feed"), "products")
     saving = F.col("old_price_cents") - F.col("price_cents")
     discount = F.try_divide(saving, "old_price_cents")
@@ -43,7 +50,10 @@ def game_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the developer and publisher markup into one row per game, role and name."""
+    """Unpack the developer and publisher markup into one row per game, role and name.
+
+    Each link is one name, so a comma inside it does not split the name.
+    """
     games = current_games(read_table(spark, data_dir, "game_feed"), *_ROLES)
     roles = games.unpivot("app_id", list(_ROLES), "role", "links")
     names = F.array_distinct(F.array_remove(markup.read("links", _LINKED_NAMES), ""))

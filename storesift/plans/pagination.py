@@ -13,7 +13,10 @@ from storesift.sources.tables import read_table
 
 
 def review_next_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each good review page's next address from its paging form; null on a last page."""
+    """Build each good review page's next address from its paging form; null on a last page.
+
+    The form's inputs replace the query of its action, as if a browser had submitted it.
+    """
     pages = good_pages(read_table(spark, data_dir, "captures", spread=True), "review")
     address = next_url("url", markup.read("body", storefront.PAGING))
     return pages.select("capture_id", "run_id", address.alias("next_url")).distinct()
@@ -34,7 +37,10 @@ def follow_review_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_chain_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each review chain is `finished`, a `cycle` or `broken`, and where to resume."""
+    """Tell whether each review chain is `finished`, a `cycle` or `broken`, and where to resume.
+
+    A chain is broken if its last page names a next one that was not captured as a review page.
+    """
     chains = captured_chains(read_table(spark, data_dir, "captures", spread=True))
     segments = chains.members.groupBy("head").agg(
         F.count("*").alias("pages"),

@@ -16,6 +16,7 @@ SETTINGS = {
     # Recording a call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -25,4 +26,9 @@ def build_session(
     builder = SparkSession.builder.appName("storesift").config(map=SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    # Spark's default of 200 is meant for a cluster.
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark

@@ -19,7 +19,10 @@ ANSWER_WITHIN = "30 minutes"
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep `fetch_health/windows` up to date: fetch outcomes per host and ten-minute window."""
+    """Keep `fetch_health/windows` up to date: fetch outcomes per host and ten-minute window.
+
+    A capture that is delivered twice counts once, and a late one still updates its window.
+    """
     folder = f"{output_folder(spark, output_dir)}/fetch_health"
     attempts = stream_table(spark, data_dir, "captures", pace.max_files_per_batch).select(
         "capture_id",

@@ -15,6 +15,8 @@ from tests.support.plain_html import first, parse
 from tests.support.plain_urls import trim
 from tests.support.tables import HUB, STORE, Record, grouped, load
 
+LANDING_URL = f"{STORE}/search/?category1=998&ndl=1&ignore_preferences=1&cc=us&l=english"
+
 _MOVED = re.compile(r"hub\.example/app/([0-9]+)/?\Z")
 _NAME = r"[A-Za-z_][\w-]*"
 _STEP = rf"(\*|{_NAME})?([#.]{_NAME}|\[{_NAME}(\*='[^']*')?\]|:last-child|:not\(#{_NAME}\))*"
@@ -236,6 +238,11 @@ class CrawlByHand:
             items = named * (job == "games"), reviews * (job == "reviews")
             yield run_id, job, *items, len(pages) - named
 
+    def landing_requests(self):
+        for run_id, *_, problem in self.run_arguments():
+            if not problem and not self.good("landing", run_id):
+                yield run_id, urls.key(LANDING_URL), "landing", LANDING_URL
+
     def next_crawl_round(self):
         onward = [(c, next_url(c)) for c in self.good("review")]
         onward += [(c, new_url(c)) for c in self.redirects]

@@ -4,10 +4,10 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 
-def planned(frame):
+def planned(frame, mode="simple"):
     """The physical plan, as `explain` prints it."""
     with redirect_stdout(StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
 
 

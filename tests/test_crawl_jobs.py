@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from storesift.plans.crawl_jobs import crawl_both_feeds, games_crawl_job, reviews_crawl_job
+from storesift.plans.frontier import landing_requests, next_crawl_round
 from storesift.sources.schemas import GAME_ITEM, REVIEW_ITEM
 from storesift.sources.snapshots import read_snapshot
 from tests.support import plain_urls
-from tests.support.crawl_by_hand import first_review_url, search_url
+from tests.support.crawl_by_hand import LANDING_URL, first_review_url, search_url
 from tests.support.odd_tables import (
     card,
     game_page,
@@ -148,3 +149,37 @@ def test_both_feeds_hold_as_many_lines_as_the_log_says(spark, odd_dir, tmp_path,
     lines = [len(feed_lines(tmp_path / feed)) for feed in ("games", "reviews")]
     assert min(totals) > 0
     assert [*lines, read_snapshot(spark, f"{tmp_path}/skipped_pages").count()] == list(totals)
+
+
+def test_the_frontier_spells_a_game_address_as_its_first_link_does(spark, tmp_path):
+    listing = capture(1, "search", f"{STORE}/search/", search_page(["/app/1/#z", "/app/1/#a"]))
+    tables = write_tables(tmp_path, crawl_runs=[run(1)], captures=[listing])
+    first_spelling = plain_urls.rewrite(f"{STORE}/app/1/#z", "")
+    assert_rows(next_crawl_round(spark, tables).select("url"), [(first_spelling,)])
+
+
+def test_a_fetcher_that_obeys_the_frontier_collects_every_review(spark, tmp_path):
+    site = {
+        LANDING_URL: landing_page("T"),
+        search_url(0, 1, "T"): search_page([], total=2),
+        search_url(0, 100, "T"): search_page(["/app/1/", "/app/2/", "https://ads.test/"]),
+        plain_urls.rewrite(f"{STORE}/app/1/", "T"): game_page(1),
+        plain_urls.rewrite(f"{STORE}/app/2/", "T"): game_page(2),
+        first_review_url(1, "T"): card("a") + paging_form("/more/", 2),
+        first_review_url(2, "T"): card("b"),
+        paged_url(2): card("c") + paging_form("/more/", 2),
+    }
+    unfetched = {plain_urls.key(url): body for url, body in site.items()}
+    tables = write_tables(tmp_path / "tables", crawl_runs=[run(1, "reviews")])
+
+    frontier = landing_requests(spark, tables).collect()
+    while frontier:
+        fetched = [
+            capture(len(unfetched), row.kind, row.url, unfetched.pop(row.url_key))
+            for row in frontier
+        ]
+        frontier = next_crawl_round(spark, write_tables(tables, captures=fetched)).collect()
+
+    assert not unfetched and landing_requests(spark, tables).isEmpty()
+    reviews = reviews_crawl_job(spark, tables).select("app_id", "miniprofile")
+    assert_rows(reviews, [("1", "a"), ("2", "b"), ("1", "c")])
