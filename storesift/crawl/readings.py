@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storesift.crawl import storefront
 from storesift.crawl.captures import good_pages
-from storesift.crawl.requests import with_request
+from storesift.crawl.requests import reviewed_games
 from storesift.functions import json_objects, markup, urls
 from storesift.functions.basics import ColumnOrName, bind, built_once, trimmed
 from storesift.operators.rows import with_computed
@@ -67,10 +67,10 @@ def captured_game_ids(captures: DataFrame, *columns: str) -> DataFrame:
 
 
 def captured_cards(captures: DataFrame, *columns: str) -> DataFrame:
-    """`capture_id`, `run_id`, `url_key`, `columns` and the `cards` of every good review capture."""
-    pages = good_pages(captures, "review").withColumn("url_key", urls.url_key("url"))
-    pages = with_computed(pages, cards=markup.read("body", storefront.CARDS))
-    return pages.select("capture_id", "run_id", "url_key", *columns, "cards")
+    """`capture_id`, `columns` and the `cards` of every good review capture, repeats included."""
+    cards = markup.read("body", storefront.CARDS)
+    pages = with_computed(good_pages(captures, "review"), cards=cards)
+    return pages.select("capture_id", *columns, "cards")
 
 
 def card_rows(pages: DataFrame, *columns: str) -> DataFrame:
@@ -81,4 +81,5 @@ def card_rows(pages: DataFrame, *columns: str) -> DataFrame:
 
 def review_pages(captures: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
     """`captured_cards` without repeats, and with the `app_id` that the page's request carried."""
-    return with_request(captured_cards(captures, *columns).distinct(), requests, "app_id")
+    pages = captured_cards(captures, *columns).dropDuplicates(["capture_id"])
+    return pages.join(reviewed_games(captures, requests), "capture_id", "left")

@@ -35,4 +35,15 @@ def first_requests(requests: DataFrame, *columns: str) -> DataFrame:
 
 def with_request(rows: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
     """Add these columns of the first request for each row's run and `url_key`, else nulls."""
-    return lookup(rows, first_requests(requests, *columns), PAGE_KEY)
+    # Addresses compress so well that the planner would take a large log for one to broadcast.
+    return lookup(rows, first_requests(requests, *columns).hint("merge"), PAGE_KEY)
+
+
+def reviewed_games(captures: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each review capture's `capture_id` with the `app_id` that its request carried, if any.
+
+    No body is read. Joined by `capture_id`, this spares the cards a shuffle by address.
+    """
+    addresses = keyed(captures.where("kind = 'review'"), "capture_id")
+    carried = with_request(addresses, requests, "app_id").where("app_id IS NOT NULL")
+    return carried.select("capture_id", "app_id").dropDuplicates(["capture_id"])

@@ -58,6 +58,7 @@ class TagIndex:
         self._tags, self._codes = encoded.dictionary, np.asarray(encoded.indices, np.intp)
         self._values, self._fitting = {}, {}
 
+        # These have one entry for each distinct tag, and are looked up through `_codes`.
         whole = pc.if_else(_matches(self._tags, _WHOLE_TAG), self._tags, None)
         self._names = pc.ascii_lower(_extract(whole, r"^</?(?P<name>[^\s/>]+)"))
         is_end = _matches(whole, "^</")
@@ -65,6 +66,7 @@ class TagIndex:
         self._is_raw = _matches(whole, _RAW_TEXT_TAG)
         is_empty = self._is_named(*VOID_ELEMENTS) | (_matches(whole, _EMPTY_TAG) & ~self._is_raw)
 
+        # These have one entry for each tag of the pages.
         name_ids = self._names.dictionary_encode().indices.fill_null(-1).to_numpy() + 1
         self._signs = np.where(is_end, -name_ids, name_ids * ~is_empty)[self._codes]
         boundaries = np.flatnonzero(_matches(self._tags, "^$")[self._codes])
@@ -76,8 +78,8 @@ class TagIndex:
         owners, found = np.arange(len(scopes)), scopes
         for step in steps:
             # An element inside an earlier match would only give the same elements again.
-            shift = owners * len(self._codes)
-            outer = found + shift >= _running_max(self._ends[found] + shift)[:-1]
+            covered = _running_max(self._keys(owners, self._ends[found]))
+            outer = self._keys(owners, found) >= covered[:-1]
             fitting = self._elements_that_fit(step)
             ranges = fitting.searchsorted([found[outer] + 1, self._ends[found[outer]]])
             parents, positions = _expand(*ranges)
@@ -96,9 +98,9 @@ class TagIndex:
 
     def own_texts(self, owners: np.ndarray, elements: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """The text nodes directly inside any of an owner's elements, in document order."""
-        level = self._depths[elements] * len(self._codes)
-        ranges = self._by_depth.searchsorted([level + elements, level + self._ends[elements]])
-        parents, positions = _expand(*ranges)
+        # They follow those tags of the element that leave the depth at the element's own.
+        spans = self._keys(self._depths[elements], np.array([elements, self._ends[elements]]))
+        parents, positions = _expand(*self._by_depth.searchsorted(spans))
         owners, tags = owners[parents], self._by_depth[positions] % len(self._codes)
         tags = tags[np.lexsort([tags, owners])]
         raw = self._pieces.take(2 * tags + 1)
@@ -109,12 +111,11 @@ class TagIndex:
     def plain_text(self, elements: np.ndarray, without: Sequence[list[Step]]) -> pa.StringArray:
         """All text in each element but outside the matches of `without`, with single spaces."""
         owners, tags = _expand(elements, self._ends[elements])
-        kept, places = ~self._is_raw[self._codes[tags]], owners * len(self._codes) + tags
+        kept, keys = ~self._is_raw[self._codes[tags]], self._keys(owners, tags)
         for steps in without:
             holders, unwanted = self.select(steps, elements)
-            shift = holders * len(self._codes)
-            earlier = np.searchsorted(unwanted + shift, places, side="right")
-            kept &= places >= _running_max(self._ends[unwanted] + shift)[earlier]
+            covered = _running_max(self._keys(holders, self._ends[unwanted]))
+            kept &= keys >= covered[self._keys(holders, unwanted).searchsorted(keys, side="right")]
         nodes = lists(owners[kept], len(elements), self._pieces.take(2 * tags[kept] + 1))
         texts = pc.ascii_trim(_decoded(pc.binary_join(nodes, " "), _decode_text), " \t\r\n")
         return pc.replace_substring_regex(texts, r"[ \t\r\n]{2,}|[\t\r\n]", " ")
@@ -132,14 +133,13 @@ class TagIndex:
 
     def _attribute_values(self, name: str) -> pa.DictionaryArray:
         if name not in self._values:
-            value = r"""\s*=\s*(?P<value>"[^"]*|'[^']*|[^\s>]*)"""
-            pattern = rf"{_OPENING}(?:[\s/]|{_VALUE})(?i:{re.escape(name)})(?:{value}|[\s/>])"
-            quoted = _extract(pc.if_else(_matches(self._tags, pattern), self._tags, None), pattern)
-            unquoted = pc.utf8_slice_codeunits(quoted, 1)
-            values = pc.if_else(_matches(quoted, "^[\"']"), unquoted, quoted)
-            self._values[name] = _decoded(values, _decode_attribute).dictionary_encode()
+            self._values[name] = _attribute_of(self._tags, name)
         return self._values[name]
 
+    def _keys(self, groups: np.ndarray, tags: np.ndarray) -> np.ndarray:
+        """Single numbers that sort by group, and within a group in document order."""
+        return groups * len(self._codes) + tags
+
     def _is_named(self, *names: str) -> np.ndarray:
         return np.asarray(pc.is_in(self._names, pa.array(names)))
 
@@ -163,7 +163,7 @@ class TagIndex:
 
     @cached_property
     def _by_depth(self) -> np.ndarray:
-        return np.sort(self._depths * len(self._codes) + np.arange(len(self._codes)))
+        return np.sort(self._keys(self._depths, np.arange(len(self._codes))))
 
 
 def lists(owners: np.ndarray, count: int, values: pa.Array) -> pa.ListArray:
@@ -234,6 +234,17 @@ def _pair_up(signs: np.ndarray, boundaries: np.ndarray) -> np.ndarray:
     return ends
 
 
+def _attribute_of(tags: pa.StringArray, name: str) -> pa.DictionaryArray:
+    """Each tag's first value for an attribute, with entities decoded; null if it has none."""
+    value = r"""\s*=\s*(?P<value>"[^"]*|'[^']*|[^\s>]*)"""
+    pattern = rf"{_OPENING}(?:[\s/]|{_VALUE})(?i:{re.escape(name)})(?:{value}|[\s/>])"
+    # Testing is much cheaper than extracting, and most tags lack the attribute.
+    found = _extract(pc.if_else(_matches(tags, pattern), tags, None), pattern).dictionary_encode()
+    written = found.dictionary
+    unquoted = pc.if_else(_matches(written, "^[\"']"), pc.utf8_slice_codeunits(written, 1), written)
+    return pa.DictionaryArray.from_arrays(found.indices, _decoded(unquoted, _decode_attribute))
+
+
 def _expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every number of every range, beside the position of its range."""
     sizes = np.maximum(stops - starts, 0)

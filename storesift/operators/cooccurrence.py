@@ -29,22 +29,19 @@ def count_cooccurrences(holdings: DataFrame) -> DataFrame:
         .agg(F.ceil(F.count("*") / CHUNK_SIZE).alias("chunks"))
         .where("chunks > 1")
     )
-    chunks = (
-        lookup(holdings, large_owners, ["owner"])
-        .fillna({"chunks": 1})
-        .groupBy("owner", "chunks", F.pmod(F.xxhash64("item"), F.col("chunks")).alias("chunk"))
-        .agg(F.collect_list("item").alias("items"))
-        .where("chunks > 1 OR size(items) > 1")
-    )
-    meetings = chunks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    chunk, partner = F.pmod(F.xxhash64("item"), F.col("chunks")), F.col("partner")
     tile_key = ["owner", "low", "high"]
     tiles = (
-        meetings.withColumns(
-            {"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")}
-        )
+        lookup(holdings, large_owners, ["owner"])
+        .fillna({"chunks": 1})
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumns({"low": F.least(chunk, partner), "high": F.greatest(chunk, partner)})
         .repartition(task_count(holdings), *tile_key)
         .groupBy(*tile_key)
-        .agg(F.min_by("items", "chunk").alias("left"), F.max_by("items", "chunk").alias("right"))
+        .agg(
+            F.collect_list(F.when(chunk == F.col("low"), F.col("item"))).alias("left"),
+            F.collect_list(F.when(chunk == F.col("high"), F.col("item"))).alias("right"),
+        )
     )
     cells = (
         tiles.select("low", "high", "right", F.explode("left").alias("a"))

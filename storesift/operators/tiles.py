@@ -7,7 +7,7 @@ Only each set's best few matches leave a tile, so pairs are never shuffled.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storesift.operators.groups import lookup
@@ -33,8 +33,7 @@ def closest_in_buckets(
         F.ceil(F.count("*") / TILE_SIDE).alias("rows"),
         F.ceil(F.count_if("is_target") / TILE_SIDE).alias("columns"),
     )
-    placed = lookup(members, grids.where("columns > 0"), ["bucket"], "inner")
-    tiled = placed.select("bucket", "item", "tokens", "size", F.inline(_places()))
+    tiled = _into_tiles(lookup(members, grids.where("columns > 0"), ["bucket"], "inner"))
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         return _best_matches(tile, count, min_shared, min_similarity)
@@ -44,24 +43,23 @@ def closest_in_buckets(
     return tiles.applyInArrow(best_in_tile, _MATCH_SCHEMA)
 
 
-def _places() -> Column:
-    """An item's tiles: it asks along one row of the grid, and as a target fills one column."""
-    own_row, own_column = (F.pmod(F.xxhash64("item"), F.col(n)) for n in ("rows", "columns"))
-
-    def place(row: Column, column: Column) -> Column:
-        return F.struct(
-            row.alias("row"),
-            column.alias("column"),
-            (row == own_row).alias("is_query"),
-            (F.col("is_target") & (column == own_column)).alias("is_target"),
-        )
-
-    def every(stripes: str) -> Column:
-        return F.sequence(F.lit(0).cast("bigint"), F.col(stripes) - 1)
-
-    along_row = F.transform(every("columns"), lambda column: place(own_row, column))
-    along_column = F.transform(every("rows"), lambda row: place(row, own_column))
-    return F.when(F.col("is_target"), F.array_union(along_row, along_column)).otherwise(along_row)
+def _into_tiles(members: DataFrame) -> DataFrame:
+    """Copy each item along its row of the bucket's grid, and each target also down its column."""
+    rows, columns, step = F.col("rows"), F.col("columns"), F.col("step")
+    own_row, own_column = F.pmod(F.xxhash64("item"), rows), F.pmod(F.xxhash64("item"), columns)
+    # Steps from 0 on are the columns of the item's own row. Negative ones are the other rows.
+    steps = F.sequence(F.when(F.col("is_target"), 1 - rows).otherwise(0), columns - 1)
+    column = F.when(step >= 0, step).otherwise(own_column)
+    return members.withColumn("step", F.explode(steps)).select(
+        "bucket",
+        F.pmod(own_row + F.least(step, F.lit(0)), rows).alias("row"),
+        column.alias("column"),
+        (step >= 0).alias("is_query"),
+        (F.col("is_target") & (column == own_column)).alias("is_target"),
+        "item",
+        "tokens",
+        "size",
+    )
 
 
 def _best_matches(tile: pa.Table, count: int, min_shared: int, min_similarity: float) -> pa.Table:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storesift.crawl import storefront
-from storesift.crawl.captures import body_of, good_pages, keyed
+from storesift.crawl.captures import body_of, good_pages
 from storesift.crawl.readings import card_rows
 from storesift.crawl.replay import replay_games, replay_reviews
-from storesift.crawl.requests import with_job, with_request
+from storesift.crawl.requests import reviewed_games, with_job
 from storesift.crawl.runs import aborted_runs, with_arguments
 from storesift.functions import markup
 from storesift.operators.rows import with_computed
@@ -105,12 +105,10 @@ def crawl_both_feeds(
     Those pages are listed in `skipped_pages`. Captures of unknown runs are ignored.
     """
     folder = output_folder(spark, output_dir)
-    captures = read_table(spark, data_dir, "captures", spread=True)
-    pages = stage(_item_pages(captures, read_small_table(spark, data_dir, "crawl_runs")))
-    requests = read_table(spark, data_dir, "crawl_requests", spread=True)
+    pages = stage(_item_pages(spark, data_dir))
 
     def reviews_of(new_pages: DataFrame) -> DataFrame:
-        return card_rows(with_request(keyed(new_pages, "cards"), requests, "app_id"), "app_id")
+        return card_rows(new_pages, "app_id")
 
     game_pages, review_pages = pages.where("kind = 'game'"), pages.where("kind = 'review'")
     games = game_pages.where("job = 'games' AND app_id != ''")
@@ -128,15 +126,25 @@ def crawl_both_feeds(
     return runs.join(counts, "run_id", "left").fillna(0)
 
 
-def _item_pages(captures: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every run's game pages with their fields, and the review runs' review pages with `cards`."""
+def _item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game pages with their fields, and the reviews runs' review pages with `app_id` and cards."""
+    captures = read_table(spark, data_dir, "captures", spread=True)
+    requests = read_table(spark, data_dir, "crawl_requests", spread=True)
+    runs = read_small_table(spark, data_dir, "crawl_runs")
     pages = with_job(good_pages(captures, "game", "review"), runs)
     read = with_computed(
         pages.where("job IS NOT NULL AND (kind = 'game' OR job = 'reviews')"),
         game=markup.read(body_of("game"), storefront.GAME),
         cards=markup.read(body_of("review"), storefront.CARDS),
     )
-    return read.select("run_id", "job", "capture_id", "kind", "url", "game.*", "cards").distinct()
+    carried = reviewed_games(captures, requests).withColumnRenamed("app_id", "carried_id")
+    return (
+        read.select("run_id", "job", "capture_id", "kind", "url", "game.*", "cards")
+        .dropDuplicates(["capture_id"])
+        .join(carried, "capture_id", "left")
+        .withColumn("app_id", F.coalesce("app_id", "carried_id"))
+        .drop("carried_id")
+    )
 
 
 def _write_reports(folder: str, **reports: DataFrame) -> None:

@@ -35,7 +35,8 @@ def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     A card does not name its game, so `app_id` is the one that the page's request carried.
     """
     captures = read_table(spark, data_dir, "captures", spread=True)
-    pages = review_pages(captures, read_table(spark, data_dir, "crawl_requests", spread=True))
+    requests = read_table(spark, data_dir, "crawl_requests", spread=True)
+    pages = review_pages(captures, requests, "run_id")
     return card_rows(pages, "capture_id", "run_id", "card_no", "app_id")
 
 

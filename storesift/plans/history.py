@@ -14,8 +14,7 @@ from storesift.catalogue.reviews import (
     verdict,
 )
 from storesift.crawl.captures import FETCH_ORDER
-from storesift.crawl.readings import captured_cards, captured_games, card_rows
-from storesift.crawl.requests import with_request
+from storesift.crawl.readings import captured_games, card_rows, review_pages
 from storesift.crawl.storefront import CARD_FIELDS, GAME_FIELDS
 from storesift.operators.groups import first_per_key, latest_per_key, merge_latest
 from storesift.operators.ordered import OrderedGroups
@@ -52,11 +51,9 @@ def reviews_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     feed = read_table(spark, data_dir, "review_feed")
     current = current_reviews(feed, *_REVIEW_DETAILS, "scraped_at")
-    pages = with_request(
-        captured_cards(read_table(spark, data_dir, "captures", spread=True), "fetched_at"),
-        read_table(spark, data_dir, "crawl_requests", spread=True),
-        "app_id",
-    )
+    captures = read_table(spark, data_dir, "captures", spread=True)
+    requests = read_table(spark, data_dir, "crawl_requests", spread=True)
+    pages = review_pages(captures, requests, "fetched_at")
     order = [*FETCH_ORDER, "card_no"]
     cards = card_rows(pages, *order, "app_id").where(is_identified())
     latest = latest_per_key(cards, AUTHOR_FIRST, order)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from storesift.crawl.captures import PAGE_KEY
+from storesift.crawl.captures import PAGE_KEY, keyed
 from storesift.crawl.readings import captured_cards, captured_games, card_rows
 from storesift.crawl.requests import first_requests
 from storesift.operators.groups import matching
@@ -42,20 +42,15 @@ def stream_reviews_feed(
     games = stage(requests.where("app_id IS NOT NULL"))
     append = feed_sink(f"{folder}/feed")
 
-    def reviews_of(pages: DataFrame) -> DataFrame:
+    def append_reviews(batch: DataFrame, batch_id: int) -> None:
+        pages = stage(batch)
         # A join runs in the session of its left side. That of a stateful stream has adaptive
         # execution switched off, and so could not split a hot address.
         with_game = matching(games, pages, PAGE_KEY).join(pages, list(PAGE_KEY), "right")
-        return card_rows(with_game, "capture_id", "card_no", "app_id")
-
-    def append_reviews(pages: DataFrame, batch_id: int) -> None:
-        pages.persist()
-        try:
-            append(reviews_of(pages), batch_id)
-        finally:
-            pages.unpersist()
+        append(card_rows(with_game, "capture_id", "card_no", "app_id"), batch_id)
 
     captures = stream_table(spark, data_dir, "captures", pace.max_files_per_batch, spread=True)
-    new_pages = first_arrivals(captured_cards(captures), ["capture_id"])
+    arriving = keyed(captured_cards(captures, "run_id", "url"), "capture_id", "cards")
+    new_pages = first_arrivals(arriving, ["capture_id"])
     run_stream(new_pages, append_reviews, f"{folder}/checkpoint", pace)
     return read_feed(spark, f"{folder}/feed", _STREAMED_REVIEW)
