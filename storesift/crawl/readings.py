@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storesift.crawl import storefront
-from storesift.crawl.captures import good_pages
+from storesift.crawl import redirects, storefront
+from storesift.crawl.captures import good_pages, is_redirect
 from storesift.crawl.requests import reviewed_games
 from storesift.functions import json_objects, markup, urls
 from storesift.functions.basics import ColumnOrName, bind, built_once, trimmed
@@ -50,6 +50,11 @@ def next_url(page_url: ColumnOrName, paging: ColumnOrName) -> Column:
     return bind(paging, submit)
 
 
+def onward_url(paging: Column) -> Column:
+    """What to request after a capture: a redirect's new address, or else the next page."""
+    return F.when(is_redirect(), redirects.new_url()).otherwise(next_url("url", paging))
+
+
 def captured_games(captures: DataFrame, *columns: str) -> DataFrame:
     """`columns` and the game fields of every good game capture that names its game.
 

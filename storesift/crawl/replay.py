@@ -21,12 +21,13 @@ from storesift.crawl.captures import (
     page_id,
 )
 from storesift.crawl.frontier import game_links, review_seeds
-from storesift.crawl.readings import envelope, next_url, result_hrefs
+from storesift.crawl.readings import envelope, onward_url, result_hrefs
 from storesift.crawl.requests import is_allowed
-from storesift.crawl.review_chains import chain_place
+from storesift.crawl.review_chains import chain_place, next_node
 from storesift.crawl.runs import opening, planned_among, settings_from_openings
 from storesift.functions import markup, urls
 from storesift.operators.chains import Chains
+from storesift.operators.rows import with_computed
 from storesift.sources.scratch import broadcast_if_small, checkpoint, stage
 
 _PAGE = ("run_id", "capture_id", "url")
@@ -48,18 +49,20 @@ class GamesCrawl(NamedTuple):
 class ReviewsCrawl(NamedTuple):
     """Each run's `settings`, its game pages with their `app_id`, and the pages on their chains.
 
-    Review pages have their `cards`, their `onward_url` and the least `app_id` that gets there.
+    Those pages, redirects included, have their `cards` and the least `app_id` that gets there.
+    `dead_ends` tells where the chains stop, unless they go round in a cycle.
     """
 
     settings: DataFrame
     game_pages: DataFrame
     review_pages: DataFrame
+    dead_ends: DataFrame
 
 
 def replay_games(runs: DataFrame, captures: DataFrame) -> GamesCrawl:
     """Follow `runs` from their arguments, through search pages and links, to game pages."""
     game = markup.read(good_body(), storefront.GAME)
-    replies = _read_replies(runs, captures, {name: game[name] for name in storefront.GAME_FIELDS})
+    replies = _read_replies(runs, captures, **{name: game[name] for name in storefront.GAME_FIELDS})
     settings = broadcast_if_small(settings_from_openings(runs, replies))
     linked = _linked_captures(settings, replies, _answers(replies))
     return GamesCrawl(settings, stage(_pages(replies, linked, *storefront.GAME_FIELDS)))
@@ -68,20 +71,25 @@ def replay_games(runs: DataFrame, captures: DataFrame) -> GamesCrawl:
 def replay_reviews(runs: DataFrame, captures: DataFrame) -> ReviewsCrawl:
     """Follow `runs` to game pages as `replay_games` does, and on along each game's reviews."""
     page = markup.read(good_body(), _REVIEW_RUN_FIELDS)
-    onward_url = F.coalesce(redirects.moved_reviews_url(), next_url("url", page["paging"]))
-    readings = {"app_id": page["app_id"], "cards": page["cards"], "onward_url": onward_url}
-    replies = _read_replies(runs, captures, readings)
+    replies = _read_replies(
+        runs,
+        captures,
+        app_id=page["app_id"],
+        cards=page["cards"],
+        onward_url=onward_url(page["paging"]),
+    )
     settings = broadcast_if_small(settings_from_openings(runs, replies))
     answers = _answers(replies, "onward_url")
 
     game_pages = stage(_pages(replies, _linked_captures(settings, replies, answers), "app_id"))
     seeds = review_seeds(game_pages.select("run_id", "app_id"), settings)
     chained = _chained_captures(answers, seeds)
-    review_pages = stage(_pages(replies.where("good"), chained, "cards", "onward_url"))
-    return ReviewsCrawl(settings, game_pages, review_pages)
+    review_pages = stage(_pages(replies, chained, "cards", "onward_url"))
+    dead_ends = _dead_ends(seeds, review_pages, answers)
+    return ReviewsCrawl(settings, game_pages, review_pages, dead_ends)
 
 
-def _read_replies(runs: DataFrame, captures: DataFrame, readings: dict[str, Column]) -> DataFrame:
+def _read_replies(runs: DataFrame, captures: DataFrame, **readings: Column) -> DataFrame:
     """The runs' good and redirect captures, with what a replay needs in place of the body."""
     of_runs = captures.join(broadcast_if_small(runs.select("run_id", "job")), "run_id")
     return stage(
@@ -101,6 +109,7 @@ def _read_replies(runs: DataFrame, captures: DataFrame, readings: dict[str, Colu
 
 
 def _answers(replies: DataFrame, *readings: str) -> DataFrame:
+    """The answer to each address that its run may visit."""
     # All spellings of an address have one host, so a forbidden request finds no answer.
     allowed = replies.where("allowed")
     keys = allowed.select(*PAGE_KEY, *FETCH_ORDER, "good", "leads_to", *readings)
@@ -143,12 +152,27 @@ def _chained_captures(answers: DataFrame, seeds: DataFrame) -> DataFrame:
     starts = seeds.groupBy(page_id(urls.url_key("url")).alias("node")).agg(
         F.min("app_id").alias("start")
     )
-    onward_key = F.when(F.col("onward_url").isNotNull(), urls.url_key("onward_url"))
     nodes = answers.select(
         page_id("url_key").alias("node"),
-        page_id(F.coalesce(onward_key, "leads_to")).alias("next"),
+        next_node("onward_url").alias("next"),
         chain_place().alias("place"),
         "capture_id",
     )
     chains = Chains.among(checkpoint(nodes.join(starts, "node", "left")))
     return chains.least_starts().select("capture_id", F.col("start").alias("app_id"))
+
+
+def _dead_ends(seeds: DataFrame, reached: DataFrame, answers: DataFrame) -> DataFrame:
+    """The last `capture_id` of a chain, if it has any, the `url` due next, and the `reason`."""
+    onward = reached.select("run_id", "app_id", "capture_id", F.col("onward_url").alias("url"))
+    requests = onward.unionByName(seeds.distinct(), allowMissingColumns=True)
+    reason = (
+        F.when(F.col("url").isNull(), "last_page")
+        .when(is_allowed("url", job=F.lit("reviews")), "no_answer")
+        .otherwise("not_allowed")
+    )
+    return (
+        with_computed(requests, url_key=urls.url_key("url"))
+        .join(answers, list(PAGE_KEY), "anti")
+        .select(*onward.columns, reason.alias("reason"))
+    )

@@ -17,11 +17,11 @@ def with_job(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.join(runs.select("run_id", "job"), "run_id", "left")
 
 
-def is_allowed(url: ColumnOrName) -> Column:
-    """Whether a run with the row's `job` may visit `url`. Only review runs leave the store."""
+def is_allowed(url: ColumnOrName, job: ColumnOrName = "job") -> Column:
+    """Whether a run with this `job` may visit `url`. Only reviews runs leave the store."""
 
     def permits(host: Column) -> Column:
-        for_reviews = (F.col("job") == "reviews") & urls.is_within(host, REVIEW_HOST)
+        for_reviews = F.equal_null(job, F.lit("reviews")) & urls.is_within(host, REVIEW_HOST)
         return F.coalesce(urls.is_within(host, STORE_HOST) | for_reviews, F.lit(False))
 
     return bind(urls.host(url), permits)

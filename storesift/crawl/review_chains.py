@@ -28,6 +28,11 @@ def chain_place() -> Column:
     return F.struct("run_id", game.alias("game"), "fetched_at")
 
 
+def next_node(url: str) -> Column:
+    """The `page_id` of the address in this column; null if there is none."""
+    return F.when(F.col(url).isNotNull(), page_id(urls.url_key(url)))
+
+
 def captured_chains(captures: DataFrame) -> Chains:
     """The chains of the review pages that are their address's answer.
 
@@ -41,7 +46,7 @@ def captured_chains(captures: DataFrame) -> Chains:
         *FETCH_ORDER,
         "outline.cards",
         "next_url",
-        F.when(F.col("next_url").isNotNull(), page_id(urls.url_key("next_url"))).alias("next"),
+        next_node("next_url").alias("next"),
     )
     is_first_page = urls.path("url_key").rlike(storefront.FIRST_REVIEW_PATH)
     pages = first_per_page(linked, FETCH_ORDER).where("cards IS NOT NULL")

@@ -16,9 +16,8 @@ LANDING_URL = (
 
 # Address templates. Values are put in unescaped, as the fetcher sends them.
 # Search results take start, count and token; a first review page takes game id, token and language.
-SEARCH_PATH = "/search/results/"
 SEARCH_URL = (
-    f"https://{STORE_HOST}{SEARCH_PATH}?query&start=%s&count=%s&category1=998&ndl=1"
+    f"https://{STORE_HOST}/search/results/?query&start=%s&count=%s&category1=998&ndl=1"
     "&ignore_preferences=1&sort_by=_ASC&snr=%s&infinite=1&l=english&cc=us"
 )
 REVIEWS_URL = f"https://{REVIEW_HOST}/app/%s/reviews/?snr=%s&filterLanguage=%s&l=english"
@@ -36,6 +35,8 @@ GAME_URL_PARAMS = {
 MOVED_GAME_LOCATION = rf"{re.escape(REVIEW_HOST)}/app/([0-9]+)/?\z"
 MOVED_GAME_SUFFIX = "/reviews/?filterLanguage=all&l=english"
 
+# The paths of search results, of any page of a game, and of its first review page.
+SEARCH_PATH = "/search/results/"
 GAME_PATH = r"^/app/([0-9]+)/"
 FIRST_REVIEW_PATH = r"^/app/[0-9]+/reviews/\z"
 
@@ -44,8 +45,7 @@ SEARCH_TOKEN = attribute("#hidden_searchform_elements #search_snr_value", "value
 
 LINKS = each("a", attribute("", "href"))
 
-GAME_ID_ATTRIBUTE = "data-appid"
-GAME_ID = attribute(f"[{GAME_ID_ATTRIBUTE}]", GAME_ID_ATTRIBUTE)
+GAME_ID = attribute("[data-appid]", "data-appid")
 GAME = record(
     app_id=GAME_ID,
     img_href=attribute("#gameHeaderImageCtn img", "src"),
@@ -73,8 +73,7 @@ CARD = record(
 )
 CARDS = each(f".{CARD_CLASS}", CARD)
 
-PAGING_FORM_ID = "MoreContentForm"
-_PAGING_FORM = f"form[id*='{PAGING_FORM_ID}']"
+_PAGING_FORM = "form[id*='MoreContentForm']"
 PAGING = record(
     action=attribute(_PAGING_FORM, "action"),
     inputs=each(

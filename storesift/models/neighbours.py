@@ -5,14 +5,14 @@ A model is a table that gives each game a short list of related games: `app_id`,
 whose size is linear in the likes. No person is ever compared with every game.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storesift.models.content import favourites_by_tag, releases_by_tag
 from storesift.models.likes import HoldOut
-from storesift.operators.ballots import elect, veto, vote
+from storesift.operators.ballots import elect, vote
 from storesift.operators.cooccurrence import nearest_by_owners
-from storesift.operators.groups import lookup, top_per_key
-from storesift.operators.rows import task_count
+from storesift.operators.groups import lookup
 from storesift.sources.scratch import stage
 
 NEIGHBOURS = 20
@@ -40,27 +40,6 @@ def collaborative_model(likes: DataFrame) -> DataFrame:
     return liked_together(likes).select("app_id", "other_app_id", weight)
 
 
-def content_model(games: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Relate `games` (`app_id`, `tags`) to `candidates` (the same, and a positive `appeal`).
-
-    The weight is the chance of a walk that picks one of the game's tags, rare ones rather
-    than common ones, and then one of the tag's leading candidates, in proportion to appeal.
-    """
-    tagged = games.select("app_id", F.size("tags").alias("tags"), F.explode("tags").alias("tag"))
-    tag_chance = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("app_id"))
-    votes = F.transform(
-        "leaders", lambda leader: vote(leader["app_id"], leader["appeal"] * F.col("per_appeal"))
-    )
-    ballots = (
-        lookup(tagged, _tag_leaders(candidates), ["tag"], "inner")
-        .repartition(task_count(games), "app_id")
-        .withColumn("per_appeal", tag_chance / F.col("tag_appeal"))
-        .withColumn("votes", F.array_append(votes, veto("app_id")))
-    )
-    best = elect(ballots, "app_id", NEIGHBOURS, size="tags")
-    return best.drop("place").toDF("app_id", "other_app_id", "weight")
-
-
 def hybrid_model(split: HoldOut, games: DataFrame) -> DataFrame:
     """Relate games by their fans and by their tags, which also reaches games without reviews."""
     likes = split.ranking.select("app_id", "likes")
@@ -70,8 +49,7 @@ def hybrid_model(split: HoldOut, games: DataFrame) -> DataFrame:
         .join(likes, "app_id")
         .select("app_id", "other_app_id", (FAN_WEIGHT * beyond_chance).alias("weight"))
     )
-    appeal = F.coalesce("likes", F.lit(0)) + 1
-    by_tags = content_model(games, games.join(likes, "app_id", "left").withColumn("appeal", appeal))
+    by_tags = favourites_by_tag(games, likes, NEIGHBOURS)
     both = by_fans.unionByName(by_tags.withColumn("weight", TAG_WEIGHT * F.col("weight")))
     return both.groupBy("app_id", "other_app_id").agg(F.sum("weight").alias("weight"))
 
@@ -92,7 +70,7 @@ def recommend_unreviewed(
     likes: DataFrame, games: DataFrame, releases: DataFrame, count: int
 ) -> DataFrame:
     """For everyone in `likes`, the `count` `releases` that best match their `games` by tags."""
-    model = stage(content_model(games, releases.withColumn("appeal", F.lit(1))))
+    model = stage(releases_by_tag(games, releases, NEIGHBOURS))
     people = likes.groupBy("miniprofile").agg(F.count("*").alias("own_likes"))
     # The most broadly tagged releases complete the lists that the tags leave short.
     stand_bys = releases.orderBy(F.size("tags").desc(), "app_id").select("app_id").take(count)
@@ -104,17 +82,6 @@ def recommend_unreviewed(
     return best.withColumnRenamed("item", "app_id")
 
 
-def _tag_leaders(candidates: DataFrame) -> DataFrame:
-    """Each `tag` with its `rarity`, its candidates' `tag_appeal` and the `leaders` among them."""
-    offered = candidates.select(F.explode("tags").alias("tag"), "app_id", "appeal")
-    tags = offered.groupBy("tag").agg(
-        F.sum("appeal").alias("tag_appeal"), F.pow(F.count("*"), -0.5).alias("rarity")
-    )
-    leading = top_per_key(offered, ["tag"], [F.desc("appeal"), F.xxhash64("app_id")], NEIGHBOURS)
-    leaders = F.collect_list(F.struct("app_id", "appeal")).alias("leaders")
-    return tags.join(leading.groupBy("tag").agg(leaders), "tag")
-
-
 def _ballots(likes: DataFrame, model: DataFrame) -> DataFrame:
     """The likes, each with its game's list as `votes`."""
     votes = F.collect_list(vote("other_app_id", F.col("weight"))).alias("votes")

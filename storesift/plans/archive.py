@@ -72,6 +72,6 @@ def _stored_captures(spark: SparkSession, folder: str, schema: StructType) -> Da
     tables = [
         spark.read.schema(schema).parquet(f"{folder}/{name}").select(*schema.names)
         for name in ("archive", "quarantine")
-        if batches(spark, f"{folder}/{name}").numbers
+        if batches(spark, f"{folder}/{name}").numbers()
     ]
     return reduce(DataFrame.unionByName, tables, no_rows(spark, schema))

@@ -17,7 +17,7 @@ from storesift.crawl.captures import (
     is_redirect,
     keyed,
 )
-from storesift.crawl.frontier import answers_with_links, link_rows, search_pages
+from storesift.crawl.frontier import answers_with_links, link_rows, link_url, search_pages
 from storesift.crawl.readings import captured_game_ids, envelope, is_followable, result_hrefs
 from storesift.crawl.requests import is_allowed
 from storesift.crawl.runs import planned_pages
@@ -138,13 +138,11 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     unlimited = runs.where("job = 'games' AND ended_at IS NOT NULL AND total_count IS NULL")
     captures = read_table(spark, data_dir, "captures", spread=True)
     pages = search_pages(captures.join(unlimited, "run_id", "semi"))
-    links = with_computed(
-        link_rows(pages).where(is_followable("href")).withColumn("job", F.lit("games")),
-        url=urls.resolve("page_url", "href"),
-    )
+    links = with_computed(link_rows(pages), url=link_url()).where(is_allowed("url", F.lit("games")))
     app_id = captured(urls.path("url"), storefront.GAME_PATH).alias("app_id")
-    listed = checkpoint(links.where(is_allowed("url")).select("run_id", app_id).dropna().distinct())
+    listed = checkpoint(links.select("run_id", app_id).dropna().distinct())
 
+    # This window holds one row per run.
     previous = F.lag("run_id").over(Window.partitionBy("job").orderBy("started_at", "run_id"))
     full_runs = unlimited.join(listed.select("run_id").distinct(), "run_id")
     pairs = full_runs.select(F.col("run_id").alias("later"), previous.alias("earlier")).dropna()

@@ -75,13 +75,13 @@ def reviews_crawl_job(
 
     Returns one row per card of each reached page, with the least `app_id` whose chain gets
     there. The arguments replace those that the runs recorded. `reviews_reports` receives
-    `aborted_runs`, `skipped_pages` and `ended_chains`, the pages that have no next page.
+    `aborted_runs`, `skipped_pages` and `ended_chains`. A chain ends with its `last_page`, or
+    at a request that is `not_allowed` or has `no_answer`.
     """
     folder = output_folder(spark, output_dir)
     runs = _runs_of(spark, data_dir, "reviews")
     runs = with_arguments(runs, total_count, per_page, filter_language)
     crawl = replay_reviews(runs, read_table(spark, data_dir, "captures", spread=True))
-    last_pages = crawl.review_pages.where("onward_url IS NULL")
 
     def reviews_of(pages: DataFrame) -> DataFrame:
         return item_hook(card_rows(pages, "run_id", "capture_id", "card_no", "app_id"))
@@ -91,7 +91,7 @@ def reviews_crawl_job(
         f"{folder}/reviews_reports",
         aborted_runs=aborted_runs(crawl.settings),
         skipped_pages=_skipped_pages(crawl.game_pages),
-        ended_chains=last_pages.select("run_id", "app_id", "capture_id", "url"),
+        ended_chains=crawl.dead_ends,
     )
     return reviews_of(crawl.review_pages)
 

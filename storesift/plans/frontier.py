@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storesift.crawl import redirects, storefront
+from storesift.crawl import storefront
 from storesift.crawl.captures import (
     FETCH_ORDER,
     PAGE_KEY,
     body_of,
     first_per_page,
     good_pages,
-    is_redirect,
     keyed,
 )
 from storesift.crawl.frontier import game_frontier, review_seeds, search_pages
-from storesift.crawl.readings import captured_game_ids, envelope, next_url, result_hrefs
+from storesift.crawl.readings import captured_game_ids, envelope, onward_url, result_hrefs
 from storesift.crawl.requests import (
     QUEUE_ORDER,
     first_requests,
@@ -205,7 +204,6 @@ def _candidates(pages: DataFrame, settings: DataFrame, requests: DataFrame) -> D
 
 def _calls_for_requests(captures: DataFrame) -> DataFrame:
     """Everything in a capture that can lead to another request, read in one scan."""
-    after_page = next_url("url", markup.read(body_of("review"), storefront.PAGING))
     return keyed(
         captures,
         *FETCH_ORDER,
@@ -214,5 +212,5 @@ def _calls_for_requests(captures: DataFrame) -> DataFrame:
         opening().alias("opening"),
         result_hrefs(envelope(body_of("search"))).alias("hrefs"),
         markup.read(body_of("game"), storefront.GAME_ID).alias("app_id"),
-        F.when(is_redirect(), redirects.new_url()).otherwise(after_page).alias("onward_url"),
+        onward_url(markup.read(body_of("review"), storefront.PAGING)).alias("onward_url"),
     )

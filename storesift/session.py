@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream that keeps running checkpoints every batch; Spark removes them once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Markup and URLs compress about tenfold, which the choice of broadcast joins must allow for.
     "spark.sql.sources.fileCompressionFactor": "10",
     # Page bodies are large: fewer rows per scan batch keep the batches in memory.

@@ -71,7 +71,7 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
 def has_feed(spark: SparkSession, path: str) -> bool:
     """Whether a batch was ever completed at `path`."""
-    return bool(batches(spark, path).numbers)
+    return bool(batches(spark, path).numbers())
 
 
 def _write_lines(items: DataFrame, path: str, schema: StructType) -> None:

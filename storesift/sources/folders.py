@@ -29,9 +29,11 @@ class Folder:
         return [child.getPath().getName() for child in self._files.listStatus(self._root)]
 
     def has(self, child: str) -> bool:
+        """Whether there is anything at this relative path."""
         return self._files.exists(self._to_hadoop(self._root, child))
 
     def is_file(self) -> bool:
+        """Whether the path names a single file."""
         return self._files.isFile(self._root)
 
     def size_up_to(self, enough: int) -> int:
@@ -56,34 +58,39 @@ class NumberedParts:
 
     def __init__(self, spark: SparkSession, path: str, prefix: str):
         self._folder, self._prefix = Folder(spark, path), prefix
-        self.numbers = sorted(
-            int(name.removeprefix(prefix))
-            for name in self._folder.names()
-            if re.fullmatch(f"{prefix}[0-9]+", name)
-        )
+
+    def numbers(self) -> list[int]:
+        """The numbers of the parts published so far, ascending."""
+        found = (re.fullmatch(f"{self._prefix}([0-9]+)", name) for name in self._folder.names())
+        return sorted(int(match[1]) for match in found if match)
+
+    def has(self, number: int) -> bool:
+        """Whether this part is published. The folder is not listed for that."""
+        return self._folder.has(self._name(number))
 
     def path_of(self, number: int) -> str:
+        """Where this part lies, or will lie."""
         return f"{self._folder.path}/{self._name(number)}"
 
     def latest_path(self) -> str:
         """The path of the newest part. Raises FileNotFoundError if there is none."""
-        if not self.numbers:
+        numbers = self.numbers()
+        if not numbers:
             raise FileNotFoundError(f"nothing was written to {self._folder.path}")
-        return self.path_of(self.numbers[-1])
+        return self.path_of(numbers[-1])
 
     def paths_with(self, child: str) -> list[str]:
         """The path of `child` in every part that has one."""
-        children = [f"{self._name(number)}/{child}" for number in self.numbers]
+        children = [f"{self._name(number)}/{child}" for number in self.numbers()]
         return [f"{self._folder.path}/{name}" for name in children if self._folder.has(name)]
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Yield a path to write the part `number` to; by default the next one."""
         if number is None:
-            number = max(self.numbers, default=-1) + 1
+            number = max(self.numbers(), default=-1) + 1
         with self._folder.publish(self._name(number)) as path:
             yield path
-        self.numbers.append(number)
 
     def _name(self, number: int) -> str:
         return f"{self._prefix}{number:06d}"

@@ -39,7 +39,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows once and cut their lineage."""
+    """Compute rows once and cut their lineage. This is quicker to write than `stage`."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

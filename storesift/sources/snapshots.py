@@ -21,7 +21,7 @@ def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
 
 def has_snapshot(spark: SparkSession, path: str) -> bool:
     """Whether a table was ever completed at `path`."""
-    return bool(versions(spark, path).numbers)
+    return bool(versions(spark, path).numbers())
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

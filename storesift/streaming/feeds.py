@@ -9,7 +9,7 @@ from storesift.crawl.requests import first_requests
 from storesift.operators.groups import matching
 from storesift.sources.feeds import read_feed
 from storesift.sources.schemas import REVIEW_ITEM
-from storesift.sources.scratch import output_folder, stage
+from storesift.sources.scratch import checkpoint, output_folder, stage
 from storesift.sources.tables import read_table, stream_table
 from storesift.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream
 from storesift.streaming.sinks import feed_sink
@@ -43,7 +43,7 @@ def stream_reviews_feed(
     append = feed_sink(f"{folder}/feed")
 
     def append_reviews(batch: DataFrame, batch_id: int) -> None:
-        pages = stage(batch)
+        pages = checkpoint(batch)
         # A join runs in the session of its left side. That of a stateful stream has adaptive
         # execution switched off, and so could not split a hot address.
         with_game = matching(games, pages, PAGE_KEY).join(pages, list(PAGE_KEY), "right")

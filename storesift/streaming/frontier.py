@@ -30,6 +30,6 @@ def stream_frontier_dedupe(
         publish_once(frontier, batch_id, new_requests)
 
     run_stream(first_arrivals(pages, PAGE_KEY), append, f"{folder}/checkpoint", pace)
-    if not frontier.numbers:
+    if not frontier.numbers():
         return no_rows(spark, pages.schema)
     return spark.read.schema(pages.schema).parquet(f"{folder}/frontier").select(*pages.columns)

@@ -86,7 +86,7 @@ def stream_overdue_requests(
 
     both = requests.unionByName(answers, allowMissingColumns=True)
     run_stream(both, match, f"{folder}/checkpoint", pace)
-    overdue = unmet_after(max(unmet.numbers, default=-1))
+    overdue = unmet_after(max(unmet.numbers(), default=-1))
     return overdue.select("request_id", "run_id", "kind", "url", "queued_at")
 
 

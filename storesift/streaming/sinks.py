@@ -22,7 +22,7 @@ def publish_once(
     **options: str,
 ) -> None:
     """Write `rows` as the part `batch_id`, unless that was done before a stop."""
-    if batch_id in parts.numbers:
+    if parts.has(batch_id):
         # The rows must still be computed, or the stream's state would miss this batch.
         rows.write.format("noop").mode("append").save()
         return
@@ -60,7 +60,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        numbers = batches(self._spark, self._path).numbers
+        numbers = batches(self._spark, self._path).numbers()
         return self._latest(self._versions(before=max(numbers, default=-1) + 1))
 
     def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:

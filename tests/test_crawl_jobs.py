@@ -129,7 +129,7 @@ def test_reviews_job_follows_pages_and_moved_games_once(spark, tmp_path, stop_be
     assert all(list(item) == REVIEW_ITEM.names for item in items)
     reports = f"{tmp_path}/reviews_reports"
     ended = read_snapshot(spark, f"{reports}/ended_chains")
-    assert_rows(ended.select("app_id", "capture_id"), [("1", 11), ("2", 14)])
+    assert_rows(ended, [(1, "1", 11, None, "last_page"), (1, "2", 14, None, "last_page")])
     assert_rows(read_snapshot(spark, f"{reports}/skipped_pages").select("capture_id"), [(7,)])
     assert_rows(read_snapshot(spark, f"{reports}/aborted_runs").select("run_id"), [(2,), (3,)])
 
@@ -139,6 +139,22 @@ def test_reviews_job_takes_a_language(spark, tmp_path):
     assert feed_values(tmp_path / "reviews", "miniprofile") == ["g"]
 
 
+def test_reviews_job_reports_chains_that_break_off(spark, tmp_path):
+    body = card("f") + '<form id="MoreContentForm" action="https://ads.test/"></form>'
+    first_page = capture(20, "review", first_review_url(1, "T", "french"), body)
+    tables = write_tables(small_crawl(tmp_path, "reviews"), captures=[first_page])
+
+    reviews_crawl_job(spark, tables, tmp_path, filter_language="french")
+
+    assert_rows(
+        read_snapshot(spark, f"{tmp_path}/reviews_reports/ended_chains"),
+        [
+            (1, "1", 20, "https://ads.test/", "not_allowed"),
+            (1, "2", None, first_review_url(2, "T", "french"), "no_answer"),
+        ],
+    )
+
+
 def test_both_feeds_hold_as_many_lines_as_the_log_says(spark, odd_dir, tmp_path, stop_before):
     with stop_before("reviews"):
         crawl_both_feeds(spark, odd_dir, tmp_path)

@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from storesift.models import verdicts
+from storesift.models import content, verdicts
 from storesift.plans.recommendations import (
     recommend_collaborative,
     recommend_hybrid,
@@ -130,6 +131,17 @@ def test_new_games_are_found_far_more_often_than_by_chance(spark, sample_dir, tm
     assert checked_lists(recommend_new_games(spark, altered)) == lists
 
 
+def test_every_new_game_of_a_crowded_tag_can_be_recommended(spark):
+    games = spark.range(1_000).select(F.col("id").cast("string").alias("app_id"))
+    games = games.withColumn("tags", F.lit(["Crowded"]))
+    is_new = F.col("app_id").cast("int") < 100
+
+    model = content.releases_by_tag(games.where(~is_new), games.where(is_new), count=40)
+
+    assert model.select("other_app_id").distinct().count() == 100
+    assert model.select("app_id").distinct().count() == 900
+
+
 def test_verdict_model_scores_exactly_the_test_and_undecided_reviews(spark, data_dir):
     reviews = FeedsByHand(data_dir).reviews
 
