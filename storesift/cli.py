@@ -39,7 +39,7 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. If it writes nothing itself, its result becomes the table `FOLDER/JOB`."""
+    """Run one job. If it does not store its result itself, that becomes the table `FOLDER/JOB`."""
     options = vars(_parser().parse_args(arguments))
     name, data_dir, output_dir = (options.pop(key) for key in ("job", "data_dir", "output_dir"))
     if "interval" in options:

@@ -84,6 +84,11 @@ def card_rows(pages: DataFrame, *columns: str) -> DataFrame:
     return cards.withColumn("card_no", F.col("card_index") + 1).select(*columns, "card.*")
 
 
+def review_items(pages: DataFrame) -> DataFrame:
+    """The feed items of pages with `app_id` and `cards`."""
+    return card_rows(pages, "app_id")
+
+
 def review_pages(captures: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
     """`captured_cards` without repeats, and with the `app_id` that the page's request carried."""
     pages = captured_cards(captures, *columns).dropDuplicates(["capture_id"])

@@ -1,5 +1,5 @@
 """The batch jobs. Each takes a session and the folder of input tables and returns a DataFrame.
 
-Jobs that write also take `output_dir`. Without it they write to a new folder under
-`spark.checkpoint.dir`.
+Jobs that store their result also take `output_dir`. Without it they write to a new folder
+under `spark.checkpoint.dir`.
 """

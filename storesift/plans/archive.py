@@ -14,15 +14,17 @@ from storesift.sources.folders import batches
 from storesift.sources.scratch import output_folder
 from storesift.sources.tables import no_rows, read_small_table, read_table, require_columns
 
+_ARCHIVE, _QUARANTINE = "archive/captures.parquet", "quarantine"
 _ARCHIVE_FOLDERS = ("fetch_date", "kind")
 
 
 def capture_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each delivered capture once, unchanged, and list all that is stored.
 
-    Sound rows, failed fetches included, go to `archive/batch=N/fetch_date=DAY/kind=KIND`;
-    the others go to `quarantine/batch=N` with their `problem`. Captures that are stored
-    already are left out, so a delivery can be ingested again after a stop.
+    Sound rows, failed fetches included, go to `archive/captures.parquet`, in folders by
+    `batch`, `fetch_date` and `kind`. Jobs that are given `archive` as their input then open
+    only the kinds they need. The other rows go to `quarantine` with their `problem`. Captures
+    that are stored already are left out, so a delivery can be ingested again after a stop.
     """
     require_columns(spark, data_dir, "captures")
     folder = output_folder(spark, output_dir)
@@ -62,16 +64,16 @@ def _store(captures: DataFrame, folder: str) -> None:
     spark = captures.sparkSession
     # Rebalancing gives each folder a few large files, and splits a folder that is hot.
     sound = captures.where("problem IS NULL").distinct().hint("rebalance", *_ARCHIVE_FOLDERS)
-    with batches(spark, f"{folder}/archive").publish() as pending:
+    with batches(spark, f"{folder}/{_ARCHIVE}").publish() as pending:
         sound.drop("problem").write.partitionBy(*_ARCHIVE_FOLDERS).parquet(pending)
-    with batches(spark, f"{folder}/quarantine").publish() as pending:
+    with batches(spark, f"{folder}/{_QUARANTINE}").publish() as pending:
         captures.where("problem IS NOT NULL").distinct().write.parquet(pending)
 
 
 def _stored_captures(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     tables = [
         spark.read.schema(schema).parquet(f"{folder}/{name}").select(*schema.names)
-        for name in ("archive", "quarantine")
+        for name in (_ARCHIVE, _QUARANTINE)
         if batches(spark, f"{folder}/{name}").numbers()
     ]
     return reduce(DataFrame.unionByName, tables, no_rows(spark, schema))

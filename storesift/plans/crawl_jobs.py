@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storesift.crawl import storefront
 from storesift.crawl.captures import body_of, good_pages
-from storesift.crawl.readings import card_rows
+from storesift.crawl.readings import card_rows, review_items
 from storesift.crawl.replay import replay_games, replay_reviews
 from storesift.crawl.requests import reviewed_games, with_job
 from storesift.crawl.runs import aborted_runs, with_arguments
@@ -101,29 +101,19 @@ def crawl_both_feeds(
 ) -> DataFrame:
     """Turn all good captures into both feeds, whether or not a link leads to them.
 
-    Returns one row per run, with the items that it gave and the game pages that it skipped.
-    Those pages are listed in `skipped_pages`. Captures of unknown runs are ignored.
+    Writes and returns `run_log`: for each run, the items that it gave and the game pages that
+    it skipped. Those pages are listed in `skipped_pages`. Captures of unknown runs are ignored.
     """
     folder = output_folder(spark, output_dir)
     pages = stage(_item_pages(spark, data_dir))
-
-    def reviews_of(new_pages: DataFrame) -> DataFrame:
-        return card_rows(new_pages, "app_id")
-
     game_pages, review_pages = pages.where("kind = 'game'"), pages.where("kind = 'review'")
     games = game_pages.where("job = 'games' AND app_id != ''")
-    append_new_captures(games, f"{folder}/games", GAME_ITEM)
-    append_new_captures(review_pages, f"{folder}/reviews", REVIEW_ITEM, reviews_of)
-    _write_reports(folder, skipped_pages=_skipped_pages(game_pages))
 
-    named = F.coalesce(F.col("app_id") != "", F.lit(False))
-    counts = pages.groupBy("run_id").agg(
-        F.count_if(named & (F.col("job") == "games")).alias("game_items"),
-        F.sum(F.array_size("cards")).alias("review_items"),
-        F.count_if(~named & (F.col("kind") == "game")).alias("skipped_pages"),
-    )
-    runs = read_table(spark, data_dir, "crawl_runs").select("run_id", "job")
-    return runs.join(counts, "run_id", "left").fillna(0)
+    append_new_captures(games, f"{folder}/games", GAME_ITEM)
+    append_new_captures(review_pages, f"{folder}/reviews", REVIEW_ITEM, review_items)
+    write_snapshot(_skipped_pages(game_pages), f"{folder}/skipped_pages")
+    run_log = _items_per_run(read_table(spark, data_dir, "crawl_runs"), pages)
+    return write_snapshot(run_log, f"{folder}/run_log")
 
 
 def _item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +137,16 @@ def _item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _items_per_run(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    named = F.coalesce(F.col("app_id") != "", F.lit(False))
+    counts = pages.groupBy("run_id").agg(
+        F.count_if(named & (F.col("job") == "games")).alias("game_items"),
+        F.sum(F.array_size("cards")).alias("review_items"),
+        F.count_if(~named & (F.col("kind") == "game")).alias("skipped_pages"),
+    )
+    return runs.select("run_id", "job").join(counts, "run_id", "left").fillna(0)
+
+
 def _write_reports(folder: str, **reports: DataFrame) -> None:
     for name, report in reports.items():
         write_snapshot(report, f"{folder}/{name}")

@@ -60,13 +60,15 @@ def reviews_language_filter(
 def extract_by_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extract the fields that the `field_rules` table declares from the pages of their kind.
+    """Write `extracted_fields`: what each of the `field_rules` finds on the pages of its kind.
 
     Invalid rules give no rows; they are logged and written to `invalid_rules` with their problem.
     """
+    folder = output_folder(spark, output_dir)
     rules, invalid = load_rules(read_table(spark, data_dir, "field_rules"))
-    write_snapshot(invalid, f"{output_folder(spark, output_dir)}/invalid_rules")
-    return apply_rules(read_table(spark, data_dir, "captures", spread=True), rules)
+    found = apply_rules(read_table(spark, data_dir, "captures", spread=True), rules)
+    write_snapshot(invalid, f"{folder}/invalid_rules")
+    return write_snapshot(found, f"{folder}/extracted_fields")
 
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from storesift.catalogue.feed_lines import (
     damaged_lines,
     lines_of_unknown_feeds,
 )
-from storesift.crawl.readings import captured_games, card_rows, review_pages
+from storesift.crawl.readings import captured_games, review_items, review_pages
 from storesift.sources.feeds import (
     append_items,
     append_new_captures,
@@ -55,7 +55,7 @@ def reviews_feed_append(
 
     if not has_feed(spark, feed):
         append_items(read_table(spark, data_dir, "review_feed"), feed, REVIEW_ITEM)
-    append_new_captures(stage(pages), feed, REVIEW_ITEM, lambda new: card_rows(new, "app_id"))
+    append_new_captures(stage(pages), feed, REVIEW_ITEM, review_items)
     return read_feed(spark, feed, REVIEW_ITEM)
 
 

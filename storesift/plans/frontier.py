@@ -172,16 +172,17 @@ def unseen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unseen_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Screen the requests against `seen_summary`, a stored Bloom filter of all captured pages.
+    """Write `seen_summary`, a Bloom filter of all captured pages, and the `unseen` requests.
 
-    No captured page is ever returned; fewer than 1 in 1,000 of the others are missed. Later
+    No captured page is ever listed; fewer than 1 in 1,000 of the others are missed. Later
     requests can be screened with `operators.bloom.surely_absent` and the summary alone.
     """
+    folder = output_folder(spark, output_dir)
     captures = read_table(spark, data_dir, "captures")
     summary = bloom.build_filter(keyed(captures), PAGE_KEY, capacity=captures.count())
-    stored = write_snapshot(summary, f"{output_folder(spark, output_dir)}/seen_summary")
+    stored = write_snapshot(summary, f"{folder}/seen_summary")
     requested = keyed(read_table(spark, data_dir, "crawl_requests", spread=True)).distinct()
-    return bloom.surely_absent(requested, PAGE_KEY, stored)
+    return write_snapshot(bloom.surely_absent(requested, PAGE_KEY, stored), f"{folder}/unseen")
 
 
 def _candidates(pages: DataFrame, settings: DataFrame, requests: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Page bodies are large: fewer rows per scan batch keep the batches in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Loops and streams generate the same code in every pass, and more of it than Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,4 @@
-"""The input tables: `<data_dir>/<name>.parquet`, each a file or a folder of files."""
+"""The input tables: `<data_dir>/<name>.parquet`, each a file or a folder, partitioned or not."""
 
 import math
 
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     split of its own is then dealt out to the cores; a larger one is never shuffled for this.
     """
     path = _path(data_dir, name)
-    table = spark.read.schema(TABLES[name]).parquet(path)
+    table = spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
     return _spread(table, Folder(spark, path)) if spread else table
 
 

@@ -1,5 +1,6 @@
 """Jobs that keep tables: their layout, their side outputs, and what reruns and stops do."""
 
+import re
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -9,9 +10,11 @@ import pytest
 from storesift.plans import archive, extraction, feeds, frontier, history, recommendations, search
 from storesift.sources.scratch import shared_folder, stage
 from storesift.sources.snapshots import read_snapshot
+from storesift.streaming.feeds import stream_games_feed
 from tests.support.crawl_by_hand import CrawlByHand
 from tests.support.feeds_by_hand import FeedsByHand
 from tests.support.odd_tables import game_page
+from tests.support.plans import planned
 from tests.support.tables import STORE, assert_rows, at, capture, game, records, run, write_tables
 
 
@@ -29,12 +32,24 @@ def test_ingest_files_captures_by_day_and_kind_exactly_once(spark, tmp_path, sto
     stored = archive.capture_ingest(spark, tables, tmp_path)
 
     assert_rows(stored.select("capture_id", "problem"), [(1, None), (2, None), (3, "bad_kind")])
-    folders = {"/".join(path.parts[-2:]) for path in tmp_path.glob("archive/batch=*/*/kind=*")}
+    folders = {"/".join(path.parts[-2:]) for path in tmp_path.glob("archive/*/batch=*/*/kind=*")}
     assert folders == {"fetch_date=2024-12-31/kind=game", "fetch_date=2025-01-01/kind=review"}
-    archived = spark.read.parquet(f"{tmp_path}/archive").where("kind = 'game'")
+    archived = spark.read.parquet(f"{tmp_path}/archive/captures.parquet").where("kind = 'game'")
     assert records(archived.select(*sound)) == [sound]
 
 
+def test_jobs_read_only_their_kind_of_page_from_the_archive(spark, tmp_path):
+    delivery = [capture(1, "game", STORE, game_page(7)), capture(2, "review", STORE, game_page(8))]
+    tables = write_tables(tmp_path / "tables", crawl_runs=[run(1)], captures=delivery)
+    archive.capture_ingest(spark, tables, tmp_path)
+
+    games = extraction.extract_games(spark, f"{tmp_path}/archive")
+
+    assert re.search(r"PartitionFilters: .*= game", planned(games, "formatted"))
+    assert_rows(games.select("app_id"), [("7",)])
+    assert_rows(stream_games_feed(spark, f"{tmp_path}/archive").select("app_id"), [("7",)])
+
+
 def test_ingest_names_a_missing_column(spark, tmp_path):
     pq.write_table(pa.table({"capture_id": [1], "url": ["x"]}), tmp_path / "captures.parquet")
     with pytest.raises(ValueError, match="lacks the columns: run_id, fetched_at, kind, status"):
