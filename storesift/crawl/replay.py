@@ -50,7 +50,7 @@ class ReviewsCrawl(NamedTuple):
     """Each run's `settings`, its game pages with their `app_id`, and the pages on their chains.
 
     Those pages, redirects included, have their `cards` and the least `app_id` that gets there.
-    `dead_ends` tells where the chains stop, unless they go round in a cycle.
+    `dead_ends` tells where the chains stop, unless they run into a cycle.
     """
 
     settings: DataFrame

@@ -1,8 +1,8 @@
 """Strict reading of JSON objects in the JVM.
 
-On its own, `from_json` turns numbers into strings and ignores whatever follows the first
-value, so it would accept torn and glued lines. Here members are read as variants, which
-keep their JSON type, and the text must hold one object and nothing else.
+On its own, `from_json` turns numbers into strings, reads on past a damaged member and ignores
+whatever follows the first value, so it would accept torn and glued lines. Here members are read
+as variants, which keep their JSON type, and the text must hold one object and nothing else.
 """
 
 from collections.abc import Sequence
@@ -12,31 +12,39 @@ from pyspark.sql import functions as F
 
 from storesift.functions.basics import WHITE_SPACE, ColumnOrName, bind
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # By default, a string of over 20 million characters makes the whole text invalid.
+    "maxStringLen": str(2**31 - 1),
+}
 _SEAL = "_seal"
 
 
-def parse_object(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct of the members `names` as variants; null unless `text` is exactly one object.
+def is_one_object(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one valid JSON object.
 
-    The text is parsed as the first element of an array whose second element carries the
-    text's hash. The parser reaches that element only if nothing trails the object.
+    The text is read as the first element of an array whose second element carries the text's
+    hash. The parser reaches that element only if the object is sound and nothing trails it.
     """
     seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    members = ", ".join(f"`{name}`: variant" for name in names)
-    parsed = F.from_json(wrapped, f"array<struct<{members}, {_SEAL}: string>>", _STRICT)
+    seals = F.from_json(wrapped, f"array<struct<{_SEAL}: string>>", _OPTIONS)[_SEAL]
+    opens_object = F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{")
+    return opens_object & F.slice(seals, 2, 2).eqNullSafe(F.array(seal))
+
+
+def parse_object(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """A struct of the members `names` as variants; null unless `text` is exactly one object."""
 
     def member(item: Column, name: str) -> Column:
         # A variant cannot hold an object with a repeated key. An empty one stands in for it.
         is_present = F.array_contains(F.json_object_keys(text), name)
         return F.coalesce(item[name], F.when(is_present, F.parse_json(F.lit("{}")))).alias(name)
 
-    def sole_object(items: Column) -> Column:
-        is_sealed = (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal)
-        return F.when(is_sealed, F.struct(*(member(items[0], name) for name in names)))
-
-    return F.when(F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{"), bind(parsed, sole_object))
+    parsed = F.from_json(text, ", ".join(f"`{name}` variant" for name in names), _OPTIONS)
+    members = bind(parsed, lambda item: F.struct(*(member(item, name) for name in names)))
+    return F.when(is_one_object(text), members)
 
 
 def is_absent(member: Column) -> Column:

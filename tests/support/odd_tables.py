@@ -133,6 +133,7 @@ LINES = [
     ' {"app_id": "3", "title": "\\u00e9\\ud83d\\ude00\\n\\"", "tags": null, "hours": "null"} ',
     '{"app_id": "4", "tags": ["a", null]}',
     '{"app_id": "4", "tags": ["a", 1]}',
+    '{"app_id": "4", "tags": ["a", ull]}',
     '{"app_id": "4", "tags": [["a"]]}',
     '{"app_id": "4", "tags": "[\\"a\\"]"}',
     '{"app_id": "5", "tags": [" a", "", " a"], "title": "{}"}',

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from storesift.jobs import JOBS
-from tests.support.plans import planned
+from tests.support.plans import executed_plan, planned
+from tests.support.tables import HUB, assert_rows, capture, request, write_tables
 
 
 @pytest.fixture
@@ -56,3 +57,27 @@ def test_large_columns_are_read_only_when_needed(plan_of, name, unread):
 
 def test_a_top_list_shrinks_each_group_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of("top_helpful_reviews"))
+
+
+def test_an_address_with_a_third_of_all_rows_is_split_among_tasks(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+            "spark.sql.shuffle.partitions": "64",
+        }
+    )
+    for first in range(0, 24_000, 6_000):
+        addresses = {n: f"{HUB}/{n if n % 3 else 'hot'}" for n in range(first, first + 6_000)}
+        tables = write_tables(
+            tmp_path,
+            captures=[capture(n, "review", url) for n, url in addresses.items()],
+            crawl_requests=[request(n, "review", url) for n, url in addresses.items()],
+        )
+
+    attached = JOBS["attach_context"](spark, tables).select("capture_id", "request_id")
+
+    assert "skew=true" in executed_plan(attached)
+    assert_rows(attached, [(n, n if n % 3 else 0) for n in range(24_000)])
