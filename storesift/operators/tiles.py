@@ -85,8 +85,8 @@ def _best_matches(tile: pa.Table, count: int, min_shared: int, min_similarity: f
     best = ranked[places < count]
     return pa.table(
         {
-            "item": queries["item"].take(rows[best]),
-            "other": targets["item"].take(columns[best]),
+            "item": queries["item"].take(rows[best]).cast(pa.string()),
+            "other": targets["item"].take(columns[best]).cast(pa.string()),
             "shared": shared[best],
             "similarity": similarity[best],
         }
