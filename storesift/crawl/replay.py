@@ -27,7 +27,7 @@ from storesift.crawl.review_chains import chain_place, next_node
 from storesift.crawl.runs import opening, planned_among, settings_from_openings
 from storesift.functions import markup, urls
 from storesift.operators.chains import Chains
-from storesift.operators.rows import with_computed
+from storesift.operators.rows import task_count, with_computed
 from storesift.sources.scratch import broadcast_if_small, checkpoint, stage
 
 _PAGE = ("run_id", "capture_id", "url")
@@ -125,6 +125,7 @@ def _linked_captures(settings: DataFrame, replies: DataFrame, answers: DataFrame
         .where("hrefs IS NOT NULL")
         .join(planned, "capture_id", "semi")
         .join(settings.select("run_id", "snr"), "run_id")
+        .repartition(task_count(replies))
     )
     # The planner takes the links to be as few as their pages, and would broadcast them.
     requested = game_links(listings).select(*PAGE_KEY).distinct().hint("merge")

@@ -64,12 +64,14 @@ def _shelved() -> Column:
 
 def _walk(visits: DataFrame, count: int) -> DataFrame:
     """From one row per game and tag, with the shelf that it visits, the likeliest destinations."""
-    tag_chance = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("app_id"))
+    # These are the columns by which the ballots are gathered, so one shuffle serves both steps.
+    voter = ["app_id", "own_tags"]
+    tag_chance = F.col("rarity") / F.sum("rarity").over(Window.partitionBy(*voter))
     votes = F.transform(
         "shelved", lambda game: vote(game["app_id"], game["appeal"] * F.col("per_appeal"))
     )
     ballots = (
-        visits.repartition(task_count(visits), "app_id")
+        visits.repartition(task_count(visits), *voter)
         .withColumn("per_appeal", tag_chance / F.col("total_appeal"))
         .withColumn("votes", F.array_append(votes, veto("app_id")))
     )

@@ -43,8 +43,8 @@ def elect(ballots: DataFrame, voter: str, count: int, size: str) -> DataFrame:
     is_small = F.col(size) <= MAX_GATHERED_BALLOTS
     gathered = (
         ballots.where(is_small)
-        .repartition(task_count(ballots), voter)
-        .groupBy(voter)
+        .repartition(task_count(ballots), voter, size)
+        .groupBy(voter, size)
         .agg(F.flatten(F.collect_list("votes")).alias("votes"))
         .select(voter, F.inline(_winners("votes", count)))
     )
