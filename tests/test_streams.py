@@ -1,5 +1,8 @@
 """The streams give the batch result whatever the batches, the arrival order and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from storesift.streaming import sinks
@@ -11,8 +14,8 @@ from storesift.streaming.tallies import stream_review_tallies
 from tests.support import plain_urls
 from tests.support.crawl_by_hand import CrawlByHand
 from tests.support.feeds_by_hand import FeedsByHand
-from tests.support.odd_tables import odd_tables
-from tests.support.tables import assert_rows, at, records, review, write_tables
+from tests.support.odd_tables import game_page, odd_tables
+from tests.support.tables import STORE, assert_rows, at, capture, records, review, write_tables
 
 DELIVERIES = 5
 FILE_BY_FILE = Pace(max_files_per_batch=1)
@@ -88,3 +91,28 @@ def test_tallies_write_only_the_games_that_changed(spark, tmp_path):
     assert_rows(tallies, [("a", 1, 0, 1, at(5)), ("b", 1, 1, 0, at(0))])
     second_batch = spark.read.parquet(f"{tmp_path}/review_tallies/games/batch=000001")
     assert_rows(second_batch.select("app_id"), [("a",)])
+
+
+def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", captures=[capture(1, "game", STORE, game_page(1))])
+    write_tables(tmp_path / "later", captures=[capture(2, "game", STORE, game_page(2))])
+
+    def wait_for(batch_id):
+        deadline = time.monotonic() + 90
+        while not (tmp_path / f"games_stream/checkpoint/commits/{batch_id}").exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_games_feed, spark, tables, tmp_path, Pace(interval="1 second"))
+        try:
+            wait_for(0)
+            # A link makes the file appear whole, as a delivery must.
+            delivered = tmp_path / "tables/captures.parquet/part-001.parquet"
+            delivered.hardlink_to(tmp_path / "later/captures.parquet/part-000.parquet")
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert_rows(running.result().select("app_id"), [("1",), ("2",)])
