@@ -2,7 +2,7 @@
 
 A part is written under a hidden name and then renamed, so readers see all of it or none
 of it, wherever a job stops. This needs a file system that renames folders atomically, as
-Spark's own streaming checkpoints do. Nothing is ever deleted or rewritten.
+Spark's own streaming checkpoints do. No published part is ever deleted or rewritten.
 """
 
 import re
@@ -48,10 +48,25 @@ class Folder:
         """Yield a hidden path to write to, and give it the name `name` if all went well."""
         hidden = f"_pending/{uuid.uuid4().hex}"
         yield f"{self.path}/{hidden}"
-        source, target = self._to_hadoop(self._root, hidden), self._to_hadoop(self._root, name)
+        self.rename(hidden, name)
+
+    def rename(self, child: str, name: str) -> None:
+        """Give a child another name, which must be free."""
+        source, target = self._to_hadoop(self._root, child), self._to_hadoop(self._root, name)
         if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(f"cannot publish {self.path}/{name}: is another job writing?")
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new folder in this one, yield its path, and remove it again afterwards."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        child = self._to_hadoop(self._root, name)
+        self._files.mkdirs(child)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(child, True)
+
 
 class NumberedParts:
     """The published parts `<prefix>0`, `<prefix>1`, ... of a folder that has a single writer."""

@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from storesift.session import setting
+from storesift.sources.folders import Folder
 from storesift.sources.tables import write_table
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+_FREE_SHUFFLES_AT_END = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -30,7 +35,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def workspace(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder to `stage` tables in. It is removed, with those tables, when the block ends."""
+    return Folder(spark, _application_folder(spark)).temporary_child()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -44,19 +54,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Compute rows once into a Parquet table and read that back.
 
     Unlike a checkpoint, the table lets readers skip columns and tells the planner its real
     size. Loops need this: a checkpoint keeps the estimated size, which every self-join squares.
+    The shuffle files that led to the table are freed at once, since nothing can need them again.
+    `within` is a `workspace`, for a table that is needed only for a while.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "stage"))
+    spark = rows.sparkSession
+    path = f"{within}/{uuid.uuid4().hex}" if within else new_folder(spark, "stage")
+    with setting(spark, _FREE_SHUFFLES_AT_END, "true"):
+        return write_table(rows, path)
 
 
-def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def stage_and_measure(
+    rows: DataFrame, measure: Column, within: str | None = None
+) -> tuple[DataFrame, Any]:
     """Stage the rows and compute one aggregate over them in the same pass."""
     observation = Observation()
-    staged = stage(rows.observe(observation, measure.alias("measure")))
+    staged = stage(rows.observe(observation, measure.alias("measure")), within)
     return staged, observation.get["measure"]
 
 
@@ -66,3 +83,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
     stored = checkpoint(rows.observe(observation, size.alias("size")))
     return F.broadcast(stored) if (observation.get["size"] or 0) <= MAX_BROADCAST_BYTES else stored
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}"

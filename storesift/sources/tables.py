@@ -21,8 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     Jobs that work hard on each row pass `spread`. A table too small to give every core a
     split of its own is then dealt out to the cores; a larger one is never shuffled for this.
     """
-    path = _path(data_dir, name)
-    table = spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
+    return read_declared(spark, _path(data_dir, name), TABLES[name], spread)
+
+
+def read_declared(
+    spark: SparkSession, path: str, schema: StructType, spread: bool = False
+) -> DataFrame:
+    """Read any Parquet table with the given schema. `spread` is as in `read_table`."""
+    table = spark.read.schema(schema).parquet(path).select(*schema.names)
     return _spread(table, Folder(spark, path)) if spread else table
 
 
