@@ -3,12 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storesift.llm import licences, pieces, quality, vector_search
+from storesift.llm import language_model, licences, mixing, pieces, quality, vector_search
 from storesift.llm.corpus import read_corpus
+from storesift.llm.line_dedup import remove_similar_lines
+from storesift.llm.near_duplicates import similarity_classes
+from storesift.llm.substring_dedup import remove_repeated_substrings
 from storesift.sources.scratch import stage
 
 COMMON_NOTICES = ["mit license", "apache license", "general public license"]
 QUERY_ID_STEP = 100
+FOLDS, HELD_OUT_FOLD = 7, 2
+MIX_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2, "junk": 0.0}
+
+
+def substring_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 100 bytes is removed."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_substrings(docs).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier line."""
+    cleaned = remove_similar_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+    n_removed = F.size("removed_lines").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 
 
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +72,53 @@ def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ablations(_stored_ledger(spark, data_dir), quality.STANDARD)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that learned from six of seven folds.
+
+    `base_score` is that of plain token counts, for comparison on the `held_out` fold.
+    """
+    docs = read_corpus(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def mixing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, and its rate and copies in a mix with `MIX_TARGETS`."""
+    docs = read_corpus(spark, data_dir)
+    plan = mixing.plan_mix(docs, domain_labels(docs, data_dir), MIX_TARGETS)
+    return plan.select("doc_id", "n_tokens", "domain", "posteriors", "rate", "copies")
+
+
+def domain_labels(docs: DataFrame, data_dir: str) -> DataFrame:
+    """The `domain` of each document in `labels`: its language if it is good, else `junk`."""
+    labels = read_corpus(docs.sparkSession, data_dir, "labels")
+    domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, "junk")
+    labelled = labels.join(docs.select("doc_id", "lang"), "doc_id")
+    return labelled.select("doc_id", domain.alias("domain"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all embeddings for each one whose id is a multiple of 100."""
     vectors = stage(vector_search.quantised(read_corpus(spark, data_dir, "embeddings")))
     return vector_search.top_k(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that it is linked to."""
+    classes = similarity_classes(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return classes.select("doc_id", "class_id", "n_links", "class_size")
+
+
 def sampled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's sampled SentencePiece ids, and whether they decode to its text."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
