@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storesift.operators.groups import lookup
-from storesift.sources.scratch import stage_and_measure
+from storesift.sources.scratch import stage, stage_and_measure, workspace
 
 BATCHES_PER_BLOCK = 50
+EDGES_PER_TASK = 200_000
 _ANY_DEPTH = 2**60
 
 
-def follow_links(nodes: DataFrame, max_hops: int = _ANY_DEPTH) -> DataFrame:
+def follow_links(
+    nodes: DataFrame, max_hops: int = _ANY_DEPTH, within: str | None = None
+) -> DataFrame:
     """Give every node the `end` value of the node where its links stop, and the `hops` to it.
 
     `nodes` has the columns
@@ -31,31 +34,58 @@ def follow_links(nodes: DataFrame, max_hops: int = _ANY_DEPTH) -> DataFrame:
       place  a sort key that tends to keep linked nodes together. It affects only the speed.
 
     Other columns pass through. `end` and `hops` are null for a node whose links run into a
-    cycle or take more than `max_hops`.
+    cycle or take more than `max_hops`. The result reads tables that are staged `within`.
     """
     hops = F.col("next").isNotNull().cast("bigint")
-    return _settle(nodes.withColumn("hops", hops), max_hops).drop("next", "place")
+    return _settle(nodes.withColumn("hops", hops), max_hops, within).drop("next", "place")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (`a`, `b`), every `node` with the least id that it is joined to as `component`.
 
     Each pass hangs every node on its least neighbour and merges the trees that result, so
-    the number of passes is logarithmic. No step gathers the neighbours of a node.
+    the number of passes is logarithmic. No step gathers the neighbours of a node. Once the
+    edges between trees are measured to fit in a task, that task takes the remaining passes.
     """
-    labels = None
-    while True:
-        roots = _tree_roots(edges)
-        labels = roots if labels is None else _relabel(labels, "component", roots)
-        between_trees = _relabel(_relabel(edges, "a", roots), "b", roots).where("a != b")
-        edges, remaining = stage_and_measure(between_trees.distinct(), F.count("*"))
-        if not remaining:
-            return labels
-
-
-def _settle(nodes: DataFrame, max_hops: int) -> DataFrame:
+    with workspace(edges.sparkSession) as work:
+        passes = []
+        edges, remaining = stage_and_measure(edges, F.count("*"), work)
+        while remaining > EDGES_PER_TASK:
+            passes.append(roots := _tree_roots(edges, work))
+            between_trees = _relabel(_relabel(edges, "a", roots), "b", roots).where("a != b")
+            edges, remaining = stage_and_measure(between_trees.distinct(), F.count("*"), work)
+        schema = edges.select("a", "b").toDF("node", "component").schema.toNullable()
+        labels = edges.coalesce(1).mapInArrow(_components_within_task, schema)
+        for roots in reversed(passes):
+            labels = _relabel(roots, "component", labels)
+        return stage(labels)
+
+
+def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1, the least that the edges (a, b) connect it with."""
+    roots = np.arange(count)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
+
+
+def _components_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if block := list(batches):
+        edges = pa.concat_batches(block)
+        nodes = pa.concat_arrays([edges["a"], edges["b"]]).unique().sort()
+        ends = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
+        components = nodes.take(least_connected(*ends, len(nodes)))
+        yield pa.record_batch({"node": nodes, "component": components})
+
+
+def _settle(nodes: DataFrame, max_hops: int, within: str | None) -> DataFrame:
     counts = F.array(F.count("next"), F.count("*"))
-    nodes, (unsettled, total) = stage_and_measure(_jump_within_tasks(nodes, max_hops), counts)
+    jumped = _jump_within_tasks(nodes, max_hops)
+    nodes, (unsettled, total) = stage_and_measure(jumped, counts, within)
     if not unsettled:
         return nodes
     if unsettled == total:
@@ -64,7 +94,7 @@ def _settle(nodes: DataFrame, max_hops: int) -> DataFrame:
         return nodes.withColumns(nulls)
     awaited = nodes.where("next IS NOT NULL").select(F.col("next").alias("node")).distinct()
     gateways = nodes.select("node", "next", "end", "hops", "place").join(awaited, "node", "semi")
-    return _hop(nodes, _settle(_hop(gateways, gateways, max_hops), max_hops), max_hops)
+    return _hop(nodes, _settle(_hop(gateways, gateways, max_hops), max_hops, within), max_hops)
 
 
 def _hop(nodes: DataFrame, targets: DataFrame, max_hops: int) -> DataFrame:
@@ -111,7 +141,7 @@ def _jump_within_block(block: pa.Table, max_hops: int) -> pa.Table:
     return pa.table({name: moved.get(name, block[name]) for name in block.column_names})
 
 
-def _tree_roots(edges: DataFrame) -> DataFrame:
+def _tree_roots(edges: DataFrame, work: str) -> DataFrame:
     neighbours = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("least")
     )
@@ -121,7 +151,8 @@ def _tree_roots(edges: DataFrame) -> DataFrame:
         .agg(F.min("least").alias("least"))
         .withColumns({"next": F.when(least < node, least), "end": node, "place": node})
     )
-    return follow_links(forest.drop("least")).select("node", F.col("end").alias("component"))
+    roots = follow_links(forest.drop("least"), within=work)
+    return roots.select("node", F.col("end").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
