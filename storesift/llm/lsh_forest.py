@@ -74,7 +74,7 @@ class Forest:
         """
 
         def sketch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(self._sketch, arrays.text_chunks(batches, "text", CHUNK_BYTES))
+            return map(self.sketch_batch, arrays.text_chunks(batches, "text", CHUNK_BYTES))
 
         return texts.mapInArrow(
             sketch_chunks,
@@ -128,7 +128,8 @@ class Forest:
         promising = estimate >= self.threshold - _ESTIMATE_MARGIN
         return pairs.select("a", "b", "depth", promising.alias("promising"))
 
-    def _sketch(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+    def sketch_batch(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """`sketch` for one batch inside a task."""
         hashes, counts = shingles(docs["text"], self.shingle_words)
         rows = np.flatnonzero(counts)
         firsts, depth = offsets_of(counts)[rows], self.stem_labels + _TWIG_LABELS

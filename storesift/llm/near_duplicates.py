@@ -20,7 +20,7 @@ from storesift.llm.arrays import opens_run, owners, ranges, runs
 from storesift.llm.corpus import DOCUMENT_KEY, keyed_texts, packed, unpacked
 from storesift.llm.lsh_forest import CHUNK_BYTES, Forest, shingles
 from storesift.operators.groups import first_per_key, lookup
-from storesift.operators.links import connected_components
+from storesift.operators.links import connected_components, least_connected
 from storesift.operators.rows import task_count
 from storesift.sources.scratch import broadcast_if_small, stage, workspace
 
@@ -159,7 +159,7 @@ def _links_in_tiles(rows: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
         if not side[first]:
             x, y = x[x < y], y[x < y]
         n_links[own] = np.bincount(x, copies[own][y], count) + np.bincount(y, copies[own][x], count)
-        roots[own] = first + _least_connected(x, y, count)
+        roots[own] = first + least_connected(x, y, count)
     fingerprints = rows["fingerprint"]
     columns = [fingerprints, n_links, fingerprints.take(roots), rows["is_part"]]
     return pa.record_batch(columns, ["fingerprint", "n_links", "root", "is_part"]).filter(n_links > 0)
@@ -189,15 +189,3 @@ def _overlaps(
         holds[text[ranges(firsts[columns], holders[columns])], owners(holders[columns])] = True
         overlaps += (holds[left] * weights[part].astype(float)) @ holds[right].astype(float).T
     return np.bincount(text, minlength=len(counts)), overlaps
-
-
-def _least_connected(x: np.ndarray, y: np.ndarray, count: int) -> np.ndarray:
-    """For each of `count` nodes, the least node that the edges (x, y) connect it with."""
-    roots = np.arange(count)
-    while len(x):
-        np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        apart = roots[x] != roots[y]
-        x, y = roots[x[apart]], roots[y[apart]]
-    return roots
