@@ -12,7 +12,7 @@ from math import prod
 import numpy as np
 
 NOISE_SAMPLES = 8
-LEARNING_RATE = 0.05
+LEARNING_RATE = 0.1
 # A step takes this many groups of examples. The examples of a group share their noise.
 GROUPS_PER_STEP, GROUP_SIZE = 64, 64
 
