@@ -1,8 +1,9 @@
-"""Strict reading of JSON objects in the JVM.
+"""Strict reading of JSON objects in the JVM, whatever the settings of the session.
 
 On its own, `from_json` turns numbers into strings, reads on past a damaged member and ignores
-whatever follows the first value, so it would accept torn and glued lines. Here members are read
-as variants, which keep their JSON type, and the text must hold one object and nothing else.
+whatever follows the first value, so it would accept torn and glued lines. Here the text must hold
+one object and nothing else. Every string in it is then given a mark as its first character, so
+that a member which is read as text still tells its JSON type.
 """
 
 from collections.abc import Sequence
@@ -12,13 +13,18 @@ from pyspark.sql import functions as F
 
 from storesift.functions.basics import WHITE_SPACE, ColumnOrName, bind
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    # By default, a string of over 20 million characters makes the whole text invalid.
-    "maxStringLen": str(2**31 - 1),
-}
+# By default, a long string or number or a deep nesting makes the whole text invalid.
+NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+
+_OPTIONS = NO_LIMITS | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+# No other JSON value begins with this letter.
+_MARK = "s"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_STRING = f'"{_REST_OF_STRING}'
+# The start of an object, or of a list that holds an object or a list.
+_NESTED = rf'\s*+(?:\{{|\[(?:{_STRING}|[^"\[\]{{]++)*+[\[{{])'
+_UP_TO_NESTED_VALUE = rf'\G(?:{_STRING}|[^":]++|:(?!{_NESTED}))*+:'
 
 
 def is_one_object(text: ColumnOrName) -> Column:
@@ -35,34 +41,35 @@ def is_one_object(text: ColumnOrName) -> Column:
 
 
 def parse_object(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct of the members `names` as variants; null unless `text` is exactly one object."""
-
-    def member(item: Column, name: str) -> Column:
-        # A variant cannot hold an object with a repeated key. An empty one stands in for it.
-        is_present = F.array_contains(F.json_object_keys(text), name)
-        return F.coalesce(item[name], F.when(is_present, F.parse_json(F.lit("{}")))).alias(name)
+    """A struct of the top-level members `names`; null unless `text` is exactly one object.
 
-    parsed = F.from_json(text, ", ".join(f"`{name}` variant" for name in names), _OPTIONS)
-    members = bind(parsed, lambda item: F.struct(*(member(item, name) for name in names)))
-    return F.when(is_one_object(text), members)
+    Of a repeated key the last counts. Read the members with the functions below.
+    """
+    marked = F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{_MARK}$1')
+    # A nested value moves under a key that nobody asks for, where the parser skips any depth.
+    flat = F.regexp_replace(marked, _UP_TO_NESTED_VALUE, '$0{},"":')
+    parsed = F.from_json(flat, ", ".join(f"`{_MARK}{name}` string" for name in names), _OPTIONS)
+    unmarked = ", ".join(f"`{name}`: string" for name in names)
+    return F.when(is_one_object(text), parsed.cast(f"struct<{unmarked}>"))
 
 
 def is_absent(member: Column) -> Column:
     """Whether a member is missing or a JSON null."""
-    return member.isNull() | F.is_variant_null(member)
+    return member.isNull()
 
 
 def as_string(member: Column) -> Column:
     """The member if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+    return F.when(member.startswith(_MARK), F.substr(member, F.lit(2)))
 
 
 def as_integer(member: Column) -> Column:
     """The member if it is a JSON integer that fits 64 bits, else null."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
+    return F.when(member.rlike(r"^-?[0-9]+\z"), member.try_cast("bigint"))
 
 
 def as_strings(member: Column) -> Column:
     """The member if it is a list of JSON strings only, else null."""
-    strings = F.transform(member.try_cast("array<variant>"), as_string)
-    return bind(strings, lambda items: F.when(F.forall(items, F.isnotnull), items))
+    items = F.from_json(F.when(member.startswith("["), member), "array<string>", _OPTIONS)
+    strings = F.transform(items, as_string)
+    return bind(strings, lambda values: F.when(F.forall(values, F.isnotnull), values))

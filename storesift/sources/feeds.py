@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storesift.functions.json_objects import NO_LIMITS
 from storesift.sources.folders import batches
 from storesift.sources.tables import no_rows
 
@@ -54,7 +55,8 @@ def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All items of a feed. A damaged line fails the read rather than turning into nulls."""
     if not has_feed(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).json(path, mode="FAILFAST").select(*schema.names)
+    reader = spark.read.schema(schema).options(mode="FAILFAST", **NO_LIMITS)
+    return reader.json(path).select(*schema.names)
 
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:

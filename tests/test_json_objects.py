@@ -11,14 +11,26 @@ from tests.support.crawl_by_hand import json_object
 from tests.support.tables import assert_rows
 
 VALUES = ["", 'é"\\\n', "7", 7, -(2**63), 2**63, 1.0, True, None, [], ["a"], ["a", None], {"k": 1}]
+VALUES += ['":{', "s", ["]", ':[["'], [["a"]], [7], 1e300]
 DAMAGE = [*"{}[],:\"'\\ \n\t0-.", "", "", "", "{}", "null", "/**/"]
 
 
+def random_object(dice, depth=0):
+    """Keys repeat at every depth, and nested objects use the same keys as the outer one."""
+
+    def value():
+        if depth < 3 and dice.random() < 0.25:
+            return dice.choice(["%s", " %s", "[%s]"]) % random_object(dice, depth + 1)
+        return json.dumps(dice.choice(VALUES), ensure_ascii=dice.random() < 0.5)
+
+    keys = dice.choices(["k", "k", "K", "x", r"\u006b", "sk"], k=dice.randrange(1, 4))
+    return "{" + ", ".join(f'"{key}": {value()}' for key in keys) + "}"
+
+
 def damaged_objects(count):
     dice = random.Random(1)
     for _ in range(count):
-        members = {name: dice.choice(VALUES) for name in dice.sample("kKx", 2)}
-        text = json.dumps(members, ensure_ascii=dice.random() < 0.5)
+        text = random_object(dice)
         cut = dice.randrange(len(text) + 1)
         yield text[:cut] + dice.choice(DAMAGE) + text[cut + dice.randrange(2) :]
 
@@ -48,3 +60,14 @@ def test_a_very_long_string_is_read_whole(spark):
     row = spark.range(1).select(F.repeat(F.col("id").cast("string"), 21_000_000).alias("long"))
     parsed = json_objects.parse_object(F.format_string('{"k": "%s"}', "long"), ["k"])
     assert_rows(row.select(F.length(json_objects.as_string(parsed["k"]))), [(21_000_000,)])
+
+
+def test_deep_and_long_values_spoil_no_other_member(spark):
+    values = ["[" * 20_000 + "]" * 20_000, '{"k":' * 1200 + "9" + "}" * 1200, "9" * 1200]
+    texts = [(f'{{"{key}": {value}, "k": 7, "{key}": {value}}}',) for value in values for key in "jx"]
+    rows = spark.createDataFrame(texts, ["text"])
+    parsed = rows.withColumn("parsed", json_objects.parse_object("text", ["j", "k"]))
+
+    found = parsed.select(*(json_objects.as_integer(F.col("parsed")[name]) for name in "jk"))
+
+    assert_rows(found, [(None, 7)] * 6)
