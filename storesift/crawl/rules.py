@@ -1,23 +1,19 @@
 """Extraction rules that users keep in a table, so that a new field needs no code."""
 
+import json
 import logging
 from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from storesift.crawl.captures import body_of, good_pages
 from storesift.functions import markup
-from storesift.functions.basics import bind
 
 logger = logging.getLogger(__name__)
 
-# Rules are configuration and become part of the job's plan.
-MAX_RULES = 1000
-
-_FINDINGS_TYPE = "array<struct<rule_id: bigint, field_name: string, found: array<string>>>"
+_LABELS_TYPE = "array<struct<rule_id: bigint, field_name: string>>"
 _READINGS = {"text": markup.text, "texts": markup.texts, "html": markup.html}
 
 
@@ -32,29 +28,42 @@ class Rule:
 
 
 def load_rules(table: DataFrame) -> tuple[list[Rule], DataFrame]:
-    """The valid rules of a `field_rules` table, and its other rows with their `problem`."""
-    rows = table.orderBy("rule_id").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a job takes at most {MAX_RULES} rules; split the rules table")
-    rules, problems = [], [F.lit(None).cast("string")]
-    for row in rows:
+    """The valid rules of a `field_rules` table, and its other rows with their `problem`.
+
+    Rules are configuration, written by people: all of them become part of the job.
+    """
+    rules, problems = [], []
+    for row in table.orderBy("rule_id").toLocalIterator():
         try:
             rules.append(Rule(row["rule_id"], row["kind"], row["field_name"], _field(row)))
         except ValueError as problem:
             logger.warning("rule %s is skipped: %s", row["rule_id"], problem)
-            problems.append(F.when(F.col("rule_id") == row["rule_id"], str(problem)))
-    return rules, table.withColumn("problem", F.coalesce(*problems)).where("problem IS NOT NULL")
+            problems.append((row["rule_id"], str(problem)))
+    invalid = table.sparkSession.createDataFrame(problems, "rule_id bigint, problem string")
+    return rules, table.join(invalid, "rule_id")
 
 
 def apply_rules(captures: DataFrame, rules: list[Rule]) -> DataFrame:
-    """One row per good capture and rule of its kind, with what was `found`, in a single scan."""
-    by_kind = defaultdict(dict)
-    for number, rule in enumerate(rules):
-        by_kind[rule.kind][f"rule_{number}"] = rule
-    per_kind = [_findings(kind, kind_rules) for kind, kind_rules in by_kind.items()]
-    findings = F.coalesce(*per_kind, F.lit(None).cast(_FINDINGS_TYPE))
-    pages = good_pages(captures, *by_kind).select("capture_id", findings.alias("findings"))
-    return pages.dropDuplicates(["capture_id"]).select("capture_id", F.inline("findings"))
+    """One row per good capture and rule of its kind, with what was `found`, in a single scan.
+
+    The plan has the same size for any number of rules.
+    """
+    by_kind = defaultdict(list)
+    for rule in rules:
+        by_kind[rule.kind].append(rule)
+    found = F.lit(None).cast("array<array<string>>")
+    labels = F.lit(None).cast(_LABELS_TYPE)
+    for kind, own in by_kind.items():
+        fields = markup.findings([rule.field for rule in own])
+        found = F.coalesce(markup.read(body_of(kind), fields), found)
+        labels = F.when(F.col("kind") == kind, _labels(own)).otherwise(labels)
+    return (
+        good_pages(captures, *by_kind)
+        .select("capture_id", "kind", found.alias("found"))
+        .dropDuplicates(["capture_id"])
+        .select("capture_id", F.inline(F.arrays_zip(labels, "found")).alias("rule", "found"))
+        .select("capture_id", "rule.*", "found")
+    )
 
 
 def _field(row: Row) -> markup.Field:
@@ -71,20 +80,6 @@ def _field(row: Row) -> markup.Field:
     return markup.attribute(css, row["attr_name"])
 
 
-def _findings(kind: str, rules: dict[str, Rule]) -> Column:
-    """The findings of these rules on a page of their kind; null on any other page."""
-    fields = markup.record(**{name: rule.field for name, rule in rules.items()})
-
-    def finding(rule: Rule, value: Column) -> Column:
-        is_list = isinstance(rule.field.data_type, ArrayType)
-        return F.struct(
-            F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
-            F.lit(rule.field_name).alias("field_name"),
-            (value if is_list else F.array_compact(F.array(value))).alias("found"),
-        )
-
-    def findings(values: Column) -> Column:
-        each_rule = [finding(rule, values[name]) for name, rule in rules.items()]
-        return F.when(values.isNotNull(), F.array(*each_rule))
-
-    return bind(markup.read(body_of(kind), fields), findings)
+def _labels(rules: list[Rule]) -> Column:
+    labels = [{"rule_id": rule.rule_id, "field_name": rule.field_name} for rule in rules]
+    return F.from_json(F.lit(json.dumps(labels)), _LABELS_TYPE)

@@ -128,6 +128,26 @@ def record(**fields: Field) -> Field:
     return Field(T.StructType(members), values)
 
 
+def findings(fields: Sequence[Field]) -> Field:
+    """An array with what each of one or more text fields finds, as an array of strings.
+
+    Unlike a `record`, its type does not grow with the number of fields.
+    """
+
+    def as_lists(values: pa.Array) -> pa.Array:
+        if pa.types.is_list(values.type):
+            return values
+        return lists(np.flatnonzero(values.is_valid()), len(values), values.drop_null())
+
+    def values(index: TagIndex, scopes: np.ndarray) -> pa.Array:
+        by_field = pa.concat_arrays([as_lists(field.read(index, scopes)) for field in fields])
+        by_scope = np.arange(len(by_field)).reshape(len(fields), len(scopes)).T.ravel()
+        owners = np.repeat(np.arange(len(scopes)), len(fields))
+        return lists(owners, len(scopes), by_field.take(by_scope))
+
+    return Field(T.ArrayType(T.ArrayType(T.StringType())), values)
+
+
 def read(source: ColumnOrName, field: Field) -> Column:
     """Read `field` from every page of an HTML column, in Arrow batches. Null gives null."""
 

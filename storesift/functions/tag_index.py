@@ -8,6 +8,7 @@ Python itself sees only what is irregular: comments, scripts, unclosed tags and
 
 import html.entities
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -25,7 +26,6 @@ VOID_ELEMENTS = "area base br col embed hr img input link meta param source trac
 _VALUE = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*\s)"""
 _OPENING = rf"^<[a-zA-Z](?:[^=>]|{_VALUE})*?"
 _WHOLE_TAG = rf"""^</[a-zA-Z][^>]*>$|{_OPENING}(?:=\s*(?:[^\s>"'][^\s>]*)?)?>$"""
-_EMPTY_TAG = rf"{_OPENING}/>$"
 _RAW_TEXT_TAG = r"(?i)^<(?:script|style)[\s/>]"
 
 # Any tag, comment or declaration, and any raw text after it. Every branch also matches at the
@@ -40,7 +40,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
 _ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([0-9a-zA-Z]+[;=]?))")
-_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_REFERENCE = re.compile(r"&#(?:0*([0-9]{1,8})[0-9]*|[xX]([0-9a-fA-F]+));?|&[0-9a-zA-Z]+;?")
 
 
 class TagIndex:
@@ -64,7 +64,7 @@ class TagIndex:
         is_end = _matches(whole, "^</")
         self._is_start = np.asarray(whole.is_valid()) & ~is_end
         self._is_raw = _matches(whole, _RAW_TEXT_TAG)
-        is_empty = self._is_named(*VOID_ELEMENTS) | (_matches(whole, _EMPTY_TAG) & ~self._is_raw)
+        is_empty = self._is_named(*VOID_ELEMENTS)
 
         # These have one entry for each tag of the pages.
         name_ids = self._names.dictionary_encode().indices.fill_null(-1).to_numpy() + 1
@@ -273,8 +273,16 @@ def _decoded(texts: pa.StringArray, decode: Callable[[str], str]) -> pa.StringAr
 
 
 def _decode_text(text: str) -> str:
-    """Decode HTML5 entities, including numbers too long for Python to convert."""
-    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+    """Decode HTML5 entities. Python alone fails on long numbers and drops control characters."""
+
+    def decode(reference: re.Match) -> str:
+        source, decimal, hexadecimal = reference.group(0, 1, 2)
+        if not decimal and not hexadecimal:
+            return html.unescape(source)
+        number = min(int(decimal) if decimal else int(hexadecimal, 16), sys.maxunicode + 1)
+        return html.unescape(f"&#{number};") or chr(number)
+
+    return _REFERENCE.sub(decode, text)
 
 
 def _decode_attribute(value: str) -> str:

@@ -101,16 +101,16 @@ class _TreeBuilder(HTMLParser):
         self.current.source = self.page[self.current.start : end]
         self.current = self.current.parent
 
-    def handle_starttag(self, tag, attrs, closed=False):
+    def handle_starttag(self, tag, attrs):
         attributes = {name: value or "" for name, value in reversed(attrs)}
         element = Element(tag, attributes, self.current, self.index())
         self.current.children.append(element)
         self.current = element
-        if closed or tag in VOID:
+        if tag in VOID:
             self.end_element(self.index() + len(self.get_starttag_text()))
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs, closed=True)
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         closed = self.current

@@ -62,6 +62,8 @@ def read(page, field):
         ("<a HREF=1 href=2>", attribute("A", "Href"), "1"),
         ("<a k='?a&copy=1&region&amp;b&#38;&lt'>", attribute("a", "k"), "?a&copy=1&region&b&<"),
         ("<a href=/x/>text</a>", text("a"), "text"),
+        ('<a href="x"/>text</a>', text("a"), "text"),
+        ("<p>&#1;&#xFFFE;&#0;&#128;&amp;lt;&notit;</p>", text("p"), "\x01\ufffe\ufffd€&lt;¬it;"),
         ("<a data-k=1 t=' k=2' u=k=3 v='x'k = 4>", attribute("a", "k"), "4"),
         ("<a k='a.b'><a k='a b'><a k='a+b'>", count("[k*='a.b']"), 1),
         ("<a k='x'><a k>", count("[k*='']"), 0),
