@@ -9,11 +9,12 @@ far smaller graph of segments, in passes that each double the distance covered.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storesift.operators.links import follow_links
-from storesift.sources.scratch import stage, stage_and_measure
+from storesift.operators.groups import lookup
+from storesift.operators.links import connected_components, follow_links
+from storesift.sources.scratch import stage, stage_and_measure, workspace
 
 NODES_PER_STRETCH = 1024
 
@@ -66,17 +67,39 @@ class Chains:
         )
         ways, covered = routes.unionByName(jumps, allowMissingColumns=True), 0
         is_route = F.col("start").isNotNull()
-        while True:
-            shortest = (
-                _extend(ways, jumps=ways.where(~is_route))
-                .unionByName(ways.where(is_route))
-                .groupBy("start", "origin", "head")
-                .agg(F.min("steps").alias("steps"), F.min("before").alias("before"))
+        reach = F.max(F.when(is_route, F.col("steps")))
+        with workspace(self.segments.sparkSession) as work:
+            while True:
+                shortest = (
+                    _extend(ways, jumps=ways.where(~is_route))
+                    .unionByName(ways.where(is_route))
+                    .groupBy("start", "origin", "head")
+                    .agg(F.min("steps").alias("steps"), F.min("before").alias("before"))
+                )
+                ways, furthest = stage_and_measure(shortest, reach, work)
+                covered = 2 * covered + 1
+                if (furthest or 0) < covered:
+                    return stage(ways.where(is_route).select("start", "head", "before"))
+
+    def ends(self, amount: Column, about: Column) -> DataFrame:
+        """One row per chain: its `start`, its `length`, and the sum of its nodes' `amount`.
+
+        `last` is `about` its last node. `ending` is `finished` if that node has no successor,
+        `broken` if the successor is missing, and `cycle` if it is on the chain already. Every
+        pass keeps one row per segment, however many chains share it.
+        """
+        with workspace(self.segments.sparkSession) as work:
+            totals = self.members.groupBy("head").agg(
+                F.sum(amount).alias("amount"), F.max_by(about, "offset").alias("last")
             )
-            ways, furthest = stage_and_measure(shortest, F.max(F.when(is_route, F.col("steps"))))
-            covered = 2 * covered + 1
-            if (furthest or 0) < covered:
-                return ways.where(is_route).select("start", "head", "before")
+            finished = F.when(F.col("next").isNull(), "finished")
+            ways = stage(self.segments.join(totals, "head").withColumn("ending", finished), work)
+            ended, endless = _follow_to_endings(ways, work)
+            if endless:
+                looping = ways.join(ended.where("ending IS NULL"), "head", "semi")
+                closed, _ = _follow_to_endings(_close_cycles(stage(looping, work), work), work)
+                ended = ended.where("ending IS NOT NULL").unionByName(closed)
+            return stage(ended.where("start IS NOT NULL").drop("head", "next"))
 
     def positions(self) -> DataFrame:
         """One row per chain and node on it, with `start` and the node's `position` from 1.
@@ -100,12 +123,13 @@ class Chains:
         The work does not grow with the number of chains that share a node.
         """
         segments, lowered = self.segments, True
-        # Once a stride lowers no label, none of its multiples can.
-        while lowered:
-            segments, lowered = stage_and_measure(
-                _pass_labels_on(segments), F.count_if(~F.equal_null("start", "earlier"))
-            )
-        labels = segments.where("start IS NOT NULL").select("head", "start")
+        with workspace(segments.sparkSession) as work:
+            # Once a stride lowers no label, none of its multiples can.
+            while lowered:
+                segments, lowered = stage_and_measure(
+                    _pass_labels_on(segments), F.count_if(~F.equal_null("start", "earlier")), work
+                )
+            labels = stage(segments.where("start IS NOT NULL").select("head", "start"))
         return self.members.drop("start").join(labels, "head").drop("head", "offset")
 
 
@@ -155,3 +179,43 @@ def _pass_labels_on(segments: DataFrame) -> DataFrame:
         .groupBy("head")
         .agg(*(F.min(name).alias(name) for name in ("start", "earlier", "next")))
     )
+
+
+def _follow_to_endings(ways: DataFrame, work: str) -> tuple[DataFrame, int]:
+    """Extend the ways until all have an `ending` that can; also count those that cannot."""
+    ahead, goes_on = F.col("ahead"), F.col("ahead").isNotNull()
+    extended = {
+        "next": ahead["next"],
+        "length": F.col("length") + F.zeroifnull(ahead["length"]),
+        "amount": F.col("amount") + F.zeroifnull(ahead["amount"]),
+        "last": F.when(goes_on, ahead["last"]).otherwise(F.col("last")),
+        "ending": F.when(goes_on, ahead["ending"]).otherwise("broken"),
+    }
+    is_open, open_before = F.col("ending").isNull(), None
+    while True:
+        onward = ways.select(F.col("head").alias("next"), F.struct(*extended).alias("ahead"))
+        moved = ways.where(is_open).join(onward, "next", "left").withColumns(extended)
+        doubled = ways.where(~is_open).unionByName(moved.drop("ahead"))
+        ways, still_open = stage_and_measure(doubled, F.count_if(is_open), work)
+        if still_open in (0, open_before):
+            return ways, still_open
+        open_before = still_open
+
+
+def _close_cycles(ways: DataFrame, work: str) -> DataFrame:
+    """Of segments that all lead into cycles, let those on a cycle end after one turn of it."""
+    # Only a segment on a cycle is still pointed to, however far the pointers reach.
+    pointers, before, count = ways.select("head", "next"), None, 0
+    while count != before:
+        targets = pointers.join(pointers.select(F.col("next").alias("head")), "head", "semi")
+        doubled = targets.join(pointers.toDF("next", "beyond"), "next").select("head", "beyond")
+        before = count
+        pointers, count = stage_and_measure(doubled.toDF("head", "next"), F.count("*"), work)
+
+    links = ways.join(pointers, "head", "semi").select("head", "next").toDF("a", "b")
+    on_cycles = ways.join(connected_components(links).toDF("head", "cycle"), "head")
+    turns = on_cycles.groupBy("cycle").agg(*(F.sum(n).alias(n) for n in ("length", "amount")))
+    entries = on_cycles.select(F.col("next").alias("head"), "last", "cycle")
+    closed = lookup(entries, turns, ["cycle"]).join(ways.select("head", "start", "next"), "head")
+    closed = closed.withColumn("ending", F.lit("cycle")).drop("cycle")
+    return stage(ways.join(pointers, "head", "anti").unionByName(closed), work)

@@ -8,7 +8,6 @@ from storesift.crawl.captures import good_pages
 from storesift.crawl.readings import next_url
 from storesift.crawl.review_chains import captured_chains
 from storesift.functions import markup
-from storesift.operators.groups import lookup
 from storesift.sources.tables import read_table
 
 
@@ -42,33 +41,13 @@ def review_chain_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     A chain is broken if its last page names a next one that was not captured as a review page.
     """
     chains = captured_chains(read_table(spark, data_dir, "captures", spread=True))
-    segments = chains.members.groupBy("head").agg(
-        F.count("*").alias("pages"),
-        F.sum("cards").alias("cards"),
-        F.max_by(F.struct("run_id", "capture_id", "next_url"), "offset").alias("last"),
-    )
-    exists = F.col("pages").isNotNull()
-    ends = (
-        lookup(chains.routes(), segments, ["head"])
-        .groupBy("start")
-        .agg(
-            F.sum("pages").alias("pages"),
-            F.sum("cards").alias("cards"),
-            F.max_by("last", F.when(exists, F.col("before"))).alias("last"),
-            F.bool_or(~exists).alias("broken"),
-        )
-    )
-    ending = (
-        F.when(F.col("last.next_url").isNull(), "finished")
-        .when(F.col("broken"), "broken")
-        .otherwise("cycle")
-    )
+    ends = chains.ends(F.col("cards"), F.struct("run_id", "capture_id", "next_url"))
     return ends.select(
         "last.run_id",
         F.col("start").alias("start_capture_id"),
         F.col("last.capture_id").alias("last_capture_id"),
-        "pages",
-        "cards",
-        ending.alias("ending"),
-        F.when(F.col("broken"), F.col("last.next_url")).alias("resume_url"),
+        F.col("length").alias("pages"),
+        F.col("amount").alias("cards"),
+        "ending",
+        F.when(F.col("ending") == "broken", F.col("last.next_url")).alias("resume_url"),
     )
