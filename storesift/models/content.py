@@ -1,79 +1,78 @@
-"""Models that relate games by their tags, and so need no reviews of the games they suggest.
+"""Relating games by what they have in common, which needs no reviews of the games suggested.
 
-Both give the chance of a short walk from a game. It picks one of the game's tags, a rare one
-rather than a common one, and then one of the games on a shelf of that tag. Games have `app_id`
-and `tags`; a model has `app_id`, `other_app_id` and `weight`.
+The weights are the chances of a short walk from a game. It picks one of the game's traits, a rare
+one rather than a common one, and then one of all the games that have that trait.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from typing import NamedTuple, Self
 
-from storesift.operators.ballots import elect, veto, vote
-from storesift.operators.groups import lookup, top_per_key
-from storesift.operators.rows import task_count
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-GAMES_PER_SHELF = 20
+from storesift.operators.groups import lookup
 
 
-def favourites_by_tag(games: DataFrame, likes: DataFrame, count: int) -> DataFrame:
-    """Relate each game to `count` favourites of its tags. `likes` counts each `app_id`'s likes.
+class Model(NamedTuple):
+    """How strongly each game points to others, kept as two factors so that it stays sparse.
 
-    A tag has one shelf, with its most liked games, and the walk follows their share of its likes.
+    `links` has `app_id`, `list` and `factor`; `lists` has `list`, `other_app_id` and `weight`. A
+    game points to another with the sum of factor times weight over the lists between them.
     """
-    appeal = F.coalesce("likes", F.lit(0)) + 1
-    offered = _by_tag(games.join(likes, "app_id", "left").withColumn("appeal", appeal))
-    tags = offered.groupBy("tag").agg(_rarity(), F.sum("appeal").alias("total_appeal"))
-    leading = top_per_key(offered, ["tag"], [F.desc("appeal"), "app_id"], GAMES_PER_SHELF)
-    shelves = tags.join(leading.groupBy("tag").agg(_shelved()), "tag")
-    return _walk(lookup(_by_tag(games), shelves, ["tag"], "inner"), count)
 
+    links: DataFrame
+    lists: DataFrame
 
-def releases_by_tag(games: DataFrame, releases: DataFrame, count: int) -> DataFrame:
-    """Relate each game to `count` of the `releases` that share tags with it.
-
-    Nothing says yet which releases are good, so all get exposure: those of a tag are dealt
-    onto as many shelves as they fill, and the games with that tag are dealt to the shelves too.
-    """
-    offered = _by_tag(releases).withColumn("appeal", F.lit(1))
-    # With powers of two, games that meet under a common tag also meet under the rarer ones.
-    doublings = F.greatest(F.ceil(F.log2(F.count("*") / GAMES_PER_SHELF)), F.lit(0))
-    shelf_count = F.pow(2, doublings).cast("bigint").alias("shelves")
-    tags = offered.groupBy("tag").agg(_rarity(), shelf_count)
+    def times(self, factor: float) -> Self:
+        """The model with all its strengths scaled."""
+        return self._replace(links=self.links.withColumn("factor", F.col("factor") * factor))
 
-    def dealt(rows: DataFrame) -> DataFrame:
-        shelf = F.pmod(F.xxhash64("app_id"), F.col("shelves"))
-        return lookup(rows, tags, ["tag"], "inner").withColumn("shelf", shelf)
+    def plus(self, other: Self) -> Self:
+        """The sum of two models whose lists differ."""
+        return self._make(own.unionByName(more) for own, more in zip(self, other, strict=True))
 
-    key = ["tag", "shelf"]
-    shelves = dealt(offered).groupBy(*key).agg(_shelved(), F.count("*").alias("total_appeal"))
-    return _walk(lookup(dealt(_by_tag(games)), shelves, key, "inner"), count)
 
+def by_tags(games: DataFrame, offered: DataFrame) -> Model:
+    """Relate `games` to all `offered` games that share tags with them, in step with their `appeal`.
 
-def _by_tag(games: DataFrame) -> DataFrame:
-    counted = games.withColumn("own_tags", F.size("tags"))
-    return counted.withColumn("tag", F.explode("tags")).drop("tags")
+    Besides single tags, the traits are a game's whole set of tags and that set without any one of
+    them. Those stay rare in a catalogue of any size, and lead to its closest matches.
+    """
+    return by_traits(_tag_traits(games), _tag_traits(offered))
 
 
-def _rarity() -> Column:
-    return F.pow(F.count("*"), -0.5).alias("rarity")
+def by_traits(games: DataFrame, offered: DataFrame) -> Model:
+    """The walk between rows of `app_id` and `list`, a trait. `offered` also has an `appeal`."""
+    traits = offered.groupBy("list").agg(
+        F.pow(F.count("*"), -0.5).alias("rarity"),
+        F.sum("appeal").alias("total_appeal"),
+        F.when(F.count("*") == 1, F.min("app_id")).alias("only_game"),
+    )
+    choices = lookup(games.select("app_id", "list"), traits, ["list"], "inner")
+    choices = choices.where(~F.equal_null("app_id", "only_game"))
+    totals = choices.groupBy("app_id").agg(F.sum("rarity").alias("total_rarity"))
+    factor = (F.col("rarity") / F.col("total_rarity")).alias("factor")
+    weight = (F.col("appeal") / F.col("total_appeal")).alias("weight")
+    return Model(
+        lookup(choices, totals, ["app_id"], "inner").select("app_id", "list", factor),
+        lookup(offered, traits, ["list"], "inner").select(
+            "list", F.col("app_id").alias("other_app_id"), weight
+        ),
+    )
 
 
-def _shelved() -> Column:
-    return F.collect_list(F.struct("app_id", "appeal")).alias("shelved")
+def list_id(kind: str, *key: Column | str) -> Column:
+    """The id of a list, which tells it from the lists of other kinds."""
+    return F.xxhash64(F.lit(kind), *key).alias("list")
 
 
-def _walk(visits: DataFrame, count: int) -> DataFrame:
-    """From one row per game and tag, with the shelf that it visits, the likeliest destinations."""
-    # These are the columns by which the ballots are gathered, so one shuffle serves both steps.
-    voter = ["app_id", "own_tags"]
-    tag_chance = F.col("rarity") / F.sum("rarity").over(Window.partitionBy(*voter))
-    votes = F.transform(
-        "shelved", lambda game: vote(game["app_id"], game["appeal"] * F.col("per_appeal"))
-    )
-    ballots = (
-        visits.repartition(task_count(visits), *voter)
-        .withColumn("per_appeal", tag_chance / F.col("total_appeal"))
-        .withColumn("votes", F.array_append(votes, veto("app_id")))
+def _tag_traits(games: DataFrame) -> DataFrame:
+    hashes = F.transform("tags", lambda tag: list_id("tag", tag))
+    whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    all_but_one = F.transform("hashes", lambda tag: tag.bitwiseXOR(F.col("whole")))
+    traits = F.array_distinct(F.concat("hashes", F.array("whole"), all_but_one))
+    return (
+        games.withColumn("hashes", hashes)
+        .withColumn("whole", whole)
+        .withColumn("list", F.explode(F.array_remove(traits, 0)))
+        .drop("tags", "hashes", "whole")
     )
-    best = elect(ballots, "app_id", count, size="own_tags")
-    return best.drop("place").toDF("app_id", "other_app_id", "weight")

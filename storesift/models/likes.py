@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storesift.catalogue.reviews import REVIEW_KEY, current_reviews, posted_on, verdict
@@ -31,8 +31,8 @@ class HoldOut:
     """The reviews of everyone who likes a game, with each person's latest like set aside.
 
     Only people with at least three likes give one up. `reviews` has the review key, `liked`,
-    `held_out` and the person's numbers of other likes and reviews, `own_likes` and
-    `own_reviews`. The games of `catalogue` may be recommended even if nobody likes them yet.
+    `held_out` and the person's number of other reviews, `own_reviews`. The games of
+    `catalogue` may be recommended even if nobody likes them yet.
     """
 
     reviews: DataFrame
@@ -52,7 +52,6 @@ class HoldOut:
             *REVIEW_KEY,
             "liked",
             (gives_one & (F.col("app_id") == F.col("last.app_id"))).alias("held_out"),
-            (F.col("likes") - gives_one.cast("int")).alias("own_likes"),
             (F.col("reviews") - gives_one.cast("int")).alias("own_reviews"),
         )
         return cls(stage(split), catalogue)
@@ -76,12 +75,25 @@ class HoldOut:
         games = mentions.groupBy("app_id").agg(F.count("miniprofile").alias("likes"))
         return with_index(games, [F.desc("likes"), "app_id"], "rank")
 
-    def popularity_ballots(self, count: int, weight_per_like: Column) -> DataFrame:
+    def most_popular(self, count: int) -> DataFrame:
+        """For each person, the `count` most liked games that they do not know, with `likes`.
+
+        Games that the person has reviewed are left out, except for the hidden one.
+        """
+        vetoes = self.reviews.where("NOT held_out").select(
+            "miniprofile", "own_reviews", F.array(veto("app_id")).alias("votes")
+        )
+        ballots = vetoes.union(self._popularity_ballots(count))
+        best = elect(ballots, "miniprofile", count, size="own_reviews")
+        liked = best.withColumn("likes", F.round("score").cast("bigint")).where("likes > 0")
+        return liked.withColumnRenamed("item", "app_id")
+
+    def _popularity_ballots(self, count: int) -> DataFrame:
         """For each person, enough of the `ranking` to hold `count` games that they do not know."""
         page = F.floor(F.col("rank") / GAMES_PER_PAGE).alias("page")
         games = F.collect_list(F.struct("app_id", "likes")).alias("games")
         pages = self.ranking.groupBy(page).agg(games)
-        people = self.reviews.select("miniprofile", "own_likes", "own_reviews").distinct()
+        people = self.reviews.select("miniprofile", "own_reviews").distinct()
         depth = F.ceil((F.col("own_reviews") + count) / GAMES_PER_PAGE)
         wanted = explode_range(people.withColumn("pages", depth), "pages", "page")
 
@@ -89,29 +101,9 @@ class HoldOut:
         is_front = F.col("page") < FRONT_PAGES
         front = wanted.where(is_front).join(F.broadcast(pages.where(is_front)), "page")
         rest = lookup(wanted.where(~is_front), pages, ["page"], "inner")
-        votes = F.transform(
-            "games", lambda game: vote(game["app_id"], game["likes"] * weight_per_like)
-        )
+        votes = F.transform("games", lambda game: vote(game["app_id"], game["likes"]))
         return front.unionByName(rest).select("miniprofile", "own_reviews", votes.alias("votes"))
 
-    def best_unknown(self, ballots: DataFrame, count: int) -> DataFrame:
-        """Each person's `count` best games by `ballots`, with their `place` and `score`.
-
-        Games that the person has reviewed are left out, except for the hidden one.
-        """
-        vetoes = self.reviews.where("NOT held_out").select(
-            "miniprofile", "own_reviews", F.array(veto("app_id")).alias("votes")
-        )
-        best = elect(
-            vetoes.union(ballots.select(*vetoes.columns)), "miniprofile", count, size="own_reviews"
-        )
-        return best.withColumnRenamed("item", "app_id")
-
-    def most_popular(self, count: int) -> DataFrame:
-        """For each person, the `count` most liked games that they do not know, with `likes`."""
-        best = self.best_unknown(self.popularity_ballots(count, weight_per_like=F.lit(1)), count)
-        return best.withColumn("likes", F.round("score").cast("bigint")).where("likes > 0")
-
 
 def hit_rate(model: str, recommendations: DataFrame, hidden_likes: DataFrame) -> DataFrame:
     """One row that tells how many of the hidden likes are in their person's list."""

@@ -1,21 +1,19 @@
 """Item-to-item recommenders (Deshpande and Karypis, 2004).
 
-A model is a table that gives each game a short list of related games: `app_id`,
-`other_app_id` and `weight`. Every like votes for the games on its list, so scoring is a join
-whose size is linear in the likes. No person is ever compared with every game.
+A person's score for a game is the sum of the strengths with which their likes point to it. The
+models keep every relation, and `best_items` finds each person's exact best games without
+comparing them with every game.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storesift.models.content import favourites_by_tag, releases_by_tag
+from storesift.models.content import Model, by_tags, list_id
 from storesift.models.likes import HoldOut
-from storesift.operators.ballots import elect, vote
-from storesift.operators.cooccurrence import nearest_by_owners
+from storesift.operators.best_items import best_items
+from storesift.operators.cooccurrence import count_cooccurrences, largest_owners, nearest_by_owners
 from storesift.operators.groups import lookup
-from storesift.sources.scratch import stage
 
-NEIGHBOURS = 20
 # One shared fan is coincidence.
 MIN_SHARED_FANS = 2
 
@@ -26,63 +24,94 @@ FAN_WEIGHT = 0.4
 # Counts of shared fans are shrunk as if the game had this many more fans.
 PRIOR_FANS = 10
 
+# The strength of a relation, from the games' `shared` fans and their `fans` and `other_fans`.
+_SHARE_OF_EITHER = "shared / (fans + other_fans - shared)"
+_BEYOND_CHANCE = f"(shared - 1) / (fans + {PRIOR_FANS})"
 
-def liked_together(likes: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+
+def liked_together(likes: DataFrame, count: int) -> DataFrame:
     """Each game's `count` most similar games by shared fans: `place`, `shared`, `similarity`."""
-    holdings = likes.select(F.col("miniprofile").alias("owner"), F.col("app_id").alias("item"))
-    nearest = nearest_by_owners(holdings, count, MIN_SHARED_FANS)
+    nearest = nearest_by_owners(_holdings(likes), count, MIN_SHARED_FANS)
     return nearest.withColumnsRenamed({"item": "app_id", "other": "other_app_id"})
 
 
-def collaborative_model(likes: DataFrame) -> DataFrame:
+def collaborative_model(likes: DataFrame) -> Model:
     """Relate games by the share of their fans that they have in common."""
-    weight = F.col("similarity").alias("weight")
-    return liked_together(likes).select("app_id", "other_app_id", weight)
+    return _by_fans(likes, _SHARE_OF_EITHER)
 
 
-def hybrid_model(split: HoldOut, games: DataFrame) -> DataFrame:
+def hybrid_model(split: HoldOut, games: DataFrame) -> Model:
     """Relate games by their fans and by their tags, which also reaches games without reviews."""
-    likes = split.ranking.select("app_id", "likes")
-    beyond_chance = (F.col("shared") - 1) / (F.col("likes") + PRIOR_FANS)
-    by_fans = (
-        liked_together(split.training)
-        .join(likes, "app_id")
-        .select("app_id", "other_app_id", (FAN_WEIGHT * beyond_chance).alias("weight"))
-    )
-    by_tags = favourites_by_tag(games, likes, NEIGHBOURS)
-    both = by_fans.unionByName(by_tags.withColumn("weight", TAG_WEIGHT * F.col("weight")))
-    return both.groupBy("app_id", "other_app_id").agg(F.sum("weight").alias("weight"))
+    offered = games.join(split.ranking.select("app_id", "likes"), "app_id", "left")
+    tags = by_tags(games, offered.withColumn("appeal", F.zeroifnull("likes") + 1))
+    return _by_fans(split.training, _BEYOND_CHANCE).times(FAN_WEIGHT).plus(tags.times(TAG_WEIGHT))
 
 
-def recommend(split: HoldOut, model: DataFrame, count: int, popularity_weight: float) -> DataFrame:
+def recommend(split: HoldOut, model: Model, count: int, popularity_weight: float) -> DataFrame:
     """The `count` best games that each person does not know, with `place` and `score`.
 
-    Each like votes with its game's list. The most popular games also get their weighted share
-    of all likes, once more than the person has likes, so they complete the lists left short.
+    Besides what the model gives it, every game gets its weighted share of all likes, once more
+    than the person has likes.
     """
-    per_like = popularity_weight / max(split.training.count(), 1)
-    by_popularity = split.popularity_ballots(count, per_like * (F.col("own_likes") + 1))
-    by_likes = _ballots(split.training, model).select(*by_popularity.columns)
-    return split.best_unknown(by_likes.union(by_popularity), count)
+    share = F.col("likes") * (popularity_weight / max(split.training.count(), 1))
+    known = split.reviews.where("NOT held_out")
+    return _best_games(split.training, known, model, split.ranking.select("app_id", share), count)
 
 
 def recommend_unreviewed(
     likes: DataFrame, games: DataFrame, releases: DataFrame, count: int
 ) -> DataFrame:
-    """For everyone in `likes`, the `count` `releases` that best match their `games` by tags."""
-    model = stage(releases_by_tag(games, releases, NEIGHBOURS))
-    people = likes.groupBy("miniprofile").agg(F.count("*").alias("own_likes"))
-    # The most broadly tagged releases complete the lists that the tags leave short.
-    stand_bys = releases.orderBy(F.size("tags").desc(), "app_id").select("app_id").take(count)
-    app_ids = F.lit([row["app_id"] for row in stand_bys]).cast("array<string>")
-    by_default = people.withColumn("votes", F.transform(app_ids, lambda app: vote(app, F.lit(0))))
-    by_likes = _ballots(lookup(likes, people, ["miniprofile"], "inner"), model)
-    ballots = by_likes.select(*by_default.columns).union(by_default)
-    best = elect(ballots, "miniprofile", count, size="own_likes")
-    return best.withColumnRenamed("item", "app_id")
-
-
-def _ballots(likes: DataFrame, model: DataFrame) -> DataFrame:
-    """The likes, each with its game's list as `votes`."""
-    votes = F.collect_list(vote("other_app_id", F.col("weight"))).alias("votes")
-    return lookup(likes, model.groupBy("app_id").agg(votes), ["app_id"], "inner")
+    """For everyone in `likes`, the `count` `releases` that best match their `games` by tags.
+
+    Releases that match nothing complete the lists that the tags leave short.
+    """
+    model = by_tags(games, releases.withColumn("appeal", F.lit(1)))
+    return _best_games(likes, likes.limit(0), model, releases.select("app_id", F.lit(0.0)), count)
+
+
+def _holdings(likes: DataFrame) -> DataFrame:
+    return likes.select(F.col("miniprofile").alias("owner"), F.col("app_id").alias("item"))
+
+
+def _by_fans(likes: DataFrame, strength: str) -> Model:
+    """Give each game a list of all games that share fans with it.
+
+    Someone who likes most of the catalogue would relate every game to every other. The keenest
+    fans therefore get a list of their own instead, which each of their games points to.
+    """
+    holdings = _holdings(likes)
+    is_keen = F.col("owner").isin(largest_owners(holdings))
+    fans = holdings.groupBy("item").agg(F.count("*").alias("fans"))
+    both_ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
+    pairs = count_cooccurrences(holdings.where(~is_keen)).where(F.col("shared") >= MIN_SHARED_FANS)
+    pairs = lookup(pairs.select(both_ways, "shared"), fans, ["item"], "inner")
+    pairs = lookup(pairs, fans.toDF("other", "other_fans"), ["other"], "inner")
+
+    keen = holdings.where(is_keen)
+    keen = lookup(lookup(keen, fans, ["item"], "inner"), keen.groupBy("owner").count(), ["owner"])
+    of_game, of_fan = list_id("game", "item"), list_id("fan", "owner")
+    links = fans.select("item", of_game, F.lit(1.0)).union(
+        keen.select("item", of_fan, 1 / (F.col("fans") + PRIOR_FANS))
+    )
+    lists = pairs.select(of_game, "other", F.expr(strength)).union(
+        keen.select(of_fan, "item", 1 / F.col("count"))
+    )
+    return Model(links.toDF("app_id", "list", "factor"), lists.toDF("list", "other_app_id", "weight"))
+
+
+def _best_games(
+    likes: DataFrame, known: DataFrame, model: Model, candidates: DataFrame, count: int
+) -> DataFrame:
+    """`candidates` are all games, each with its weight on the list that everyone reads."""
+    factors = likes.join(model.links, "app_id").groupBy("miniprofile", "list")
+    # Decimal sums do not depend on the order of the rows.
+    personal = factors.agg(F.sum(F.col("factor").cast("decimal(28, 18)")).cast("double"))
+    people = likes.groupBy("miniprofile").count()
+    interests = personal.union(people.select("miniprofile", list_id("all"), F.col("count") + 1))
+    best = best_items(
+        interests.toDF("voter", "list", "factor"),
+        model.lists.union(candidates.select(list_id("all"), "*")).toDF("list", "item", "weight"),
+        known.select("miniprofile", "app_id").toDF("voter", "item"),
+        count,
+    )
+    return best.toDF("miniprofile", "place", "app_id", "score")

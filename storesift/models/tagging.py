@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from storesift.functions import markup
 from storesift.functions.basics import WORD
 from storesift.operators.ballots import elect, vote
-from storesift.operators.groups import lookup, top_per_key
+from storesift.operators.groups import lookup
 from storesift.operators.rows import task_count
 
-TAGS_PER_WORD = 20
 # A word's tag shares are shrunk as if it stood on this many more pages, so rare words say little.
 PRIOR_GAMES = 5
 
@@ -32,7 +31,7 @@ def tag_shares(training: DataFrame) -> DataFrame:
 
 
 def train(training: DataFrame, shares: DataFrame) -> DataFrame:
-    """The `weight` of each `word` for its strongest tags, from games with `words` and `tags`."""
+    """The `weight` of each `word` for the tags it favours, from games with `words` and `tags`."""
     spread = training.repartition(task_count(training), "app_id")
     uses = spread.select(F.explode("words").alias("word"), "tags")
     words = uses.groupBy("word").agg(F.count("*").alias("games"))
@@ -40,9 +39,7 @@ def train(training: DataFrame, shares: DataFrame) -> DataFrame:
     counts = lookup(lookup(together, words, ["word"], "inner"), shares, ["tag"], "inner")
     surplus = F.col("count") - F.col("games") * F.col("share")
     weight = surplus / (F.col("games") + PRIOR_GAMES)
-    weights = counts.select("word", "tag", weight.alias("weight"))
-    order = [F.desc("weight"), "tag"]
-    return top_per_key(weights.where("weight > 0"), ["word"], order, TAGS_PER_WORD).drop("place")
+    return counts.select("word", "tag", weight.alias("weight")).where("weight > 0")
 
 
 def suggest(games: DataFrame, model: DataFrame, shares: DataFrame, count: int) -> DataFrame:

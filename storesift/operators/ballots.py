@@ -1,6 +1,6 @@
 """Each voter's best items, by the sum of the weights that their ballots give them.
 
-Recommenders and taggers all end in this step: every like, tag or word contributes a short
+The tagger and the popularity baseline end in this step: every word or page contributes a
 list of weighted items. The lists travel whole and are added up in Arrow, which spares a
 shuffle and a sort of one row per vote.
 """

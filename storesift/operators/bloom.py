@@ -3,6 +3,9 @@
 It is a blocked filter (Putze, Sanders and Singler, 2007): a key's hash picks one row and
 one bit in each of that row's words. Building is an aggregation and probing an equi-join.
 At about 21 bits per key, fewer than 1 in 1,000 absent keys look present.
+
+A filter that fills up gains a layer, at least four times as large (Almeida and others, 2007), so
+it can take any number of keys without the earlier ones. A layer is known by its number of `blocks`.
 """
 
 import math
@@ -12,30 +15,59 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from storesift.sources.scratch import stage_and_measure
 
 KEYS_PER_BLOCK = 24
+GROWTH = 4
 _WORDS = [f"word_{number}" for number in range(8)]
 
+SUMMARY = StructType([StructField(name, LongType()) for name in ("block", "blocks", "keys", *_WORDS)])
+
 
 def build_filter(rows: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
-    """Summarise the keys of `rows`, of which there are at most `capacity`."""
+    """Summarise the keys of `rows`, of which there are at most `capacity`, in one layer."""
     blocks = max(1, math.ceil(capacity / KEYS_PER_BLOCK))
     words = [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)]
-    summary = _hashed(rows, keys, blocks).groupBy("_block").agg(*words)
-    return summary.select(
-        F.col("_block").alias("block"), F.lit(blocks).cast("bigint").alias("blocks"), *_WORDS
-    )
+    layer = F.lit(blocks).cast("bigint").alias("blocks")
+    by_block = _hashed(rows, keys, blocks).groupBy(F.col("_block").alias("block"), layer)
+    return by_block.agg(F.count("*").alias("keys"), *words)
+
+
+def add_keys(summary: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored `summary` with the keys of `rows` as well."""
+    absent = surely_absent(rows.select(*keys).distinct(), keys, summary)
+    new, count = stage_and_measure(absent, F.count("*"))
+    blocks, held = max(_layers(summary).items(), default=(0, 0))
+    capacity = blocks * KEYS_PER_BLOCK
+    if held + count > capacity:
+        capacity = max(count, GROWTH * capacity)
+    both = summary.unionByName(build_filter(new, keys, capacity)).groupBy("block", "blocks")
+    return both.agg(F.sum("keys").alias("keys"), *(F.bit_or(word).alias(word) for word in _WORDS))
+
+
+def screened(rows: DataFrame, keys: Sequence[str], summary: DataFrame) -> DataFrame:
+    """Add `seen`: true for every key in the stored `summary`, and for a few others."""
+    bits_set = [F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_WORDS)]
+    seen = F.col("seen") | reduce(and_, bits_set).eqNullSafe(True)
+    result = rows.withColumn("seen", F.lit(False))
+    for blocks in _layers(summary):
+        layer = summary.where(F.col("blocks") == blocks).select("block", *_WORDS)
+        probed = _hashed(result, keys, blocks).join(layer, F.col("_block") == F.col("block"), "left")
+        result = probed.select(*rows.columns, seen.alias("seen"))
+    return result
 
 
 def surely_absent(rows: DataFrame, keys: Sequence[str], summary: DataFrame) -> DataFrame:
     """The rows whose key is certainly not in the stored `summary`. A few such rows are missed."""
-    shape = summary.select("blocks").first()
-    if shape is None:
-        return rows
-    probes = _hashed(rows, keys, shape["blocks"])
-    probed = probes.join(summary, F.col("_block") == F.col("block"), "left")
-    bits_set = [F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_WORDS)]
-    return probed.where(F.col("block").isNull() | ~reduce(and_, bits_set)).select(*rows.columns)
+    return screened(rows, keys, summary).where("NOT seen").drop("seen")
+
+
+def _layers(summary: DataFrame) -> dict[int, int]:
+    """The keys in each layer. As the layers grow fourfold, there are fewer than 32."""
+    held = F.coalesce("keys", F.lit(KEYS_PER_BLOCK))
+    return dict(summary.groupBy("blocks").agg(F.sum(held)).collect())
 
 
 def _hashed(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:

@@ -4,18 +4,20 @@ Input is a table of distinct (`owner`, `item`) rows: games and their tags, or pe
 the games they like. The counts are the product of that sparse matrix with its transpose.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storesift.operators.groups import lookup, top_per_key
+from storesift.operators.groups import distinct_top_per_key, lookup, top_per_key
+from storesift.operators.mask_search import MaskIndex
 from storesift.operators.rows import task_count
-from storesift.operators.tiles import closest_in_buckets
 from storesift.sources.scratch import stage
 
 CHUNK_SIZE = 256
 # The largest owners are kept out of the product, as one bit each of a long.
 MASK_BITS = 64
 
+_MATCH = ["item", "other", "shared", "similarity"]
+
 
 def count_cooccurrences(holdings: DataFrame) -> DataFrame:
     """For items `item` < `other`, the number of owners that have both, as `shared`.
@@ -60,9 +62,10 @@ def nearest_by_owners(holdings: DataFrame, count: int, min_shared: int) -> DataF
 
     Every owner counts, yet one who has every item does not make the work quadratic. The
     largest owners become a bit mask on each item, which corrects the counts of the pairs
-    that the other owners give. Pairs that only large owners share are searched separately.
+    that the other owners give. Pairs that only large owners share are searched by their masks:
+    first those nearby, and then all that could beat the last place of a list so far.
     """
-    large_owners = _largest_owners(holdings)
+    large_owners = largest_owners(holdings)
     owner_bit = F.array_position(F.lit(large_owners).cast("array<string>"), F.col("owner")) - 1
     marked = holdings.withColumn("bit", F.when(owner_bit >= 0, owner_bit.cast("int")))
     mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit")))
@@ -72,48 +75,47 @@ def nearest_by_owners(holdings: DataFrame, count: int, min_shared: int) -> DataF
     counts = count_cooccurrences(marked.where("bit IS NULL").drop("bit"))
     counts = counts.where(F.col("shared") >= min_shared - len(large_owners))
     matches = _with_large_owners(counts, items).where(F.col("shared") >= min_shared)
-    if len(large_owners) >= min_shared:
+    best = top_per_key(matches, ["item"], _closest_first(), count)
+    if len(large_owners) < min_shared:
+        return best
+
+    eligible = stage(items.where(F.bit_count("mask") >= min_shared))
+    index = MaskIndex.of(eligible, len(large_owners), count)
+    for search in (index.nearby, index.reaching):
+        best = stage(best)
+        bars = best.where(F.col("place") == count).select("item", F.col("similarity").alias("bar"))
+        hopeful = eligible.join(bars, "item", "left").fillna({"bar": 0.0})
+        met = _scored(search(hopeful.where("bit_count(mask) / size >= bar")), F.lit(0))
+        # These scores are too low for the pairs that were counted, so the greater one is kept.
+        close = met.where(f"shared >= {min_shared} AND similarity >= bar").select(*_MATCH)
         matches = (
-            matches.unionByName(_closest_by_mask(stage(items), count, min_shared))
+            best.union(distinct_top_per_key(close, ["item"], _closest_first(), count))
             .groupBy("item", "other")
             .agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
         )
-    return top_per_key(matches, ["item"], [F.desc("similarity"), "other"], count)
+        best = top_per_key(matches, ["item"], _closest_first(), count)
+    return best
 
 
-def _largest_owners(holdings: DataFrame) -> list[str]:
+def largest_owners(holdings: DataFrame) -> list[str]:
+    """Up to MASK_BITS owners of more than a chunk of items, the largest first."""
     sizes = holdings.groupBy("owner").count().where(F.col("count") > CHUNK_SIZE)
     return [row["owner"] for row in sizes.orderBy(F.desc("count"), "owner").take(MASK_BITS)]
 
 
+def _closest_first() -> list[Column]:
+    return [F.desc("similarity"), F.asc("other")]
+
+
 def _with_large_owners(counts: DataFrame, items: DataFrame) -> DataFrame:
     """The counted pairs in both directions, with their full `shared` and `similarity`."""
     others = items.toDF("other", "other_size", "other_mask")
     pairs = lookup(lookup(counts, items, ["item"], "inner"), others, ["other"], "inner")
-    shared = F.col("shared") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    similarity = shared / (F.col("size") + F.col("other_size") - shared)
     directions = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
-    scored = pairs.withColumns({"shared": shared, "similarity": similarity})
-    return scored.select(directions, "shared", "similarity")
-
+    return _scored(pairs, F.col("shared")).select(directions, "shared", "similarity")
 
-def _closest_by_mask(items: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each item's best matches if only the large owners are counted as shared.
 
-    That is exact for the pairs that no other owner has, and too low for the rest, so a pair
-    that fails to place here cannot place at all. Among items with equal masks the smallest
-    are the most similar, so only the `count` + 1 smallest can be anyone's match.
-    """
-    bits = F.filter(
-        F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.bit_get("mask", bit) == 1
-    )
-    eligible = items.where(F.bit_count("mask") >= min_shared)
-    smallest = top_per_key(eligible, ["mask"], ["size", "item"], count + 1).select("item", "place")
-    members = eligible.join(smallest, "item", "left").select(
-        F.lit("all").alias("bucket"),
-        "item",
-        bits.alias("tokens"),
-        "size",
-        F.col("place").isNotNull().alias("is_target"),
-    )
-    return closest_in_buckets(stage(members), count, min_shared=min_shared)
+def _scored(pairs: DataFrame, counted: Column) -> DataFrame:
+    shared = (counted + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))).cast("bigint")
+    similarity = shared / (F.col("size") + F.col("other_size") - shared)
+    return pairs.withColumns({"shared": shared, "similarity": similarity})

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from storesift.functions.basics import ColumnOrName
 from storesift.sources.scratch import broadcast_if_small
 
+MAX_PUSHED_IDS = 256
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -34,6 +36,14 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def distinct_top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
+    """`top_per_key` for rows that may be repeated. The repeats are dropped after the limit."""
+    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count).distinct()
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that was aggregated by `keys`.
 
@@ -51,6 +61,19 @@ def matching(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return table.join(broadcast_if_small(wanted.select(*keys).distinct()), list(keys), "semi")
 
 
+def with_ids(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`matching` for one column of ids, with a filter that lets the scan skip files and pages.
+
+    Up to MAX_PUSHED_IDS ids are pushed into the scan themselves. Of more, their range is.
+    """
+    ids = broadcast_if_small(wanted.select(key).distinct())
+    few = [row[key] for row in ids.take(MAX_PUSHED_IDS + 1)]
+    if len(few) <= MAX_PUSHED_IDS:
+        return table.where(F.col(key).isin(few))
+    least, greatest = ids.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(least, greatest)).join(ids, key, "semi")
+
+
 def merge_latest(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge two tables with one row per key and a `seen_at`; the row seen later wins whole.
 

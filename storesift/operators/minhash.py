@@ -1,54 +1,76 @@
-"""Approximate nearest neighbours among sets, by MinHash banding (Broder, 1997)."""
+"""Approximate nearest neighbours among sets, by MinHash banding (Broder, 1997).
+
+The search starts with long bands, whose buckets stay small however common a set's tokens are.
+A set whose list is full of close neighbours is then done. Only the others search on, with shorter
+bands. No bucket is ever cut short.
+"""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storesift.operators.groups import top_per_key
-from storesift.operators.tiles import closest_in_buckets
+from storesift.operators.groups import distinct_top_per_key, top_per_key
 from storesift.operators.rows import task_count
-from storesift.sources.scratch import checkpoint, stage_and_measure
+from storesift.sources.scratch import stage, stage_and_measure, workspace
 
-HASHES_PER_BAND = 3
-# The chance of finding a pair that is only just similar enough. Closer pairs have a better one.
+SHORTEST_BAND = 3
+# The chance of finding a neighbour that only just belongs on a list. Closer ones have a better one.
 RECALL_AT_THRESHOLD = 0.97
-# Most signatures are rare, so they are pooled into buckets that are worth a matrix product.
-SETS_PER_BUCKET = 256
 
 
 def nearest_sets(sets: DataFrame, count: int, min_similarity: float) -> DataFrame:
     """For rows of `item` and distinct `tokens`, up to `count` neighbours of each item.
 
     Returns `item`, `other`, `place` and their exact Jaccard `similarity`, which is at least
-    `min_similarity`. A neighbour is missed only if it shares no band with the item; large
-    buckets are searched in full. Of many equal sets, `count` + 1 stand for the rest as
-    neighbours, since no list has room for more.
+    `min_similarity`. Of many equal sets, `count` + 1 stand for the rest as neighbours, since no
+    list has room for more.
     """
-    hashed = sets.where(F.size("tokens") > 0).select(
-        "item",
-        F.sort_array(F.transform("tokens", lambda token: F.xxhash64(token))).alias("tokens"),
-        F.size("tokens").alias("size"),
-    )
-    hashed, total = stage_and_measure(hashed, F.count("*"))
-    stand_ins = top_per_key(hashed, ["tokens"], ["item"], count + 1).select("item", "place")
-
-    miss_per_band = 1 - min(min_similarity, 0.99) ** HASHES_PER_BAND
+    miss_per_band = 1 - min(min_similarity, 0.99) ** SHORTEST_BAND
     bands = math.ceil(math.log(1 - RECALL_AT_THRESHOLD, miss_per_band))
-    banded = checkpoint(
-        hashed.repartition(task_count(hashed), "item")
-        .join(stand_ins, "item", "left")
-        .withColumn("buckets", _buckets(bands, max(1, total // SETS_PER_BUCKET)))
-    )
-    members = banded.withColumns(
-        {"bucket": F.explode("buckets"), "is_target": F.col("place").isNotNull()}
-    )
-    matches = closest_in_buckets(members, count, min_similarity=min_similarity)
-    found = matches.select("item", "other", "similarity").distinct()
-    return top_per_key(found, ["item"], [F.desc("similarity"), "other"], count)
-
-
-def _buckets(bands: int, buckets_per_band: int) -> Column:
+    hashes = F.sort_array(F.transform("tokens", lambda token: F.xxhash64(token)))
+    hashed = sets.where(F.size("tokens") > 0).select("item", hashes.alias("tokens"))
+    with workspace(sets.sparkSession) as work:
+        searching, total = stage_and_measure(hashed, F.count("*"), work)
+        stand_ins = top_per_key(searching, ["tokens"], ["item"], count + 1).drop("place")
+        found = None
+        for length in _band_lengths(total):
+            matches = scored_pairs(searching, stand_ins, bands, length)
+            matches = matches.where(F.col("similarity") >= min_similarity)
+            matches = matches if found is None else matches.union(found.drop("place"))
+            best = distinct_top_per_key(matches, ["item"], [F.desc("similarity"), "other"], count)
+            found = stage(best, work if length > SHORTEST_BAND else None)
+            # Bands of this length find such neighbours as surely as the shortest find any.
+            close_enough = F.col("similarity") >= min_similarity ** (SHORTEST_BAND / length)
+            done = found.where((F.col("place") == count) & close_enough)
+            searching = searching.join(done, "item", "anti")
+        return found
+
+
+def scored_pairs(queries: DataFrame, targets: DataFrame, bands: int, length: int) -> DataFrame:
+    """The `item`, `other` and `similarity` of two sets, for each band that they share."""
+
+    def banded(sets: DataFrame) -> DataFrame:
+        spread = sets.repartition(task_count(sets), "item")
+        return spread.withColumn("bucket", F.explode(_buckets(bands, length)))
+
+    # The planner takes the buckets to be as few as the sets, and would broadcast them.
+    others = banded(targets).toDF("other", "other_tokens", "bucket").hint("merge")
+    shared = F.size(F.array_intersect("tokens", "other_tokens"))
+    similarity = shared / (F.size("tokens") + F.size("other_tokens") - shared)
+    pairs = banded(queries).join(others, "bucket").where("item != other")
+    return pairs.select("item", "other", similarity.alias("similarity"))
+
+
+def _band_lengths(sets: int) -> list[int]:
+    """Halving lengths, from one at which even half-similar sets rarely meet."""
+    lengths = [SHORTEST_BAND]
+    while 4 ** lengths[0] <= sets:
+        lengths.insert(0, 2 * lengths[0])
+    return lengths
+
+
+def _buckets(bands: int, length: int) -> Column:
     """A set's bucket in each band."""
 
     def least_hash(band: Column, seed: int) -> Column:
@@ -57,7 +79,6 @@ def _buckets(bands: int, buckets_per_band: int) -> Column:
         )
 
     def bucket(band: Column) -> Column:
-        signature = F.xxhash64(*(least_hash(band, seed) for seed in range(HASHES_PER_BAND)))
-        return F.pmod(signature, F.lit(buckets_per_band)) * bands + band
+        return F.xxhash64(*(least_hash(band, seed) for seed in range(length)))
 
     return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), bucket)

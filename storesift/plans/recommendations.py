@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storesift.catalogue.games import current_games, tag_set, tag_sets
 from storesift.catalogue.reviews import REVIEW_KEY, current_reviews, posted_on, verdict
 from storesift.models import neighbours
+from storesift.models.content import Model
 from storesift.models.likes import HoldOut, current_likes, hit_rate
 from storesift.operators.groups import lookup
 from storesift.operators.ordered import with_index
@@ -99,7 +100,7 @@ def recommend_collaborative(
     """
     folder = f"{output_folder(spark, output_dir)}/collaborative"
     split = _hold_out(spark, data_dir)
-    model = write_snapshot(neighbours.collaborative_model(split.training), f"{folder}/model")
+    model = _saved(neighbours.collaborative_model(split.training), f"{folder}/model")
     lists = neighbours.recommend(split, model, count, _POPULARITY_AS_TIE_BREAK)
     lists = write_snapshot(lists, f"{folder}/recommendations")
     write_snapshot(hit_rate("collaborative", lists, split.held_out), f"{folder}/report")
@@ -117,7 +118,7 @@ def recommend_hybrid(
     folder = f"{output_folder(spark, output_dir)}/hybrid"
     games = stage(tag_sets(read_table(spark, data_dir, "game_feed")))
     split = _hold_out(spark, data_dir, catalogue=games.select("app_id"))
-    model = write_snapshot(neighbours.hybrid_model(split, games), f"{folder}/model")
+    model = _saved(neighbours.hybrid_model(split, games), f"{folder}/model")
     write_snapshot(split.ranking, f"{folder}/popularity")
     lists = neighbours.recommend(split, model, count, popularity_weight=1.0)
     lists = write_snapshot(lists, f"{folder}/recommendations")
@@ -150,3 +151,9 @@ def recommend_new_games(
 
 def _hold_out(spark: SparkSession, data_dir: str, catalogue: DataFrame | None = None) -> HoldOut:
     return HoldOut.of(read_table(spark, data_dir, "review_feed", spread=True), catalogue)
+
+
+def _saved(model: Model, folder: str) -> Model:
+    """Write the model's tables `links` and `lists`, and return it as read back."""
+    tables = model._asdict().items()
+    return Model._make(write_snapshot(table, f"{folder}/{name}") for name, table in tables)

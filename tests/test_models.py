@@ -1,14 +1,16 @@
 """The learned jobs: well-formed lists, accuracy on held-out data, and no peeking at that data."""
 
 import math
+import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from storesift.models import content, verdicts
+from storesift.models import content, tagging, verdicts
 from storesift.plans.recommendations import (
     recommend_collaborative,
     recommend_hybrid,
@@ -93,6 +95,27 @@ def test_hybrid_lists_reach_games_that_nobody_has_reviewed(spark, tmp_path):
     assert checked_lists(recommend_hybrid(spark, tables)) == {"x": ("alike", "a bare one")}
 
 
+def test_an_unreviewed_exact_match_beats_the_favourites_of_each_tag(spark, tmp_path):
+    tags = ["Quest", "Space", "Cards"]
+    games = [game(n, f"favourite{n}", tags=[tags[n % 3], f"own{n}"]) for n in range(90)]
+    games += [game(100, "known", tags=tags), game(101, "unreviewed", tags=tags)]
+    likes = [review(n, f"favourite{n % 90}", f"fan{n}") for n in range(450)]
+    tables = write_tables(tmp_path, game_feed=games, review_feed=[*likes, review(999, "known", "x")])
+
+    assert checked_lists(recommend_hybrid(spark, tables))["x"][0] == "unreviewed"
+
+
+def test_weak_relations_of_many_likes_add_up(spark, tmp_path):
+    """For each liked game, 25 others are closer than the one that all three point to."""
+    together = [(f"liked{n}", f"close{n}.{m}") for n in range(3) for m in range(25)] * 3
+    together += [(f"liked{n}", "common") for n in range(3)] * 2
+    likes = [(app_id, f"fan{fan}") for fan, pair in enumerate(together) for app_id in pair]
+    likes += [(app_id, "x") for app_id in ("liked0", "liked1", "liked2", "zz hidden")]
+    tables = write_tables(tmp_path, review_feed=[review(n, *like) for n, like in enumerate(likes)])
+
+    assert checked_lists(recommend_collaborative(spark, tables))["x"][0] == "common"
+
+
 @pytest.mark.parametrize("job", [recommend_collaborative, recommend_hybrid])
 def test_hidden_likes_do_not_inform_the_lists(spark, odd_dir, tmp_path, job):
     feeds = FeedsByHand(odd_dir)
@@ -131,15 +154,28 @@ def test_new_games_are_found_far_more_often_than_by_chance(spark, sample_dir, tm
     assert checked_lists(recommend_new_games(spark, altered)) == lists
 
 
-def test_every_new_game_of_a_crowded_tag_can_be_recommended(spark):
+@pytest.mark.parametrize("releases", [50, 2_000])
+def test_a_release_with_the_tags_of_a_liked_game_is_found_in_any_catalogue(spark, tmp_path, releases):
+    tag_sets = random.Random(1).sample([*combinations("abcdefghijklmnopqrst", 4)], releases)
+    games = [game(5 * n, f"new{n}", tags=tags) for n, tags in enumerate(tag_sets)]
+    games += [game(5 * n + 1, f"old{n}", tags=tags) for n, tags in enumerate(tag_sets)]
+    likes = [review(n, f"old{n}", str(n)) for n in range(releases)]
+    tables = write_tables(tmp_path, game_feed=games, review_feed=likes)
+
+    lists = checked_lists(recommend_new_games(spark, tables))
+
+    assert all(lists[str(n)][0] == f"new{n}" for n in range(releases))
+
+
+def test_every_new_game_of_a_crowded_tag_is_in_the_model(spark):
     games = spark.range(1_000).select(F.col("id").cast("string").alias("app_id"))
-    games = games.withColumn("tags", F.lit(["Crowded"]))
+    games = games.withColumns({"tags": F.lit(["Crowded"]), "appeal": F.lit(1)})
     is_new = F.col("app_id").cast("int") < 100
 
-    model = content.releases_by_tag(games.where(~is_new), games.where(is_new), count=40)
+    model = content.by_tags(games.where(~is_new), games.where(is_new))
 
-    assert model.select("other_app_id").distinct().count() == 100
-    assert model.select("app_id").distinct().count() == 900
+    assert model.lists.select("other_app_id").distinct().count() == 100
+    assert model.links.select("app_id").distinct().count() == 900
 
 
 def test_verdict_model_scores_exactly_the_test_and_undecided_reviews(spark, data_dir):
@@ -200,3 +236,13 @@ def test_tag_model_beats_the_commonest_tags_without_seeing_the_answers(spark, sa
     assert read_snapshot(spark, f"{tmp_path}/tagging/report").first().correct == correct
     blind = altered_feeds(tmp_path / "blind", feeds, alter_game=hide_tags)
     assert checked_lists(game_tag_model(spark, blind)) == lists
+
+
+def test_a_word_keeps_all_the_tags_that_it_favours(spark):
+    tags = [f"tag{number}" for number in range(30)]
+    games = [("a", ["word"], tags), ("b", ["other"], ["rare"])]
+    training = spark.createDataFrame(games, ["app_id", "words", "tags"])
+
+    model = tagging.train(training, tagging.tag_shares(training))
+
+    assert_rows(model.where("word = 'word'").select("tag"), [(tag,) for tag in tags])
