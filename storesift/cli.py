@@ -19,6 +19,13 @@ def _count(text: str) -> int:
         raise argparse.ArgumentTypeError(str(problem)) from None
 
 
+def _run_ids(text: str) -> list[int]:
+    try:
+        return [int(run_id) for run_id in text.split(",")]
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected ids such as 7,8, not {text!r}") from None
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -28,6 +35,9 @@ def _setting(text: str) -> tuple[str, str]:
 
 # The job parameters that can be set from the command line, with their type and help text.
 _OPTIONS = {
+    "run_ids": (_run_ids, "the runs to process, separated by commas; by default all"),
+    "user_agent": (str, "the name under which the fetcher asks for pages"),
+    "rounds": (_count, "number of deliveries"),
     "total_count": (_count, "number of games to list; 0 means all"),
     "per_page": (_count, "games per search page"),
     "filter_language": (str, "language of the reviews, or 'all'"),

@@ -2,7 +2,8 @@
 
 A live crawl sends one request after another. Here each level of requests (search pages,
 game pages, review pages) is a join against the run's answers. Bodies are read once, in the
-scan. The joins then carry only keys, and what was read is fetched back for the pages reached.
+scan, and what was read is stored for later replays. The joins carry only keys, and the stored
+readings are fetched back for the pages reached.
 """
 
 from typing import NamedTuple
@@ -24,13 +25,16 @@ from storesift.crawl.frontier import game_links, review_seeds
 from storesift.crawl.readings import envelope, onward_url, result_hrefs
 from storesift.crawl.requests import is_allowed
 from storesift.crawl.review_chains import chain_place, next_node
-from storesift.crawl.runs import opening, planned_among, settings_from_openings
+from storesift.crawl.runs import opening, planned_among, run_filter, settings_from_openings
 from storesift.functions import markup, urls
 from storesift.operators.chains import Chains
 from storesift.operators.rows import task_count, with_computed
+from storesift.sources.readings import read_once
 from storesift.sources.scratch import broadcast_if_small, checkpoint, stage
 
 _PAGE = ("run_id", "capture_id", "url")
+# A capture may be delivered twice. Its answer names one copy, so the readings need no shuffle.
+_COPY = ["capture_id", "copy"]
 
 # A request takes its answer whatever kind the capture was filed under, so a reviews run
 # looks for all of these on every page.
@@ -39,85 +43,120 @@ _REVIEW_RUN_FIELDS = markup.record(
 )
 
 
-class GamesCrawl(NamedTuple):
-    """Each run's `settings`, and the game pages that it reached with their game fields."""
+class Listing(NamedTuple):
+    """How far every run goes alike: its `settings`, the `answers` to its addresses, the page keys
+    of the `links` on its search pages, and the captures that those have `reached`.
+    """
 
     settings: DataFrame
+    answers: DataFrame
+    links: DataFrame
+    reached: DataFrame
+
+
+class GamesCrawl(NamedTuple):
+    """The `listing`, and the game pages that it reached with their game fields."""
+
+    listing: Listing
     game_pages: DataFrame
 
 
 class ReviewsCrawl(NamedTuple):
-    """Each run's `settings`, its game pages with their `app_id`, and the pages on their chains.
+    """The `listing`, its game pages with their `app_id`, and the pages on their chains.
 
-    Those pages, redirects included, have their `cards` and the least `app_id` that gets there.
-    `dead_ends` tells where the chains stop, unless they run into a cycle.
+    Those are `chained`, redirects included, with the least `app_id` that gets there, and have
+    their `cards` in `review_pages`. `review_requests` holds each chain's first `url`, and the
+    one after each chained `capture_id`, which is null after a last page.
     """
 
-    settings: DataFrame
+    listing: Listing
     game_pages: DataFrame
+    chained: DataFrame
     review_pages: DataFrame
-    dead_ends: DataFrame
+    review_requests: DataFrame
 
+    def dead_ends(self) -> DataFrame:
+        """The last `capture_id` of a chain, if it has any, the `url` due next, and the `reason`.
 
-def replay_games(runs: DataFrame, captures: DataFrame) -> GamesCrawl:
-    """Follow `runs` from their arguments, through search pages and links, to game pages."""
+        Chains that run into a cycle have no such row.
+        """
+        reason = (
+            F.when(F.col("url").isNull(), "last_page")
+            .when(is_allowed("url", job=F.lit("reviews")), "no_answer")
+            .otherwise("not_allowed")
+        )
+        return (
+            with_computed(self.review_requests, url_key=urls.url_key("url"))
+            .join(self.listing.answers.select(*PAGE_KEY), list(PAGE_KEY), "anti")
+            .select(*self.review_requests.columns, reason.alias("reason"))
+        )
+
+
+def replay_games(runs: DataFrame, captures: DataFrame, readings_dir: str) -> GamesCrawl:
+    """Follow games `runs` from their arguments, through search pages and links, to game pages."""
     game = markup.read(good_body(), storefront.GAME)
-    replies = _read_replies(runs, captures, **{name: game[name] for name in storefront.GAME_FIELDS})
-    settings = broadcast_if_small(settings_from_openings(runs, replies))
-    linked = _linked_captures(settings, replies, _answers(replies))
-    return GamesCrawl(settings, stage(_pages(replies, linked, *storefront.GAME_FIELDS)))
+    fields = {name: game[name] for name in storefront.GAME_FIELDS}
+    replies = _read_replies(runs, captures, "games", readings_dir, fields)
+    listing = _listing(runs, replies, _answers(replies))
+    return GamesCrawl(listing, _pages(replies, listing.reached, *fields))
 
 
-def replay_reviews(runs: DataFrame, captures: DataFrame) -> ReviewsCrawl:
-    """Follow `runs` to game pages as `replay_games` does, and on along each game's reviews."""
+def replay_reviews(runs: DataFrame, captures: DataFrame, readings_dir: str) -> ReviewsCrawl:
+    """Follow reviews `runs` to game pages as `replay_games` does, and on along their reviews."""
     page = markup.read(good_body(), _REVIEW_RUN_FIELDS)
-    replies = _read_replies(
-        runs,
-        captures,
-        app_id=page["app_id"],
-        cards=page["cards"],
-        onward_url=onward_url(page["paging"]),
-    )
-    settings = broadcast_if_small(settings_from_openings(runs, replies))
-    answers = _answers(replies, "onward_url")
-
-    game_pages = stage(_pages(replies, _linked_captures(settings, replies, answers), "app_id"))
-    seeds = review_seeds(game_pages.select("run_id", "app_id"), settings)
-    chained = _chained_captures(answers, seeds)
-    review_pages = stage(_pages(replies, chained, "cards", "onward_url"))
-    dead_ends = _dead_ends(seeds, review_pages, answers)
-    return ReviewsCrawl(settings, game_pages, review_pages, dead_ends)
+    fields = {
+        "app_id": page["app_id"],
+        "cards": page["cards"],
+        "card_count": F.array_size(page["cards"]),
+        "onward_url": onward_url(page["paging"]),
+    }
+    replies = _read_replies(runs, captures, "reviews", readings_dir, fields)
+    listing = _listing(runs, replies, _answers(replies, "onward_url", "card_count"))
+
+    game_pages = _pages(replies, listing.reached, "app_id")
+    seeds = review_seeds(game_pages.select("run_id", "app_id"), listing.settings)
+    chained = _chained_captures(listing.answers, seeds)
+    review_pages = _pages(replies, chained.select(*_COPY, "app_id"), "cards")
+    onward = chained.select("run_id", "app_id", "capture_id", F.col("onward_url").alias("url"))
+    requests = onward.unionByName(seeds.distinct(), allowMissingColumns=True)
+    return ReviewsCrawl(listing, game_pages, chained, review_pages, requests)
 
 
-def _read_replies(runs: DataFrame, captures: DataFrame, **readings: Column) -> DataFrame:
+def _read_replies(
+    runs: DataFrame, captures: DataFrame, job: str, folder: str, fields: dict[str, Column]
+) -> DataFrame:
     """The runs' good and redirect captures, with what a replay needs in place of the body."""
-    of_runs = captures.join(broadcast_if_small(runs.select("run_id", "job")), "run_id")
-    return stage(
-        of_runs.where(is_good() | is_redirect()).select(
+
+    def read(unread: DataFrame) -> DataFrame:
+        return unread.select(
             *_PAGE,
+            F.monotonically_increasing_id().alias("copy"),
             "fetched_at",
             "kind",
             urls.url_key("url").alias("url_key"),
-            is_allowed("url").alias("allowed"),
+            is_allowed("url", F.lit(job)).alias("allowed"),
             is_good().alias("good"),
             F.when(is_redirect(), urls.url_key(redirects.target())).alias("leads_to"),
             opening().alias("opening"),
             result_hrefs(envelope(good_body())).alias("hrefs"),
-            *(reading.alias(name) for name, reading in readings.items()),
+            *(field.alias(name) for name, field in fields.items()),
         )
-    )
+
+    # There is one row per launch of a crawler, however large the crawls are.
+    of_runs = run_filter([row["run_id"] for row in runs.select("run_id").collect()])
+    return read_once(captures, read, f"{folder}/{job}", of_runs).where("good OR leads_to IS NOT NULL")
 
 
 def _answers(replies: DataFrame, *readings: str) -> DataFrame:
     """The answer to each address that its run may visit."""
     # All spellings of an address have one host, so a forbidden request finds no answer.
     allowed = replies.where("allowed")
-    keys = allowed.select(*PAGE_KEY, *FETCH_ORDER, "good", "leads_to", *readings)
+    keys = allowed.select(*PAGE_KEY, *FETCH_ORDER, "copy", "good", "leads_to", *readings)
     return stage(first_per_page(keys, FETCH_ORDER))
 
 
-def _linked_captures(settings: DataFrame, replies: DataFrame, answers: DataFrame) -> DataFrame:
-    """The `capture_id`s that the links on the planned search pages lead to."""
+def _listing(runs: DataFrame, replies: DataFrame, answers: DataFrame) -> Listing:
+    settings = broadcast_if_small(settings_from_openings(runs, replies))
     outcomes = _outcomes(answers)
     planned = planned_among(outcomes, settings).select("capture_id").distinct()
     listings = (
@@ -127,15 +166,17 @@ def _linked_captures(settings: DataFrame, replies: DataFrame, answers: DataFrame
         .join(settings.select("run_id", "snr"), "run_id")
         .repartition(task_count(replies))
     )
+    links = game_links(listings).select(*PAGE_KEY).distinct()
     # The planner takes the links to be as few as their pages, and would broadcast them.
-    requested = game_links(listings).select(*PAGE_KEY).distinct().hint("merge")
-    return outcomes.join(requested, list(PAGE_KEY), "semi").select("capture_id").distinct()
+    linked = outcomes.join(links.hint("merge"), list(PAGE_KEY), "semi")
+    reached = answers.select(*_COPY).join(linked, "capture_id", "semi")
+    return Listing(settings, answers, links, reached)
 
 
 def _pages(replies: DataFrame, reached: DataFrame, *readings: str) -> DataFrame:
-    """The `reached` captures, each once, with these of their readings."""
-    distinct = replies.select(*_PAGE, *readings).dropDuplicates(["capture_id"])
-    return distinct.join(reached, "capture_id")
+    """The `reached` copies of captures, with these of their readings."""
+    pages = replies.select(*_PAGE, "copy", *readings).join(broadcast_if_small(reached), _COPY)
+    return pages.drop("copy")
 
 
 def _outcomes(answers: DataFrame) -> DataFrame:
@@ -149,7 +190,8 @@ def _outcomes(answers: DataFrame) -> DataFrame:
 
 
 def _chained_captures(answers: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each `capture_id` on a chain from the `seeds`, with the least `app_id` that gets there."""
+    """The answers on a chain from the `seeds`, with the least `app_id` that gets there."""
+    carried = ["run_id", *_COPY, "onward_url", "card_count"]
     starts = seeds.groupBy(page_id(urls.url_key("url")).alias("node")).agg(
         F.min("app_id").alias("start")
     )
@@ -157,23 +199,7 @@ def _chained_captures(answers: DataFrame, seeds: DataFrame) -> DataFrame:
         page_id("url_key").alias("node"),
         next_node("onward_url").alias("next"),
         chain_place().alias("place"),
-        "capture_id",
+        *carried,
     )
     chains = Chains.among(checkpoint(nodes.join(starts, "node", "left")))
-    return chains.least_starts().select("capture_id", F.col("start").alias("app_id"))
-
-
-def _dead_ends(seeds: DataFrame, reached: DataFrame, answers: DataFrame) -> DataFrame:
-    """The last `capture_id` of a chain, if it has any, the `url` due next, and the `reason`."""
-    onward = reached.select("run_id", "app_id", "capture_id", F.col("onward_url").alias("url"))
-    requests = onward.unionByName(seeds.distinct(), allowMissingColumns=True)
-    reason = (
-        F.when(F.col("url").isNull(), "last_page")
-        .when(is_allowed("url", job=F.lit("reviews")), "no_answer")
-        .otherwise("not_allowed")
-    )
-    return (
-        with_computed(requests, url_key=urls.url_key("url"))
-        .join(answers, list(PAGE_KEY), "anti")
-        .select(*onward.columns, reason.alias("reason"))
-    )
+    return chains.least_starts().select(*carried, F.col("start").alias("app_id"))

@@ -19,10 +19,11 @@ from storesift.plans import (
     recommendations,
     redirects,
     reviews,
+    screening,
     search,
     text_models,
 )
-from storesift.streaming.feeds import stream_games_feed, stream_reviews_feed
+from storesift.streaming.feeds import stream_games_feed, stream_live_context, stream_reviews_feed
 from storesift.streaming.frontier import stream_frontier_dedupe
 from storesift.streaming.monitoring import stream_fetch_health, stream_overdue_requests
 from storesift.streaming.tallies import stream_review_tallies
@@ -34,7 +35,9 @@ JOBS: dict[str, Job] = {
     for job in (
         crawl_jobs.games_crawl_job,
         crawl_jobs.reviews_crawl_job,
+        crawl_jobs.launch_crawl,
         crawl_jobs.crawl_both_feeds,
+        crawl_jobs.item_hook_feeds,
         extraction.extract_games,
         extraction.extract_reviews,
         extraction.reviews_language_filter,
@@ -56,8 +59,10 @@ JOBS: dict[str, Job] = {
         frontier.frontier_dedupe,
         frontier.attach_context,
         frontier.host_filter,
-        frontier.unseen_requests,
-        frontier.approx_unseen_requests,
+        screening.robots_filter,
+        screening.unseen_requests,
+        screening.approx_unseen_requests,
+        screening.approx_seen_set_rounds,
         addresses.url_parts,
         addresses.query_params,
         addresses.url_upsert,
@@ -100,6 +105,7 @@ JOBS: dict[str, Job] = {
         reviews.game_review_summary,
         reviews.monthly_review_trend,
         reviews.top_helpful_reviews,
+        reviews.game_review_keywords,
         reviews.approx_reviewers_per_tag,
         reviews.approx_playtime_quantiles,
         recommendations.interactions_export,
@@ -112,6 +118,7 @@ JOBS: dict[str, Job] = {
         text_models.game_tag_model,
         stream_games_feed,
         stream_reviews_feed,
+        stream_live_context,
         stream_frontier_dedupe,
         stream_fetch_health,
         stream_overdue_requests,

@@ -40,16 +40,18 @@ def explode_range(rows: DataFrame, count: str, name: str) -> DataFrame:
     return shared_out.withColumn(name, F.explode(numbers)).drop("_first")
 
 
-def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str], **order: str) -> DataFrame:
     """Keep the first row of each key within every Arrow batch, without shuffle or state.
 
-    Streaming `dropDuplicates` has no map-side step, so all copies of a key meet in one task.
-    Placed before it, this lets only one copy per batch of rows make that trip.
+    Stateful streaming operators have no map-side step, so all copies of a key meet in one task.
+    Placed before one, this lets only one copy per batch of rows make that trip. `order` names
+    columns that are `ascending` or `descending`; by default, first means first to arrive.
     """
     keys = list(keys)
 
     def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for arrived in batches:
+            batch = arrived.sort_by(list(order.items())) if order else arrived
             indexes = pa.array(np.arange(batch.num_rows))
             numbered = pa.table(batch.select(keys)).append_column("_row", indexes)
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])

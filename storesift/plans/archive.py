@@ -11,9 +11,11 @@ from storesift.crawl.storefront import PAGE_KINDS
 from storesift.functions import urls
 from storesift.functions.basics import utc_date
 from storesift.sources.folders import batches
-from storesift.sources.scratch import output_folder
+from storesift.sources.scratch import broadcast_if_small, output_folder
 from storesift.sources.tables import no_rows, read_small_table, read_table, require_columns
 
+CAPTURES_PER_FILE = 20_000
+
 _ARCHIVE, _QUARANTINE = "archive/captures.parquet", "quarantine"
 _ARCHIVE_FOLDERS = ("fetch_date", "kind")
 
@@ -35,7 +37,9 @@ def capture_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
         .drop("job")
     )
     stored = _stored_captures(spark, folder, delivered.schema)
-    new = delivered.join(stored.select("capture_id"), "capture_id", "anti")
+    # Ids alone find the overlap, which is usually small enough to spare the bodies a shuffle.
+    again = delivered.select("capture_id").join(stored, "capture_id", "semi")
+    new = delivered.join(broadcast_if_small(again), "capture_id", "anti")
     if not new.isEmpty():
         _store(new, folder)
 
@@ -50,6 +54,22 @@ def capture_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def dealt_to_files(captures: DataFrame) -> DataFrame:
+    """The captures without repeats, grouped into as many files as each archive folder fills.
+
+    Copies share their folder and file, so the one shuffle of the bodies serves both ends.
+    """
+    files = F.ceil(F.count("*") / CAPTURES_PER_FILE).alias("files")
+    folders = broadcast_if_small(captures.groupBy(*_ARCHIVE_FOLDERS).agg(files))
+    return (
+        captures.join(folders, list(_ARCHIVE_FOLDERS))
+        .withColumn("file", F.pmod(F.xxhash64("capture_id"), "files"))
+        .repartition(*_ARCHIVE_FOLDERS, "file")
+        .dropDuplicates([*_ARCHIVE_FOLDERS, "file", "capture_id"])
+        .select(*captures.columns)
+    )
+
+
 def _problem() -> Column:
     is_web_address = urls.scheme("url").isin("http", "https") & urls.host("url").isNotNull()
     return (
@@ -62,12 +82,11 @@ def _problem() -> Column:
 
 def _store(captures: DataFrame, folder: str) -> None:
     spark = captures.sparkSession
-    # Rebalancing gives each folder a few large files, and splits a folder that is hot.
-    sound = captures.where("problem IS NULL").distinct().hint("rebalance", *_ARCHIVE_FOLDERS)
+    sound = dealt_to_files(captures.where("problem IS NULL").drop("problem"))
     with batches(spark, f"{folder}/{_ARCHIVE}").publish() as pending:
-        sound.drop("problem").write.partitionBy(*_ARCHIVE_FOLDERS).parquet(pending)
+        sound.write.partitionBy(*_ARCHIVE_FOLDERS).parquet(pending)
     with batches(spark, f"{folder}/{_QUARANTINE}").publish() as pending:
-        captures.where("problem IS NOT NULL").distinct().write.parquet(pending)
+        captures.where("problem IS NOT NULL").dropDuplicates(["capture_id"]).write.parquet(pending)
 
 
 def _stored_captures(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -164,30 +164,15 @@ def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     The records are the game pages that name their game, and the review cards. A blank string
     counts as filled; an empty list of tags does not.
     """
-    game_fields = [name for name in storefront.GAME_FIELDS if name != "app_id"]
-    pages = with_computed(
-        good_pages(read_table(spark, data_dir, "captures", spread=True), "game", "review"),
-        game=markup.read(body_of("game"), storefront.GAME),
-        cards=markup.read(body_of("review"), storefront.CARDS),
-    )
-    tallies = F.when(F.col("game.app_id") != "", _fill_tallies(F.array("game"), game_fields)).when(
-        F.size("cards") > 0, _fill_tallies(F.col("cards"), storefront.CARD_FIELDS)
-    )
-    return (
-        pages.select("capture_id", "run_id", "kind", tallies.alias("tallies"))
-        .dropDuplicates(["capture_id"])
-        .select("run_id", "kind", F.inline("tallies"))
-        .groupBy("run_id", "kind", "field_name")
-        .agg(F.sum("records").alias("records"), F.sum("filled").alias("filled"))
-        .withColumn("fill_rate", F.col("filled") / F.col("records"))
-    )
+    return _fill_rates(spark, data_dir).where(~F.col("field_name").isin("app_id", "cards"))
 
 
 def layout_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.25) -> DataFrame:
     """Name the fields that a run fills much less often than all earlier runs together did.
 
-    That is how a change of the site's layout shows. A fall is reported if it is at least
-    `min_drop`, and too large to be chance in a run with so few records.
+    That is how a change of the site's layout shows. The worst changes leave no records at all, so
+    `app_id` is judged over all good game pages, and `cards` over all good review pages. A fall is
+    reported if it is at least `min_drop`, and too large to be chance in a run with so few records.
     """
     runs = read_small_table(spark, data_dir, "crawl_runs").select("run_id", "started_at")
     # This window holds one row per run.
@@ -196,7 +181,7 @@ def layout_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.25) ->
     # Three standard errors, at the rate of one half where they are largest.
     by_chance = 3 * 0.5 / F.sqrt("records")
     return (
-        field_fill_rates(spark, data_dir)
+        _fill_rates(spark, data_dir)
         .join(runs, "run_id")
         .withColumn("usual_rate", F.sum("filled").over(earlier) / F.sum("records").over(earlier))
         .where(F.col("usual_rate") - F.col("fill_rate") >= F.greatest(F.lit(min_drop), by_chance))
@@ -248,6 +233,33 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields' fill rates, and as `app_id` and `cards` the share of pages that give records."""
+    game_fields = [name for name in storefront.GAME_FIELDS if name != "app_id"]
+    pages = with_computed(
+        good_pages(read_table(spark, data_dir, "captures", spread=True), "game", "review"),
+        game=markup.read(body_of("game"), storefront.GAME),
+        cards=markup.read(body_of("review"), storefront.CARDS),
+    )
+    tallies = F.when(F.col("game.app_id") != "", _fill_tallies(F.array("game"), game_fields)).when(
+        F.size("cards") > 0, _fill_tallies(F.col("cards"), storefront.CARD_FIELDS)
+    )
+    page_tally = F.struct(
+        F.when(F.col("kind") == "game", "app_id").otherwise("cards").alias("field_name"),
+        F.lit(1).alias("records"),
+        F.col("tallies").isNotNull().cast("int").alias("filled"),
+    )
+    all_tallies = F.coalesce(F.concat("tallies", F.array(page_tally)), F.array(page_tally))
+    return (
+        pages.select("capture_id", "run_id", "kind", tallies.alias("tallies"))
+        .dropDuplicates(["capture_id"])
+        .select("run_id", "kind", F.inline(all_tallies))
+        .groupBy("run_id", "kind", "field_name")
+        .agg(F.sum("records").alias("records"), F.sum("filled").alias("filled"))
+        .withColumn("fill_rate", F.col("filled") / F.col("records"))
+    )
+
+
 def _fill_tallies(records: Column, fields: Sequence[str]) -> Column:
     """For each field, the number of a page's records and of those in which it is filled."""
 

@@ -1,37 +1,37 @@
 """The whole crawl jobs: from run arguments and captured responses to the two feeds.
 
 Under `output_dir` they append to the feeds `games` and `reviews`, and replace their reports.
-A job that is started again with the same folder appends only what is still missing.
+A job that is started again with the same folder appends only what is still missing. The replays
+keep what they have read in `readings`, and so parse only the captures that are new.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storesift.crawl import storefront
+from storesift.crawl.accounts import games_account, reviews_account
 from storesift.crawl.captures import body_of, good_pages
-from storesift.crawl.readings import card_rows, review_items
-from storesift.crawl.replay import replay_games, replay_reviews
+from storesift.crawl.hooks import CLEAN_TITLES, ItemHook, OrderedHooks, keep_items
+from storesift.crawl.readings import card_rows
+from storesift.crawl.replay import GamesCrawl, ReviewsCrawl, replay_games, replay_reviews
 from storesift.crawl.requests import reviewed_games, with_job
-from storesift.crawl.runs import aborted_runs, with_arguments
+from storesift.crawl.runs import aborted_runs, chosen_runs, with_arguments
 from storesift.functions import markup
 from storesift.operators.rows import with_computed
 from storesift.sources.feeds import append_new_captures
+from storesift.sources.folders import batches
 from storesift.sources.schemas import GAME_ITEM, REVIEW_ITEM
 from storesift.sources.scratch import output_folder, stage
 from storesift.sources.snapshots import write_snapshot
-from storesift.sources.tables import read_small_table, read_table
+from storesift.sources.tables import no_rows, read_small_table, read_table
 
-ItemHook = Callable[[DataFrame], DataFrame]
-
-
-def keep_items(items: DataFrame) -> DataFrame:
-    """The default item hook.
-
-    Others may change or drop rows. They must keep the columns and be deterministic.
-    """
-    return items
+_ACCOUNT = (
+    "run_id bigint, stage string, url_key string, outcome string, capture_id bigint, items bigint"
+)
 
 
 def games_crawl_job(
@@ -41,25 +41,18 @@ def games_crawl_job(
     total_count: int | str | None = None,
     per_page: int | str | None = None,
     item_hook: ItemHook = keep_items,
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Replay every games run, through search paging and links, and append its games to the feed.
 
-    Returns one row per reached capture that names its game. `total_count` and `per_page`
-    replace the arguments that the runs recorded. Runs without a total are reported in
-    `games_reports/aborted_runs`, and pages without an id in `games_reports/skipped_pages`.
+    Returns one row per reached capture that names its game. `run_ids` narrows the job to some
+    runs, and `total_count` and `per_page` replace the arguments that those recorded. Runs without
+    a total are reported in `games_reports/aborted_runs`, and pages without an id in
+    `games_reports/skipped_pages`.
     """
-    folder = output_folder(spark, output_dir)
-    runs = with_arguments(_runs_of(spark, data_dir, "games"), total_count, per_page)
-    crawl = replay_games(runs, read_table(spark, data_dir, "captures", spread=True))
-    games = crawl.game_pages.where("app_id != ''").select("run_id", "capture_id", *GAME_ITEM.names)
-
-    append_new_captures(games, f"{folder}/games", GAME_ITEM, item_hook)
-    _write_reports(
-        f"{folder}/games_reports",
-        aborted_runs=aborted_runs(crawl.settings),
-        skipped_pages=_skipped_pages(crawl.game_pages),
-    )
-    return item_hook(games)
+    runs = with_arguments(_runs(spark, data_dir, run_ids), total_count, per_page)
+    crawl = _crawl_games(runs, data_dir, output_folder(spark, output_dir), item_hook)
+    return item_hook(_game_items(crawl.game_pages))
 
 
 def reviews_crawl_job(
@@ -70,34 +63,57 @@ def reviews_crawl_job(
     total_count: int | str | None = None,
     per_page: int | str | None = None,
     item_hook: ItemHook = keep_items,
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Replay every reviews run, through game pages and pagination, and append its reviews.
 
-    Returns one row per card of each reached page, with the least `app_id` whose chain gets
-    there. The arguments replace those that the runs recorded. `reviews_reports` receives
-    `aborted_runs`, `skipped_pages` and `ended_chains`. A chain ends with its `last_page`, or
-    at a request that is `not_allowed` or has `no_answer`.
+    Returns one row per card of each reached page, with the least `app_id` whose chain gets there.
+    `run_ids` narrows the job to some runs, and the arguments replace what those recorded.
+    `reviews_reports` receives `aborted_runs`, `skipped_pages` and `ended_chains`. A chain ends
+    with its `last_page`, or at a request that is `not_allowed` or has `no_answer`.
     """
-    folder = output_folder(spark, output_dir)
-    runs = _runs_of(spark, data_dir, "reviews")
-    runs = with_arguments(runs, total_count, per_page, filter_language)
-    crawl = replay_reviews(runs, read_table(spark, data_dir, "captures", spread=True))
+    runs = with_arguments(_runs(spark, data_dir, run_ids), total_count, per_page, filter_language)
+    crawl = _crawl_reviews(runs, data_dir, output_folder(spark, output_dir), item_hook)
+    return item_hook(_review_items(crawl.review_pages))
 
-    def reviews_of(pages: DataFrame) -> DataFrame:
-        return item_hook(card_rows(pages, "run_id", "capture_id", "card_no", "app_id"))
 
-    append_new_captures(crawl.review_pages, f"{folder}/reviews", REVIEW_ITEM, reviews_of)
-    _write_reports(
-        f"{folder}/reviews_reports",
-        aborted_runs=aborted_runs(crawl.settings),
-        skipped_pages=_skipped_pages(crawl.game_pages),
-        ended_chains=crawl.dead_ends,
-    )
-    return reviews_of(crawl.review_pages)
+def launch_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_ids: Sequence[int] | None = None,
+    total_count: int | str | None = None,
+    per_page: int | str | None = None,
+    filter_language: str | None = None,
+    item_hook: ItemHook = keep_items,
+) -> DataFrame:
+    """Launch runs by their ids, by default all, and account for every page that they ask for.
+
+    Each run is replayed as its job's crawl job would, with the same feed and reports. The
+    arguments apply to the launched runs alone, and no page of another run is read. The account has
+    one row per run, `stage` and `url_key`, with the `outcome` (`good`, `redirect`, `unanswered` or
+    `offsite`), the answer's `capture_id` and the `items` that it gave. Each launch adds a batch to
+    `accounts`; a run's account is in the latest batch that has the run.
+    """
+    runs = with_arguments(_runs(spark, data_dir, run_ids), total_count, per_page, filter_language)
+    folder = output_folder(spark, output_dir)
+    jobs = {row["job"] for row in runs.select("job").distinct().collect()}
+    account = no_rows(spark, StructType.fromDDL(_ACCOUNT))
+    if "games" in jobs:
+        account = account.union(games_account(_crawl_games(runs, data_dir, folder, item_hook)))
+    if "reviews" in jobs:
+        account = account.union(reviews_account(_crawl_reviews(runs, data_dir, folder, item_hook)))
+    accounts = batches(spark, f"{folder}/accounts")
+    with accounts.publish() as pending:
+        account.write.parquet(pending)
+    return spark.read.schema(_ACCOUNT).parquet(accounts.latest_path())
 
 
 def crawl_both_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    item_hook: ItemHook = keep_items,
 ) -> DataFrame:
     """Turn all good captures into both feeds, whether or not a link leads to them.
 
@@ -106,16 +122,87 @@ def crawl_both_feeds(
     """
     folder = output_folder(spark, output_dir)
     pages = stage(_item_pages(spark, data_dir))
-    game_pages, review_pages = pages.where("kind = 'game'"), pages.where("kind = 'review'")
-    games = game_pages.where("job = 'games' AND app_id != ''")
-
-    append_new_captures(games, f"{folder}/games", GAME_ITEM)
-    append_new_captures(review_pages, f"{folder}/reviews", REVIEW_ITEM, review_items)
-    write_snapshot(_skipped_pages(game_pages), f"{folder}/skipped_pages")
-    run_log = _items_per_run(read_table(spark, data_dir, "crawl_runs"), pages)
+    _append_to_both_feeds(pages, folder, item_hook)
+    skipped = write_snapshot(_skipped_pages(pages.where("kind = 'game'")), f"{folder}/skipped_pages")
+    run_log = _count_per_run(
+        read_table(spark, data_dir, "crawl_runs"),
+        game_items=item_hook(_game_items(pages.where("job = 'games'"))),
+        review_items=item_hook(_review_items(pages)),
+        skipped_pages=skipped,
+    )
     return write_snapshot(run_log, f"{folder}/run_log")
 
 
+def item_hook_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hooks: OrderedHooks = CLEAN_TITLES,
+) -> DataFrame:
+    """Pass the items of `crawl_both_feeds` through ordered hooks, and append those that are kept.
+
+    The default hooks require a game, trim the title and require a title; `OrderedHooks()` lets all
+    pass unchanged. `dropped_items/games` and `dropped_items/reviews` receive the other items, as
+    they were then and with the hook that they were `dropped_by`. Returns a row for every item.
+    """
+    folder = output_folder(spark, output_dir)
+    pages = stage(_item_pages(spark, data_dir))
+    _append_to_both_feeds(pages, folder, hooks)
+
+    def judged(feed: str, items: DataFrame, item_no: Column) -> DataFrame:
+        rows = hooks.judge(items)
+        write_snapshot(rows.where("dropped_by IS NOT NULL"), f"{folder}/dropped_items/{feed}")
+        labelled = rows.withColumns({"feed": F.lit(feed), "item_no": item_no})
+        return labelled.select("feed", "capture_id", "item_no", "app_id", "title", "dropped_by")
+
+    games = judged("games", _game_items(pages.where("job = 'games'")), F.lit(1))
+    return games.union(judged("reviews", _review_items(pages), F.col("card_no")))
+
+
+def _crawl_games(runs: DataFrame, data_dir: str, folder: str, item_hook: ItemHook) -> GamesCrawl:
+    captures = read_table(runs.sparkSession, data_dir, "captures", spread=True)
+    crawl = replay_games(runs.where("job = 'games'"), captures, f"{folder}/readings")
+    append_new_captures(_game_items(crawl.game_pages), f"{folder}/games", GAME_ITEM, item_hook)
+    _write_reports(
+        f"{folder}/games_reports",
+        aborted_runs=aborted_runs(crawl.listing.settings),
+        skipped_pages=_skipped_pages(crawl.game_pages),
+    )
+    return crawl
+
+
+def _crawl_reviews(runs: DataFrame, data_dir: str, folder: str, item_hook: ItemHook) -> ReviewsCrawl:
+    captures = read_table(runs.sparkSession, data_dir, "captures", spread=True)
+    crawl = replay_reviews(runs.where("job = 'reviews'"), captures, f"{folder}/readings")
+    _append_reviews(crawl.review_pages, folder, item_hook)
+    _write_reports(
+        f"{folder}/reviews_reports",
+        aborted_runs=aborted_runs(crawl.listing.settings),
+        skipped_pages=_skipped_pages(crawl.game_pages),
+        ended_chains=crawl.dead_ends(),
+    )
+    return crawl
+
+
+def _append_to_both_feeds(pages: DataFrame, folder: str, item_hook: ItemHook) -> None:
+    games = _game_items(pages.where("job = 'games'"))
+    append_new_captures(games, f"{folder}/games", GAME_ITEM, item_hook)
+    _append_reviews(pages.where("kind = 'review'"), folder, item_hook)
+
+
+def _append_reviews(pages: DataFrame, folder: str, item_hook: ItemHook) -> None:
+    feed = f"{folder}/reviews"
+    append_new_captures(pages, feed, REVIEW_ITEM, lambda new: item_hook(_review_items(new)))
+
+
+def _game_items(pages: DataFrame) -> DataFrame:
+    return pages.where("app_id != ''").select("run_id", "capture_id", *GAME_ITEM.names)
+
+
+def _review_items(pages: DataFrame) -> DataFrame:
+    return card_rows(pages, "run_id", "capture_id", "card_no", "app_id")
+
+
 def _item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game pages with their fields, and the reviews runs' review pages with `app_id` and cards."""
     captures = read_table(spark, data_dir, "captures", spread=True)
@@ -137,14 +224,12 @@ def _item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _items_per_run(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    named = F.coalesce(F.col("app_id") != "", F.lit(False))
-    counts = pages.groupBy("run_id").agg(
-        F.count_if(named & (F.col("job") == "games")).alias("game_items"),
-        F.sum(F.array_size("cards")).alias("review_items"),
-        F.count_if(~named & (F.col("kind") == "game")).alias("skipped_pages"),
-    )
-    return runs.select("run_id", "job").join(counts, "run_id", "left").fillna(0)
+def _count_per_run(runs: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Each run's `job`, and its number of rows in each of the tables."""
+    named = (rows.select("run_id", F.lit(name).alias("table")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    per_run = reduce(DataFrame.union, named).groupBy("run_id").agg(*counts)
+    return runs.select("run_id", "job").join(per_run, "run_id", "left").fillna(0)
 
 
 def _write_reports(folder: str, **reports: DataFrame) -> None:
@@ -152,8 +237,8 @@ def _write_reports(folder: str, **reports: DataFrame) -> None:
         write_snapshot(report, f"{folder}/{name}")
 
 
-def _runs_of(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    return read_table(spark, data_dir, "crawl_runs").where(F.col("job") == job)
+def _runs(spark: SparkSession, data_dir: str, run_ids: Sequence[int] | None) -> DataFrame:
+    return chosen_runs(read_table(spark, data_dir, "crawl_runs"), run_ids)
 
 
 def _skipped_pages(game_pages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from storesift.crawl.readings import captured_games, card_rows, review_pages
 from storesift.crawl.rules import apply_rules, load_rules
 from storesift.crawl.runs import ALL_LANGUAGES
 from storesift.functions import markup, urls
+from storesift.functions.basics import trimmed
 from storesift.operators.groups import first_per_key
 from storesift.operators.rows import with_computed
 from storesift.sources.scratch import output_folder
@@ -79,9 +80,13 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the link graph of arbitrary web pages: one row per link, with its resolved address."""
+    """Build the link graph of arbitrary web pages: one row per link, with its resolved address.
+
+    The address is null if the link has none, or if it is relative and its page has no `url`.
+    """
     links = link_rows(_pages_with_links(spark, data_dir))
-    return links.select("page_id", "link_no", "href", link_url().alias("url"))
+    resolvable = F.col("page_url").isNotNull() | (urls.scheme(trimmed("href")) != "")
+    return links.select("page_id", "link_no", "href", F.when(resolvable, link_url()).alias("url"))
 
 
 def page_link_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +94,13 @@ def page_link_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per `url_key`, with its first link and the number of `links` that lead there.
     """
-    links = game_links(_pages_with_links(spark, data_dir).withColumn("snr", F.lit("")))
+    pages = _pages_with_links(spark, data_dir).where("url IS NOT NULL")
+    links = game_links(pages.withColumn("snr", F.lit("")))
     order = ["page_id", "link_no"]
     hosted = links.where(urls.host("url").isNotNull()).select("url_key", "url", *order)
     return first_per_key(hosted, ["url_key"], order, links=F.count("*")).drop("link_no")
 
 
 def _pages_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = read_table(spark, data_dir, "pages", spread=True).dropna(subset=["url", "html"])
+    pages = read_table(spark, data_dir, "pages", spread=True).where("html IS NOT NULL")
     return with_computed(pages, hrefs=markup.read("html", storefront.LINKS)).drop("html")

@@ -11,6 +11,7 @@ from storesift.catalogue.feed_lines import (
     damaged_lines,
     lines_of_unknown_feeds,
 )
+from storesift.crawl.hooks import ItemHook, keep_items
 from storesift.crawl.readings import captured_games, review_items, review_pages
 from storesift.sources.feeds import (
     append_items,
@@ -26,7 +27,10 @@ from storesift.sources.tables import read_small_table, read_table
 
 
 def games_feed_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    item_hook: ItemHook = keep_items,
 ) -> DataFrame:
     """Append the games that games runs captured to the feed `games`, and read all of it back.
 
@@ -38,12 +42,16 @@ def games_feed_append(
 
     if not has_feed(spark, feed):
         append_items(read_table(spark, data_dir, "game_feed"), feed, GAME_ITEM)
-    append_new_captures(stage(captured_games(captures, "capture_id").distinct()), feed, GAME_ITEM)
+    games = stage(captured_games(captures, "capture_id").distinct())
+    append_new_captures(games, feed, GAME_ITEM, item_hook)
     return read_feed(spark, feed, GAME_ITEM)
 
 
 def reviews_feed_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    item_hook: ItemHook = keep_items,
 ) -> DataFrame:
     """Append the captured review cards to the feed `reviews`, and read all of it back.
 
@@ -55,7 +63,7 @@ def reviews_feed_append(
 
     if not has_feed(spark, feed):
         append_items(read_table(spark, data_dir, "review_feed"), feed, REVIEW_ITEM)
-    append_new_captures(stage(pages), feed, REVIEW_ITEM, review_items)
+    append_new_captures(stage(pages), feed, REVIEW_ITEM, lambda new: item_hook(review_items(new)))
     return read_feed(spark, feed, REVIEW_ITEM)
 
 

@@ -1,5 +1,7 @@
 """Jobs that decide what the fetcher should request, and tie responses back to requests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,21 @@ from storesift.crawl.requests import (
     with_job,
     with_request,
 )
-from storesift.crawl.runs import checked_arguments, opening, planned_pages, settings_from_openings
+from storesift.crawl.runs import (
+    checked_arguments,
+    chosen_runs,
+    opening,
+    planned_pages,
+    run_filter,
+    settings_from_openings,
+)
 from storesift.functions import markup, urls
-from storesift.operators import bloom
 from storesift.operators.groups import first_per_key
 from storesift.plans.search import read_run_settings
-from storesift.sources.scratch import broadcast_if_small, output_folder, stage
+from storesift.sources.readings import read_once
+from storesift.sources.scratch import broadcast_if_small, output_folder
 from storesift.sources.snapshots import write_snapshot
-from storesift.sources.tables import read_small_table, read_table
+from storesift.sources.tables import present_tables, read_small_table, read_table
 
 # The statuses after which a fetch is worth trying again, and the tries that an address gets.
 RETRY_STATUSES = (408, 429, 500, 502, 503, 504, 522, 524)
@@ -36,29 +45,43 @@ MAX_ATTEMPTS = 3
 
 
 def landing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the request that opens a crawl, for every run that has no good landing capture yet.
+    """Build the request that opens a crawl, for every run that is still waiting to begin.
 
-    Runs with invalid arguments are not started. `next_crawl_round` takes over from the response.
+    A run has begun once it has a good landing capture or a feed row, and is over once it has
+    ended. Runs with invalid arguments are not started. Failed attempts are settled as in
+    `crawl_resume`. `next_crawl_round` takes over from the response.
     """
-    runs = checked_arguments(read_table(spark, data_dir, "crawl_runs")).where("problem IS NULL")
-    landed = good_pages(read_table(spark, data_dir, "captures"), "landing").select("run_id")
-    waiting = runs.join(landed.distinct(), "run_id", "anti")
+    runs = checked_arguments(read_table(spark, data_dir, "crawl_runs").where("ended_at IS NULL"))
+    landings = read_table(spark, data_dir, "captures").where("kind = 'landing'")
+    begun = good_pages(landings, "landing").select("run_id")
+    for feed in ("game_feed", "review_feed"):
+        if feed in present_tables(spark, data_dir):
+            begun = begun.union(read_table(spark, data_dir, feed).select("run_id"))
+    waiting = runs.where("problem IS NULL").join(begun.distinct(), "run_id", "anti")
     request = {"kind": F.lit("landing"), "url": F.lit(storefront.LANDING_URL)}
-    return keyed(waiting.withColumns(request), "kind", "url")
+    requests = keyed(waiting.withColumns(request), "kind", "url")
+    return _worth_trying(requests, landings).drop("attempts")
 
 
 def next_crawl_round(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Write `frontier`: every allowed request that the responses call for and nobody has tried.
 
     Probes, search pages, game pages, review pages and redirect targets are merged into one
-    row per run and `url_key`. Each start of the job replaces the table.
+    row per run and `url_key`. Each start of the job replaces the table. What the captures call
+    for is kept in `readings/frontier`, so a round parses only those that are new. `run_ids`
+    narrows the job to some runs.
     """
-    pages = stage(_calls_for_requests(read_table(spark, data_dir, "captures", spread=True)))
-    runs = read_table(spark, data_dir, "crawl_runs")
+    folder, of_runs = output_folder(spark, output_dir), run_filter(run_ids)
+    runs = chosen_runs(read_table(spark, data_dir, "crawl_runs"), run_ids)
+    captures = read_table(spark, data_dir, "captures", spread=True)
+    pages = read_once(captures, _calls_for_requests, f"{folder}/readings/frontier", of_runs)
     settings = broadcast_if_small(settings_from_openings(runs, pages))
-    requests = read_table(spark, data_dir, "crawl_requests", spread=True)
+    requests = read_table(spark, data_dir, "crawl_requests", spread=True).where(of_runs)
     frontier = (
         _candidates(pages, settings, requests)
         .join(settings.select("run_id", "job"), "run_id")
@@ -68,7 +91,7 @@ def next_crawl_round(
         .join(pages.select(*PAGE_KEY).distinct(), list(PAGE_KEY), "anti")
         .select(*PAGE_KEY, "request.*", "app_id")
     )
-    return write_snapshot(frontier, f"{output_folder(spark, output_dir)}/frontier")
+    return write_snapshot(frontier, f"{folder}/frontier")
 
 
 def crawl_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,20 +105,8 @@ def crawl_resume(spark: SparkSession, data_dir: str, output_dir: str | None = No
         read_table(spark, data_dir, "crawl_requests", spread=True),
         read_small_table(spark, data_dir, "crawl_runs"),
     )
-    may_retry = F.col("status").isNull() | F.col("status").isin(*RETRY_STATUSES)
-    tried = (
-        keyed(read_table(spark, data_dir, "captures"), "capture_id", "status")
-        .distinct()
-        .groupBy(*PAGE_KEY)
-        .agg(F.count("*").alias("attempts"), F.bool_and(may_retry).alias("may_retry"))
-    )
-    pending = (
-        first_requests(requests.where(is_allowed("url")), *context)
-        .join(tried, list(PAGE_KEY), "left")
-        .fillna({"attempts": 0, "may_retry": True})
-        .where(F.col("may_retry") & (F.col("attempts") < MAX_ATTEMPTS))
-        .select(*PAGE_KEY, *context, F.col("attempts").cast("int"))
-    )
+    firsts = first_requests(requests.where(is_allowed("url")), *context)
+    pending = _worth_trying(firsts, read_table(spark, data_dir, "captures"))
     return write_snapshot(pending, f"{output_folder(spark, output_dir)}/restart_queue")
 
 
@@ -162,27 +173,21 @@ def host_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def unseen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List exactly the requested pages of each run that have no capture of any status."""
-    requested = keyed(read_table(spark, data_dir, "crawl_requests", spread=True)).distinct()
-    seen = keyed(read_table(spark, data_dir, "captures")).distinct()
-    return requested.join(seen, list(PAGE_KEY), "anti")
-
-
-def approx_unseen_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write `seen_summary`, a Bloom filter of all captured pages, and the `unseen` requests.
-
-    No captured page is ever listed; fewer than 1 in 1,000 of the others are missed. Later
-    requests can be screened with `operators.bloom.surely_absent` and the summary alone.
-    """
-    folder = output_folder(spark, output_dir)
-    captures = read_table(spark, data_dir, "captures")
-    summary = bloom.build_filter(keyed(captures), PAGE_KEY, capacity=captures.count())
-    stored = write_snapshot(summary, f"{folder}/seen_summary")
-    requested = keyed(read_table(spark, data_dir, "crawl_requests", spread=True)).distinct()
-    return write_snapshot(bloom.surely_absent(requested, PAGE_KEY, stored), f"{folder}/unseen")
+def _worth_trying(requests: DataFrame, captures: DataFrame) -> DataFrame:
+    """The keyed requests with too few `attempts` and no final answer among them."""
+    may_retry = F.col("status").isNull() | F.col("status").isin(*RETRY_STATUSES)
+    tried = (
+        keyed(captures, "capture_id", "status")
+        .distinct()
+        .groupBy(*PAGE_KEY)
+        .agg(F.count("*").alias("attempts"), F.bool_and(may_retry).alias("may_retry"))
+    )
+    return (
+        requests.join(tried, list(PAGE_KEY), "left")
+        .fillna({"attempts": 0, "may_retry": True})
+        .where(F.col("may_retry") & (F.col("attempts") < MAX_ATTEMPTS))
+        .select(*requests.columns, F.col("attempts").cast("int"))
+    )
 
 
 def _candidates(pages: DataFrame, settings: DataFrame, requests: DataFrame) -> DataFrame:

@@ -59,6 +59,9 @@ TABLES = {
         location=T.BinaryType(),
         body=_TEXT,
     ),
+    "robots_captures": _schema(
+        fetch_id=_ID, run_id=_ID, fetched_at=_TIME, url=_TEXT, status=T.IntegerType(), body=_TEXT
+    ),
     "game_feed": _schema(item_id=_ID, run_id=_ID, scraped_at=_TIME, **_GAME_FIELDS),
     "review_feed": _schema(item_id=_ID, run_id=_ID, scraped_at=_TIME, **_REVIEW_FIELDS),
     "feed_lines": _schema(line_id=_ID, feed=_TEXT, raw_line=_TEXT),

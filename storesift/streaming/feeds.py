@@ -1,18 +1,21 @@
 """Streams that extract items from captures as they arrive, with the batch jobs' own rules."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from storesift.crawl.captures import PAGE_KEY, keyed
+from storesift.crawl.hooks import ItemHook, keep_items
 from storesift.crawl.readings import captured_cards, captured_games, card_rows
-from storesift.crawl.requests import first_requests
-from storesift.operators.groups import matching
+from storesift.crawl.requests import QUEUE_ORDER, first_requests
+from storesift.crawl.storefront import CARDS
+from storesift.operators.groups import lookup, matching
 from storesift.sources.feeds import read_feed
 from storesift.sources.schemas import REVIEW_ITEM
 from storesift.sources.scratch import checkpoint, output_folder, stage
 from storesift.sources.tables import read_table, stream_table
 from storesift.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream
-from storesift.streaming.sinks import feed_sink
+from storesift.streaming.sinks import KeyedTable, feed_sink
 
 _STREAMED_REVIEW = StructType(
     [StructField("capture_id", LongType()), StructField("card_no", IntegerType()), *REVIEW_ITEM]
@@ -20,27 +23,36 @@ _STREAMED_REVIEW = StructType(
 
 
 def stream_games_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    item_hook: ItemHook = keep_items,
 ) -> DataFrame:
     """Append each arriving game capture to `games_stream/feed` once, and read the feed back."""
     folder = f"{output_folder(spark, output_dir)}/games_stream"
     captures = stream_table(spark, data_dir, "captures", pace.max_files_per_batch, spread=True)
     games = first_arrivals(captured_games(captures, "capture_id"), ["capture_id"])
-    run_stream(games, feed_sink(f"{folder}/feed"), f"{folder}/checkpoint", pace)
+    run_stream(games, feed_sink(f"{folder}/feed", item_hook), f"{folder}/checkpoint", pace)
     return read_feed(spark, f"{folder}/feed", games.schema)
 
 
 def stream_reviews_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    item_hook: ItemHook = keep_items,
 ) -> DataFrame:
     """Append the cards of each arriving review capture to `reviews_stream/feed` once.
 
-    Their `app_id` comes from the request log as it is when the stream starts. Returns the feed.
+    Their `app_id` comes from the request log as it is when the stream starts, and a feed line
+    cannot be corrected. While the log still grows, use `stream_live_context`. Returns the feed.
     """
     folder = f"{output_folder(spark, output_dir)}/reviews_stream"
     requests = first_requests(read_table(spark, data_dir, "crawl_requests", spread=True), "app_id")
     games = stage(requests.where("app_id IS NOT NULL"))
-    append = feed_sink(f"{folder}/feed")
+    append = feed_sink(f"{folder}/feed", item_hook)
 
     def append_reviews(batch: DataFrame, batch_id: int) -> None:
         pages = checkpoint(batch)
@@ -54,3 +66,47 @@ def stream_reviews_feed(
     new_pages = first_arrivals(arriving, ["capture_id"])
     run_stream(new_pages, append_reviews, f"{folder}/checkpoint", pace)
     return read_feed(spark, f"{folder}/feed", _STREAMED_REVIEW)
+
+
+def stream_live_context(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Store review cards as they arrive, with their game from a request log that is still growing.
+
+    The table `live_cards` is kept in two parts: the `pages` with their cards, and the `context` of
+    each address, which is its first request so far. A request that arrives late thus fills or
+    corrects one small row, and no card is written again. Returns `read_live_cards`.
+    """
+    folder = output_folder(spark, output_dir)
+    log = stream_table(spark, data_dir, "crawl_requests", pace.max_files_per_batch, spread=True)
+    captures = stream_table(spark, data_dir, "captures", pace.max_files_per_batch, spread=True)
+    first = F.min(F.struct(*QUEUE_ORDER, "app_id")).alias("request")
+    firsts = keyed(log, *QUEUE_ORDER, "app_id").groupBy(*PAGE_KEY).agg(first)
+    arriving = keyed(captured_cards(captures, "run_id", "url"), "capture_id", "cards")
+    pages, context = _live_tables(spark, folder)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changes = checkpoint(batch)
+        pages.upsert(changes.where("size(cards) > 0").dropDuplicates(["capture_id"]), batch_id)
+        context.upsert(changes.where("request IS NOT NULL").select("*", "request.*"), batch_id)
+
+    both = firsts.unionByName(arriving, allowMissingColumns=True)
+    run_stream(both, store, f"{folder}/live_cards/checkpoint", pace, output_mode="update")
+    return read_live_cards(spark, folder)
+
+
+def read_live_cards(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The cards that `stream_live_context` has stored so far, also while it is running."""
+    pages, context = _live_tables(spark, output_dir)
+    with_game = lookup(pages.read(), context.read(), PAGE_KEY)
+    return card_rows(with_game, "capture_id", "card_no", "run_id", "request_id", "app_id")
+
+
+def _live_tables(spark: SparkSession, output_dir: str) -> tuple[KeyedTable, KeyedTable]:
+    pages = StructType.fromDDL("run_id bigint, url_key string, capture_id bigint")
+    context = StructType.fromDDL("run_id bigint, url_key string, request_id bigint, app_id string")
+    folder = f"{output_dir}/live_cards"
+    return (
+        KeyedTable(spark, f"{folder}/pages", ["capture_id"], pages.add("cards", CARDS.data_type)),
+        KeyedTable(spark, f"{folder}/context", PAGE_KEY, context),
+    )

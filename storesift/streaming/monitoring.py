@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storesift.crawl.captures import PAGE_KEY, is_good, is_redirect, keyed
+from storesift.crawl.captures import is_good, is_redirect, page_id
 from storesift.functions import urls
-from storesift.operators.groups import lookup
-from storesift.sources.folders import versions
-from storesift.sources.scratch import checkpoint, output_folder
-from storesift.sources.tables import no_rows, stream_table
+from storesift.operators.rows import drop_nearby_repeats, with_computed
+from storesift.sources.scratch import output_folder
+from storesift.sources.tables import stream_table
 from storesift.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream
-from storesift.streaming.sinks import KeyedTable, publish_once
+from storesift.streaming.sinks import KeyedTable
 
 HEALTH_WINDOW = "10 minutes"
 ANSWER_WITHIN = "30 minutes"
+TASKS_PER_ADDRESS = 8
+
+_SHARE = ["page", "share"]
 
 
 def stream_fetch_health(
@@ -57,39 +59,30 @@ def stream_overdue_requests(
     """Keep `overdue_requests/unmet` up to date: requests with no answer within half an hour.
 
     An answer fetched before the request meets it too. Since answers can be delivered late,
-    a request is listed from its arrival, and leaves the table when such an answer arrives.
+    a request is listed from its arrival, and is marked as `met` when such an answer arrives. Both
+    sides wait in the state store, so a batch touches only its own addresses and writes only the
+    requests that it adds or meets. Returns those that are not met.
     """
     folder = f"{output_folder(spark, output_dir)}/overdue_requests"
     log = stream_table(spark, data_dir, "crawl_requests", pace.max_files_per_batch, spread=True)
     captures = stream_table(spark, data_dir, "captures", pace.max_files_per_batch)
-    requests = keyed(log, "request_id", "kind", "url", "queued_at")
-    answers = keyed(captures.where(is_good() | is_redirect()), "fetched_at")
-    first_answers = KeyedTable(spark, f"{folder}/first_answers", PAGE_KEY, answers.schema)
-    unmet = versions(spark, f"{folder}/unmet")
-
-    def unmet_after(batch_id: int) -> DataFrame:
-        if batch_id < 0:
-            return no_rows(spark, requests.schema)
-        return spark.read.schema(requests.schema).parquet(unmet.path_of(batch_id))
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        events = checkpoint(batch)
-        arrived = _earliest(events)
-        known = first_answers.rows_before(batch_id, arrived)
-        earliest = checkpoint(_earliest(arrived.unionByName(known)))
-        first_answers.upsert(earliest.where("fetched_at IS NOT NULL"), batch_id)
-
-        asked = events.where("request_id IS NOT NULL").select(*requests.columns)
-        waiting = lookup(asked.unionByName(unmet_after(batch_id - 1)), earliest, PAGE_KEY)
-        too_late = f"fetched_at IS NULL OR fetched_at > queued_at + INTERVAL {ANSWER_WITHIN}"
-        publish_once(unmet, batch_id, waiting.where(too_late).select(*requests.columns).distinct())
-
-    both = requests.unionByName(answers, allowMissingColumns=True)
-    run_stream(both, match, f"{folder}/checkpoint", pace)
-    overdue = unmet_after(max(unmet.numbers(), default=-1))
-    return overdue.select("request_id", "run_id", "kind", "url", "queued_at")
+    columns = ["request_id", "run_id", "kind", "url", "queued_at"]
+    requests = with_computed(log, page=page_id(urls.url_key("url")))
+    answers = captures.where(is_good() | is_redirect()).select(
+        page_id(urls.url_key("url")).alias("page"), "fetched_at"
+    )
+    # An address's requests are dealt to several tasks, and each of those gets its answers.
+    earliest = drop_nearby_repeats(answers, ["page"], fetched_at="ascending")
+    met = (
+        requests.withColumn("share", F.pmod(F.hash("request_id"), F.lit(TASKS_PER_ADDRESS)))
+        .join(earliest.withColumn("share", F.explode(F.lit([*range(TASKS_PER_ADDRESS)]))), _SHARE)
+        .where(f"fetched_at <= queued_at + INTERVAL {ANSWER_WITHIN}")
+    )
+    events = log.select(*columns, F.lit(False).alias("met")).union(met.select(*columns, F.lit(True)))
+    table = KeyedTable(spark, f"{folder}/unmet", ["request_id"], events.schema)
 
+    def record(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.groupBy(*columns).agg(F.bool_or("met").alias("met")), batch_id)
 
-def _earliest(events: DataFrame) -> DataFrame:
-    """Every page that the events mention, with its least `fetched_at`, if it has any."""
-    return events.groupBy(*PAGE_KEY).agg(F.min("fetched_at").alias("fetched_at"))
+    run_stream(events, record, f"{folder}/checkpoint", pace)
+    return table.read().where("NOT met").drop("met")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storesift.operators.groups import latest_per_key, matching
+from storesift.crawl.hooks import ItemHook, keep_items
+from storesift.operators.groups import latest_per_key
 from storesift.sources.feeds import WRITE_OPTIONS
 from storesift.sources.folders import NumberedParts, batches
+from storesift.sources.scratch import checkpoint
 from storesift.sources.tables import no_rows
 
 BATCHES_PER_COMPACTION = 32
@@ -30,11 +32,13 @@ def publish_once(
         rows.write.format(file_format).options(**options).save(pending)
 
 
-def feed_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A batch writer that appends to the JSON Lines feed at `path`."""
+def feed_sink(path: str, item_hook: ItemHook) -> Callable[[DataFrame, int], None]:
+    """A batch writer that appends to the JSON Lines feed at `path` what the hook lets pass."""
 
     def append(items: DataFrame, batch_id: int) -> None:
-        publish_once(batches(items.sparkSession, path), batch_id, items, "json", **WRITE_OPTIONS)
+        # A hook may read its input twice or not at all, but the stream must compute it once.
+        lines = items if item_hook is keep_items else item_hook(checkpoint(items))
+        publish_once(batches(items.sparkSession, path), batch_id, lines, "json", **WRITE_OPTIONS)
 
     return append
 
@@ -42,9 +46,9 @@ def feed_sink(path: str) -> Callable[[DataFrame, int], None]:
 class KeyedTable:
     """A Parquet table that a stream updates by key, writing only the rows that change.
 
-    Each batch adds a folder, and a key's row is the one in the latest folder. Every so often
-    a batch writes the whole table instead, so that a read never opens more than
-    BATCHES_PER_COMPACTION folders.
+    Each batch adds a folder, and a key's row is the one in the latest folder. To keep reads short,
+    the last of every BATCHES_PER_COMPACTION folders takes in the changes of the others, and the
+    same goes for those larger folders in turn. So a row is rewritten only logarithmically often.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
@@ -52,29 +56,34 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace these rows, which have distinct keys."""
-        rows = changes.select(*self._schema.names)
-        if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+        rows, covered = changes.select(*self._schema.names), _covered_by(batch_id)
+        if len(covered) > 1:
             newest = rows.withColumn("batch", F.lit(batch_id))
-            rows = self._latest(newest.unionByName(self._versions(before=batch_id)))
+            rows = self._latest(newest.unionByName(self._versions(covered[:-1])))
         publish_once(batches(self._spark, self._path), batch_id, rows)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
         numbers = batches(self._spark, self._path).numbers()
-        return self._latest(self._versions(before=max(numbers, default=-1) + 1))
-
-    def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows for the keys in `wanted`, as they stood before this batch."""
-        if not batch_id:
+        if not numbers:
             return no_rows(self._spark, self._schema)
-        return self._latest(matching(self._versions(batch_id), wanted, self._keys))
-
-    def _versions(self, before: int) -> DataFrame:
-        if not before:
-            return no_rows(self._spark, self._schema).withColumn("batch", F.lit(0))
-        compacted = (before - 1) // BATCHES_PER_COMPACTION * BATCHES_PER_COMPACTION
-        paths = map(batches(self._spark, self._path).path_of, range(compacted, before))
+        return self._latest(self._versions(range(numbers[-1] + 1)))
+
+    def _versions(self, wanted: range) -> DataFrame:
+        """The changes of these batches, from as few folders as hold them."""
+        parts, paths = batches(self._spark, self._path), []
+        while wanted:
+            paths.append(parts.path_of(wanted[-1]))
+            wanted = range(wanted.start, _covered_by(wanted[-1]).start)
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*paths)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self._keys, ["batch"]).select(*self._schema.names)
+
+
+def _covered_by(batch_id: int) -> range:
+    """The batches whose changes this batch's folder holds."""
+    span = 1
+    while (batch_id + 1) % (span * BATCHES_PER_COMPACTION) == 0:
+        span *= BATCHES_PER_COMPACTION
+    return range(batch_id + 1 - span, batch_id + 1)

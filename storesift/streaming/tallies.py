@@ -1,21 +1,21 @@
 """The stream that keeps each game's verdict counts current."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from storesift.catalogue.games import SCRAPE_ORDER
-from storesift.catalogue.reviews import AUTHOR_FIRST, REVIEW_KEY, is_identified, verdict
-from storesift.operators.groups import latest_per_key
-from storesift.sources.scratch import checkpoint, output_folder
+from storesift.catalogue.reviews import REVIEW_KEY, is_identified, verdict
+from storesift.operators.rows import drop_nearby_repeats
+from storesift.sources.scratch import output_folder
 from storesift.sources.tables import stream_table
 from storesift.streaming.runner import CATCH_UP, Pace, run_stream
 from storesift.streaming.sinks import KeyedTable
 
-_COUNTS = ("reviewers", "positive", "negative")
-_TALLY_SCHEMA = (
-    "app_id string, reviewers bigint, positive bigint, negative bigint, updated_at timestamp"
-)
+_COPY = "micros bigint, item_id bigint, positive bigint, negative bigint"
+_DIFFERENCE = "app_id string, reviewers bigint, positive bigint, negative bigint, micros bigint"
 
 
 def stream_review_tallies(
@@ -23,50 +23,41 @@ def stream_review_tallies(
 ) -> DataFrame:
     """Keep `review_tallies/games` up to date as new and changed reviews arrive; return it.
 
-    Each review counts once, by its newest copy. A batch adds only the difference that it
-    makes, so a game with millions of reviews is never counted again from the start.
+    Each review counts once, by its newest copy. That copy and each game's counts are in the state
+    store, so a batch touches only its own reviews and writes only the games that it changes.
     """
     folder = f"{output_folder(spark, output_dir)}/review_tallies"
-    copies = (
-        stream_table(spark, data_dir, "review_feed", pace.max_files_per_batch)
-        .where(is_identified())
-        .select(*REVIEW_KEY, *SCRAPE_ORDER, verdict().alias("liked"))
+    feed = stream_table(spark, data_dir, "review_feed", pace.max_files_per_batch)
+    copies = feed.where(is_identified()).select(
+        *REVIEW_KEY,
+        F.unix_micros("scraped_at").alias("micros"),
+        "item_id",
+        verdict().eqNullSafe(True).cast("bigint").alias("positive"),
+        verdict().eqNullSafe(False).cast("bigint").alias("negative"),
     )
-    reviews = KeyedTable(spark, f"{folder}/reviews", REVIEW_KEY, copies.schema)
-    games = KeyedTable(spark, f"{folder}/games", ["app_id"], StructType.fromDDL(_TALLY_SCHEMA))
-
-    def tally(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(latest_per_key(batch, AUTHOR_FIRST, SCRAPE_ORDER))
-        changes = checkpoint(_newer(arrived, reviews.rows_before(batch_id, arrived)))
-        reviews.upsert(changes, batch_id)
-        differences = _add_up(_differences(changes))
-        games.upsert(_add_up(differences.union(games.rows_before(batch_id, differences))), batch_id)
-
-    run_stream(copies, tally, f"{folder}/checkpoint", pace)
-    return games.read()
-
-
-def _newer(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The arrived copies that are new or newer, with the copy that they replace as `old`."""
-    replaced = known.select(*REVIEW_KEY, F.struct(*SCRAPE_ORDER, "liked").alias("old"))
-    is_newer = F.struct(*SCRAPE_ORDER) > F.col("old").dropFields("liked")
-    return arrived.join(replaced, list(REVIEW_KEY), "left").where(F.col("old").isNull() | is_newer)
-
-
-def _differences(changes: DataFrame) -> DataFrame:
-    def gain(liked: bool) -> Column:
-        now, before = (F.col(name).eqNullSafe(liked).cast("int") for name in ("liked", "old.liked"))
-        return now - before
-
-    return changes.select(
-        "app_id",
-        F.col("old").isNull().cast("int").alias("reviewers"),
-        gain(True).alias("positive"),
-        gain(False).alias("negative"),
-        F.col("scraped_at").alias("updated_at"),
+    sums = (F.sum(name).alias(name) for name in ("reviewers", "positive", "negative"))
+    tallies = (
+        drop_nearby_repeats(copies, REVIEW_KEY, micros="descending", item_id="descending")
+        .groupBy(*REVIEW_KEY)
+        .applyInPandasWithState(_difference, _DIFFERENCE, _COPY, "append", GroupStateTimeout.NoTimeout)
+        .groupBy("app_id")
+        .agg(*sums, F.timestamp_micros(F.max("micros")).alias("updated_at"))
     )
+    games = KeyedTable(spark, f"{folder}/games", ["app_id"], tallies.schema)
+    run_stream(tallies, games.upsert, f"{folder}/checkpoint", pace, output_mode="update")
+    return games.read()
 
 
-def _add_up(tallies: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in _COUNTS)
-    return tallies.groupBy("app_id").agg(*sums, F.max("updated_at").alias("updated_at"))
+def _difference(
+    review: tuple[str, str], arrivals: Iterator[pd.DataFrame], known: GroupState
+) -> Iterator[pd.DataFrame]:
+    """What the newest arrived copy of one review adds to its game, if it is news."""
+    newest = max(tuple(row[len(review) :]) for rows in arrivals for row in rows.to_numpy().tolist())
+    old = known.getOption
+    if old is None or newest > tuple(old):
+        known.update(newest)
+        micros, _, positive, negative = newest
+        *_, was_positive, was_negative = old or (0, 0)
+        gains = {"positive": positive - was_positive, "negative": negative - was_negative}
+        row = {"app_id": review[0], "reviewers": int(old is None), **gains, "micros": micros}
+        yield pd.DataFrame([row])

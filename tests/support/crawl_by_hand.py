@@ -10,6 +10,7 @@ from datetime import timedelta
 from functools import cache
 from itertools import pairwise
 
+from tests.support import plain_robots as robots
 from tests.support import plain_urls as urls
 from tests.support.plain_html import first, parse
 from tests.support.plain_urls import trim
@@ -171,6 +172,11 @@ class CrawlByHand:
         attempts = self.attempts.get((run_id, urls.key(url)), [])
         return first(c for c in attempts if is_good(c) or is_redirect(c))
 
+    def _is_pending(self, page):
+        retried = (None, 408, 429, 500, 502, 503, 504, 522, 524)
+        attempts = self.attempts.get(page, [])
+        return len(attempts) < 3 and all(c.status in retried for c in attempts)
+
     def _token(self, run_id):
         landing = first(self.good("landing", run_id))
         css = "#hidden_searchform_elements #search_snr_value"
@@ -238,10 +244,75 @@ class CrawlByHand:
             items = named * (job == "games"), reviews * (job == "reviews")
             yield run_id, job, *items, len(pages) - named
 
+    def launch_crawl(self):
+        account = {}
+
+        def ask(run_id, stage, url, items=lambda body: 0):
+            allowed = urls.allowed(url, self.jobs[run_id])
+            answer = self._answer(run_id, url) if allowed else None
+            if answer is None:
+                row = "unanswered" if allowed else "offsite", None, 0
+            elif is_good(answer):
+                row = "good", answer.capture_id, items(answer.body)
+            else:
+                row = "redirect", answer.capture_id, 0
+            account[run_id, stage, urls.key(url)] = row
+            return answer
+
+        def fetch(run_id, stage, url, **counting):
+            for _ in range(21):
+                answer = ask(run_id, stage, url, **counting)
+                if answer is None or is_good(answer):
+                    return answer
+                url = urls.resolve(answer.url, location(answer))
+            return None
+
+        def visit_game(run_id, url):
+            if self.jobs[run_id] == "games":
+                fetch(run_id, "game", url, items=lambda body: int(bool(game_fields(body).app_id)))
+            elif (game := fetch(run_id, "game", url)) and game_fields(game.body).app_id:
+                url = self._seed(run_id, game_fields(game.body).app_id)
+                while url and (run_id, "review", urls.key(url)) not in account:
+                    page = ask(run_id, "review", url, lambda body: len(cards(body)))
+                    url = page and (next_url(page) if is_good(page) else new_url(page))
+
+        for run_id, *_, url in self.page_plan():
+            listing = self.jobs[run_id] in ("games", "reviews") and fetch(run_id, "search", url)
+            for link in links_of(listing) if listing else []:
+                visit_game(run_id, urls.rewrite(link, self._token(run_id)))
+        return [request + outcome for request, outcome in account.items()]
+
+    def item_hook_feeds(self):
+        def hooked(app_id, title):
+            if not app_id:
+                return app_id, title, "require_game"
+            return (app_id, trim(title), None) if trim(title) else (app_id, None, "require_title")
+
+        for c, fields in self.named_games():
+            if self.jobs.get(c.run_id) == "games":
+                yield "games", c.capture_id, 1, *hooked(fields.app_id, fields.title)
+        for c in self.good("review"):
+            for n, card in enumerate(cards(c.body) if self.jobs.get(c.run_id) == "reviews" else []):
+                yield "reviews", c.capture_id, n + 1, *hooked(self.context(c).app_id, card.title)
+
+    def robots_filter(self):
+        fetches = sorted(load(self.data_dir, "robots_captures"), key=lambda f: f.fetch_id)
+        good = sorted(filter(is_good, fetches), key=lambda fetch: fetch.fetched_at)
+        files = grouped(good, lambda fetch: (fetch.run_id, robots.site(fetch.url)))
+        for r in self.requests:
+            site = robots.site(r.url)
+            file = first(files.get((r.run_id, site), []) if site else [])
+            verdict = robots.verdict(file.body if file else "", "Gleaner/2.12.0", r.url)
+            yield r.request_id, r.run_id, site, file and file.fetch_id, *verdict
+
     def landing_requests(self):
+        items = load(self.data_dir, "game_feed") + load(self.data_dir, "review_feed")
+        begun = {row.run_id for row in items + self.good("landing")}
         for run_id, *_, problem in self.run_arguments():
-            if not problem and not self.good("landing", run_id):
-                yield run_id, urls.key(LANDING_URL), "landing", LANDING_URL
+            page = run_id, urls.key(LANDING_URL)
+            waits = not problem and run_id not in begun and not self.runs[run_id].ended_at
+            if waits and self._is_pending(page):
+                yield *page, "landing", LANDING_URL
 
     def next_crawl_round(self):
         onward = [(c, next_url(c)) for c in self.good("review")]
@@ -261,11 +332,9 @@ class CrawlByHand:
                 yield *page, *min((r.kind, r.url) for r in group), app_id
 
     def crawl_resume(self):
-        retried = (None, 408, 429, 500, 502, 503, 504, 522, 524)
         for page, (r, *_) in self.asked.items():
             attempts = self.attempts.get(page, [])
-            pending = len(attempts) < 3 and all(c.status in retried for c in attempts)
-            if pending and urls.allowed(r.url, self.jobs.get(r.run_id)):
+            if self._is_pending(page) and urls.allowed(r.url, self.jobs.get(r.run_id)):
                 yield *page, r.request_id, r.kind, r.url, r.snr, r.app_id, len(attempts)
 
     def capture_ingest(self):
@@ -415,9 +484,10 @@ class CrawlByHand:
 
     def page_links(self):
         for page in load(self.data_dir, "pages"):
-            links = [] if page.url is None else parse(page.html).select("a")
+            links = parse(page.html).select("a")
             for number, href in enumerate((link.attributes.get("href") for link in links), 1):
-                url = urls.resolve(page.url, href) if trim(href) else None
+                resolvable = trim(href) and (page.url is not None or urls.split(trim(href))[0])
+                url = urls.resolve(page.url or "", href) if resolvable else None
                 yield page.page_id, number, href, url
 
     def page_link_frontier(self):
@@ -540,7 +610,13 @@ class CrawlByHand:
         return [(*key, size, filled[key], filled[key] / size) for key, size in records.items()]
 
     def layout_alerts(self, min_drop=0.25):
-        rates = [row for row in self.field_fill_rates() if row[0] in self.runs]
+        rates = self.field_fill_rates()
+        for kind, name in (("game", "app_id"), ("review", "cards")):
+            for run_id, pages in grouped(self.good(kind), lambda c: c.run_id).items():
+                found = [game_fields(c.body).app_id if kind == "game" else cards(c.body) for c in pages]
+                filled = sum(map(bool, found))
+                rates.append((run_id, kind, name, len(pages), filled, filled / len(pages)))
+        rates = [row for row in rates if row[0] in self.runs]
         rates.sort(key=lambda row: (self.runs[row[0]].started_at, row[0]))
         for history in grouped(rates, lambda row: row[1:3]).values():
             for number, (*field, records, _, rate) in enumerate(history[1:], 1):
@@ -562,6 +638,12 @@ class CrawlByHand:
     def stream_reviews_feed(self):
         return [(capture_id, *fields) for capture_id, _, *fields in self.extract_reviews()]
 
+    def stream_live_context(self):
+        for c in self.good("review"):
+            r = self.context(c)
+            for number, card in enumerate(cards(c.body), 1):
+                yield c.capture_id, number, c.run_id, r.request_id, r.app_id, *card.values()
+
     def stream_fetch_health(self):
         def window(c):
             minute = c.fetched_at.minute // 10 * 10

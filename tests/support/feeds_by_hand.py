@@ -5,6 +5,7 @@ Each method named after a job gives that job's rows.
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from datetime import datetime
 from itertools import combinations, groupby, islice, pairwise, permutations
@@ -303,6 +304,21 @@ class FeedsByHand:
             values = text, page.first_plain(".notice"), len(text.split(" ")) if text else 0
             yield r.app_id, r.miniprofile, *(values if r.content is not None else [None] * 3)
 
+    def game_review_keywords(self):
+        uses = Counter()
+        for app_id, _, text, *_ in self.review_texts():
+            runs = groupby(text or "", lambda character: unicodedata.category(character)[0] in "LM")
+            uses.update({(app_id, "".join(run).lower()) for is_word, run in runs if is_word})
+        games, spread = len({app_id for app_id, _ in uses}), Counter(word for _, word in uses)
+        weighted = [
+            (app_id, word, reviews, spread[word], reviews * math.log(games / spread[word]))
+            for (app_id, word), reviews in uses.items()
+            if spread[word] < games
+        ]
+        weighted.sort(key=lambda row: (-round(row[-1], 6), row[1]))
+        for app_id, rows in grouped(weighted, lambda row: row[0]).items():
+            yield from ((app_id, place, *row[1:]) for place, row in enumerate(rows[:10], 1))
+
     def reviewer_profiles(self):
         for person, reviews in grouped(reversed(self.reviews), lambda r: r.miniprofile).items():
             played = known(map(hours, reviews))

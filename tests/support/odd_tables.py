@@ -156,6 +156,16 @@ RULES = [
     ("game", None, "a", "attr", None),
     ("game", None, "a", "TEXT", None),
 ]
+ROBOTS = [
+    (1, STORE, 500, "User-agent: *\nDisallow: /"),
+    (1, STORE, 200, "Disallow: /search\nUser-agent: *\nDisallow: /app/*1/\nAllow: /app/1/"),
+    (1, STORE, 200, "User-agent: *\nDisallow: /"),
+    (2, HUB.upper(), 200, "\ufeffUSER-AGENT: glean\r\nDisallow: /*cursor= # paging"),
+    (2, STORE, 200, ""),
+    (3, STORE + ":443", 200, "User-agent: *\nDisallow: /"),
+    (4, "nowhere", 200, "User-agent: *\nDisallow: *"),
+    (4, HUB, 200, None),
+]
 
 
 def odd_tables(seed):
@@ -167,6 +177,10 @@ def odd_tables(seed):
         crawl_runs=RUNS,
         captures=_shuffled_with_repeats(dice, crawl.captures),
         crawl_requests=_shuffled_with_repeats(dice, crawl.requests),
+        robots_captures=[
+            dict(fetch_id=n, run_id=run_id, fetched_at=at(n), url=url, status=status, body=body)
+            for n, (run_id, url, status, body) in [*enumerate(ROBOTS)] * 2
+        ],
         game_feed=[_feed_game(dice, item_id) for item_id in range(150)],
         review_feed=[_feed_review(dice, item_id) for item_id in range(700)],
         feed_lines=[

@@ -6,7 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from storesift.plans.crawl_jobs import crawl_both_feeds, games_crawl_job, reviews_crawl_job
+from storesift.crawl.hooks import Hook, OrderedHooks
+from storesift.jobs import JOBS
+from storesift.plans.crawl_jobs import (
+    crawl_both_feeds,
+    games_crawl_job,
+    item_hook_feeds,
+    launch_crawl,
+    reviews_crawl_job,
+)
 from storesift.plans.frontier import landing_requests, next_crawl_round
 from storesift.sources.schemas import GAME_ITEM, REVIEW_ITEM
 from storesift.sources.snapshots import read_snapshot
@@ -20,7 +28,7 @@ from tests.support.odd_tables import (
     paging_form,
     search_page,
 )
-from tests.support.tables import HUB, STORE, assert_rows, capture, request, run, write_tables
+from tests.support.tables import HUB, STORE, assert_rows, at, capture, game, request, run, write_tables
 
 
 def feed_lines(folder):
@@ -199,3 +207,75 @@ def test_a_fetcher_that_obeys_the_frontier_collects_every_review(spark, tmp_path
     assert not unfetched and landing_requests(spark, tables).isEmpty()
     reviews = reviews_crawl_job(spark, tables).select("app_id", "miniprofile")
     assert_rows(reviews, [("1", "a"), ("2", "b"), ("1", "c")])
+
+
+def test_only_runs_that_wait_to_begin_get_a_landing_request(spark, tmp_path):
+    statuses = {4: [404] * 5, 5: [503, None], 6: [503] * 3, 7: [200]}
+    attempts = [
+        capture(10 * run_id + n, "landing", LANDING_URL, "", run_id=run_id, status=status)
+        for run_id, own in statuses.items()
+        for n, status in enumerate(own)
+    ]
+    runs = [run(1), run(2, ended_at=at(9)), *map(run, range(3, 8)), run(8, per_page="ten")]
+    written = [game(1, "10", run_id=3)]
+    tables = write_tables(tmp_path, crawl_runs=runs, captures=attempts, game_feed=written)
+
+    assert_rows(landing_requests(spark, tables).select("run_id"), [(1,), (5,)])
+
+
+def test_a_second_round_parses_only_the_new_captures(spark, tmp_path):
+    tables = small_crawl(tmp_path, "games")
+    missing_game = plain_urls.rewrite(f"{STORE}/app/4/", "T")
+    assert_rows(next_crawl_round(spark, tables, tmp_path).select("url"), [(missing_game,)])
+    write_tables(tables, captures=[game_capture(0, 4), game_capture(5, 1)])
+
+    assert next_crawl_round(spark, tables, tmp_path).isEmpty()
+
+    second = spark.read.parquet(f"{tmp_path}/readings/frontier/batch=000001")
+    assert_rows(second.select("capture_id"), [(0,)])
+
+
+def test_a_launch_touches_only_its_own_run_and_doubles_nothing(spark, tmp_path):
+    tables = small_crawl(tmp_path, "games")
+    with pytest.raises(ValueError, match="unknown run ids: 44"):
+        launch_crawl(spark, tables, tmp_path, run_ids=[1, 44])
+
+    limited = launch_crawl(spark, tables, tmp_path, run_ids=[1], total_count=2)
+    whole = launch_crawl(spark, tables, tmp_path, run_ids=[1, 3])
+
+    first_page = [(1, "search", "good", 3, 0), (1, "game", "good", 5, 1), (1, "game", "good", 7, 0)]
+    assert_rows(limited.drop("url_key"), first_page)
+    assert_rows(whole.groupBy("outcome").sum("items"), [("good", 2), ("unanswered", 0)])
+    assert feed_values(tmp_path / "games", "app_id") == ["1", "2"]
+    assert_rows(spark.read.parquet(f"{tmp_path}/readings/games").select("run_id").distinct(), [(1,)])
+    assert_rows(read_snapshot(spark, f"{tmp_path}/games_reports/aborted_runs"), [(3, "bad_per_page")])
+
+
+def test_hooks_run_in_order_and_dropped_items_meet_no_later_hook(spark, tmp_path):
+    hooks = OrderedHooks(
+        Hook("shout", {"miniprofile": "upper(miniprofile)"}, drop_if="app_id = '1'"),
+        Hook("copy", {"hours": F.col("miniprofile"), "title": "'changed'"}),
+    )
+
+    items = item_hook_feeds(spark, small_crawl(tmp_path, "reviews"), tmp_path, hooks)
+
+    assert feed_values(tmp_path / "reviews", "hours") == ["A", "G", "M"]
+    dropped = read_snapshot(spark, f"{tmp_path}/dropped_items/reviews")
+    assert_rows(dropped.select("miniprofile", "title", "dropped_by"), [("B", "Recommended", "shout")])
+    assert items.where("dropped_by IS NULL").count() == 3
+
+
+@pytest.mark.parametrize(
+    ("writer", "job", "feed"),
+    [
+        ("crawl_both_feeds", "reviews", "reviews"),
+        ("games_feed_append", "games", "games"),
+        ("reviews_feed_append", "reviews", "reviews"),
+        ("stream_games_feed", "games", "games_stream/feed"),
+        ("stream_reviews_feed", "reviews", "reviews_stream/feed"),
+    ],
+)
+def test_every_feed_writer_takes_a_hook(spark, tmp_path, writer, job, feed):
+    hook = OrderedHooks(Hook("first_game", {"title": "'hooked'"}, "NOT app_id <=> '1'"))
+    JOBS[writer](spark, small_crawl(tmp_path, job), tmp_path, item_hook=hook)
+    assert feed_values(tmp_path / feed, "title") == ["hooked"]

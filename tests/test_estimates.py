@@ -4,13 +4,13 @@ import math
 
 from storesift.crawl.captures import PAGE_KEY
 from storesift.operators.bloom import surely_absent
-from storesift.plans.frontier import approx_unseen_requests
 from storesift.plans.games import approx_similar_games
 from storesift.plans.reviews import approx_playtime_quantiles, approx_reviewers_per_tag
+from storesift.plans.screening import approx_seen_set_rounds, approx_unseen_requests
 from storesift.sources.snapshots import read_snapshot
 from tests.support.crawl_by_hand import CrawlByHand
 from tests.support.feeds_by_hand import FeedsByHand, hours, known, tag_set
-from tests.support.tables import assert_rows, grouped
+from tests.support.tables import HUB, assert_rows, capture, grouped, request, write_tables
 
 
 def test_unseen_requests_are_truly_unseen_and_nearly_complete(spark, data_dir):
@@ -31,6 +31,31 @@ def test_stored_summary_screens_later_requests_without_holding_urls(spark, odd_d
     assert {data_type for _, data_type in summary.dtypes} == {"bigint"}
 
 
+def test_a_round_needs_only_the_summary_and_its_own_captures(spark, tmp_path, stop_before):
+    requests = [request(n, "review", f"{HUB}/{n}") for n in range(3)]
+
+    def unseen_after(n):
+        delivery = [capture(n, "review", f"{HUB}/{n}")]
+        tables = write_tables(tmp_path / f"round{n}", crawl_requests=requests, captures=delivery)
+        return sorted(row.url_key[-1] for row in approx_unseen_requests(spark, tables, tmp_path).collect())
+
+    assert unseen_after(0) == ["1", "2"]
+    with stop_before("seen_summary"):
+        unseen_after(2)
+    assert unseen_after(1) == unseen_after(1) == ["2"]
+
+
+def test_pages_are_seen_by_the_round_that_captured_them_and_seldom_before(spark, data_dir):
+    crawl = CrawlByHand(data_dir)
+    due = {p: min((c.capture_id % 3 + 1 for c in crawl.attempts.get(p, [])), default=4) for p in crawl.asked}
+
+    rows = approx_seen_set_rounds(spark, data_dir).collect()
+
+    assert sorted(row[:2] for row in rows) == sorted(due)
+    assert all((row.seen_round or 4) <= due[row[:2]] for row in rows)
+    assert sum((row.seen_round or 4) < due[row[:2]] for row in rows) <= 5
+
+
 def test_audiences_are_within_five_percent(spark, data_dir):
     feeds = FeedsByHand(data_dir)
     tagged = [(tag, app_id) for app_id, game in feeds.games.items() for tag in tag_set(game)]

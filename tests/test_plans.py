@@ -18,6 +18,25 @@ def plan_of(spark, odd_dir, configure):
     return lambda name: planned(JOBS[name](spark, odd_dir), "formatted")
 
 
+@pytest.fixture
+def plans(spark, plan_of, monkeypatch):
+    """The plans of all that the test's jobs write or checkpoint."""
+    recorded, frame_type = [], type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def recording(action):
+        return lambda frame: recorded.append(planned(frame, "formatted")) or action(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(recording(write)))
+    monkeypatch.setattr(frame_type, "checkpoint", recording(checkpoint))
+    return recorded
+
+
+def body_filters(plans):
+    """What is pushed into each scan that reads bodies."""
+    return re.findall(r"(.*)\nReadSchema: .*body:", "".join(plans))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -55,6 +74,28 @@ def test_large_columns_are_read_only_when_needed(plan_of, name, unread):
     assert schemas and not any(f"{unread}:" in schema for schema in schemas)
 
 
+def test_the_limited_listing_reads_no_bodies_but_those_of_search_pages_and_rivals(spark, odd_dir, plans):
+    plans.append(planned(JOBS["page_aligned_limit"](spark, odd_dir), "formatted"))
+
+    filters = body_filters(plans)
+    assert filters and all(re.search(r"(?<!Not\()EqualTo\(kind,search|\(capture_id,", f) for f in filters)
+
+
+@pytest.mark.parametrize("name", ["games_crawl_job", "next_crawl_round"])
+def test_the_chosen_runs_are_pushed_into_the_scan(spark, odd_dir, plans, name):
+    JOBS[name](spark, odd_dir, run_ids=[1, 3])
+
+    filters = body_filters(plans)
+    assert len(filters) == 1 and "In(run_id, [1,3])" in filters[0]
+
+
+def test_ingest_shuffles_each_body_once(spark, odd_dir, plans):
+    JOBS["capture_ingest"](spark, odd_dir)
+
+    shuffles = [len(re.findall(r"\) Exchange\nInput .*(?:body|first)#", plan)) for plan in plans]
+    assert [count for count in shuffles if count] == [1, 1], "one for sound rows, one for the rest"
+
+
 def test_a_top_list_shrinks_each_group_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of("top_helpful_reviews"))
 

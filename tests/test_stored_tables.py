@@ -8,14 +8,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from storesift.plans import archive, extraction, feeds, frontier, history, recommendations, search
-from storesift.sources.scratch import shared_folder, stage
+from storesift.sources.folders import Folder
+from storesift.sources.scratch import shared_folder, stage, workspace
 from storesift.sources.snapshots import read_snapshot
 from storesift.streaming.feeds import stream_games_feed
 from tests.support.crawl_by_hand import CrawlByHand
 from tests.support.feeds_by_hand import FeedsByHand
 from tests.support.odd_tables import game_page
 from tests.support.plans import planned
-from tests.support.tables import STORE, assert_rows, at, capture, game, records, run, write_tables
+from tests.support.tables import (
+    STORE,
+    assert_rows,
+    at,
+    capture,
+    game,
+    records,
+    review,
+    run,
+    write_tables,
+)
 
 
 def test_ingest_files_captures_by_day_and_kind_exactly_once(spark, tmp_path, stop_before):
@@ -202,3 +213,49 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("job", [feeds.games_feed_append, feeds.reviews_feed_append])
+def test_a_very_long_value_survives_the_feed(spark, tmp_path, job):
+    title = "x" * 21_000_000
+    items = dict(game_feed=[game(1, "1", title=title)], review_feed=[review(1, "1", "a", title)])
+    feed = job(spark, write_tables(tmp_path, **items))
+    assert_rows(feed.selectExpr("length(title)"), [(len(title),)])
+
+
+def test_any_number_of_rules(spark, tmp_path):
+    rules = [
+        dict(rule_id=n, kind="game", field_name=f"field {n}", css=f"#n{n}", take="text")
+        for n in range(1_001)
+    ]
+    page = capture(1, "game", STORE, "<b id=n0>first</b><b id=n1000>last</b>")
+
+    found = extraction.extract_by_rules(spark, write_tables(tmp_path, field_rules=rules, captures=[page]))
+
+    texts = {0: ["first"], 1_000: ["last"]}
+    assert_rows(found, [(1, n, f"field {n}", texts.get(n, [])) for n in range(1_001)])
+
+
+def test_nested_keys_are_no_members_of_a_line_or_an_envelope(spark, tmp_path):
+    repeated = '{"a":1,"a":2}'
+    bodies = [
+        f'{{"results_html":{{"k":{repeated},"total_count":9}}}}',
+        f'{{"total_count":7,"total_count":{repeated}}}',
+    ]
+    lines = [
+        dict(line_id=n, feed=feed, raw_line=f'{{"{key}":{{"k":{repeated},"{key}":"9"}}}}')
+        for n, (feed, key) in enumerate([("games", "app_id"), ("reviews", "title")])
+    ]
+    probes = [capture(n, "probe", STORE, body) for n, body in enumerate(bodies)]
+    tables = write_tables(tmp_path, captures=probes, feed_lines=lines)
+
+    envelopes = search.search_envelopes(spark, tables).select("is_json", "total_count")
+    assert_rows(envelopes, [(True, None)] * 2)
+    assert_rows(feeds.feed_quarantine(spark, tables).select("reason"), [("wrong_type",)] * 2)
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark) as work:
+        lasting = stage(stage(spark.range(3), work))
+        assert Folder(spark, work).names()
+    assert not Folder(spark, work).names() and lasting.count() == 3

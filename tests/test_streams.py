@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from storesift.streaming import sinks
-from storesift.streaming.feeds import stream_games_feed, stream_reviews_feed
+from storesift.streaming.feeds import stream_games_feed, stream_live_context, stream_reviews_feed
 from storesift.streaming.frontier import stream_frontier_dedupe
 from storesift.streaming.monitoring import stream_fetch_health, stream_overdue_requests
 from storesift.streaming.runner import Pace
@@ -14,8 +14,17 @@ from storesift.streaming.tallies import stream_review_tallies
 from tests.support import plain_urls
 from tests.support.crawl_by_hand import CrawlByHand
 from tests.support.feeds_by_hand import FeedsByHand
-from tests.support.odd_tables import game_page, odd_tables
-from tests.support.tables import STORE, assert_rows, at, capture, records, review, write_tables
+from tests.support.odd_tables import card, game_page, odd_tables
+from tests.support.tables import (
+    STORE,
+    assert_rows,
+    at,
+    capture,
+    records,
+    request,
+    review,
+    write_tables,
+)
 
 DELIVERIES = 5
 FILE_BY_FILE = Pace(max_files_per_batch=1)
@@ -54,6 +63,7 @@ def run_with_trouble(spark, tmp_path, stop_before, monkeypatch):
     [
         (stream_games_feed, ["captures"], "feed", CrawlByHand),
         (stream_reviews_feed, ["captures"], "feed", CrawlByHand),
+        (stream_live_context, ["captures", "crawl_requests"], "context", CrawlByHand),
         (stream_fetch_health, ["captures"], "windows", CrawlByHand),
         (stream_overdue_requests, ["captures", "crawl_requests"], "unmet", CrawlByHand),
         (stream_review_tallies, ["review_feed"], "games", FeedsByHand),
@@ -93,6 +103,42 @@ def test_tallies_write_only_the_games_that_changed(spark, tmp_path):
     assert_rows(second_batch.select("app_id"), [("a",)])
 
 
+def test_a_batch_writes_only_the_requests_that_it_adds_or_meets(spark, tmp_path):
+    log = [request(n, "game", f"{STORE}/{n}") for n in range(4)]
+    tables = write_tables(tmp_path / "tables", crawl_requests=log[:3])
+    stream_overdue_requests(spark, tables, tmp_path)
+    late = capture(2, "game", f"{STORE}/2", "", fetched_at=at(33))
+    write_tables(tables, crawl_requests=log[3:], captures=[capture(1, "game", f"{STORE}/1", ""), late])
+
+    overdue = stream_overdue_requests(spark, tables, tmp_path)
+
+    assert_rows(overdue.select("request_id"), [(0,), (2,), (3,)])
+    second_batch = spark.read.parquet(f"{tmp_path}/overdue_requests/unmet/batch=000001")
+    assert_rows(second_batch.select("request_id", "met"), [(1, True), (3, False)])
+
+
+def test_a_late_request_fills_and_then_corrects_the_context_of_stored_cards(spark, tmp_path):
+    def context_after(**delivery):
+        cards = stream_live_context(spark, write_tables(tmp_path / "tables", **delivery), tmp_path)
+        return [tuple(row) for row in cards.select("request_id", "app_id").collect()]
+
+    assert context_after(captures=[capture(1, "review", STORE, card("a"))]) == [(None, None)]
+    assert context_after(crawl_requests=[request(5, "review", STORE, app_id="5")]) == [(5, "5")]
+    assert context_after(crawl_requests=[request(4, "review", STORE)]) == [(4, None)]
+
+
+def test_a_keyed_table_rewrites_only_recent_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    changes = [spark.range(n, n + 2, 1, 1).selectExpr("id", f"{n} AS seen") for n in range(7)]
+    table = sinks.KeyedTable(spark, str(tmp_path), ["id"], changes[0].schema)
+
+    for batch_id, rows in enumerate(changes):
+        table.upsert(rows, batch_id)
+
+    assert_rows(table.read(), [(n, min(n, 6)) for n in range(8)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/batch=000005"), [(4, 4), (5, 5), (6, 5)])
+
+
 def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", captures=[capture(1, "game", STORE, game_page(1))])
     write_tables(tmp_path / "later", captures=[capture(2, "game", STORE, game_page(2))])
