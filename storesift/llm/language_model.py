@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storesift.llm import arrays
+from storesift.llm.corpus import keyed_texts, whole_text
 from storesift.llm.log_bilinear import LogBilinear, Trainer
 from storesift.llm.task_sums import sum_over_tasks
 from storesift.llm.words import SPACE, SPACED_WORD, find_words
@@ -30,9 +31,15 @@ from storesift.sources.scratch import stage
 
 CHUNK_BYTES = 4 << 20
 COUNTING_BYTES = 8 << 20
-# The copies are averaged after these sixteenths of the texts, early so that they do not drift apart.
+# Longer tokens are never broadcast, however frequent, so the broadcast is bounded in bytes too.
+MAX_BROADCAST_TOKEN_BYTES = 48
+# The copies are averaged after these sixteenths of the texts: first early, before they drift apart.
 AVERAGING_STEPS = (range(0, 2), range(2, 16))
 
+_PARTLY_SCORED = (
+    "doc_id bigint, n_tokens bigint, per_share double, log_counts double, rare array<binary>"
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -119,7 +126,7 @@ def train(docs: DataFrame, settings: Settings | None = None) -> LanguageModel:
     a little on how the rows are partitioned.
     """
     settings = settings or Settings()
-    texts = docs.select("text")
+    texts = docs.select(whole_text().alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token binary, n bigint")
     counts = stage(counted.groupBy("token").agg(F.sum("n").alias("n")))
     lexicon = docs.sparkSession.sparkContext.broadcast(_frequent_tokens(counts, settings))
@@ -168,8 +175,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    schema = "doc_id bigint, n_tokens bigint, per_share double, log_counts double, rare array<binary>"
-    partly = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score_classes, schema)
+    partly = keyed_texts(docs).select("doc_id", "text").mapInArrow(score_classes, _PARTLY_SCORED)
     partly = stage(partly.withColumn("row_id", F.monotonically_increasing_id()))
     rare_tokens = partly.select("row_id", F.explode("rare").alias("token"))
     rare_counts = (
@@ -210,6 +216,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _frequent_tokens(counts: DataFrame, settings: Settings) -> _Lexicon:
     """The tokens above the least count that leaves few enough. No task has to sort them all."""
+    counts = counts.where(F.octet_length("token") <= MAX_BROADCAST_TOKEN_BYTES)
     level = F.floor(8 * F.log2("n")).alias("level")
     # At most 512 rows, as counts are below 2 ** 64.
     histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)

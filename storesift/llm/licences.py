@@ -35,7 +35,7 @@ _FINDING = pa.struct(
     }
 )
 _SCAN = pa.struct({"n_words": pa.int64(), "findings": pa.list_(_FINDING)})
-_TAG_VALUE = re.compile(rb"[^\r\n]*?(?=\*/|-->|spdx-license-identifier|[\r\n]|\Z)", re.IGNORECASE)
+_TAG_VALUE = re.compile(rb"[^\r\n]*?(?=\*/|-->|spdx[\W_]+license|[\r\n]|\Z)", re.IGNORECASE)
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -46,19 +46,24 @@ def similarity_classes(
     any length are compared whole. No rows give no rows. Input columns of the added names are
     replaced. `texts_per_block` bounds memory and does not change the result.
     """
-    rows = _with_classes(docs, forest or Forest(), texts_per_block)
+    rows = _with_classes(docs, _linked_documents(docs, forest or Forest(), texts_per_block))
     names = ("class_id", "class_size", "n_links", "is_first")
     return unpacked(rows, **{name: F.col(name) for name in names})
 
 
 def keep_one_per_class(docs: DataFrame, forest: Forest | None = None) -> DataFrame:
     """The first document of each of the `similarity_classes`, once, with its columns unchanged."""
-    firsts = _with_classes(docs, forest or Forest(), TEXTS_PER_BLOCK).where("is_first")
-    copy = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.col("row").cast("string")))
-    return unpacked(firsts.withColumn("copy", copy).where("copy = 1 OR class_size = 1"))
+    linked = _linked_documents(docs, forest or Forest(), TEXTS_PER_BLOCK)
+    firsts = _with_classes(docs, linked).where("is_first")
+    kept = firsts.where("n_rows = 1").select("row")
+    if not linked.where("n_rows > 1").isEmpty():
+        repeated = firsts.where("n_rows > 1").withColumn("spelt", F.col("row").cast("string"))
+        kept = kept.union(first_per_key(repeated, ["first"], ["spelt"]).select("row"))
+    return unpacked(kept)
 
 
-def _with_classes(docs: DataFrame, forest: Forest, texts_per_block: int) -> DataFrame:
+def _linked_documents(docs: DataFrame, forest: Forest, texts_per_block: int) -> DataFrame:
+    """The key, `n_rows`, `n_links`, `class_size` and class's `first` of each linked document."""
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession) as work:
         sketches = stage(forest.sketch(texts), work)
@@ -68,13 +73,16 @@ def _with_classes(docs: DataFrame, forest: Forest, texts_per_block: int) -> Data
         members = _in_blocks(sets, neighbourhoods, texts_per_block)
         links = stage(_verify(texts, members, forest), work)
         classes = _classes(sets, links, work)
-        keys = sketches.select(*DOCUMENT_KEY, "fingerprint")
-        found = stage(keys.join(classes, "fingerprint").drop("fingerprint").distinct())
+        keys = sketches.groupBy(*DOCUMENT_KEY, "fingerprint").agg(F.count("*").alias("n_rows"))
+        return stage(keys.join(classes, "fingerprint").drop("fingerprint"))
+
+
+def _with_classes(docs: DataFrame, linked: DataFrame) -> DataFrame:
     first = F.coalesce("first", F.struct(*DOCUMENT_KEY))
     return (
         packed(docs)
-        .join(found, DOCUMENT_KEY, "left")
-        .fillna({"n_links": 0, "class_size": 1})
+        .join(linked, DOCUMENT_KEY, "left")
+        .fillna({"n_rows": 1, "n_links": 0, "class_size": 1})
         .withColumns({"class_id": first["doc_id"], "is_first": first == F.struct(*DOCUMENT_KEY)})
     )
 

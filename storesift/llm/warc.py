@@ -61,7 +61,7 @@ def convert_arc(
 
     Returns the `path`, `offset` and `problem` of the damaged records, which are not written. A null
     or empty archive has no records, and no archives give an empty folder. An archive that is given
-    twice is written twice, under the same ids. Other columns of `archives` are ignored.
+    twice is written twice, under the same ids. `archives` is read twice; other columns are ignored.
     """
     records = read_arc(archives).withColumn("digest", F.unhex(F.sha1("payload")))
     shareable = (F.octet_length("http_head") > 0) & (F.octet_length("payload") >= min_revisit_bytes)
@@ -105,10 +105,13 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     """
     originals = (
         records.where("record_type != 'revisit'")
-        .groupBy(F.col("record_id").alias("refers_to"))
+        .groupBy(F.col("record_id").alias("_sought"))
         .agg(F.first(F.struct(*columns)).alias("original"))
     )
-    return lookup(records.drop("original"), originals, ["refers_to"])
+    # The other records look themselves up, since their null references would all meet in one task.
+    seeking = records.drop("original").withColumn("_sought", F.coalesce("refers_to", "record_id"))
+    original = F.when(F.col("refers_to").isNotNull(), F.col("original"))
+    return lookup(seeking, originals, ["_sought"]).withColumn("original", original).drop("_sought")
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
