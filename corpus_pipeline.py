@@ -76,12 +76,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, and return the result of the last."""
     docs = read_corpus(spark, sf_dir)
-    *cleaning, (_, last_but_one), (_, last) = STAGES
     with workspace(spark) as work:
-        for _, step in cleaning:
-            docs = stage(step(spark, docs, sf_dir), work)
-        docs = stage(last_but_one(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+        for number, (_, step) in enumerate(STAGES, 1):
+            docs = stage(step(spark, docs, sf_dir), work if number < len(STAGES) else None)
+    return docs
 
 
 if __name__ == "__main__":
