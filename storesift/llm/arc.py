@@ -137,7 +137,8 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
         ending = stream.read(1)
         position += len(ending)
         in_step = len(block) == length and ending in (b"\n", b"\r", b"")
-        found = {"offset": offset, "version": version, "problem": None if in_step else "wrong length"}
+        problem = None if in_step else "wrong length"
+        found = {"offset": offset, "version": version, "problem": problem}
         yield header | split_http(block) | found
 
 

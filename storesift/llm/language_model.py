@@ -93,7 +93,7 @@ class _Lexicon:
         return np.where((ranks >= 0) & (ranks < own), self.settings.shapes + ranks, shapes)
 
     def examples(self, tokens: _Tokens, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's context symbols and class. Before its start, a text has a symbol of its own."""
+        """Each token's context symbols and class. What lies before a text is a symbol too."""
         settings = self.settings
         read = self.symbols(tokens.spellings, ranks, settings.read_words).astype(np.int32)
         predicted = self.symbols(tokens.spellings, ranks, settings.predicted_words).astype(np.int32)

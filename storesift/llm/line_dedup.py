@@ -78,7 +78,8 @@ def _distinct_sets(
     texts: DataFrame, filters: PrefixFilter, rarity_cells: int, work: str
 ) -> tuple[DataFrame, DataFrame]:
     """The first line with each set of words, with its sketch, and the marks of all later ones."""
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = texts.select(*DOCUMENT_KEY, numbered)
     spark = texts.sparkSession
     levels = spark.sparkContext.broadcast(prefix_filter.word_levels(lines, rarity_cells))
 
@@ -90,7 +91,8 @@ def _distinct_sets(
     schema = f"doc_id bigint, text_hash bigint, line_no int, {set_key}, prefix array<bigint>"
     with workspace(spark) as briefly:
         sketches = stage(lines.mapInArrow(sketch, schema), briefly)
-        sets = stage(first_per_key(sketches.drop("text_hash"), SET_KEY, _LINE, n=F.count("*")), work)
+        sets = first_per_key(sketches.drop("text_hash"), SET_KEY, _LINE, n=F.count("*"))
+        sets = stage(sets, work)
         firsts = sets.where("n > 1").select(*SET_KEY, F.struct(*_LINE).alias("first"))
         copies = sketches.join(firsts, SET_KEY).where(F.struct(*_LINE) > F.col("first"))
         return sets.drop("n", "word_sum"), stage(copies.select(*_MARK), work)
@@ -170,12 +172,13 @@ class _SimilarityJoin:
             self._texts.join(broadcast_if_small(wanted), "doc_id"), lines=F.split("text", "\n")
         )
 
-        def word_set(number: Column) -> Column:
-            words = F.array_distinct(words_of(F.get("lines", number), BARE_WORD))
-            return F.struct(number.alias("line_no"), words.alias("words"))
+        def numbered(number: Column) -> Column:
+            return F.struct(number.alias("line_no"), F.get("lines", number).alias("line"))
 
-        lines = split.select(*DOCUMENT_KEY, F.inline(F.transform("numbers", word_set)))
-        lines = stage(lines.where(F.array_size("words") > 0), self._work)
+        lines = split.select(*DOCUMENT_KEY, F.inline(F.transform("numbers", numbered)))
+        word_set = F.array_distinct(words_of("line", BARE_WORD)).alias("words")
+        lines = lines.where(F.col("line").rlike(BARE_WORD)).dropDuplicates(_MARK)
+        lines = stage(lines.select(*_MARK, word_set), self._work)
         others = lines.select(*_LINE, "words").toDF(*_OTHER, "other_words")
         above, below = self._filters.threshold.as_integer_ratio()
         overlap = F.size(F.array_intersect("words", "other_words")).cast("bigint")

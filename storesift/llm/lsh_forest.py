@@ -110,7 +110,8 @@ class Forest:
     def _neighbours(self, sets: DataFrame) -> DataFrame:
         """Leaves that are adjacent under a stem: their longest match, and if they look similar."""
         paths = F.inline(F.arrays_zip("stems", "twigs")).alias("stem", "twig")
-        leaves = OrderedGroups.of(sets.select("fingerprint", paths), ["stem"], ["twig", "fingerprint"])
+        rows = sets.select("fingerprint", paths)
+        leaves = OrderedGroups.of(rows, ["stem"], ["twig", "fingerprint"])
         adjacent = leaves.with_previous("left", F.struct("twig", "fingerprint")).rows
         difference = F.col("twig").bitwiseXOR(F.col("left.twig"))
         shared = sum((difference < 1 << n * _LABEL_BITS).cast("int") for n in range(_TWIG_LABELS))

@@ -50,8 +50,10 @@ def fit_classifier(
     )
     # One row per domain.
     sizes = sorted(counts.groupBy("domain").agg(F.sum("words"), F.log(F.sum("docs"))).collect())
-    shares = [F.sum(F.col("words") * (F.col("domain") == name).cast("int")) / n for name, n, _ in sizes]
-    weights = [F.log((1 - SMOOTHING) * own + SMOOTHING * sum(shares) / len(shares)) for own in shares]
+    words, domain = F.col("words"), F.col("domain")
+    shares = [F.sum(F.when(domain == name, words).otherwise(0)) / size for name, size, _ in sizes]
+    overall = sum(shares) / max(len(shares), 1)
+    weights = [F.log((1 - SMOOTHING) * own + SMOOTHING * overall) for own in shares]
     table = counts.groupBy("bucket").agg(F.array(*weights).alias("weights"))
     return DomainClassifier([row[0] for row in sizes], [row[2] for row in sizes], table)
 
@@ -145,7 +147,8 @@ def plan_mix(
         raise ValueError("target weights must not be negative")
     classifier = fit_classifier(docs, labels, list(targets))
     members = stage(classify(docs, classifier))
-    rate = fit_rates(members, [targets[name] for name in classifier.domains], total_tokens, max_rate)
+    weights = [targets[name] for name in classifier.domains]
+    rate = fit_rates(members, weights, total_tokens, max_rate)
     chance = F.pmod(F.xxhash64(F.lit(seed), *DOCUMENT_KEY), F.lit(2**40)) / 2**40
     names = F.lit(classifier.domains).cast("array<string>")
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")

@@ -12,7 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storesift.llm import arrays
@@ -170,7 +170,8 @@ def _links_in_tiles(rows: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
         roots[own] = first + least_connected(x, y, count)
     fingerprints = rows["fingerprint"]
     columns = [fingerprints, n_links, fingerprints.take(roots), rows["is_part"]]
-    return pa.record_batch(columns, ["fingerprint", "n_links", "root", "is_part"]).filter(n_links > 0)
+    links = pa.record_batch(columns, ["fingerprint", "n_links", "root", "is_part"])
+    return links.filter(n_links > 0)
 
 
 def _overlaps(

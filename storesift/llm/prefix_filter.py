@@ -106,7 +106,7 @@ class PrefixFilter:
         return _rows(entries, asking, by_position[best[asking] % 2**32], best[asking] >> 32)
 
     def all_candidates(self, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """For each entry that `asks`, every earlier one in its list that passes and does not ask."""
+        """For each entry that `asks`, all earlier ones in its list that pass and do not ask."""
         (asks,) = numbers(entries, "asks")
         for later, earlier, distance in self._pairs(entries):
             wanted = asks[later] & ~asks[earlier]
@@ -137,9 +137,10 @@ class PrefixFilter:
             total = size[x] + size[y]
             close = np.flatnonzero(distance <= total - 2 * self._least_overlap(total))
             x, y, distance = x[close], y[close], distance[close].astype(np.int64)
+            same_document = doc_id[x] == doc_id[y]
             for later, earlier in ((x, y), (y, x)):
-                same = doc_id[later] == doc_id[earlier]
-                fits = (doc_id[later] > doc_id[earlier]) | same & (line_no[later] > line_no[earlier])
+                further_down = same_document & (line_no[later] > line_no[earlier])
+                fits = further_down | (doc_id[later] > doc_id[earlier])
                 yield order[later[fits]], order[earlier[fits]], distance[fits]
 
     def _least_size(self, size: np.ndarray) -> np.ndarray:

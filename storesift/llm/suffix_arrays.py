@@ -14,7 +14,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of the bytes in sorted order, by Larsson and Sadakane's method.
 
     Suffixes are grouped by their first bytes. Each pass doubles the depth: it sorts every group
-    by the rank of what follows the part that its members share. Groups of one are not visited again.
+    by the rank of what follows the part that its members share. Groups of one are done.
     """
     slots = suffixes = np.arange(len(data))
     order, rank = np.empty_like(slots), np.zeros(len(data) + 1, np.int64)

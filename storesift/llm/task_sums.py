@@ -31,7 +31,9 @@ def sum_over_tasks(
             for start in range(0, length, SLICE_LENGTH):
                 yield _slice(start, summary[start : start + SLICE_LENGTH])
 
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         slices = (values.as_buffer() for batch in batches for values in batch["values"])
         yield _slice(key[0].as_py(), sum(np.frombuffer(values, dtype) for values in slices))
 

@@ -24,6 +24,7 @@ from storesift.sources.folders import Folder
 from storesift.sources.scratch import broadcast_if_small, stage
 
 RECORDS_PER_FILE = 2000
+HTTP_RESPONSE = "application/http;msgtype=response"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _COMPRESSION_LEVEL = 3
@@ -55,7 +56,7 @@ def convert_arc(
 
     An HTTP record becomes a `response`, and any other a `resource`. Its id is a name-based UUID of
     its archive's path and its offset, so converting again gives the same ids. Of HTTP records with
-    equal payloads of at least `min_revisit_bytes`, only the least in `precedence` keeps its payload,
+    equal payloads of at least `min_revisit_bytes`, only the least in `precedence` keeps its own,
     and the others become a `revisit` of it. `precedence` is an expression over the columns of
     `read_arc`, by default the date; ties go to the least path and offset.
 
@@ -71,12 +72,9 @@ def convert_arc(
     order = F.col("captured_at") if precedence is None else precedence
     index = stage(records.select("shared", "problem", order.alias("order"), origin.alias("origin")))
 
-    originals = (
-        index.where("shared IS NOT NULL")
-        .groupBy("shared")
-        .agg(F.min(F.struct("order", "origin"))["origin"].alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    first = F.min_by("origin", F.struct("order", "origin")).alias("original")
+    payloads = index.where("shared IS NOT NULL").groupBy("shared")
+    originals = payloads.agg(first, F.count("*").alias("records")).where("records > 1")
     revisited = F.when(F.col("original") != origin, F.col("original"))
     planned = records.where(sound).join(broadcast_if_small(originals), "shared", "left")
     planned = planned.select(
@@ -138,7 +136,7 @@ def _record(
         "WARC-IP-Address": None if ip_address == "0.0.0.0" else _escaped(ip_address),
         "WARC-Payload-Digest": _labelled(digest),
         "WARC-Block-Digest": _digest(block),
-        "Content-Type": "application/http;msgtype=response" if http_head else _escaped(content_type),
+        "Content-Type": HTTP_RESPONSE if http_head else _escaped(content_type),
         "Content-Length": str(len(block)),
     }
     if original:

@@ -52,7 +52,7 @@ def test_suffix_array_and_common_prefixes(part, times, limit):
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sets(st.tuples(FEW_BYTES, FEW_BYTES), min_size=1), min_size=1)))
 def test_merging_finds_the_strings_of_earlier_runs(groups):
-    rows = [(number, s) for number, group in enumerate(groups) for run in group for s in sorted(run)]
+    rows = [(n, s) for n, group in enumerate(groups) for run in group for s in sorted(run)]
     strings = np.array([string for _, string in rows], np.uint8).reshape(-1, 2)
     lengths = np.array([len(run) for group in groups for run in group], int)
 

@@ -97,7 +97,8 @@ def test_equal_payloads_are_stored_once_and_all_is_read_back(spark, tmp_path):
     assert [(row["path"], row["problem"]) for row in problems.collect()] == [
         ("new", "malformed header")
     ]
-    assert {r.url: (r.record_type, (r.original or r).url, (r.original or r).payload) for r in records} == {
+    stored = {r.url: (r.record_type, *(r.original or (r.url, r.payload))) for r in records}
+    assert stored == {
         "http://early.example/": ("response", "http://early.example/", TRICKY),
         "http://late.example/a%20b": ("revisit", "http://early.example/", TRICKY),
         "http://tie.example/": ("revisit", "http://early.example/", TRICKY),
