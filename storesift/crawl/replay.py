@@ -144,7 +144,8 @@ def _read_replies(
 
     # There is one row per launch of a crawler, however large the crawls are.
     of_runs = run_filter([row["run_id"] for row in runs.select("run_id").collect()])
-    return read_once(captures, read, f"{folder}/{job}", of_runs).where("good OR leads_to IS NOT NULL")
+    replies = read_once(captures, read, f"{folder}/{job}", of_runs)
+    return replies.where("good OR leads_to IS NOT NULL")
 
 
 def _answers(replies: DataFrame, *readings: str) -> DataFrame:

@@ -57,7 +57,7 @@ def deciding_rule(url: ColumnOrName, rules: ColumnOrName) -> Column:
 
 
 def _named_lines(files: DataFrame) -> DataFrame:
-    lines = F.split(F.regexp_replace("body", r"\A﻿|#[^\r\n]*+", ""), r"[\r\n]")
+    lines = F.split(F.regexp_replace("body", r"\A\uFEFF|#[^\r\n]*+", ""), r"[\r\n]")
     halves = F.split("line", ":", 2)
     return (
         files.select("fetch_id", F.posexplode(lines).alias("line_no", "line"))

@@ -96,7 +96,9 @@ def _by_fans(likes: DataFrame, strength: str) -> Model:
     lists = pairs.select(of_game, "other", F.expr(strength)).union(
         keen.select(of_fan, "item", 1 / F.col("count"))
     )
-    return Model(links.toDF("app_id", "list", "factor"), lists.toDF("list", "other_app_id", "weight"))
+    return Model(
+        links.toDF("app_id", "list", "factor"), lists.toDF("list", "other_app_id", "weight")
+    )
 
 
 def _best_games(

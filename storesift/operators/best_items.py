@@ -21,7 +21,9 @@ _UNITS_PER_ONE = 10**12
 _CHOICE = ["voter", "item"]
 
 
-def best_items(interests: DataFrame, entries: DataFrame, vetoes: DataFrame, count: int) -> DataFrame:
+def best_items(
+    interests: DataFrame, entries: DataFrame, vetoes: DataFrame, count: int
+) -> DataFrame:
     """Each `voter`'s `count` best items, as `place`, `item` and `score`.
 
     `interests` has one row per `voter` and `list`, with a positive `factor`. `entries` has one row

@@ -23,7 +23,8 @@ KEYS_PER_BLOCK = 24
 GROWTH = 4
 _WORDS = [f"word_{number}" for number in range(8)]
 
-SUMMARY = StructType([StructField(name, LongType()) for name in ("block", "blocks", "keys", *_WORDS)])
+_COLUMNS = ["block", "blocks", "keys", *_WORDS]
+SUMMARY = StructType([StructField(name, LongType()) for name in _COLUMNS])
 
 
 def build_filter(rows: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
@@ -54,7 +55,8 @@ def screened(rows: DataFrame, keys: Sequence[str], summary: DataFrame) -> DataFr
     result = rows.withColumn("seen", F.lit(False))
     for blocks in _layers(summary):
         layer = summary.where(F.col("blocks") == blocks).select("block", *_WORDS)
-        probed = _hashed(result, keys, blocks).join(layer, F.col("_block") == F.col("block"), "left")
+        probes = _hashed(result, keys, blocks)
+        probed = probes.join(layer, F.col("_block") == F.col("block"), "left")
         result = probed.select(*rows.columns, seen.alias("seen"))
     return result
 

@@ -123,7 +123,8 @@ def crawl_both_feeds(
     folder = output_folder(spark, output_dir)
     pages = stage(_item_pages(spark, data_dir))
     _append_to_both_feeds(pages, folder, item_hook)
-    skipped = write_snapshot(_skipped_pages(pages.where("kind = 'game'")), f"{folder}/skipped_pages")
+    game_pages = pages.where("kind = 'game'")
+    skipped = write_snapshot(_skipped_pages(game_pages), f"{folder}/skipped_pages")
     run_log = _count_per_run(
         read_table(spark, data_dir, "crawl_runs"),
         game_items=item_hook(_game_items(pages.where("job = 'games'"))),
@@ -171,7 +172,9 @@ def _crawl_games(runs: DataFrame, data_dir: str, folder: str, item_hook: ItemHoo
     return crawl
 
 
-def _crawl_reviews(runs: DataFrame, data_dir: str, folder: str, item_hook: ItemHook) -> ReviewsCrawl:
+def _crawl_reviews(
+    runs: DataFrame, data_dir: str, folder: str, item_hook: ItemHook
+) -> ReviewsCrawl:
     captures = read_table(runs.sparkSession, data_dir, "captures", spread=True)
     crawl = replay_reviews(runs.where("job = 'reviews'"), captures, f"{folder}/readings")
     _append_reviews(crawl.review_pages, folder, item_hook)

@@ -34,7 +34,8 @@ def robots_filter(
     with_rules = with_computed(requests, site=robots.site("url")).join(
         broadcast_if_small(rules), robots.SITE_KEY, "left"
     )
-    verdict = {"pattern": F.col("rule.written"), "permitted": ~F.col("rule.forbids").eqNullSafe(True)}
+    permitted = ~F.col("rule.forbids").eqNullSafe(True)
+    verdict = {"pattern": F.col("rule.written"), "permitted": permitted}
     judged = with_computed(with_rules, rule=robots.deciding_rule("url", "rules"))
     judged = stage(judged.withColumns(verdict).drop("rules", "rule").distinct())
 

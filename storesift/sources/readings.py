@@ -20,7 +20,8 @@ def read_once(
     spark, parts = captures.sparkSession, batches(captures.sparkSession, path)
     unread = captures.where(run_filter)
     if parts.numbers():
-        known = spark.read.schema("run_id bigint, capture_id bigint").parquet(path).where(run_filter)
+        stored = spark.read.schema("run_id bigint, capture_id bigint").parquet(path)
+        known = stored.where(run_filter)
         new_ids = unread.select("capture_id").join(known, "capture_id", "anti")
         unread = with_ids(unread, new_ids, "capture_id")
     readings = read(unread)

@@ -78,7 +78,8 @@ def stream_overdue_requests(
         .join(earliest.withColumn("share", F.explode(F.lit([*range(TASKS_PER_ADDRESS)]))), _SHARE)
         .where(f"fetched_at <= queued_at + INTERVAL {ANSWER_WITHIN}")
     )
-    events = log.select(*columns, F.lit(False).alias("met")).union(met.select(*columns, F.lit(True)))
+    asked = log.select(*columns, F.lit(False).alias("met"))
+    events = asked.union(met.select(*columns, F.lit(True)))
     table = KeyedTable(spark, f"{folder}/unmet", ["request_id"], events.schema)
 
     def record(batch: DataFrame, batch_id: int) -> None:

@@ -39,7 +39,9 @@ def stream_review_tallies(
     tallies = (
         drop_nearby_repeats(copies, REVIEW_KEY, micros="descending", item_id="descending")
         .groupBy(*REVIEW_KEY)
-        .applyInPandasWithState(_difference, _DIFFERENCE, _COPY, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(
+            _difference, _DIFFERENCE, _COPY, "append", GroupStateTimeout.NoTimeout
+        )
         .groupBy("app_id")
         .agg(*sums, F.timestamp_micros(F.max("micros")).alias("updated_at"))
     )

@@ -613,7 +613,8 @@ class CrawlByHand:
         rates = self.field_fill_rates()
         for kind, name in (("game", "app_id"), ("review", "cards")):
             for run_id, pages in grouped(self.good(kind), lambda c: c.run_id).items():
-                found = [game_fields(c.body).app_id if kind == "game" else cards(c.body) for c in pages]
+                read = cards if kind == "review" else lambda body: game_fields(body).app_id
+                found = [read(c.body) for c in pages]
                 filled = sum(map(bool, found))
                 rates.append((run_id, kind, name, len(pages), filled, filled / len(pages)))
         rates = [row for row in rates if row[0] in self.runs]

@@ -17,7 +17,8 @@ def verdict(body, user_agent, url):
     _, _, path, query, _ = plain_urls.split(url)
     target = _normalised((path or "/") + (f"?{query}" if query else ""))
     rules = _rules(body, user_agent)
-    return next(((written, allows) for rule, written, allows in rules if rule.match(target)), (None, True))
+    matching = ((written, allows) for rule, written, allows in rules if rule.match(target))
+    return next(matching, (None, True))
 
 
 @cache

@@ -28,7 +28,17 @@ from tests.support.odd_tables import (
     paging_form,
     search_page,
 )
-from tests.support.tables import HUB, STORE, assert_rows, at, capture, game, request, run, write_tables
+from tests.support.tables import (
+    HUB,
+    STORE,
+    assert_rows,
+    at,
+    capture,
+    game,
+    request,
+    run,
+    write_tables,
+)
 
 
 def feed_lines(folder):
@@ -247,8 +257,10 @@ def test_a_launch_touches_only_its_own_run_and_doubles_nothing(spark, tmp_path):
     assert_rows(limited.drop("url_key"), first_page)
     assert_rows(whole.groupBy("outcome").sum("items"), [("good", 2), ("unanswered", 0)])
     assert feed_values(tmp_path / "games", "app_id") == ["1", "2"]
-    assert_rows(spark.read.parquet(f"{tmp_path}/readings/games").select("run_id").distinct(), [(1,)])
-    assert_rows(read_snapshot(spark, f"{tmp_path}/games_reports/aborted_runs"), [(3, "bad_per_page")])
+    readings = spark.read.parquet(f"{tmp_path}/readings/games")
+    assert_rows(readings.select("run_id").distinct(), [(1,)])
+    aborted = read_snapshot(spark, f"{tmp_path}/games_reports/aborted_runs")
+    assert_rows(aborted, [(3, "bad_per_page")])
 
 
 def test_hooks_run_in_order_and_dropped_items_meet_no_later_hook(spark, tmp_path):
@@ -261,7 +273,8 @@ def test_hooks_run_in_order_and_dropped_items_meet_no_later_hook(spark, tmp_path
 
     assert feed_values(tmp_path / "reviews", "hours") == ["A", "G", "M"]
     dropped = read_snapshot(spark, f"{tmp_path}/dropped_items/reviews")
-    assert_rows(dropped.select("miniprofile", "title", "dropped_by"), [("B", "Recommended", "shout")])
+    as_dropped = dropped.select("miniprofile", "title", "dropped_by")
+    assert_rows(as_dropped, [("B", "Recommended", "shout")])
     assert items.where("dropped_by IS NULL").count() == 3
 
 

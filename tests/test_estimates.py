@@ -37,7 +37,8 @@ def test_a_round_needs_only_the_summary_and_its_own_captures(spark, tmp_path, st
     def unseen_after(n):
         delivery = [capture(n, "review", f"{HUB}/{n}")]
         tables = write_tables(tmp_path / f"round{n}", crawl_requests=requests, captures=delivery)
-        return sorted(row.url_key[-1] for row in approx_unseen_requests(spark, tables, tmp_path).collect())
+        unseen = approx_unseen_requests(spark, tables, tmp_path)
+        return sorted(row.url_key[-1] for row in unseen.collect())
 
     assert unseen_after(0) == ["1", "2"]
     with stop_before("seen_summary"):
@@ -47,7 +48,8 @@ def test_a_round_needs_only_the_summary_and_its_own_captures(spark, tmp_path, st
 
 def test_pages_are_seen_by_the_round_that_captured_them_and_seldom_before(spark, data_dir):
     crawl = CrawlByHand(data_dir)
-    due = {p: min((c.capture_id % 3 + 1 for c in crawl.attempts.get(p, [])), default=4) for p in crawl.asked}
+    rounds = {page: [c.capture_id % 3 + 1 for c in own] for page, own in crawl.attempts.items()}
+    due = {page: min(rounds.get(page, [4])) for page in crawl.asked}
 
     rows = approx_seen_set_rounds(spark, data_dir).collect()
 

@@ -64,7 +64,7 @@ def test_a_very_long_string_is_read_whole(spark):
 
 def test_deep_and_long_values_spoil_no_other_member(spark):
     values = ["[" * 20_000 + "]" * 20_000, '{"k":' * 1200 + "9" + "}" * 1200, "9" * 1200]
-    texts = [(f'{{"{key}": {value}, "k": 7, "{key}": {value}}}',) for value in values for key in "jx"]
+    texts = [(f'{{"{key}": {v}, "k": 7, "{key}": {v}}}',) for v in values for key in "jx"]
     rows = spark.createDataFrame(texts, ["text"])
     parsed = rows.withColumn("parsed", json_objects.parse_object("text", ["j", "k"]))
 

@@ -100,7 +100,8 @@ def test_an_unreviewed_exact_match_beats_the_favourites_of_each_tag(spark, tmp_p
     games = [game(n, f"favourite{n}", tags=[tags[n % 3], f"own{n}"]) for n in range(90)]
     games += [game(100, "known", tags=tags), game(101, "unreviewed", tags=tags)]
     likes = [review(n, f"favourite{n % 90}", f"fan{n}") for n in range(450)]
-    tables = write_tables(tmp_path, game_feed=games, review_feed=[*likes, review(999, "known", "x")])
+    likes.append(review(999, "known", "x"))
+    tables = write_tables(tmp_path, game_feed=games, review_feed=likes)
 
     assert checked_lists(recommend_hybrid(spark, tables))["x"][0] == "unreviewed"
 
@@ -155,7 +156,7 @@ def test_new_games_are_found_far_more_often_than_by_chance(spark, sample_dir, tm
 
 
 @pytest.mark.parametrize("releases", [50, 2_000])
-def test_a_release_with_the_tags_of_a_liked_game_is_found_in_any_catalogue(spark, tmp_path, releases):
+def test_the_tag_twin_of_a_liked_game_is_found_in_any_catalogue(spark, tmp_path, releases):
     tag_sets = random.Random(1).sample([*combinations("abcdefghijklmnopqrst", 4)], releases)
     games = [game(5 * n, f"new{n}", tags=tags) for n, tags in enumerate(tag_sets)]
     games += [game(5 * n + 1, f"old{n}", tags=tags) for n, tags in enumerate(tag_sets)]

@@ -74,11 +74,12 @@ def test_large_columns_are_read_only_when_needed(plan_of, name, unread):
     assert schemas and not any(f"{unread}:" in schema for schema in schemas)
 
 
-def test_the_limited_listing_reads_no_bodies_but_those_of_search_pages_and_rivals(spark, odd_dir, plans):
+def test_the_limited_listing_reads_only_bodies_of_search_pages_and_rivals(spark, odd_dir, plans):
     plans.append(planned(JOBS["page_aligned_limit"](spark, odd_dir), "formatted"))
 
     filters = body_filters(plans)
-    assert filters and all(re.search(r"(?<!Not\()EqualTo\(kind,search|\(capture_id,", f) for f in filters)
+    narrow = r"(?<!Not\()EqualTo\(kind,search|\(capture_id,"
+    assert filters and all(re.search(narrow, pushed) for pushed in filters)
 
 
 @pytest.mark.parametrize("name", ["games_crawl_job", "next_crawl_round"])

@@ -59,7 +59,8 @@ def test_the_longest_rule_of_the_best_fitting_agent_decides(spark, tmp_path):
     expected += [(50, None, None, True), (51, None, None, True)]
     assert_rows(verdicts.drop("run_id", "site"), expected)
     permitted = read_snapshot(spark, f"{tmp_path}/robots/permitted").where("snr = 'kept'")
-    assert (permitted.count(), read_snapshot(spark, f"{tmp_path}/robots/forbidden").count()) == (8, 6)
+    forbidden = read_snapshot(spark, f"{tmp_path}/robots/forbidden")
+    assert (permitted.count(), forbidden.count()) == (8, 6)
     unruled = read_snapshot(spark, f"{tmp_path}/robots/sites_without_file")
     assert_rows(unruled, [(1, "store.shop.example:8080", 1)])
 
@@ -75,9 +76,12 @@ def test_a_layout_that_leaves_no_records_raises_an_alert(spark, tmp_path):
         capture(n, kind, STORE, body, run_id=run_id)
         for n, ((run_id, kind), body) in enumerate([*layouts.items()] * 100)
     ]
-    alerts = layout_alerts(spark, write_tables(tmp_path, crawl_runs=[run(1), run(2)], captures=pages))
+    tables = write_tables(tmp_path, crawl_runs=[run(1), run(2)], captures=pages)
 
-    assert_rows(alerts, [(2, "game", "app_id", 100, 0.0, 1.0), (2, "review", "cards", 100, 0.0, 1.0)])
+    assert_rows(
+        layout_alerts(spark, tables),
+        [(2, "game", "app_id", 100, 0.0, 1.0), (2, "review", "cards", 100, 0.0, 1.0)],
+    )
 
 
 def test_a_page_without_an_address_keeps_its_links(spark, tmp_path):

@@ -230,7 +230,8 @@ def test_any_number_of_rules(spark, tmp_path):
     ]
     page = capture(1, "game", STORE, "<b id=n0>first</b><b id=n1000>last</b>")
 
-    found = extraction.extract_by_rules(spark, write_tables(tmp_path, field_rules=rules, captures=[page]))
+    tables = write_tables(tmp_path, field_rules=rules, captures=[page])
+    found = extraction.extract_by_rules(spark, tables)
 
     texts = {0: ["first"], 1_000: ["last"]}
     assert_rows(found, [(1, n, f"field {n}", texts.get(n, [])) for n in range(1_001)])

@@ -108,7 +108,8 @@ def test_a_batch_writes_only_the_requests_that_it_adds_or_meets(spark, tmp_path)
     tables = write_tables(tmp_path / "tables", crawl_requests=log[:3])
     stream_overdue_requests(spark, tables, tmp_path)
     late = capture(2, "game", f"{STORE}/2", "", fetched_at=at(33))
-    write_tables(tables, crawl_requests=log[3:], captures=[capture(1, "game", f"{STORE}/1", ""), late])
+    in_time = capture(1, "game", f"{STORE}/1", "")
+    write_tables(tables, crawl_requests=log[3:], captures=[in_time, late])
 
     overdue = stream_overdue_requests(spark, tables, tmp_path)
 
