@@ -16,7 +16,7 @@ from storesift.functions.basics import ColumnOrName
 from storesift.llm.arrays import eight_bytes, mix, offsets_of, ranges, text_bytes
 
 SPACED_WORD = r"\S+"
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SPACE = ord(" ")
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
