@@ -9,6 +9,7 @@ crowd of near copies in linear work. The second pass gives the lines that are st
 candidates, from all parts of their lists, which makes the result exact.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -21,9 +22,9 @@ from storesift.llm.arrays import text_chunks, whole_groups
 from storesift.llm.corpus import DOCUMENT_KEY, keyed_texts, packed, unpacked
 from storesift.llm.prefix_filter import CANDIDATES, SET_KEY, PrefixFilter, least_token
 from storesift.llm.words import BARE_WORD, words_of
-from storesift.operators.groups import first_per_key, lookup, matching
+from storesift.operators.groups import first_per_key, matching
 from storesift.operators.rows import task_count, with_computed
-from storesift.sources.scratch import broadcast_if_small, stage, workspace
+from storesift.sources.scratch import broadcast_if_small, stage, stage_and_measure, workspace
 
 MAX_LIST_LENGTH = 512
 
@@ -105,31 +106,39 @@ class _SimilarityJoin:
         self, texts: DataFrame, sets: DataFrame, filters: PrefixFilter, max_length: int, work: str
     ):
         self._texts, self._sets, self._filters, self._work = texts, sets, filters, work
-        self._parts = F.ceil(F.count("*") / max_length)
-        frequent = _entries(sets).where(F.col("token") >= int(least_token(max_length)))
-        long_lists = frequent.groupBy("token").agg(self._parts.alias("parts")).where("parts > 1")
-        self._long_lists = broadcast_if_small(long_lists)
+        self._max_length, self._parts = max_length, F.ceil(F.count("*") / max_length)
+        self._long_lists = self._long_lists_of(sets)
 
     def later_matches(self) -> DataFrame:
         """The marks of the sets that are similar to an earlier one."""
-        closest = stage(self._closest_candidates(), self._work)
-        verdicts = self._verify(closest.where("doc_id != other_id OR line_no != other_line"))
-        unpaired = closest.where("doc_id = other_id AND line_no = other_line").select(*_LINE)
+        entries = _with_parts(_entries(self._sets), self._long_lists)
+        verdicts, unpaired, left = self._first_pass(entries.withColumn("cut", F.col("parts") > 1))
+        # A crowd leaves one line of each part unpaired. While those are a crowd too, they meet.
+        before = math.inf
+        while self._max_length < left < before / 2:
+            sets = stage(matching(self._sets, unpaired, _LINE), self._work)
+            entries = _with_parts(_entries(sets), self._long_lists_of(sets))
+            before = left
+            more, unpaired, left = self._first_pass(entries.withColumn("cut", F.lit(True)))
+            verdicts = verdicts.union(more)
         still_open = verdicts.where("NOT similar").select(*_LINE).union(unpaired)
         if not still_open.isEmpty():
             candidates = stage(self._all_candidates(still_open), self._work)
             verdicts = verdicts.union(self._verify(candidates))
         return verdicts.where("similar").select(*_MARK)
 
-    def _closest_candidates(self) -> DataFrame:
+    def _first_pass(self, entries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """Verdicts on the closest candidates; the lines of `cut` lists without one; their count."""
         filters = self._filters
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(filters.closest_candidates, whole_groups(batches, "list_id"))
 
-        entries = self._with_parts(_entries(self._sets)).withColumn("cut", F.col("parts") > 1)
-        found = _in_lists(entries, _own_part("parts")).mapInArrow(search, CANDIDATES)
-        return first_per_key(found, _LINE, ["distance", *_OTHER])
+        found = _in_lists(entries, _own_part("parts"), "cut").mapInArrow(search, CANDIDATES)
+        closest = first_per_key(found, _LINE, ["distance", *_OTHER])
+        alone = F.expr("doc_id = other_id AND line_no = other_line")
+        closest, left = stage_and_measure(closest, F.count_if(alone), self._work)
+        return self._verify(closest.where(~alone)), closest.where(alone).select(*_LINE), left
 
     def _all_candidates(self, asking: DataFrame) -> DataFrame:
         """Each part of a token's askers meets each part of its list, so both sides are bounded."""
@@ -139,7 +148,8 @@ class _SimilarityJoin:
             for entries in whole_groups(batches, "list_id"):
                 yield from filters.all_candidates(entries)
 
-        askers = stage(self._with_parts(_entries(matching(self._sets, asking, _LINE))), self._work)
+        askers = _with_parts(_entries(matching(self._sets, asking, _LINE)), self._long_lists)
+        askers = stage(askers, self._work)
         asked = askers.groupBy("token", "parts").agg(self._parts.alias("asking_parts"))
         asked = broadcast_if_small(asked)
         questions = (
@@ -154,15 +164,18 @@ class _SimilarityJoin:
             .withColumn("asking_part", _every_part("asking_parts"))
         )
         return (
-            _in_lists(questions.unionByName(answers), F.xxhash64("part", "asking_part"))
+            _in_lists(questions.unionByName(answers), F.xxhash64("part", "asking_part"), "asks")
             .mapInArrow(search, CANDIDATES)
             .groupBy(*_LINE, *_OTHER)
             .agg((F.count("*") >= F.min("needed_hits")).alias("enough"))
             .where("enough")
         )
 
-    def _with_parts(self, entries: DataFrame) -> DataFrame:
-        return entries.join(self._long_lists, "token", "left").fillna({"parts": 1})
+    def _long_lists_of(self, sets: DataFrame) -> DataFrame:
+        """Each `token` whose list has to be cut, with its number of `parts`."""
+        frequent = _entries(sets).where(F.col("token") >= int(least_token(self._max_length)))
+        lists = frequent.groupBy("token").agg(self._parts.alias("parts"))
+        return broadcast_if_small(lists.where("parts > 1"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Each pair's later line, and whether its words, as spelt, are `similar` to the other's."""
@@ -194,9 +207,13 @@ def _entries(sets: DataFrame) -> DataFrame:
     return entries.where(F.col("token") >= int(least_token(2)))
 
 
-def _in_lists(entries: DataFrame, part: Column) -> DataFrame:
-    listed = entries.withColumn("list_id", F.col("token").bitwiseXOR(part))
-    listed = listed.drop("token", "part", "parts", "asking_part", "asking_parts")
+def _with_parts(entries: DataFrame, long_lists: DataFrame) -> DataFrame:
+    return entries.join(long_lists, "token", "left").fillna({"parts": 1})
+
+
+def _in_lists(entries: DataFrame, part: Column, flag: str) -> DataFrame:
+    list_id = F.col("token").bitwiseXOR(part).alias("list_id")
+    listed = entries.select(list_id, *_LINE, "size", "place", flag, "parity_low", "parity_high")
     return listed.repartition(task_count(entries), "list_id").sortWithinPartitions("list_id")
 
 
