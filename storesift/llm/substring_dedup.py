@@ -70,8 +70,10 @@ def remove_repeated_substrings(
         anchors = _suspect_anchors(stage(repeated_anchors(texts, min_length), work), runs_per_merge)
         originals = listed.where("doc_id = first_id").join(anchors, "text_hash")
         suspects = texts.join(originals.select(*DOCUMENT_KEY, "anchors"), DOCUMENT_KEY)
+        # In a fixed order, a task that is run again cuts the same shards and sends the same rows.
         repeats = (
-            suspects.mapInArrow(partial(_index, window=min_length, shard_bytes=shard_bytes), _RUNS)
+            suspects.sortWithinPartitions(*DOCUMENT_KEY)
+            .mapInArrow(partial(_index, window=min_length, shard_bytes=shard_bytes), _RUNS)
             .repartition(task_count(docs), "meeting")
             .sortWithinPartitions("meeting", *DOCUMENT_KEY, "start")
             .mapInArrow(partial(_merge, window=min_length), _SPANS)

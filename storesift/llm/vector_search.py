@@ -93,7 +93,7 @@ class ThresholdSearch:
         self.scored = 0
 
     def run(self, vectors: np.ndarray, ids: np.ndarray) -> None:
-        """Read the sorted lists in rounds of growing depth, until every query has stopped."""
+        """Read the sorted lists to ever greater depths, until every query has stopped."""
         ascending = np.argsort(vectors, axis=0)
         descending = ascending[::-1]
         dimensions = np.arange(vectors.shape[1])

@@ -106,7 +106,7 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
         .groupBy(F.col("record_id").alias("_sought"))
         .agg(F.first(F.struct(*columns)).alias("original"))
     )
-    # The other records look themselves up, since their null references would all meet in one task.
+    # The other records look themselves up, since their null keys would all meet in one task.
     seeking = records.drop("original").withColumn("_sought", F.coalesce("refers_to", "record_id"))
     original = F.when(F.col("refers_to").isNotNull(), F.col("original"))
     return lookup(seeking, originals, ["_sought"]).withColumn("original", original).drop("_sought")
