@@ -38,9 +38,9 @@ class OrderedHooks:
         self._hooks = hooks
 
     def __call__(self, items: DataFrame) -> DataFrame:
-        return self.judge(items).where("dropped_by IS NULL").drop("dropped_by")
+        return self.traced(items).where("dropped_by IS NULL").drop("dropped_by")
 
-    def judge(self, items: DataFrame) -> DataFrame:
+    def traced(self, items: DataFrame) -> DataFrame:
         """All items as they were when kept or dropped, and the step that they were `dropped_by`."""
         judged = items.withColumn("dropped_by", F.lit(None).cast("string"))
         is_kept = F.col("dropped_by").isNull()

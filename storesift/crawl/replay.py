@@ -44,8 +44,10 @@ _REVIEW_RUN_FIELDS = markup.record(
 
 
 class Listing(NamedTuple):
-    """How far every run goes alike: its `settings`, the `answers` to its addresses, the page keys
-    of the `links` on its search pages, and the captures that those have `reached`.
+    """The part of a crawl that both jobs share.
+
+    These are each run's `settings`, the `answers` to its addresses, the page keys of the `links`
+    on its search pages, and the captures that those have `reached`.
     """
 
     settings: DataFrame

@@ -40,7 +40,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
 _ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([0-9a-zA-Z]+[;=]?))")
-_REFERENCE = re.compile(r"&#(?:0*([0-9]{1,8})[0-9]*|[xX]([0-9a-fA-F]+));?|&[0-9a-zA-Z]+;?")
+_ENTITY_IN_TEXT = re.compile(r"&#(?:0*([0-9]{1,8})[0-9]*|[xX]([0-9a-fA-F]+));?|&[0-9a-zA-Z]+;?")
 
 
 class TagIndex:
@@ -275,14 +275,14 @@ def _decoded(texts: pa.StringArray, decode: Callable[[str], str]) -> pa.StringAr
 def _decode_text(text: str) -> str:
     """Decode HTML5 entities. Python alone fails on long numbers and drops control characters."""
 
-    def decode(reference: re.Match) -> str:
-        source, decimal, hexadecimal = reference.group(0, 1, 2)
+    def decode(entity: re.Match) -> str:
+        source, decimal, hexadecimal = entity.group(0, 1, 2)
         if not decimal and not hexadecimal:
             return html.unescape(source)
         number = min(int(decimal) if decimal else int(hexadecimal, 16), sys.maxunicode + 1)
         return html.unescape(f"&#{number};") or chr(number)
 
-    return _REFERENCE.sub(decode, text)
+    return _ENTITY_IN_TEXT.sub(decode, text)
 
 
 def _decode_attribute(value: str) -> str:

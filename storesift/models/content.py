@@ -37,11 +37,7 @@ def by_tags(games: DataFrame, offered: DataFrame) -> Model:
     Besides single tags, the traits are a game's whole set of tags and that set without any one of
     them. Those stay rare in a catalogue of any size, and lead to its closest matches.
     """
-    return by_traits(_tag_traits(games), _tag_traits(offered))
-
-
-def by_traits(games: DataFrame, offered: DataFrame) -> Model:
-    """The walk between rows of `app_id` and `list`, a trait. `offered` also has an `appeal`."""
+    games, offered = _tag_traits(games), _tag_traits(offered)
     traits = offered.groupBy("list").agg(
         F.pow(F.count("*"), -0.5).alias("rarity"),
         F.sum("appeal").alias("total_appeal"),
@@ -66,6 +62,7 @@ def list_id(kind: str, *key: Column | str) -> Column:
 
 
 def _tag_traits(games: DataFrame) -> DataFrame:
+    """One row per game and trait, as `list`. A set of tags is known by the XOR of their ids."""
     hashes = F.transform("tags", lambda tag: list_id("tag", tag))
     whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     all_but_one = F.transform("hashes", lambda tag: tag.bitwiseXOR(F.col("whole")))

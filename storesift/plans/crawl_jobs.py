@@ -151,7 +151,7 @@ def item_hook_feeds(
     _append_to_both_feeds(pages, folder, hooks)
 
     def judged(feed: str, items: DataFrame, item_no: Column) -> DataFrame:
-        rows = hooks.judge(items)
+        rows = hooks.traced(items)
         write_snapshot(rows.where("dropped_by IS NOT NULL"), f"{folder}/dropped_items/{feed}")
         labelled = rows.withColumns({"feed": F.lit(feed), "item_no": item_no})
         return labelled.select("feed", "capture_id", "item_no", "app_id", "title", "dropped_by")
