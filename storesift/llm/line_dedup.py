@@ -150,7 +150,12 @@ class _SimilarityJoin:
 
         askers = _with_parts(_entries(matching(self._sets, asking, _LINE)), self._long_lists)
         askers = stage(askers, self._work)
-        asked = askers.groupBy("token", "parts").agg(self._parts.alias("asking_parts"))
+        above, below = filters.threshold.as_integer_ratio()
+        asked = askers.groupBy("token", "parts").agg(
+            self._parts.alias("asking_parts"),
+            F.floor(F.min("size") * above / below).alias("least_size"),
+            F.ceil(F.max("size") * below / above).alias("greatest_size"),
+        )
         asked = broadcast_if_small(asked)
         questions = (
             askers.join(asked, ["token", "parts"])
@@ -160,6 +165,7 @@ class _SimilarityJoin:
         answers = (
             _entries(self._sets)
             .join(asked, "token")
+            .where("size BETWEEN least_size AND greatest_size")
             .withColumns({"asks": F.lit(False), "part": _own_part("parts")})
             .withColumn("asking_part", _every_part("asking_parts"))
         )
