@@ -4,9 +4,9 @@ Lines with the same set of words are collapsed first. The others are listed unde
 of their prefixes, and `prefix_filter` finds the candidates within each list.
 
 A line goes as soon as one earlier line matches, so the join need not find every pair. The first
-pass verifies only each line's closest candidate, in lists cut to a bounded length. That settles a
-crowd of near copies in linear work. The second pass gives the lines that are still open all their
-candidates, from all parts of their lists, which makes the result exact.
+pass cuts the lists to a bounded length, and of a line's many candidates in a list takes only the
+closest. That settles a crowd of near copies in linear work. The second pass takes the few lines
+that were spared candidates and found no match, and gives them all, which makes the result exact.
 """
 
 import math
@@ -28,6 +28,8 @@ from storesift.sources.scratch import broadcast_if_small, stage, stage_and_measu
 
 MAX_LIST_LENGTH = 512
 
+# The second pass may take as many open lines as would fill this many lists.
+_OPEN_LISTS = 4
 _LINE = ["doc_id", "line_no"]
 _OTHER = ["other_id", "other_line"]
 _MARK = [*DOCUMENT_KEY, "line_no"]
@@ -112,33 +114,36 @@ class _SimilarityJoin:
     def later_matches(self) -> DataFrame:
         """The marks of the sets that are similar to an earlier one."""
         entries = _with_parts(_entries(self._sets), self._long_lists)
-        verdicts, unpaired, left = self._first_pass(entries.withColumn("cut", F.col("parts") > 1))
-        # A crowd leaves one line of each part unpaired. While those are a crowd too, they meet.
+        matched, still_open, left = self._first_pass(entries.withColumn("cut", F.col("parts") > 1))
+        # A crowd leaves one line of each part open. While those are a crowd too, they meet again.
         before = math.inf
-        while self._max_length < left < before / 2:
-            sets = stage(matching(self._sets, unpaired, _LINE), self._work)
+        while _OPEN_LISTS * self._max_length < left < before / 2:
+            sets = stage(matching(self._sets, still_open, _LINE), self._work)
             entries = _with_parts(_entries(sets), self._long_lists_of(sets))
             before = left
-            more, unpaired, left = self._first_pass(entries.withColumn("cut", F.lit(True)))
-            verdicts = verdicts.union(more)
-        still_open = verdicts.where("NOT similar").select(*_LINE).union(unpaired)
-        if not still_open.isEmpty():
-            candidates = stage(self._all_candidates(still_open), self._work)
-            verdicts = verdicts.union(self._verify(candidates))
-        return verdicts.where("similar").select(*_MARK)
+            more, still_open, left = self._first_pass(entries.withColumn("cut", F.lit(True)))
+            matched = matched.union(more)
+        if left:
+            verdicts = self._verify(stage(self._all_candidates(still_open), self._work))
+            matched = matched.union(verdicts.where("similar"))
+        return matched.select(*_MARK)
 
     def _first_pass(self, entries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """Verdicts on the closest candidates; the lines of `cut` lists without one; their count."""
+        """The lines that match, those that may have a match yet, and the number of the latter."""
         filters = self._filters
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(filters.closest_candidates, whole_groups(batches, "list_id"))
-
-        found = _in_lists(entries, _own_part("parts"), "cut").mapInArrow(search, CANDIDATES)
-        closest = first_per_key(found, _LINE, ["distance", *_OTHER])
-        alone = F.expr("doc_id = other_id AND line_no = other_line")
-        closest, left = stage_and_measure(closest, F.count_if(alone), self._work)
-        return self._verify(closest.where(~alone)), closest.where(alone).select(*_LINE), left
+            return map(filters.few_candidates, whole_groups(batches, "list_id"))
+
+        hits = _in_lists(entries, _own_part("parts"), "cut").mapInArrow(search, CANDIDATES)
+        pairs = stage(_per_pair(hits).where("enough OR partial"), self._work)
+        closest = first_per_key(pairs.where("partial"), _LINE, ["distance", *_OTHER])
+        chosen = pairs.where("NOT partial").unionByName(closest)
+        verdicts = self._verify(chosen.where("doc_id != other_id OR line_no != other_line"))
+        outcomes = pairs.where("partial").unionByName(verdicts, allowMissingColumns=True)
+        is_open = F.bool_or("partial") & ~F.bool_and("similar").eqNullSafe(True)
+        still_open = outcomes.groupBy(*_LINE).agg(is_open.alias("is_open")).where("is_open")
+        return verdicts.where("similar"), *stage_and_measure(still_open, F.count("*"), self._work)
 
     def _all_candidates(self, asking: DataFrame) -> DataFrame:
         """Each part of a token's askers meets each part of its list, so both sides are bounded."""
@@ -169,13 +174,8 @@ class _SimilarityJoin:
             .withColumns({"asks": F.lit(False), "part": _own_part("parts")})
             .withColumn("asking_part", _every_part("asking_parts"))
         )
-        return (
-            _in_lists(questions.unionByName(answers), F.xxhash64("part", "asking_part"), "asks")
-            .mapInArrow(search, CANDIDATES)
-            .groupBy(*_LINE, *_OTHER)
-            .agg((F.count("*") >= F.min("needed_hits")).alias("enough"))
-            .where("enough")
-        )
+        tiles = _in_lists(questions.unionByName(answers), F.xxhash64("part", "asking_part"), "asks")
+        return _per_pair(tiles.mapInArrow(search, CANDIDATES)).where("enough")
 
     def _long_lists_of(self, sets: DataFrame) -> DataFrame:
         """Each `token` whose list has to be cut, with its number of `parts`."""
@@ -184,7 +184,7 @@ class _SimilarityJoin:
         return broadcast_if_small(lists.where("parts > 1"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """Each pair's later line, and whether its words, as spelt, are `similar` to the other's."""
+        """The pairs' later lines, and whether their words, as spelt, are `similar` in any pair."""
         both = pairs.select(*_LINE).union(pairs.select(*_OTHER))
         wanted = both.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
         split = with_computed(
@@ -202,9 +202,9 @@ class _SimilarityJoin:
         above, below = self._filters.threshold.as_integer_ratio()
         overlap = F.size(F.array_intersect("words", "other_words")).cast("bigint")
         total = F.size("words").cast("bigint") + F.size("other_words")
-        similar = (overlap * (above + below) >= total * above).alias("similar")
+        similar = F.bool_or(overlap * (above + below) >= total * above).alias("similar")
         compared = pairs.join(others, _OTHER).join(lines, _LINE)
-        return stage(compared.select(*_MARK, similar), self._work)
+        return stage(compared.groupBy(*_MARK).agg(similar), self._work)
 
 
 def _entries(sets: DataFrame) -> DataFrame:
@@ -213,6 +213,15 @@ def _entries(sets: DataFrame) -> DataFrame:
     return entries.where(F.col("token") >= int(least_token(2)))
 
 
+def _per_pair(hits: DataFrame) -> DataFrame:
+    """Each pair of lines once, and whether it was hit in `enough` lists to be similar."""
+    return hits.groupBy(*_LINE, *_OTHER).agg(
+        (F.count("*") >= F.min("needed_hits")).alias("enough"),
+        F.bool_or("partial").alias("partial"),
+        F.min("distance").alias("distance"),
+    )
+
+
 def _with_parts(entries: DataFrame, long_lists: DataFrame) -> DataFrame:
     return entries.join(long_lists, "token", "left").fillna({"parts": 1})
 

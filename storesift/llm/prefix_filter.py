@@ -24,10 +24,12 @@ RARITY_CELLS = 1 << 22
 CHUNK_BYTES = 1 << 18
 # A line must share one more early word with its partner for every so many words of its size.
 WORDS_PER_EXTRA_HIT = 128
+FEW_CANDIDATES = 8
 
 SET_KEY = ["word_sum", "parity_low", "parity_high", "size"]
 CANDIDATES = (
-    "doc_id bigint, line_no int, other_id bigint, other_line int, distance int, needed_hits int"
+    "doc_id bigint, line_no int, other_id bigint, other_line int,"
+    " distance int, needed_hits int, partial boolean"
 )
 
 # A token is a word's place in the common order: its level of frequency above 40 bits of its hash.
@@ -91,19 +93,25 @@ class PrefixFilter:
             }
         )
 
-    def closest_candidates(self, entries: pa.RecordBatch) -> pa.RecordBatch:
-        """For each entry of these whole lists, the most promising earlier line in its list.
+    def few_candidates(self, entries: pa.RecordBatch) -> pa.RecordBatch:
+        """For each entry of these whole lists, the earlier ones in its list that pass.
 
-        An entry without one gives no row, unless its list is `cut`: then its partner is itself.
+        Of more than FEW_CANDIDATES only the most promising is given, marked as `partial`. So is
+        the most promising of an entry whose list is `cut`; if there is none, that is the entry.
         """
         by_position = np.lexsort(numbers(entries, "line_no", "doc_id"))
         position = np.argsort(by_position)
-        nothing = np.iinfo(np.int32).max << 32
-        best = nothing | position
+        best = np.iinfo(np.int32).max << 32 | position
+        counts, held = np.zeros(len(entries), np.int64), np.zeros((3, 0), np.int64)
         for later, earlier, distance in self._pairs(entries):
             np.minimum.at(best, later, distance << 32 | position[earlier])
-        asking = np.flatnonzero((best < nothing) | numbers(entries, "cut")[0])
-        return _rows(entries, asking, by_position[best[asking] % 2**32], best[asking] >> 32)
+            counts += np.bincount(later, minlength=len(entries))
+            held = np.hstack([held, [later, earlier, distance]])
+            held = held[:, counts[held[0]] <= FEW_CANDIDATES]
+        partial = (counts > FEW_CANDIDATES) | numbers(entries, "cut")[0]
+        closest = np.flatnonzero(partial), by_position[best[partial] % 2**32], best[partial] >> 32
+        complete = _rows(entries, *held[:, ~partial[held[0]]])
+        return pa.concat_batches([complete, _rows(entries, *closest, partial=True)])
 
     def all_candidates(self, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """For each entry that `asks`, all earlier ones in its list that pass and do not ask."""
@@ -162,7 +170,11 @@ def _cell(hashes: np.ndarray, cells: int) -> np.ndarray:
 
 
 def _rows(
-    entries: pa.RecordBatch, later: np.ndarray, earlier: np.ndarray, distance: np.ndarray
+    entries: pa.RecordBatch,
+    later: np.ndarray,
+    earlier: np.ndarray,
+    distance: np.ndarray,
+    partial: bool = False,
 ) -> pa.RecordBatch:
     doc_id, line_no, size = numbers(entries, "doc_id", "line_no", "size")
     extra_hits = np.minimum(size[later], size[earlier]) // WORDS_PER_EXTRA_HIT
@@ -174,5 +186,6 @@ def _rows(
             "other_line": line_no[earlier],
             "distance": distance.astype(np.int32),
             "needed_hits": (extra_hits + 1).astype(np.int32),
+            "partial": np.full(len(later), partial),
         }
     )
