@@ -124,4 +124,5 @@ def _seems_real(products: np.ndarray, samples: int) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    # np.add.at is ten times slower on arrays that came to the task by pickle.
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
