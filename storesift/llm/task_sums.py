@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_LENGTH = 1 << 16
+SLICES = 64
 TASKS_PER_SUBTOTAL = 512
 
 _SLICES = "start bigint, values binary"
@@ -24,12 +24,13 @@ def sum_over_tasks(
 
     The arrays are added in slices and on two levels by the cluster, and only the total is fetched.
     """
+    width = -(-length // SLICES)
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             summary = summarise(chain([first], batches)).astype(dtype, copy=False)
-            for start in range(0, length, SLICE_LENGTH):
-                yield _slice(start, summary[start : start + SLICE_LENGTH])
+            for start in range(0, length, width):
+                yield _slice(start, summary[start : start + width])
 
     def add(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -42,7 +43,7 @@ def sum_over_tasks(
     subtotals = slices.groupBy("start", "subtotal").applyInArrow(add, _SLICES)
     total = np.zeros(length, dtype)
     for start, values in subtotals.groupBy("start").applyInArrow(add, _SLICES).collect():
-        total[start : start + SLICE_LENGTH] = np.frombuffer(values, dtype)
+        total[start : start + width] = np.frombuffer(values, dtype)
     return total
 
 

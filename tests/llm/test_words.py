@@ -43,7 +43,7 @@ def test_no_group_is_split(keys, size):
 
 
 def test_arrays_are_summed_over_tasks_in_slices(spark):
-    length = task_sums.SLICE_LENGTH + 10
+    length = 100 * task_sums.SLICES + 10
 
     def count(batches):
         return sum(np.bincount(batch["id"].to_numpy() % length, None, length) for batch in batches)
