@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from storesift.llm import prefix_filter
 from storesift.llm.arrays import text_chunks, whole_groups
 from storesift.llm.corpus import DOCUMENT_KEY, keyed_texts, packed, unpacked
-from storesift.llm.prefix_filter import CANDIDATES, SET_KEY, PrefixFilter, least_token
+from storesift.llm.prefix_filter import (
+    CANDIDATES,
+    SET_KEY,
+    WORDS_PER_EXTRA_HIT,
+    PrefixFilter,
+    least_token,
+)
 from storesift.llm.words import BARE_WORD, words_of
 from storesift.operators.groups import first_per_key, matching
 from storesift.operators.rows import task_count, with_computed
@@ -116,7 +122,7 @@ class _SimilarityJoin:
         entries = _with_parts(_entries(self._sets), self._long_lists)
         matched, still_open, left = self._first_pass(entries.withColumn("cut", F.col("parts") > 1))
         # A crowd leaves one line of each part open. While those are a crowd too, they meet again.
-        before = math.inf
+        spared, before = still_open, math.inf
         while _OPEN_LISTS * self._max_length < left < before / 2:
             sets = stage(matching(self._sets, still_open, _LINE), self._work)
             entries = _with_parts(_entries(sets), self._long_lists_of(sets))
@@ -124,12 +130,16 @@ class _SimilarityJoin:
             more, still_open, left = self._first_pass(entries.withColumn("cut", F.lit(True)))
             matched = matched.union(more)
         if left:
-            verdicts = self._verify(stage(self._all_candidates(still_open), self._work))
+            asking = spared if still_open is spared else spared.join(still_open, _LINE, "semi")
+            verdicts = self._verify(stage(self._all_candidates(asking), self._work))
             matched = matched.union(verdicts.where("similar"))
         return matched.select(*_MARK)
 
     def _first_pass(self, entries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """The lines that match, those that may have a match yet, and the number of the latter."""
+        """The lines that match, those that may have a match yet, and the number of the latter.
+
+        Those come with the `places` in their prefix at which they were spared candidates.
+        """
         filters = self._filters
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +152,8 @@ class _SimilarityJoin:
         verdicts = self._verify(chosen.where("doc_id != other_id OR line_no != other_line"))
         outcomes = pairs.where("partial").unionByName(verdicts, allowMissingColumns=True)
         is_open = F.bool_or("partial") & ~F.bool_and("similar").eqNullSafe(True)
-        still_open = outcomes.groupBy(*_LINE).agg(is_open.alias("is_open")).where("is_open")
+        places = F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")
+        still_open = outcomes.groupBy(*_LINE).agg(is_open.alias("is_open"), places).where("is_open")
         return verdicts.where("similar"), *stage_and_measure(still_open, F.count("*"), self._work)
 
     def _all_candidates(self, asking: DataFrame) -> DataFrame:
@@ -153,8 +164,10 @@ class _SimilarityJoin:
             for entries in whole_groups(batches, "list_id"):
                 yield from filters.all_candidates(entries)
 
-        askers = _with_parts(_entries(matching(self._sets, asking, _LINE)), self._long_lists)
-        askers = stage(askers, self._work)
+        # Only a long line, which must count its hits, has to return to the lists that it has seen.
+        unseen = F.array_contains("places", F.col("place")) | (F.col("size") >= WORDS_PER_EXTRA_HIT)
+        askers = _entries(self._sets.join(broadcast_if_small(asking), _LINE)).where(unseen)
+        askers = stage(_with_parts(askers.drop("places", "is_open"), self._long_lists), self._work)
         above, below = filters.threshold.as_integer_ratio()
         asked = askers.groupBy("token", "parts").agg(
             self._parts.alias("asking_parts"),
@@ -218,6 +231,7 @@ def _per_pair(hits: DataFrame) -> DataFrame:
     return hits.groupBy(*_LINE, *_OTHER).agg(
         (F.count("*") >= F.min("needed_hits")).alias("enough"),
         F.bool_or("partial").alias("partial"),
+        F.collect_set(F.when(F.col("partial"), F.col("place"))).alias("places"),
         F.min("distance").alias("distance"),
     )
 

@@ -29,7 +29,7 @@ FEW_CANDIDATES = 8
 SET_KEY = ["word_sum", "parity_low", "parity_high", "size"]
 CANDIDATES = (
     "doc_id bigint, line_no int, other_id bigint, other_line int,"
-    " distance int, needed_hits int, partial boolean"
+    " place int, distance int, needed_hits int, partial boolean"
 )
 
 # A token is a word's place in the common order: its level of frequency above 40 bits of its hash.
@@ -184,6 +184,7 @@ def _rows(
             "line_no": line_no[later],
             "other_id": doc_id[earlier],
             "other_line": line_no[earlier],
+            "place": entries["place"].take(later),
             "distance": distance.astype(np.int32),
             "needed_hits": (extra_hits + 1).astype(np.int32),
             "partial": np.full(len(later), partial),
