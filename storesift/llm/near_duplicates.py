@@ -1,10 +1,11 @@
 """The self-join of documents on the Jaccard similarity of their word shingles.
 
 Texts with the same shingles are collapsed. The LSH forest chains the others into neighbourhoods,
-so that every candidate pair lies within one. There the similarities are computed exactly, by
-matrix products. A large neighbourhood is cut into blocks of bounded size, and each pair of blocks
-is a group of its own. Links are counted where they are found, and only a spanning forest of them
-leaves the task, so a crowd of near copies is never written out pair by pair.
+so that every candidate pair lies within one. A dense neighbourhood is compared as one group, and a
+sparse one stem by stem. Within a group the similarities are computed exactly, by matrix products.
+A large group is cut into blocks of bounded size, and each pair of blocks is a tile of its own.
+Links are counted where they are found, and only a spanning forest of them leaves the task, so a
+crowd of near copies is never written out pair by pair.
 """
 
 from collections.abc import Iterator
@@ -19,15 +20,16 @@ from storesift.llm import arrays
 from storesift.llm.arrays import opens_run, owners, ranges, runs
 from storesift.llm.corpus import DOCUMENT_KEY, keyed_texts, packed, unpacked
 from storesift.llm.lsh_forest import CHUNK_BYTES, Forest, shingles
-from storesift.operators.groups import first_per_key, lookup
+from storesift.operators.groups import first_per_key, lookup, matching
 from storesift.operators.links import connected_components, least_connected
 from storesift.operators.rows import task_count
-from storesift.sources.scratch import broadcast_if_small, stage, workspace
+from storesift.sources.scratch import broadcast_if_small, stage, stage_and_measure, workspace
 
 TEXTS_PER_BLOCK = 768
 SHINGLES_PER_BLOCK = 1 << 19
 
 _COLUMNS_PER_PRODUCT = 1024
+_MEMBER = [*DOCUMENT_KEY, "fingerprint", "copies", "size", "group", "blocks", "earlier", "is_part"]
 _LINKS = "fingerprint binary, n_links bigint, root binary, is_part boolean"
 
 
@@ -44,7 +46,7 @@ def similarity_classes(
     A text of fewer than five words is one shingle. Rows without words or with a null id are linked
     to nothing. Repeated rows are linked copies, which are first together or not at all. Texts of
     any length are compared whole. No rows give no rows. Input columns of the added names are
-    replaced. `texts_per_block` bounds memory and does not change the result.
+    replaced. `texts_per_block` bounds memory; the recall holds whatever its value.
     """
     rows = _with_classes(docs, _linked_documents(docs, forest or Forest(), texts_per_block))
     names = ("class_id", "class_size", "n_links", "is_first")
@@ -62,6 +64,38 @@ def keep_one_per_class(docs: DataFrame, forest: Forest | None = None) -> DataFra
     return unpacked(kept)
 
 
+def comparison_groups(
+    sets: DataFrame, neighbourhoods: DataFrame, texts_per_block: int, work: str
+) -> DataFrame:
+    """One row per set and `group` in which it is compared, with the group's number of `blocks`.
+
+    Shared passages and gradual edits can chain very many unlike texts into one neighbourhood,
+    which would cost the square of its size. Where that sends fewer shingles, each of its stems is
+    a group instead. A pair then belongs to the first tree in which it meets, so the rows carry
+    their stems in the `earlier` trees.
+    """
+    load = F.greatest(F.count("*") / texts_per_block, F.sum("size") / SHINGLES_PER_BLOCK)
+    blocks = F.least(F.ceil(load), F.count("*"))
+    extent = [blocks.alias("blocks"), (blocks * F.sum("size")).alias("sent")]
+
+    members = sets.join(neighbourhoods.toDF("fingerprint", "neighbourhood"), "fingerprint")
+    wholes = members.groupBy("neighbourhood").agg(*extent)
+    wholes, most_blocks = stage_and_measure(wholes, F.zeroifnull(F.max("blocks")), work)
+    if most_blocks <= 1:
+        return _as_wholes(members, wholes).select(*_MEMBER)
+
+    stems = _leaves(members, wholes.where("blocks > 1")).groupBy("neighbourhood", "group")
+    stems = stage(stems.agg(*extent, F.count("*").alias("texts")).where("texts > 1"), work)
+    by_stem = stems.groupBy("neighbourhood").agg(F.sum("sent").alias("sent_by_stem"))
+    sparse = wholes.join(by_stem, "neighbourhood").where("sent_by_stem < sent")
+    sparse, n_sparse = stage_and_measure(sparse, F.count("*"), work)
+    dense = _as_wholes(members, wholes.join(sparse, "neighbourhood", "anti")).select(*_MEMBER)
+    if not n_sparse:
+        return dense
+    leaves = _leaves(members, sparse).join(stems.select("group", "blocks"), "group")
+    return dense.union(leaves.select(*_MEMBER))
+
+
 def _linked_documents(docs: DataFrame, forest: Forest, texts_per_block: int) -> DataFrame:
     """The key, `n_rows`, `n_links`, `class_size` and class's `first` of each linked document."""
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
@@ -70,7 +104,7 @@ def _linked_documents(docs: DataFrame, forest: Forest, texts_per_block: int) ->
         sets = first_per_key(sketches, ["fingerprint"], DOCUMENT_KEY, copies=F.count("*"))
         sets = stage(sets, work)
         neighbourhoods = connected_components(forest.candidate_chains(sets, work))
-        members = _in_blocks(sets, neighbourhoods, texts_per_block)
+        members = comparison_groups(sets, neighbourhoods, texts_per_block, work)
         links = stage(_verify(texts, members, forest), work)
         classes = _classes(sets, links, work)
         keys = sketches.groupBy(*DOCUMENT_KEY, "fingerprint").agg(F.count("*").alias("n_rows"))
@@ -87,13 +121,25 @@ def _with_classes(docs: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(sets: DataFrame, neighbourhoods: DataFrame, texts_per_block: int) -> DataFrame:
-    """The sets in a `neighbourhood`, with the number of `blocks` that it has to be cut into."""
-    members = sets.join(neighbourhoods.toDF("fingerprint", "neighbourhood"), "fingerprint")
-    members = members.select(*DOCUMENT_KEY, "fingerprint", "neighbourhood", "copies", "size")
-    load = F.greatest(F.count("*") / texts_per_block, F.sum("size") / SHINGLES_PER_BLOCK)
-    blocks = F.least(F.ceil(load), F.count("*")).alias("blocks")
-    return lookup(members, members.groupBy("neighbourhood").agg(blocks), ["neighbourhood"], "inner")
+def _as_wholes(members: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    return members.join(neighbourhoods, "neighbourhood").withColumns(
+        {
+            "group": F.xxhash64("neighbourhood"),
+            "earlier": F.array().cast("array<bigint>"),
+            "is_part": F.col("blocks") > 1,
+        }
+    )
+
+
+def _leaves(members: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    chosen = matching(members, neighbourhoods, ["neighbourhood"])
+    return chosen.select("*", F.posexplode("stems").alias("tree", "stem")).withColumns(
+        {
+            "group": F.xxhash64("neighbourhood", "tree", "stem"),
+            "earlier": F.slice("stems", 1, "tree"),
+            "is_part": F.lit(True),
+        }
+    )
 
 
 def _verify(texts: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
@@ -109,13 +155,12 @@ def _verify(texts: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
     own, other = F.pmod(F.xxhash64("fingerprint"), "blocks"), F.col("other")
     return (
         texts.join(broadcast_if_small(members), DOCUMENT_KEY)
-        .dropDuplicates(["fingerprint"])
+        .dropDuplicates(["fingerprint", "group"])
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .select(
-            F.xxhash64("neighbourhood", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.xxhash64("group", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("int").alias("side"),
-            (F.col("blocks") > 1).alias("is_part"),
-            *("fingerprint", "copies", "size", "text"),
+            *("is_part", "earlier", "fingerprint", "copies", "size", "text"),
         )
         .repartition(task_count(texts), "tile")
         .sortWithinPartitions("tile", "fingerprint")
@@ -166,6 +211,9 @@ def _links_in_tiles(rows: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
         x, y = left[x], right[y]
         if not side[first]:
             x, y = x[x < y], y[x < y]
+        for stems in rows["earlier"][own].flatten().to_numpy().reshape(count, -1).T:
+            apart = stems[x] != stems[y]
+            x, y = x[apart], y[apart]
         n_links[own] = np.bincount(x, copies[own][y], count) + np.bincount(y, copies[own][x], count)
         roots[own] = first + least_connected(x, y, count)
     fingerprints = rows["fingerprint"]
