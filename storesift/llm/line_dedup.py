@@ -7,6 +7,9 @@ A line goes as soon as one earlier line matches, so the join need not find every
 pass cuts the lists to a bounded length, and of a line's many candidates in a list takes only the
 closest. That settles a crowd of near copies in linear work. The second pass takes the few lines
 that were spared candidates and found no match, and gives them all, which makes the result exact.
+
+In a large corpus even a rare word is shared by very many unlike lines. Similar lines also share a
+second early word, so the second pass splits the list of such a word by that one.
 """
 
 import math
@@ -36,6 +39,8 @@ MAX_LIST_LENGTH = 512
 
 # The second pass may take as many open lines as would fill this many lists.
 _OPEN_LISTS = 4
+# Listing lines under pairs of words costs about as much as sending their list this many times.
+_PAIRING_COST = 16
 _LINE = ["doc_id", "line_no"]
 _OTHER = ["other_id", "other_line"]
 _MARK = [*DOCUMENT_KEY, "line_no"]
@@ -97,7 +102,10 @@ def _distinct_sets(
             yield filters.sketch(chunk, levels.value)
 
     set_key = ", ".join(f"{name} bigint" for name in SET_KEY)
-    schema = f"doc_id bigint, text_hash bigint, line_no int, {set_key}, prefix array<bigint>"
+    schema = (
+        f"doc_id bigint, text_hash bigint, line_no int, {set_key},"
+        " prefix array<bigint>, next_token bigint"
+    )
     with workspace(spark) as briefly:
         sketches = stage(lines.mapInArrow(sketch, schema), briefly)
         sets = first_per_key(sketches.drop("text_hash"), SET_KEY, _LINE, n=F.count("*"))
@@ -157,7 +165,7 @@ class _SimilarityJoin:
         return verdicts.where("similar"), *stage_and_measure(still_open, F.count("*"), self._work)
 
     def _all_candidates(self, asking: DataFrame) -> DataFrame:
-        """Each part of a token's askers meets each part of its list, so both sides are bounded."""
+        """The open lines, each with all the candidates that it was spared."""
         filters = self._filters
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +174,33 @@ class _SimilarityJoin:
 
         # Only a long line, which must count its hits, has to return to the lists that it has seen.
         unseen = F.array_contains("places", F.col("place")) | (F.col("size") >= WORDS_PER_EXTRA_HIT)
-        askers = _entries(self._sets.join(broadcast_if_small(asking), _LINE)).where(unseen)
-        askers = stage(_with_parts(askers.drop("places", "is_open"), self._long_lists), self._work)
-        above, below = filters.threshold.as_integer_ratio()
+        open_sets = self._sets.join(broadcast_if_small(asking.drop("is_open")), _LINE)
+        askers = _entries(open_sets).where(unseen).drop("places")
+        askers = stage(_with_parts(askers, self._long_lists), self._work)
+
+        # A shorter line may share only one word with its match; a longer one has too many pairs.
+        pairable = F.col("size").between(1 // filters.threshold + 1, WORDS_PER_EXTRA_HIT - 1)
+        crowded = askers.where(pairable).groupBy("token").agg(self._parts.alias("sendings"))
+        crowded = broadcast_if_small(crowded.where(F.col("sendings") > _PAIRING_COST))
+        if crowded.isEmpty():
+            tiles = self._tiles(askers, _entries(self._sets))
+        else:
+            others = askers.join(crowded, "token", "left").where(~pairable | F.isnull("sendings"))
+            paired = _pair_entries(open_sets.where(pairable), crowded).where(unseen).drop("places")
+            tiles = self._tiles(others.drop("sendings"), _entries(self._sets))
+            tiles = tiles.unionByName(self._pair_tiles(paired, crowded))
+        lists = _in_lists(tiles, F.xxhash64("part", "asking_part"), "asks")
+        return _per_pair(lists.mapInArrow(search, CANDIDATES)).where("enough")
+
+    def _pair_tiles(self, askers: DataFrame, crowded: DataFrame) -> DataFrame:
+        """`_tiles` for askers that are listed under a `crowded` token and a second word."""
+        partners = self._sets.where(F.col("size") <= WORDS_PER_EXTRA_HIT // self._filters.threshold)
+        entries = stage(matching(_pair_entries(partners, crowded), askers, ["token"]), self._work)
+        return self._tiles(_with_parts(askers, self._cut_lists(entries)), entries)
+
+    def _tiles(self, askers: DataFrame, entries: DataFrame) -> DataFrame:
+        """Each part of a token's askers meets each part of its list, so both sides are bounded."""
+        above, below = self._filters.threshold.as_integer_ratio()
         asked = askers.groupBy("token", "parts").agg(
             self._parts.alias("asking_parts"),
             F.floor(F.min("size") * above / below).alias("least_size"),
@@ -181,19 +213,20 @@ class _SimilarityJoin:
             .withColumn("part", _every_part("parts"))
         )
         answers = (
-            _entries(self._sets)
-            .join(asked, "token")
+            entries.join(asked, "token")
             .where("size BETWEEN least_size AND greatest_size")
             .withColumns({"asks": F.lit(False), "part": _own_part("parts")})
             .withColumn("asking_part", _every_part("asking_parts"))
         )
-        tiles = _in_lists(questions.unionByName(answers), F.xxhash64("part", "asking_part"), "asks")
-        return _per_pair(tiles.mapInArrow(search, CANDIDATES)).where("enough")
+        return questions.unionByName(answers)
 
     def _long_lists_of(self, sets: DataFrame) -> DataFrame:
+        frequent = F.col("token") >= int(least_token(self._max_length))
+        return self._cut_lists(_entries(sets).where(frequent))
+
+    def _cut_lists(self, entries: DataFrame) -> DataFrame:
         """Each `token` whose list has to be cut, with its number of `parts`."""
-        frequent = _entries(sets).where(F.col("token") >= int(least_token(self._max_length)))
-        lists = frequent.groupBy("token").agg(self._parts.alias("parts"))
+        lists = entries.groupBy("token").agg(self._parts.alias("parts"))
         return broadcast_if_small(lists.where("parts > 1"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
@@ -222,8 +255,23 @@ class _SimilarityJoin:
 
 def _entries(sets: DataFrame) -> DataFrame:
     """One row per set and prefix word, except for words that the corpus holds only once."""
-    entries = sets.select("*", F.posexplode("prefix").alias("place", "token")).drop("prefix")
-    return entries.where(F.col("token") >= int(least_token(2)))
+    entries = sets.select("*", F.posexplode("prefix").alias("place", "token"))
+    return entries.where(F.col("token") >= int(least_token(2))).drop("prefix", "next_token")
+
+
+def _pair_entries(sets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The entries of `crowded` tokens, once per later word, with a `token` made of the two.
+
+    The second word that similar sets share lies at most one place beyond their prefixes.
+    """
+    entries = _entries(sets.withColumn("early", F.array_append("prefix", F.col("next_token"))))
+    return (
+        entries.join(crowded, "token", "semi")
+        .withColumn("second", F.explode(F.slice("early", F.col("place") + 2, F.size("early"))))
+        .where(F.col("second") >= int(least_token(2)))
+        .withColumn("token", F.xxhash64("token", "second"))
+        .drop("early", "second")
+    )
 
 
 def _per_pair(hits: DataFrame) -> DataFrame:

@@ -67,7 +67,10 @@ class PrefixFilter:
     threshold: Fraction
 
     def sketch(self, lines: pa.RecordBatch, levels: np.ndarray) -> pa.RecordBatch:
-        """The lines that hold a word, with the `SET_KEY` and `prefix` in place of `line`."""
+        """The lines that hold a word, with the `SET_KEY` and `prefix` in place of `line`.
+
+        `next_token` is the one that follows the prefix, or 0.
+        """
         words = find_words(lines["line"], BARE_WORD)
         hashes = words.hashes()
         tokens = levels[_cell(hashes, len(levels))].astype(np.uint64) << _HASH_BITS
@@ -81,6 +84,7 @@ class PrefixFilter:
         bit = np.uint64(1) << (hashes & 63)
         high = np.bitwise_xor.reduceat(bit * (hashes >> 6 & 1), firsts)
         lengths = np.minimum(sizes, self._spare(sizes, self._least_size(sizes)) + 1)
+        following = tokens.take(firsts + lengths, mode="clip") * (lengths < sizes)
         others = lines.drop_columns("line").take(line[firsts])
         return pa.record_batch(
             dict(zip(others.column_names, others.columns, strict=True))
@@ -90,6 +94,7 @@ class PrefixFilter:
                 "parity_high": high.view(np.int64),
                 "size": sizes,
                 "prefix": arrays.lists(tokens[ranges(firsts, lengths)].view(np.int64), lengths),
+                "next_token": following.view(np.int64),
             }
         )
 
