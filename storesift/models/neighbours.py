@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from storesift.models.content import Model, by_tags, list_id
 from storesift.models.likes import HoldOut
 from storesift.operators.best_items import best_items
-from storesift.operators.cooccurrence import count_cooccurrences, largest_owners, nearest_by_owners
+from storesift.operators.cooccurrence import (
+    count_cooccurrences,
+    largest_owners,
+    masks_and_counts,
+    nearest_by_owners,
+)
 from storesift.operators.groups import lookup
+from storesift.sources.scratch import stage
 
 # One shared fan is coincidence.
 MIN_SHARED_FANS = 2
@@ -74,33 +80,60 @@ def _holdings(likes: DataFrame) -> DataFrame:
 
 
 def _by_fans(likes: DataFrame, strength: str) -> Model:
-    """Give each game a list of all games that share fans with it.
+    """Relate all games that share enough fans, by a `strength` that grows with their number.
 
-    Someone who likes most of the catalogue would relate every game to every other. The keenest
-    fans therefore get a list of their own instead, which each of their games points to.
+    Every fan counts alike, but two who like most of the catalogue relate every game to every
+    other. Games with the same keenest fans and equally many fans in all therefore form a group,
+    with one list of the strengths that those fans give alone. Each game's own list adds what the
+    other fans make of that, so the two sum to the exact strength.
     """
     holdings = _holdings(likes)
-    is_keen = F.col("owner").isin(largest_owners(holdings))
-    fans = holdings.groupBy("item").agg(F.count("*").alias("fans"))
+    keenest = largest_owners(holdings)
+    games, counts = masks_and_counts(holdings, keenest)
+    games = stage(games.withColumnRenamed("size", "fans"))
+    others = games.toDF("other", "other_fans", "other_mask")
+    weight = F.when(F.col("shared") >= MIN_SHARED_FANS, F.expr(strength)).otherwise(0.0)
+
     both_ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
-    pairs = count_cooccurrences(holdings.where(~is_keen)).where(F.col("shared") >= MIN_SHARED_FANS)
-    pairs = lookup(pairs.select(both_ways, "shared"), fans, ["item"], "inner")
-    pairs = lookup(pairs, fans.toDF("other", "other_fans"), ["other"], "inner")
-
-    keen = holdings.where(is_keen)
-    keen = lookup(lookup(keen, fans, ["item"], "inner"), keen.groupBy("owner").count(), ["owner"])
-    of_game, of_fan = list_id("game", "item"), list_id("fan", "owner")
-    links = fans.select("item", of_game, F.lit(1.0)).union(
-        keen.select("item", of_fan, 1 / (F.col("fans") + PRIOR_FANS))
-    )
-    lists = pairs.select(of_game, "other", F.expr(strength)).union(
-        keen.select(of_fan, "item", 1 / F.col("count"))
+    counts = counts.where(F.col("shared") >= MIN_SHARED_FANS - len(keenest))
+    pairs = counts.select(both_ways, F.col("shared").alias("counted"))
+    pairs = (
+        lookup(lookup(pairs, games, ["item"], "inner"), others, ["other"], "inner")
+        .withColumn("shared", F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
+        .withColumn("from_group", weight)
+        .withColumn("shared", F.col("shared") + F.col("counted"))
+        .where(F.col("shared") >= MIN_SHARED_FANS)
     )
+    of_game, of_group = list_id("game", "item"), list_id("group", "mask", "fans")
+    links = games.select("item", of_game, F.lit(1.0))
+    lists = pairs.select(of_game, "other", weight - F.col("from_group"))
+
+    if len(keenest) >= MIN_SHARED_FANS:
+        grouped = games.where(F.bit_count("mask") >= MIN_SHARED_FANS)
+        related = _related_groups(holdings.where(F.col("owner").isin(keenest)), grouped)
+        entries = lookup(related, others, ["other_mask", "other_fans"], "inner")
+        links = links.union(grouped.select("item", of_group, F.lit(1.0)))
+        lists = lists.union(entries.select(of_group, "other", weight))
     return Model(
         links.toDF("app_id", "list", "factor"), lists.toDF("list", "other_app_id", "weight")
     )
 
 
+def _related_groups(keen: DataFrame, games: DataFrame) -> DataFrame:
+    """Each group of `games` beside all, itself included, with which it shares enough `keen` fans.
+
+    One game of each group stands for it in the count.
+    """
+    groups = stage(games.groupBy("mask", "fans").agg(F.min("item").alias("item")))
+    counts = count_cooccurrences(keen.join(groups, "item", "semi"))
+    both_ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
+    pairs = counts.where(F.col("shared") >= MIN_SHARED_FANS).select(both_ways, "shared")
+    pairs = pairs.union(groups.select("item", "item", F.bit_count("mask")))
+    others = groups.toDF("other_mask", "other_fans", "other")
+    pairs = lookup(lookup(pairs, groups, ["item"], "inner"), others, ["other"], "inner")
+    return pairs.drop("item", "other")
+
+
 def _best_games(
     likes: DataFrame, known: DataFrame, model: Model, candidates: DataFrame, count: int
 ) -> DataFrame:

@@ -66,13 +66,7 @@ def nearest_by_owners(holdings: DataFrame, count: int, min_shared: int) -> DataF
     first those nearby, and then all that could beat the last place of a list so far.
     """
     large_owners = largest_owners(holdings)
-    owner_bit = F.array_position(F.lit(large_owners).cast("array<string>"), F.col("owner")) - 1
-    marked = holdings.withColumn("bit", F.when(owner_bit >= 0, owner_bit.cast("int")))
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit")))
-    items = marked.groupBy("item").agg(
-        F.count("*").alias("size"), F.coalesce(mask, F.lit(0)).alias("mask")
-    )
-    counts = count_cooccurrences(marked.where("bit IS NULL").drop("bit"))
+    items, counts = masks_and_counts(holdings, large_owners)
     counts = counts.where(F.col("shared") >= min_shared - len(large_owners))
     matches = _with_large_owners(counts, items).where(F.col("shared") >= min_shared)
     best = top_per_key(matches, ["item"], _closest_first(), count)
@@ -103,6 +97,17 @@ def largest_owners(holdings: DataFrame) -> list[str]:
     return [row["owner"] for row in sizes.orderBy(F.desc("count"), "owner").take(MASK_BITS)]
 
 
+def masks_and_counts(holdings: DataFrame, large_owners: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Each `item` with its `size` and `mask` of `large_owners`, and the others' co-occurrences."""
+    owner_bit = F.array_position(F.lit(large_owners).cast("array<string>"), F.col("owner")) - 1
+    marked = holdings.withColumn("bit", F.when(owner_bit >= 0, owner_bit.cast("int")))
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit")))
+    items = marked.groupBy("item").agg(
+        F.count("*").alias("size"), F.coalesce(mask, F.lit(0)).alias("mask")
+    )
+    return items, count_cooccurrences(marked.where("bit IS NULL").drop("bit"))
+
+
 def _closest_first() -> list[Column]:
     return [F.desc("similarity"), F.asc("other")]
 

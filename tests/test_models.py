@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from storesift.models import content, tagging, verdicts
+from storesift.models import content, neighbours, tagging, verdicts
 from storesift.plans.recommendations import (
     recommend_collaborative,
     recommend_hybrid,
@@ -117,6 +117,44 @@ def test_weak_relations_of_many_likes_add_up(spark, tmp_path):
     assert checked_lists(recommend_collaborative(spark, tables))["x"][0] == "common"
 
 
+@pytest.mark.parametrize("job", [recommend_collaborative, recommend_hybrid])
+def test_fans_count_alike_however_many_games_they_like(spark, tmp_path, job):
+    rng, sizes = random.Random(1), [255, 256, 257, 258, 300, *[2, 5, 20] * 10]
+    liked = np.zeros((len(sizes), 500))
+    for fan, size in enumerate(sizes):
+        liked[fan, rng.sample(range(500), size)] = 1
+    likes = [(str(app_id), str(fan)) for fan, app_id in np.argwhere(liked)]
+    likes += [("zz hidden", str(fan)) for fan in range(len(sizes))]
+    feed = [review(n, *like) for n, like in enumerate(likes)]
+    tables = write_tables(tmp_path, game_feed=[game(1, "0")], review_feed=feed)
+
+    lists = grouped(sorted(job(spark, tables).collect()), lambda row: int(row.miniprofile))
+
+    shared, fans = liked.T @ liked, liked.sum(axis=0)
+    if job is recommend_collaborative:
+        strengths, popularity = shared / np.maximum(fans[:, None] + fans - shared, 1), 1e-4
+    else:
+        strengths, popularity = 0.4 * (shared - 1) / (fans[:, None] + 10), 1
+    scores = liked @ np.where(shared >= 2, strengths, 0)
+    scores += np.outer(np.add(sizes, 1), popularity * fans / fans.sum())
+    for fan, expected in enumerate(np.where(liked, -1, scores)):
+        found = pytest.approx([row.score for row in lists[fan]], abs=1e-8)
+        assert sorted(expected, reverse=True)[:10] == found
+        assert [expected[int(row.app_id)] for row in lists[fan]] == found
+
+
+@pytest.mark.parametrize("size", [256, 257, 2_000])
+def test_games_with_the_same_two_fans_are_fully_related(spark, size):
+    likes = [(str(n), fan) for n in range(size) for fan in "ab"]
+
+    model = neighbours.collaborative_model(spark.createDataFrame(likes, ["app_id", "miniprofile"]))
+
+    votes = model.links.where("app_id = '0'").join(model.lists.where("other_app_id != '0'"), "list")
+    strengths = votes.groupBy("other_app_id").agg(F.sum(F.col("factor") * F.col("weight")))
+    assert_rows(strengths, [(str(n), 1.0) for n in range(1, size)])
+    assert size <= 256 or model.lists.count() == size
+
+
 @pytest.mark.parametrize("job", [recommend_collaborative, recommend_hybrid])
 def test_hidden_likes_do_not_inform_the_lists(spark, odd_dir, tmp_path, job):
     feeds = FeedsByHand(odd_dir)
