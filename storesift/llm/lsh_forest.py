@@ -45,12 +45,17 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest that is to find `recall` of the pairs whose similarity reaches `threshold`."""
+    """A forest that finds each pair whose similarity reaches `threshold` with chance `recall`.
+
+    With `stop_early`, the recall holds only over all pairs together: among many close copies, a
+    pair near the threshold is found less often.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
     trees: int = 32
     recall: float = 0.9999
+    stop_early: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
@@ -85,9 +90,13 @@ class Forest:
     def candidate_chains(self, sets: DataFrame, work: str) -> DataFrame:
         """Edges (`a`, `b`) that chain up the distinct fingerprints under each matched prefix.
 
-        The prefixes start at full length and are shortened until they reach the recall.
+        The prefixes are shortened until they reach the recall. For each single pair, that is at
+        the stem, however unlike its sketches look and whatever else the corpus holds.
         """
-        neighbours = stage(self._neighbours(sets), work)
+        neighbours = self._neighbours(sets)
+        if not self.stop_early:
+            return stage(neighbours.select("a", "b"), work)
+        neighbours = stage(self._with_promise(neighbours, sets), work)
         # One row per prefix length.
         matched = dict(neighbours.where("promising").groupBy("depth").count().collect())
         return neighbours.where(F.col("depth") >= self.needed_depth(matched)).select("a", "b")
@@ -108,7 +117,7 @@ class Forest:
         return depth
 
     def _neighbours(self, sets: DataFrame) -> DataFrame:
-        """Leaves that are adjacent under a stem: their longest match, and if they look similar."""
+        """Leaves that are adjacent under a stem, with the `depth` of their longest match."""
         paths = F.inline(F.arrays_zip("stems", "twigs")).alias("stem", "twig")
         rows = sets.select("fingerprint", paths)
         leaves = OrderedGroups.of(rows, ["stem"], ["twig", "fingerprint"])
@@ -116,11 +125,14 @@ class Forest:
         difference = F.col("twig").bitwiseXOR(F.col("left.twig"))
         shared = sum((difference < 1 << n * _LABEL_BITS).cast("int") for n in range(_TWIG_LABELS))
         pair = ("fingerprint", "left.fingerprint")
-        pairs = (
+        return (
             adjacent.where(F.col("left").isNotNull())
             .groupBy(F.least(*pair).alias("a"), F.greatest(*pair).alias("b"))
             .agg((F.max(shared) + self.stem_labels).alias("depth"))
         )
+
+    def _with_promise(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Mark the pairs that look similar as `promising`."""
         for side in ("a", "b"):
             pairs = pairs.join(sets.select("fingerprint", "bits").toDF(side, f"{side}_bits"), side)
         flips = F.zip_with("a_bits", "b_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
