@@ -85,23 +85,26 @@ def fit_rates(
     members: DataFrame,
     weights: Sequence[float],
     total_tokens: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float | None = None,
     tolerance: float = 1e-4,
     max_steps: int = 100,
 ) -> Column:
     """The rate of each row of `classify`, by least squares on the domains' expected tokens.
 
     All rates start at 1. A step lowers each by its posteriors' product with the domains' excess
-    tokens, relative to their natural tokens, and projects it back between 0 and `max_rate`. That
+    tokens, relative to their natural tokens, and projects it back onto the rates of 0 or more. That
     scaling makes a step of length 1 safe. Each step is one aggregate over `members`, and the rates
     are a fold over the steps so far, so nothing is rewritten. The descent ends when a step moves
     no domain by more than `tolerance` of the total. If no weight is positive, the rates stay 1.
+
+    Rates have no upper bound unless `max_rate` is given, which can leave a scarce domain short.
     """
 
     def after(steps: list[list[float]]) -> Column:
         def descend(rate: Column, excess: Column) -> Column:
             slope = sum(F.col("posteriors")[number] * excess[number] for number in numbers)
-            return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(float(max_rate)))
+            rate = F.greatest(rate - slope, F.lit(0.0))
+            return rate if max_rate is None else F.least(rate, F.lit(float(max_rate)))
 
         return F.aggregate(F.lit(steps), F.lit(1.0), descend) if steps else F.lit(1.0)
 
@@ -129,7 +132,7 @@ def plan_mix(
     labels: DataFrame,
     targets: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """How often each document should appear, so that the domains get their `targets` weights.

@@ -47,6 +47,18 @@ def test_a_scarce_domain_is_repeated_no_more_than_allowed(spark):
     assert max(rates) == 3 and shares[0] == pytest.approx(0.5)
 
 
+def test_a_scarce_domain_reaches_its_target_by_default(spark):
+    domains = ["a"] * 198 + ["b"] * 2
+    rows = [(n, prose(n, 80, vocabulary=50).replace("w", name)) for n, name in enumerate(domains)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(n, domains[n]) for n in (0, 1, 198, 199)], LABELS)
+
+    plan = mixing.plan_mix(docs, labels, {"a": 0.8, "b": 0.2})
+
+    assert expected_shares(plan.collect()) == pytest.approx({"a": 0.8, "b": 0.2}, abs=0.001)
+    assert mixing.apply_mix(docs, plan).where("doc_id >= 198").count() == pytest.approx(40, abs=2)
+
+
 def test_mixed_texts_and_odd_rows(spark):
     def text(letter, n):
         return prose(n, 80, vocabulary=50).replace("w", letter)
