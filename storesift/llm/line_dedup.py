@@ -4,8 +4,9 @@ Lines with the same set of words are collapsed first. The others are listed unde
 of their prefixes, and `prefix_filter` finds the candidates within each list.
 
 A line goes as soon as one earlier line matches, so the join need not find every pair. The first
-pass cuts the lists to a bounded length, and of a line's many candidates in a list takes only the
-closest. That settles a crowd of near copies in linear work. The second pass takes the few lines
+pass sends each list to a task once, and of a line's many candidates in a list takes only the
+closest. That settles a crowd of near copies in linear work, and unlike lines without a second
+shuffle. Only a list that is too long for one task is cut. The second pass takes the few lines
 that were spared candidates and found no match, and gives them all, which makes the result exact.
 
 In a large corpus even a rare word is shared by very many unlike lines. Similar lines also share a
@@ -25,6 +26,7 @@ from storesift.llm.arrays import text_chunks, whole_groups
 from storesift.llm.corpus import DOCUMENT_KEY, keyed_texts, packed, unpacked
 from storesift.llm.prefix_filter import (
     CANDIDATES,
+    CROWD_LENGTH,
     SET_KEY,
     WORDS_PER_EXTRA_HIT,
     PrefixFilter,
@@ -35,11 +37,11 @@ from storesift.operators.groups import first_per_key, matching
 from storesift.operators.rows import task_count, with_computed
 from storesift.sources.scratch import broadcast_if_small, stage, stage_and_measure, workspace
 
-MAX_LIST_LENGTH = 512
+MAX_LIST_LENGTH = 32 * CROWD_LENGTH
 
-# The second pass may take as many open lines as would fill this many lists.
+# The second pass may take as many open lines as would make this many crowds.
 _OPEN_LISTS = 4
-# Listing lines under pairs of words costs about as much as sending their list this many times.
+# Listing lines under pairs of words pays once a list's open lines would make this many crowds.
 _PAIRING_COST = 16
 _LINE = ["doc_id", "line_no"]
 _OTHER = ["other_id", "other_line"]
@@ -123,6 +125,7 @@ class _SimilarityJoin:
     ):
         self._texts, self._sets, self._filters, self._work = texts, sets, filters, work
         self._max_length, self._parts = max_length, F.ceil(F.count("*") / max_length)
+        self._crowd = min(max_length, CROWD_LENGTH)
         self._long_lists = self._long_lists_of(sets)
 
     def later_matches(self) -> DataFrame:
@@ -131,7 +134,7 @@ class _SimilarityJoin:
         matched, still_open, left = self._first_pass(entries.withColumn("cut", F.col("parts") > 1))
         # A crowd leaves one line of each part open. While those are a crowd too, they meet again.
         spared, before = still_open, math.inf
-        while _OPEN_LISTS * self._max_length < left < before / 2:
+        while _OPEN_LISTS * self._crowd < left < before / 2:
             sets = stage(matching(self._sets, still_open, _LINE), self._work)
             entries = _with_parts(_entries(sets), self._long_lists_of(sets))
             before = left
@@ -180,14 +183,14 @@ class _SimilarityJoin:
 
         # A shorter line may share only one word with its match; a longer one has too many pairs.
         pairable = F.col("size").between(1 // filters.threshold + 1, WORDS_PER_EXTRA_HIT - 1)
-        crowded = askers.where(pairable).groupBy("token").agg(self._parts.alias("sendings"))
-        crowded = broadcast_if_small(crowded.where(F.col("sendings") > _PAIRING_COST))
+        crowded = askers.where(pairable).groupBy("token").agg(F.count("*").alias("open"))
+        crowded = broadcast_if_small(crowded.where(F.col("open") > _PAIRING_COST * self._crowd))
         if crowded.isEmpty():
             tiles = self._tiles(askers, _entries(self._sets))
         else:
-            others = askers.join(crowded, "token", "left").where(~pairable | F.isnull("sendings"))
+            others = askers.join(crowded, "token", "left").where(~pairable | F.isnull("open"))
             paired = _pair_entries(open_sets.where(pairable), crowded).where(unseen).drop("places")
-            tiles = self._tiles(others.drop("sendings"), _entries(self._sets))
+            tiles = self._tiles(others.drop("open"), _entries(self._sets))
             tiles = tiles.unionByName(self._pair_tiles(paired, crowded))
         lists = _in_lists(tiles, F.xxhash64("part", "asking_part"), "asks")
         return _per_pair(lists.mapInArrow(search, CANDIDATES)).where("enough")

@@ -25,6 +25,8 @@ CHUNK_BYTES = 1 << 18
 # A line must share one more early word with its partner for every so many words of its size.
 WORDS_PER_EXTRA_HIT = 128
 FEW_CANDIDATES = 8
+# A longer list is first searched in parts of this length, which is enough to reveal a crowd.
+CROWD_LENGTH = 512
 
 SET_KEY = ["word_sum", "parity_low", "parity_high", "size"]
 CANDIDATES = (
@@ -103,58 +105,87 @@ class PrefixFilter:
 
         Of more than FEW_CANDIDATES only the most promising is given, marked as `partial`. So is
         the most promising of an entry whose list is `cut`; if there is none, that is the entry.
+        An entry with too many candidates in its own part of a long list is spared the other parts.
         """
         by_position = np.lexsort(numbers(entries, "line_no", "doc_id"))
         position = np.argsort(by_position)
         best = np.iinfo(np.int32).max << 32 | position
         counts, held = np.zeros(len(entries), np.int64), np.zeros((3, 0), np.int64)
-        for later, earlier, distance in self._pairs(entries):
+        list_id, cut = numbers(entries, "list_id", "cut")
+        _, lengths = runs(list_id)
+        parts = np.repeat(-(-lengths // CROWD_LENGTH), lengths)
+        part = owners(lengths) * len(entries) + np.arange(len(entries)) % parts
+
+        def near_then_far() -> Iterator[tuple[np.ndarray, ...]]:
+            yield from self._pairs(entries, part)
+            asks = (parts > 1) & ~cut & (counts <= FEW_CANDIDATES)
+            if asks.any():
+                for later, earlier, distance in self._pairs(entries, list_id, asks):
+                    far = part[later] != part[earlier]
+                    yield later[far], earlier[far], distance[far]
+
+        for later, earlier, distance in near_then_far():
             np.minimum.at(best, later, distance << 32 | position[earlier])
             counts += np.bincount(later, minlength=len(entries))
             held = np.hstack([held, [later, earlier, distance]])
             held = held[:, counts[held[0]] <= FEW_CANDIDATES]
-        partial = (counts > FEW_CANDIDATES) | numbers(entries, "cut")[0]
+        partial = (counts > FEW_CANDIDATES) | cut
         closest = np.flatnonzero(partial), by_position[best[partial] % 2**32], best[partial] >> 32
         complete = _rows(entries, *held[:, ~partial[held[0]]])
         return pa.concat_batches([complete, _rows(entries, *closest, partial=True)])
 
     def all_candidates(self, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """For each entry that `asks`, all earlier ones in its list that pass and do not ask."""
-        (asks,) = numbers(entries, "asks")
-        for later, earlier, distance in self._pairs(entries):
-            wanted = asks[later] & ~asks[earlier]
+        list_id, asks = numbers(entries, "list_id", "asks")
+        for later, earlier, distance in self._pairs(entries, list_id, asks):
+            wanted = ~asks[earlier]
             yield _rows(entries, later[wanted], earlier[wanted], distance[wanted])
 
-    def _pairs(self, entries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        """The later entry, the earlier one and their bitmaps' distance, for pairs that pass."""
-        list_id, size = numbers(entries, "list_id", "size")
-        by_size = np.cumsum(opens_run(list_id)) << 32 | size
+    def _pairs(
+        self, entries: pa.RecordBatch, group: np.ndarray, asks: np.ndarray | bool = True
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The later entry, the earlier one and their bitmaps' distance, for pairs that pass.
+
+        Both are of one `group`, and the later one `asks`. Two that do not ask are never compared.
+        """
+        (size,) = numbers(entries, "size")
+        by_size = np.unique(group, return_inverse=True)[1] << 32 | size
         order = np.argsort(by_size)
-        by_size, size = by_size[order], size[order]
+        by_size, size, asks = by_size[order], size[order], np.broadcast_to(asks, len(size))[order]
         names = ("place", "parity_low", "parity_high", "doc_id", "line_no")
         place, low, high, doc_id, line_no = (column[order] for column in numbers(entries, *names))
         low, high = low.view(np.uint64), high.view(np.uint64)
 
         # Each entry looks at those that are no larger, for which a shorter prefix is enough.
-        smaller = np.flatnonzero(place <= self._spare(size, self._least_overlap(2 * size)))
+        is_early = place <= self._spare(size, self._least_overlap(2 * size))
         above, below = self.threshold.as_integer_ratio()
         largest = self._spare(size, place) * (above + below) // above - size
-        sizes = by_size[smaller]
-        begin = sizes.searchsorted(by_size - size + self._least_size(size))
-        end = sizes.searchsorted(by_size - size + largest, "right")
-        counts = np.maximum(np.minimum(end, smaller.searchsorted(np.arange(len(size)))) - begin, 0)
-
-        for part in arrays.portions(counts, _PAIRS_AT_ONCE):
-            x, y = part.start + owners(counts[part]), smaller[ranges(begin[part], counts[part])]
-            distance = np.bitwise_count(low[x] ^ low[y]) + np.bitwise_count(high[x] ^ high[y])
-            total = size[x] + size[y]
-            close = np.flatnonzero(distance <= total - 2 * self._least_overlap(total))
-            x, y, distance = x[close], y[close], distance[close].astype(np.int64)
-            same_document = doc_id[x] == doc_id[y]
-            for later, earlier in ((x, y), (y, x)):
-                further_down = same_document & (line_no[later] > line_no[earlier])
-                fits = further_down | (doc_id[later] > doc_id[earlier])
-                yield order[later[fits]], order[earlier[fits]], distance[fits]
+        farthest = np.minimum(2 * size * (below - above) // (above + below), 128).astype(np.uint8)
+
+        def close_pairs(looks: np.ndarray, smaller: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+            sizes, lows, highs = by_size[smaller], low[smaller], high[smaller]
+            begin = sizes.searchsorted(by_size - size + self._least_size(size))
+            end = sizes.searchsorted(by_size - size + largest, "right")
+            end = np.minimum(end, smaller.searchsorted(np.arange(len(size))))
+            counts = np.maximum(end - begin, 0) * looks
+            for part in arrays.portions(counts, _PAIRS_AT_ONCE):
+                each, others = counts[part], ranges(begin[part], counts[part])
+                distance = np.bitwise_count(low[part].repeat(each) ^ lows[others])
+                distance += np.bitwise_count(high[part].repeat(each) ^ highs[others])
+                near = np.flatnonzero(distance <= farthest[part].repeat(each))
+                x, y = part.start + each.cumsum().searchsorted(near, "right"), smaller[others[near]]
+                total, distance = size[x] + size[y], distance[near].astype(np.int64)
+                close = distance <= total - 2 * self._least_overlap(total)
+                if close.any():
+                    yield x[close], y[close], distance[close]
+
+        for looks, is_seen in ((asks, is_early), (~asks, is_early & asks)):
+            for x, y, distance in close_pairs(looks, is_seen.nonzero()[0]) if looks.any() else ():
+                same_document = doc_id[x] == doc_id[y]
+                for later, earlier in ((x, y), (y, x)):
+                    further_down = same_document & (line_no[later] > line_no[earlier])
+                    fits = asks[later] & (further_down | (doc_id[later] > doc_id[earlier]))
+                    yield order[later[fits]], order[earlier[fits]], distance[fits]
 
     def _least_size(self, size: np.ndarray) -> np.ndarray:
         """The least size of a partner, which is also the least overlap with any partner."""
