@@ -1,23 +1,32 @@
 """Each voter's exact best items, by a weighted sum over lists that may hold the whole catalogue.
 
-Reading every list of every voter whole would be a join of all voters with all items. The uniform
-threshold algorithm (Cao and Wang, 2004) gives the same sums from three smaller joins:
+The scores are the product of two sparse matrices, voters by lists and lists by items. As a join,
+that is a row for every vote. Here it is a block product, which stores and shuffles no vote:
 
-1. The heads of a voter's lists give a sum that their last place is sure to reach.
-2. That sum is shared among their longer lists, and each is read down to its share. An item that
-   is not met this way cannot beat the last place.
-3. The items that still could are looked up in the unread parts of the lists.
+1. Voters are packed into blocks and items into shards, both of bounded size and written once.
+2. Each block meets each shard in a task, which gives only the best items of each voter.
+3. The shards take turns, those with the most listed items first. A voter's last place so far is
+   the bar that the items of later shards must reach.
 """
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storesift.operators import score_tiles
 from storesift.operators.groups import lookup, top_per_key
-from storesift.operators.rows import task_count
-from storesift.sources.scratch import stage, workspace
-
-# Sums of whole units do not depend on the order of the rows, as sums of doubles would.
-_UNITS_PER_ONE = 10**12
+from storesift.sources.scratch import broadcast_if_small, stage, stage_and_measure, workspace
+
+# About this many interests and vetoes make a block, and this many entries a shard.
+BLOCK_SIZE = 1 << 20
+SHARD_SIZE = 1 << 20
+# What an item counts for besides its entries, so that a shard's items are bounded too.
+_ITEM_SIZE = 32
+# Each turn takes this many times the shards of all turns before it.
+_TURN_GROWTH = 16
 _CHOICE = ["voter", "item"]
 
 
@@ -32,90 +41,117 @@ def best_items(
     items take the last places is decided by hashes.
     """
     with workspace(entries.sparkSession) as work:
-        order = [F.desc("weight"), F.xxhash64("item"), "item"]
-        heads = stage(top_per_key(entries, ["list"], order, 2 * count).drop("place"), work)
-        tails = stage(entries.join(heads, ["list", "item"], "anti"), work)
-        extents = tails.groupBy("list").agg(
-            F.max("weight").alias("greatest"), F.min("weight").alias("least")
-        )
-        interests = stage(lookup(interests, extents, ["list"]), work)
-        unread = interests.where("greatest IS NOT NULL")
-
-        head_votes = _shared_out(interests).join(heads, "list").select(*_CHOICE, _units("weight"))
-        first_votes = head_votes.union(vetoes.select(*_CHOICE, F.lit(None)))
-        first_votes = first_votes.toDF(*_CHOICE, "units").withColumn("doubt", F.lit(0))
-        depths = stage(_depths(unread, _last_places(_sums(first_votes), count)), work)
-        met = stage(_sums(first_votes.union(_votes_above_shares(depths, tails))), work)
-
-        doubts = depths.groupBy("voter").agg(F.sum("doubt").alias("all_doubt"))
-        bars = _last_places(met, count).join(doubts, "voter", "left")
-        at_best = F.col("units") + F.zeroifnull("all_doubt") - F.col("doubt")
-        contenders = lookup(met, bars, ["voter"]).where(at_best >= F.zeroifnull("last_place"))
-        contenders = stage(contenders.select(*_CHOICE, "units", "doubt"), work)
-        unread_votes = (
-            _shared_out(contenders.select(*_CHOICE))
-            .join(depths.where("doubt > 0"), "voter")
-            .join(tails, ["list", "item"])
-            .where(_units("weight") <= F.col("share"))
-            .select(*_CHOICE, _units("weight"), "doubt")
-        )
+        entries = stage(entries, work)
+        tails = _tails(entries, 2 * count)
+        sharded, shards = _with_shards(entries, work)
+        in_head = F.col("tail").isNull() | (_list_order() < F.col("tail"))
+        sharded = sharded.join(tails, "list", "left").withColumn("in_head", in_head).drop("tail")
+        size = F.sum(F.size("interests") + F.size("vetoes"))
+        voters, size = stage_and_measure(_voters(interests, vetoes, tails, count), size, work)
+        cores = entries.sparkSession.sparkContext.defaultParallelism
+        blocks = cores * math.ceil((size or 1) / BLOCK_SIZE / cores)
+
+        def turn(bars: DataFrame, first: int, last: int) -> DataFrame:
+            chosen = sharded.where(F.col("shard").between(first, last))
+            return _contenders(_blocks(bars, blocks, work), _shards(chosen, work), count)
+
         order = [F.desc("units"), F.xxhash64(*_CHOICE), "item"]
-        best = top_per_key(_sums(contenders.union(unread_votes)), ["voter"], order, count)
-        score = (F.col("units") / _UNITS_PER_ONE).alias("score")
+        contenders, done = turn(voters.withColumn("bar", F.lit(0)), 0, 0), 1
+        while done < shards:
+            best = stage(top_per_key(contenders, ["voter"], order, count), work)
+            bars = best.where(F.col("place") == count).select("voter", F.col("units").alias("bar"))
+            bars = voters.join(bars, "voter", "left").fillna({"bar": 0})
+            first, done = done, done * (_TURN_GROWTH + 1)
+            contenders = best.drop("place").union(turn(bars, first, done - 1))
+        best = top_per_key(contenders, ["voter"], order, count)
+        score = (F.col("units") / score_tiles.UNITS_PER_ONE).alias("score")
         return stage(best.select("voter", "place", "item", score))
 
 
-def _units(weight: str) -> Column:
-    return (F.col("factor") * F.col(weight) * _UNITS_PER_ONE).cast("bigint")
-
-
-def _band(weight: Column) -> Column:
-    """Lists are read in bands of weights within a factor of two."""
-    return F.floor(F.log2(F.greatest(weight, F.lit(2.0**-64))))
-
+def _list_order() -> Column:
+    return F.struct((-F.col("weight")).alias("loss"), F.xxhash64("item").alias("hash"))
 
-def _shared_out(rows: DataFrame) -> DataFrame:
-    return rows.repartition(task_count(rows), "voter", F.pmod(F.xxhash64(*rows.columns), F.lit(4)))
 
+def _tails(entries: DataFrame, head: int) -> DataFrame:
+    """Each `list` that is longer than a `head`, and where in its order the `tail` begins."""
+    order = [F.desc("weight"), F.xxhash64("item")]
+    firsts = top_per_key(entries, ["list"], order, head + 1).where(F.col("place") > head)
+    return broadcast_if_small(firsts.select("list", _list_order().alias("tail")))
 
-def _sums(votes: DataFrame) -> DataFrame:
-    """Each choice's `units` and `doubt`, unless a vote with null units vetoes it."""
-    units = F.when(F.count("units") == F.count("*"), F.sum("units")).alias("units")
-    sums = votes.groupBy(*_CHOICE).agg(units, F.sum("doubt").alias("doubt"))
-    return sums.where("units IS NOT NULL")
 
+def _with_shards(entries: DataFrame, work: str) -> tuple[DataFrame, int]:
+    """The entries with their item's `shard`, and the number of shards.
 
-def _last_places(sums: DataFrame, count: int) -> DataFrame:
-    """The units of the `last_place`, for the voters who have enough items to fill all places."""
-    best = top_per_key(sums.select("voter", "units"), ["voter"], [F.desc("units")], count)
-    return best.where(F.col("place") == count).select("voter", F.col("units").alias("last_place"))
-
-
-def _depths(unread: DataFrame, last_places: DataFrame) -> DataFrame:
-    """Per voter and list, the `share` to read down to, and the most that is left unread: `doubt`.
-
-    Lists whose rest stays below an equal share leave what they do not need to the others.
+    Items on about equally many lists form a level, within which their hashes spread them evenly.
     """
-    rest = _units("greatest")
-    lists = unread.groupBy("voter").agg(F.count("*").alias("lists")).join(last_places, "voter")
-    is_weak = rest <= F.expr("last_place DIV lists")
-    spare = F.max("last_place") - F.sum(F.when(is_weak, rest).otherwise(0))
-    shares = (
-        lookup(unread, lists, ["voter"], "inner")
-        .groupBy("voter")
-        .agg(spare.alias("spare"), F.count_if(~is_weak).alias("strong"))
-        .select("voter", F.expr("spare DIV greatest(strong, 1)").alias("share"))
-    )
-    doubt = F.when(_units("least") <= F.col("share"), F.least(rest, "share")).otherwise(0)
-    return lookup(unread, shares, ["voter"]).fillna({"share": -1}).withColumn("doubt", doubt)
-
-
-def _votes_above_shares(depths: DataFrame, tails: DataFrame) -> DataFrame:
-    lowest = F.greatest(F.col("share") / _UNITS_PER_ONE / F.col("factor"), "least")
-    return (
-        _shared_out(depths.where(_units("greatest") > F.col("share")))
-        .withColumn("band", F.explode(F.sequence(_band(lowest), _band(F.col("greatest")))))
-        .join(tails.withColumn("band", _band(F.col("weight"))), ["list", "band"])
-        .where(_units("weight") > F.col("share"))
-        .select(*_CHOICE, _units("weight"), "doubt")
+    entries = entries.withColumn("hash", F.xxhash64("item"))
+    items = entries.groupBy("hash").count().withColumn("level", F.floor(F.log2("count")))
+    items = stage(items, work)
+    sizes = dict(items.groupBy("level").agg(F.sum(F.col("count") + _ITEM_SIZE)).collect())
+    position, total = F.lit(0), 0
+    for level in sorted(sizes, reverse=True):
+        own = F.pmod("hash", F.lit(sizes[level])) + total
+        position = F.when(F.col("level") == level, own).otherwise(position)
+        total += sizes[level]
+    shards = items.select("hash", F.floor(position / SHARD_SIZE).alias("shard"))
+    return lookup(entries, shards, ["hash"], "inner").drop("hash"), math.ceil(total / SHARD_SIZE)
+
+
+def _voters(interests: DataFrame, vetoes: DataFrame, tails: DataFrame, count: int) -> DataFrame:
+    """Each `voter` with their `interests` and `vetoes`, and whether the `heads_suffice`.
+
+    If only one of a voter's lists has weight in its tail, an item that is in no head cannot beat
+    any in the head of that list. Unless too many of those are vetoed, it need not be scored.
+    """
+    marked = interests.join(tails, "list", "left")
+    rows = marked.unionByName(vetoes.select(*_CHOICE), allowMissingColumns=True)
+    interest = F.when(F.col("factor").isNotNull(), F.struct("list", "factor"))
+    voters = rows.groupBy("voter").agg(
+        F.collect_list(interest).alias("interests"),
+        F.collect_list("item").alias("vetoes"),
+        ((F.count_if(F.col("tail.loss") < 0) <= 1) & (F.count("item") <= count)).alias(
+            "heads_suffice"
+        ),
     )
+    return voters.where(F.size("interests") > 0)
+
+
+def _blocks(voters: DataFrame, blocks: int, work: str) -> DataFrame:
+    """One row of arrays for each block of voters."""
+    schema = voters.select(
+        F.array("voter").alias("voters"),
+        F.array(F.col("bar").cast("bigint")).alias("bars"),
+        F.array("heads_suffice").alias("heads_suffice"),
+        F.array(F.lit(0)).alias("interest_counts"),
+        F.col("interests.list").alias("interests"),
+        F.array(F.lit(0.0)).alias("factors"),
+        F.array(F.lit(0)).alias("veto_counts"),
+        "vetoes",
+    ).schema.toNullable()
+    dealt = voters.repartition(blocks, "voter")
+    return stage(dealt.mapInArrow(score_tiles.pack_block, schema), work)
+
+
+def _shards(entries: DataFrame, work: str) -> DataFrame:
+    """One row of arrays for each shard of items."""
+    schema = entries.select(
+        F.array("item").alias("items"),
+        F.array("list").alias("lists"),
+        *(F.array(F.lit(0)).alias(name) for name in ("lengths", "head_lengths", "listed")),
+        F.array(F.lit(0.0)).alias("weights"),
+    ).schema.toNullable()
+    return stage(entries.groupBy("shard").applyInArrow(score_tiles.pack_shard, schema), work)
+
+
+def _contenders(blocks: DataFrame, shards: DataFrame, count: int) -> DataFrame:
+    """Each `voter`'s best items of every shard that reach their bar, with their `units`."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                arrays = {name: batch[name][row].values for name in batch.column_names}
+                yield from score_tiles.Tile(arrays, count).contenders()
+
+    tiles = blocks.crossJoin(shards.hint("shuffle_replicate_nl"))
+    schema = tiles.selectExpr("voters[0] AS voter", "items[0] AS item", "0L AS units").schema
+    return tiles.mapInArrow(search, schema.toNullable())
