@@ -7,6 +7,9 @@ that is a row for every vote. Here it is a block product, which stores and shuff
 2. Each block meets each shard in a task, which gives only the best items of each voter.
 3. The shards take turns, those with the most listed items first. A voter's last place so far is
    the bar that the items of later shards must reach.
+
+Long lists of equal weights, such as the new games of a tag, allow no pruning. The arithmetic then
+grows with voters times items, but only the best items and their ties leave a task.
 """
 
 import math
