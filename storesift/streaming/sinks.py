@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storesift.crawl.hooks import ItemHook, keep_items
-from storesift.operators.groups import latest_per_key
+from storesift.operators.groups import latest_per_key, matching
 from storesift.sources.feeds import WRITE_OPTIONS
 from storesift.sources.folders import NumberedParts, batches
 from storesift.sources.scratch import checkpoint
@@ -69,6 +69,12 @@ class KeyedTable:
             return no_rows(self._spark, self._schema)
         return self._latest(self._versions(range(numbers[-1] + 1)))
 
+    def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys of `wanted` as this batch found them, also if it is repeated."""
+        if not batch_id:
+            return no_rows(self._spark, self._schema)
+        return self._latest(matching(self._versions(range(batch_id)), wanted, self._keys))
+
     def _versions(self, wanted: range) -> DataFrame:
         """The changes of these batches, from as few folders as hold them."""
         parts, paths = batches(self._spark, self._path), []

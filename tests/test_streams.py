@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from storesift.streaming import sinks
+from storesift.streaming import runner, sinks
 from storesift.streaming.feeds import stream_games_feed, stream_live_context, stream_reviews_feed
 from storesift.streaming.frontier import stream_frontier_dedupe
 from storesift.streaming.monitoring import stream_fetch_health, stream_overdue_requests
@@ -103,6 +103,31 @@ def test_tallies_write_only_the_games_that_changed(spark, tmp_path):
     assert_rows(second_batch.select("app_id"), [("a",)])
 
 
+def test_tallies_make_no_python_call_per_review(spark, tmp_path, monkeypatch, capsys):
+    def explaining(rows, *arguments, **options):
+        rows.explain(extended=True)
+        runner.run_stream(rows, *arguments, **options)
+
+    monkeypatch.setattr("storesift.streaming.tallies.run_stream", explaining)
+    feed = [review(n, "a", str(n % 50)) for n in range(100)]
+
+    tallies = stream_review_tallies(spark, write_tables(tmp_path, review_feed=feed))
+
+    assert_rows(tallies, [("a", 50, 50, 0, at(0))])
+    plan = capsys.readouterr().out
+    assert "miniprofile" in plan and "InPandas" not in plan
+
+
+def test_a_repeated_batch_finds_the_table_as_it_did_the_first_time(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id", "0 AS version")
+    table = sinks.KeyedTable(spark, str(tmp_path), ["id"], rows.schema)
+    table.upsert(rows, 0)
+    table.upsert(rows.selectExpr("id", "1 AS version"), 1)
+
+    assert_rows(table.before(0, rows), [])
+    assert_rows(table.before(1, rows.where("id > 0")), [(1, 0), (2, 0)])
+
+
 def test_a_batch_writes_only_the_requests_that_it_adds_or_meets(spark, tmp_path):
     log = [request(n, "game", f"{STORE}/{n}") for n in range(4)]
     tables = write_tables(tmp_path / "tables", crawl_requests=log[:3])
