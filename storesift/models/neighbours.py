@@ -94,15 +94,18 @@ def _by_fans(likes: DataFrame, strength: str) -> Model:
     others = games.toDF("other", "other_fans", "other_mask")
     weight = F.when(F.col("shared") >= MIN_SHARED_FANS, F.expr(strength)).otherwise(0.0)
 
-    both_ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
+    # Most pairs share too few fans, so only those that remain are taken in both directions.
+    sides = ["item", "fans", "other_fans", "other"]
+    both_ways = F.stack(F.lit(2), *sides, *reversed(sides)).alias(*sides)
     counts = counts.where(F.col("shared") >= MIN_SHARED_FANS - len(keenest))
-    pairs = counts.select(both_ways, F.col("shared").alias("counted"))
+    pairs = counts.withColumnRenamed("shared", "counted")
     pairs = (
         lookup(lookup(pairs, games, ["item"], "inner"), others, ["other"], "inner")
         .withColumn("shared", F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
+        .where(F.col("shared") + F.col("counted") >= MIN_SHARED_FANS)
+        .select(both_ways, "shared", "counted")
         .withColumn("from_group", weight)
         .withColumn("shared", F.col("shared") + F.col("counted"))
-        .where(F.col("shared") >= MIN_SHARED_FANS)
     )
     of_game, of_group = list_id("game", "item"), list_id("group", "mask", "fans")
     links = games.select("item", of_game, F.lit(1.0))
