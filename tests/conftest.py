@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from storesift.functions import markup
 from storesift.session import build_session
 from storesift.sources.folders import Folder
 from tests.support.odd_tables import odd_tables
@@ -69,6 +70,27 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def small_page_batches(monkeypatch):
+    """Fail any task that hands Python more than 5 MB of pages at once."""
+    read_pages = markup.read_pages
+
+    def checking(pages, field):
+        if pages.nbytes > 5 << 20:
+            raise MemoryError(f"{pages.nbytes} bytes in one batch")
+        return read_pages(pages, field)
+
+    monkeypatch.setattr(markup, "read_pages", checking)
+
+
+@pytest.fixture
+def plain_spark(spark):
+    """A session that leaves the size of Arrow batches to Spark."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    return session
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """Expect a job to stop when it has written to a folder but not yet published there."""

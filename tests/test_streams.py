@@ -143,6 +143,16 @@ def test_a_batch_writes_only_the_requests_that_it_adds_or_meets(spark, tmp_path)
     assert_rows(second_batch.select("request_id", "met"), [(1, True), (3, False)])
 
 
+def test_a_stream_parses_long_pages_a_few_at_a_time(plain_spark, tmp_path, small_page_batches):
+    pages = [capture(n, "review", STORE, card("a") + " " * 200_000) for n in range(60)]
+    log = [request(1, "review", STORE, app_id="5")]
+
+    tables = write_tables(tmp_path, captures=pages, crawl_requests=log)
+    cards = stream_live_context(plain_spark, tables)
+
+    assert_rows(cards.select("capture_id", "app_id"), [(n, "5") for n in range(60)])
+
+
 def test_a_late_request_fills_and_then_corrects_the_context_of_stored_cards(spark, tmp_path):
     def context_after(**delivery):
         cards = stream_live_context(spark, write_tables(tmp_path / "tables", **delivery), tmp_path)
