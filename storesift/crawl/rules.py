@@ -5,6 +5,7 @@ import logging
 from collections import defaultdict
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from storesift.functions import markup
 logger = logging.getLogger(__name__)
 
 _LABELS_TYPE = "array<struct<rule_id: bigint, field_name: string>>"
+_PROBLEM = pa.schema({"rule_id": pa.int64(), "problem": pa.string()})
 _READINGS = {"text": markup.text, "texts": markup.texts, "html": markup.html}
 
 
@@ -38,8 +40,9 @@ def load_rules(table: DataFrame) -> tuple[list[Rule], DataFrame]:
             rules.append(Rule(row["rule_id"], row["kind"], row["field_name"], _field(row)))
         except ValueError as problem:
             logger.warning("rule %s is skipped: %s", row["rule_id"], problem)
-            problems.append((row["rule_id"], str(problem)))
-    invalid = table.sparkSession.createDataFrame(problems, "rule_id bigint, problem string")
+            problems.append({"rule_id": row["rule_id"], "problem": str(problem)})
+    # Plain rows, unlike an Arrow table, would start a second pool of Python workers.
+    invalid = table.sparkSession.createDataFrame(pa.Table.from_pylist(problems, _PROBLEM))
     return rules, table.join(invalid, "rule_id")
 
 

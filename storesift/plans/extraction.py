@@ -12,6 +12,7 @@ from storesift.functions import markup, urls
 from storesift.functions.basics import trimmed
 from storesift.operators.groups import first_per_key
 from storesift.operators.rows import with_computed
+from storesift.session import small_arrow_batches
 from storesift.sources.scratch import output_folder
 from storesift.sources.snapshots import write_snapshot
 from storesift.sources.tables import read_table
@@ -69,7 +70,8 @@ def extract_by_rules(
     rules, invalid = load_rules(read_table(spark, data_dir, "field_rules"))
     found = apply_rules(read_table(spark, data_dir, "captures", spread=True), rules)
     write_snapshot(invalid, f"{folder}/invalid_rules")
-    return write_snapshot(found, f"{folder}/extracted_fields")
+    with small_arrow_batches(spark):
+        return write_snapshot(found, f"{folder}/extracted_fields")
 
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,6 +174,16 @@ def test_no_language_keeps_every_review(spark, odd_dir, language):
     assert_rows(extraction.reviews_language_filter(spark, odd_dir, language), expected)
 
 
+def test_rules_read_long_pages_a_few_at_a_time(plain_spark, tmp_path, small_page_batches):
+    pages = [capture(n, "game", STORE, f"<h1>{n}</h1>" + " " * 200_000) for n in range(60)]
+    rule = {"rule_id": 1, "kind": "game", "field_name": "heading", "css": "h1", "take": "text"}
+    tables = write_tables(tmp_path, captures=pages * 4, field_rules=[rule])
+
+    found = extraction.extract_by_rules(plain_spark, tables)
+
+    assert_rows(found.selectExpr("capture_id", "found[0]"), [(n, str(n)) for n in range(60)])
+
+
 def test_invalid_rules_are_reported(spark, odd_dir, tmp_path):
     extraction.extract_by_rules(spark, odd_dir, tmp_path)
     assert_rows(
