@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storesift.functions.basics import ColumnOrName
-from storesift.sources.scratch import broadcast_if_small
+from storesift.sources.scratch import MAX_BROADCAST_BYTES, broadcast_if_small, stage_and_measure
 
 MAX_PUSHED_IDS = 256
+MIN_ROWS_PER_TASK = 4096
+
+# What a broadcast count takes in memory, besides the text of its key.
+_BROADCAST_ROW_BYTES = 96
 
 
 def first_per_key(
@@ -56,6 +60,37 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, ["_hash", *keys], how).drop("_hash")
 
 
+def lookup_counts(rows: DataFrame, counts: DataFrame, key: str, count: str) -> DataFrame:
+    """An inner `lookup` in `counts`, whose column `count` tells how many `rows` have a text `key`.
+
+    At most MAX_BROADCAST_BYTES are broadcast, however many keys there are. If not all fit, those
+    go that take no greater share of that limit than they have of the rows, and only the rows of
+    the rarer keys are shuffled. Both tables are read more than once and should be staged.
+    """
+    size = F.octet_length(key) + _BROADCAST_ROW_BYTES
+    total, total_size = counts.agg(F.sum(count), F.sum(size)).first()
+    if (total_size or 0) <= MAX_BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(counts), [key], "inner")
+    is_common = size / MAX_BROADCAST_BYTES <= F.col(count) / total
+    common, rare = F.broadcast(counts.where(is_common)), counts.where(~is_common)
+    rest = rows.join(common, key, "anti")
+    return rows.join(common, key).unionByName(lookup(rest, rare, [key], "inner"))
+
+
+def deal_by_key(rows: DataFrame, key: str, most_tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows shuffled by `key`, and, set apart and not shuffled, those of the hot keys.
+
+    The first part can be grouped by `key` and any other columns, again and again, without another
+    shuffle. A key is hot if it has more than a task's share of the rows, so there are fewer such
+    keys than tasks. Each part reads `rows`, after a pass over `key` alone, which is never null.
+    """
+    sizes, total = stage_and_measure(rows.groupBy(key).count(), F.zeroifnull(F.sum("count")))
+    tasks = max(min(most_tasks, total // MIN_ROWS_PER_TASK), 1)
+    hot = [row[key] for row in sizes.where(F.col("count") > total / tasks).collect()]
+    is_hot = F.col(key).isin(hot)
+    return rows.where(~is_hot).repartition(tasks, key), rows.where(is_hot)
+
+
 def matching(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large `table` whose key is in `wanted`. For few keys, it is only scanned."""
     return table.join(broadcast_if_small(wanted.select(*keys).distinct()), list(keys), "semi")

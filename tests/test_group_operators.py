@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storesift.jobs import JOBS
 from storesift.operators import ballots, ordered
-from storesift.operators.groups import first_per_key, lookup
+from storesift.operators.groups import deal_by_key, first_per_key, lookup, lookup_counts
 from storesift.operators.ordered import OrderedGroups, exact_median, with_index
 from storesift.operators.rows import drop_nearby_repeats, explode_range
 from storesift.sources import scratch, tables
@@ -129,6 +129,32 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in executed_plan(lookup(rows, firsts, ["key"]))
 
 
+def test_a_hot_key_is_set_apart_and_every_other_lies_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr("storesift.operators.groups.MIN_ROWS_PER_TASK", 1)
+    rows = skewed_rows()
+
+    dealt, hot = deal_by_key(spark.createDataFrame(rows, COLUMNS), "key", most_tasks=8)
+
+    assert_rows(hot, [row for row in rows if row[0] == "hot"])
+    assert_rows(dealt, [row for row in rows if row[0] != "hot"])
+    places = set(dealt.select("key", F.spark_partition_id()).collect())
+    assert len(dict(places)) == len(places) and len({task for _, task in places}) == 8
+
+
+@pytest.mark.parametrize("rare_keys", [20, 2_000])
+def test_only_common_keys_are_broadcast_however_many_there_are(spark, monkeypatch, rare_keys):
+    monkeypatch.setattr("storesift.operators.groups.MAX_BROADCAST_BYTES", 1_000)
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.extend(rows.collect()) or broadcast(rows))
+    keys = ["common", "long" * 300] * rare_keys + [f"rare{n}" for n in range(rare_keys)]
+    rows, counts = spark.createDataFrame(zip(keys), ["key"]), Counter(keys)
+
+    found = lookup_counts(rows, rows.groupBy("key").count(), "key", "count")
+
+    assert_rows(found, [(key, counts[key]) for key in keys])
+    assert sent == [("common", rare_keys)]
+
+
 def test_only_rows_of_a_measured_small_size_are_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1_000)

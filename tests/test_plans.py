@@ -6,7 +6,7 @@ import pytest
 
 from storesift.jobs import JOBS
 from tests.support.plans import executed_plan, planned
-from tests.support.tables import HUB, assert_rows, capture, request, write_tables
+from tests.support.tables import HUB, assert_rows, capture, request, review, write_tables
 
 
 @pytest.fixture
@@ -37,6 +37,11 @@ def body_filters(plans):
     return re.findall(r"(.*)\nReadSchema: .*body:", "".join(plans))
 
 
+def shuffle_keys(plan):
+    """The columns of each shuffle by key."""
+    return re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -101,6 +106,17 @@ def test_a_top_list_shrinks_each_group_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of("top_helpful_reviews"))
 
 
+def test_keywords_are_counted_after_one_shuffle_by_game(spark, tmp_path, plans):
+    # Made up for the test: 500 games of equal size, so that none is too large for a task.
+    feed = [review(n, str(n % 500), str(n), content=f"<p>{'ab'[n % 2]}</p>") for n in range(10_000)]
+
+    JOBS["game_review_keywords"](spark, write_tables(tmp_path, review_feed=feed))
+
+    (counting,) = [plan for plan in plans if "read_markup(" in plan]
+    assert shuffle_keys(counting) == ["app_id"]
+    assert shuffle_keys(plans[-1]) == ["app_id"] and "row_number(), 10, Partial" in plans[-1]
+
+
 def test_an_address_with_a_third_of_all_rows_is_split_among_tasks(spark, tmp_path, configure):
     configure(
         {
