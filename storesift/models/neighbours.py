@@ -13,6 +13,7 @@ from storesift.models.likes import HoldOut
 from storesift.operators.best_items import best_items
 from storesift.operators.cooccurrence import (
     count_cooccurrences,
+    large_owner_sizes,
     largest_owners,
     masks_and_counts,
     nearest_by_owners,
@@ -88,7 +89,7 @@ def _by_fans(likes: DataFrame, strength: str) -> Model:
     other fans make of that, so the two sum to the exact strength.
     """
     holdings = _holdings(likes)
-    keenest = largest_owners(holdings)
+    keenest = largest_owners(large_owner_sizes(holdings))
     games, counts = masks_and_counts(holdings, keenest)
     games = stage(games.withColumnRenamed("size", "fans"))
     others = games.toDF("other", "other_fans", "other_mask")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from storesift.operators.groups import distinct_top_per_key, lookup, top_per_key
 from storesift.operators.mask_search import MaskIndex
 from storesift.operators.rows import task_count
-from storesift.sources.scratch import stage
+from storesift.session import setting
+from storesift.sources.scratch import broadcast_if_small, checkpoint, stage
 
 CHUNK_SIZE = 256
 # The largest owners are kept out of the product, as one bit each of a long.
@@ -19,18 +20,25 @@ MASK_BITS = 64
 _MATCH = ["item", "other", "shared", "similarity"]
 
 
-def count_cooccurrences(holdings: DataFrame) -> DataFrame:
+def count_cooccurrences(
+    holdings: DataFrame, sizes: DataFrame | None = None, masks: DataFrame | None = None
+) -> DataFrame:
     """For items `item` < `other`, the number of owners that have both, as `shared`.
 
     An owner's items are cut into chunks of about CHUNK_SIZE. The unit of work is one chunk
     against one other, so a large owner is spread over the cluster, and each task sums its
     counts before anything is shuffled.
+
+    `sizes` are the `large_owner_sizes`, if they are known already. Given the `masks` of some items,
+    each pair also gets the number of `common_bits` in its two masks.
     """
-    large_owners = (
-        holdings.groupBy("owner")
-        .agg(F.ceil(F.count("*") / CHUNK_SIZE).alias("chunks"))
-        .where("chunks > 1")
-    )
+    sizes = large_owner_sizes(holdings) if sizes is None else sizes
+    large_owners = sizes.select("owner", F.ceil(F.col("count") / CHUNK_SIZE).alias("chunks"))
+    member, a, b, details = F.col("item"), F.col("a"), F.col("b"), []
+    if masks is not None:
+        holdings = lookup(holdings.where("item IS NOT NULL"), masks, ["item"]).fillna({"mask": 0})
+        member, a, b = F.struct("item", "mask"), F.col("a.item"), F.col("b.item")
+        details = [F.expr("bit_count(a.mask & b.mask)").alias("common_bits")]
     chunk, partner = F.pmod(F.xxhash64("item"), F.col("chunks")), F.col("partner")
     tile_key = ["owner", "low", "high"]
     tiles = (
@@ -41,17 +49,17 @@ def count_cooccurrences(holdings: DataFrame) -> DataFrame:
         .repartition(task_count(holdings), *tile_key)
         .groupBy(*tile_key)
         .agg(
-            F.collect_list(F.when(chunk == F.col("low"), F.col("item"))).alias("left"),
-            F.collect_list(F.when(chunk == F.col("high"), F.col("item"))).alias("right"),
+            F.collect_list(F.when(chunk == F.col("low"), member)).alias("left"),
+            F.collect_list(F.when(chunk == F.col("high"), member)).alias("right"),
         )
     )
     cells = (
         tiles.select("low", "high", "right", F.explode("left").alias("a"))
         .select("low", "high", "a", F.explode("right").alias("b"))
-        .where("low != high OR a < b")
+        .where((F.col("low") != F.col("high")) | (a < b))
     )
-    pair = F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other")
-    return cells.groupBy(*pair).agg(F.count("*").alias("shared"))
+    pair = F.least(a, b).alias("item"), F.greatest(a, b).alias("other")
+    return cells.groupBy(*pair, *details).agg(F.count("*").alias("shared"))
 
 
 def nearest_by_owners(holdings: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -65,14 +73,20 @@ def nearest_by_owners(holdings: DataFrame, count: int, min_shared: int) -> DataF
     that the other owners give. Pairs that only large owners share are searched by their masks:
     first those nearby, and then all that could beat the last place of a list so far.
     """
-    large_owners = largest_owners(holdings)
-    items, counts = masks_and_counts(holdings, large_owners)
-    counts = counts.where(F.col("shared") >= min_shared - len(large_owners))
-    matches = _with_large_owners(counts, items).where(F.col("shared") >= min_shared)
-    best = top_per_key(matches, ["item"], _closest_first(), count)
+    sizes = broadcast_if_small(large_owner_sizes(holdings))
+    large_owners = largest_owners(sizes)
+    items, counts = masks_and_counts(holdings, large_owners, sizes, min_shared)
+    best = top_per_key(_with_large_owners(counts, items), ["item"], _closest_first(), count)
+    # The last join sorts each of its pairs in both directions. Merged by the size of their input,
+    # its tasks would take too much memory.
+    with setting(holdings.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        lists = stage(best)
     if len(large_owners) < min_shared:
-        return best
+        return lists.drop("bits")
 
+    # The search cannot change the list of an item with too few large owners.
+    may_change = F.col("bits") >= min_shared
+    settled, best = lists.where(~may_change).drop("bits"), lists.where(may_change).drop("bits")
     eligible = stage(items.where(F.bit_count("mask") >= min_shared))
     index = MaskIndex.of(eligible, len(large_owners), count)
     for search in (index.nearby, index.reaching):
@@ -88,24 +102,44 @@ def nearest_by_owners(holdings: DataFrame, count: int, min_shared: int) -> DataF
             .agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
         )
         best = top_per_key(matches, ["item"], _closest_first(), count)
-    return best
+    return settled.union(best)
+
 
+def large_owner_sizes(holdings: DataFrame) -> DataFrame:
+    """Each `owner` of more than a chunk of items, with the `count` of those."""
+    return holdings.groupBy("owner").count().where(F.col("count") > CHUNK_SIZE)
 
-def largest_owners(holdings: DataFrame) -> list[str]:
-    """Up to MASK_BITS owners of more than a chunk of items, the largest first."""
-    sizes = holdings.groupBy("owner").count().where(F.col("count") > CHUNK_SIZE)
+
+def largest_owners(sizes: DataFrame) -> list[str]:
+    """Up to MASK_BITS of the owners in `large_owner_sizes`, the largest first."""
     return [row["owner"] for row in sizes.orderBy(F.desc("count"), "owner").take(MASK_BITS)]
 
 
-def masks_and_counts(holdings: DataFrame, large_owners: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Each `item` with its `size` and `mask` of `large_owners`, and the others' co-occurrences."""
+def masks_and_counts(
+    holdings: DataFrame,
+    large_owners: list[str],
+    sizes: DataFrame | None = None,
+    min_shared: int = 1,
+) -> tuple[DataFrame, DataFrame]:
+    """Each `item` with its `size` and `mask` of `large_owners`, and the others' co-occurrences.
+
+    Pairs that share fewer than `min_shared` owners, the large ones included, are left out.
+    """
     owner_bit = F.array_position(F.lit(large_owners).cast("array<string>"), F.col("owner")) - 1
     marked = holdings.withColumn("bit", F.when(owner_bit >= 0, owner_bit.cast("int")))
     mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit")))
     items = marked.groupBy("item").agg(
         F.count("*").alias("size"), F.coalesce(mask, F.lit(0)).alias("mask")
     )
-    return items, count_cooccurrences(marked.where("bit IS NULL").drop("bit"))
+    rest = marked.where("bit IS NULL").drop("bit")
+    if min_shared <= 1 or not large_owners:
+        return items, count_cooccurrences(rest, sizes).where(F.col("shared") >= min_shared)
+
+    # Most pairs share a single owner. With their masks at hand, they go before any join.
+    items = checkpoint(items)
+    masks = broadcast_if_small(items.where("mask != 0").select("item", "mask"))
+    enough = F.col("shared") + F.col("common_bits") >= min_shared
+    return items, count_cooccurrences(rest, sizes, masks).where(enough).drop("common_bits")
 
 
 def _closest_first() -> list[Column]:
@@ -113,10 +147,15 @@ def _closest_first() -> list[Column]:
 
 
 def _with_large_owners(counts: DataFrame, items: DataFrame) -> DataFrame:
-    """The counted pairs in both directions, with their full `shared` and `similarity`."""
+    """The counted pairs in both directions, with their full `shared` and `similarity`.
+
+    `bits` is the number of large owners that have `item`.
+    """
     others = items.toDF("other", "other_size", "other_mask")
     pairs = lookup(lookup(counts, items, ["item"], "inner"), others, ["other"], "inner")
-    directions = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
+    forth = "item", "other", F.bit_count("mask")
+    back = "other", "item", F.bit_count("other_mask")
+    directions = F.stack(F.lit(2), *forth, *back).alias("item", "other", "bits")
     return _scored(pairs, F.col("shared")).select(directions, "shared", "similarity")
 
 
