@@ -21,7 +21,7 @@ from storesift.sources.feeds import (
     read_lines,
 )
 from storesift.sources.schemas import GAME_ITEM, REVIEW_ITEM
-from storesift.sources.scratch import output_folder, stage
+from storesift.sources.scratch import freeing_shuffles, output_folder, stage, workspace
 from storesift.sources.snapshots import write_snapshot
 from storesift.sources.tables import read_small_table, read_table
 
@@ -59,11 +59,13 @@ def reviews_feed_append(
     """
     feed = f"{output_folder(spark, output_dir)}/reviews"
     captures = read_table(spark, data_dir, "captures", spread=True)
-    pages = review_pages(captures, read_table(spark, data_dir, "crawl_requests", spread=True))
+    requests = read_table(spark, data_dir, "crawl_requests", spread=True)
 
     if not has_feed(spark, feed):
         append_items(read_table(spark, data_dir, "review_feed"), feed, REVIEW_ITEM)
-    append_new_captures(stage(pages), feed, REVIEW_ITEM, lambda new: item_hook(review_items(new)))
+    with workspace(spark) as work, freeing_shuffles(spark):
+        pages = review_pages(captures, requests, within=work)
+        append_new_captures(pages, feed, REVIEW_ITEM, lambda new: item_hook(review_items(new)))
     return read_feed(spark, feed, REVIEW_ITEM)
 
 

@@ -102,6 +102,17 @@ def test_ingest_shuffles_each_body_once(spark, odd_dir, plans):
     assert [count for count in shuffles if count] == [1, 1], "one for sound rows, one for the rest"
 
 
+def test_appending_reviews_scans_captures_once_and_only_their_runs_requests(spark, tmp_path, plans):
+    pages = [capture(1, "review", HUB, "", run_id=2), capture(2, "game", HUB, "")]
+    tables = write_tables(tmp_path, captures=pages, crawl_requests=[request(1, "game", HUB)])
+
+    JOBS["reviews_feed_append"](spark, tables)
+
+    scans = re.findall(r"Location: .*/(captures|crawl_requests)\.parquet.*\n(.*)", "".join(plans))
+    assert [table for table, _ in scans] == ["captures", "crawl_requests"]
+    assert "EqualTo(run_id,2)" in dict(scans)["crawl_requests"]
+
+
 def test_a_top_list_shrinks_each_group_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of("top_helpful_reviews"))
 

@@ -14,15 +14,17 @@ from storesift.sources.snapshots import read_snapshot
 from storesift.streaming.feeds import stream_games_feed
 from tests.support.crawl_by_hand import CrawlByHand
 from tests.support.feeds_by_hand import FeedsByHand
-from tests.support.odd_tables import game_page
+from tests.support.odd_tables import card, game_page
 from tests.support.plans import planned
 from tests.support.tables import (
+    HUB,
     STORE,
     assert_rows,
     at,
     capture,
     game,
     records,
+    request,
     review,
     run,
     write_tables,
@@ -131,6 +133,33 @@ def test_appending_again_adds_nothing_and_rewrites_nothing(spark, odd_dir, tmp_p
     assert files() == before
 
 
+def test_each_review_page_is_appended_once_with_the_game_of_its_first_request(spark, tmp_path):
+    def page(number, path, **columns):
+        return capture(number, "review", f"{HUB}/{path}", card(f"author{number}"), **columns)
+
+    def append(**rows):
+        feed = feeds.reviews_feed_append(spark, write_tables(tmp_path / "in", **rows), tmp_path)
+        return feed.select("miniprofile", "app_id")
+
+    pages = [page(1, "a"), page(2, "b"), page(3, "a", run_id=2), page(4, "a", run_id=None)]
+    without_cards = [page(5, "a", status=500), capture(6, "review", None, "")]
+    requests = [
+        request(1, "game", f"{HUB}/a", app_id="first"),
+        request(2, "review", f"{HUB}/a", app_id="second"),
+        request(3, "review", f"{HUB}/b"),
+        request(4, "review", f"{HUB}/b", app_id="second"),
+        request(5, "review", f"{HUB}/a", app_id="no run", run_id=None),
+        request(6, "review", f"{HUB}/a", app_id="later run", run_id=3),
+    ]
+    items = [("author1", "first"), ("author2", None), ("author3", None), ("author4", None)]
+
+    assert_rows(append(captures=pages * 2 + without_cards, crawl_requests=requests * 2), items)
+    items.append(("author7", "later run"))
+    assert_rows(append(captures=[*pages, page(7, "a", run_id=3)] * 2), items)
+    ledgers = map(str, tmp_path.glob("reviews/batch=*/_ledger/captures"))
+    assert_rows(spark.read.parquet(*ledgers), zip([1, 2, 3, 4, 6, 7]))
+
+
 def test_load_sets_damaged_lines_aside_unchanged(spark, odd_dir, tmp_path):
     feeds.games_feed_load(spark, odd_dir, tmp_path)
     damaged = [line for line in FeedsByHand(odd_dir).feed_quarantine() if line[1] == "games"]
